@@ -1,0 +1,85 @@
+"""Applying one batch of changes to stored tables. Batch jobs and streams share these steps."""
+
+import operator
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from meterlake.functions.periods import DAY
+from meterlake.functions.times import utc_month
+from meterlake.model import READING_KEY, SERVICE_POINT_KEY
+from meterlake.operators.joins import NARROW_SPREAD, lookup
+from meterlake.operators.merge import upsert
+from meterlake.operators.summary import SUMMARY_KEY, in_buckets, summarize
+from meterlake.sources.warehouse import Table, Warehouse, materialize
+
+# Takes the stored rows of the partitions that a batch touches, or None, and the batch's rows.
+Combine = Callable[[DataFrame | None, DataFrame], DataFrame]
+
+# What must be kept of a reading to replace it later and to summarize its day again.
+SUMMARIZED_COLUMNS = (*READING_KEY, "value", "arrival_seq")
+
+
+def monthly_table(warehouse: Warehouse, name: str) -> Table:
+    """A table partitioned by `usage_month`, so that a merge leaves the other months alone."""
+    return warehouse.table(name, partition_by=["usage_month"])
+
+
+def with_usage_month(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("usage_month", utc_month("interval_start_ts"))
+
+
+def merge_into(table: Table, changes: DataFrame, combine: Combine, batch: str) -> None:
+    """Rewrite the partitions that `changes` fall in, with what `combine` makes of both."""
+    if table.holds(batch):
+        return
+    stored = table.read().where(partitions_of(changes, table)) if table.exists() else None
+    table.replace_partitions(combine(stored, changes), batch)
+
+
+def merge_and_summarize(
+    readings: Table, summary: Table, increment: DataFrame, combine: Combine, batch: str
+) -> None:
+    """Merge an increment into the stored readings, then recompute the days that it touches.
+
+    A peak cannot be taken back from a running total, so a touched day is summarized again from
+    all its stored readings. Each summary row names the batch that it was `refreshed_by`.
+    """
+    if summary.holds(batch):
+        return
+    increment = with_usage_month(increment)
+    if not summary.exists():
+        merge_into(readings, increment, combine, batch)
+        summary.replace_partitions(_daily_rows(readings.read(), batch), batch)
+        return
+
+    increment = materialize(increment)
+    merge_into(readings, increment, combine, batch)
+    months = partitions_of(increment, summary)
+    day_key = [*SERVICE_POINT_KEY, "bucket"]
+    affected = lookup(
+        in_buckets(readings.read().where(months), DAY),
+        in_buckets(increment, DAY).select(*day_key).distinct(),
+        day_key,
+        "left_semi",
+        spread=NARROW_SPREAD,
+    )
+    refreshed = upsert(summary.read().where(months), _daily_rows(affected, batch), SUMMARY_KEY)
+    summary.replace_partitions(refreshed, batch)
+
+
+def partitions_of(rows: DataFrame, table: Table) -> Column:
+    """A filter for the table's partitions that `rows` fall in, so that scans skip the others."""
+    if not table.partition_by:
+        return F.lit(True)
+    matches = [
+        reduce(operator.and_, (F.col(name).eqNullSafe(values[name]) for name in table.partition_by))
+        for values in rows.select(*table.partition_by).distinct().collect()
+    ]
+    return reduce(operator.or_, matches, F.lit(False))
+
+
+def _daily_rows(readings: DataFrame, batch: str) -> DataFrame:
+    return summarize(readings, DAY, by=["usage_month"]).withColumn("refreshed_by", F.lit(batch))
