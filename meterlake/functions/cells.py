@@ -7,7 +7,7 @@ reader therefore checks the cell's shape first, and leaves only the conversion t
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterlake.functions.times import from_micros, utc_midnight
+from meterlake.functions.times import utc_midnight
 
 # Cell texts that stand for "no value". They are matched exactly.
 MISSING_TOKENS = (
@@ -32,8 +32,9 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
-_NUMBER = r" *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+"
-_DATE_AND_TIME = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+_PLAIN_NUMBER = r"-?+\d{1,18}+\.?+\d{0,18}+"
+_ANY_NUMBER = r" *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+"
+_DATE_AND_TIME = r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _UTC_OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 _COMPACT_DATE = r"(?!0000)\d{8}"
 
@@ -52,8 +53,10 @@ def null_if_missing(name: str) -> Column:
 
 def number(text: Column) -> Column:
     """A finite decimal number, with an optional sign, exponent and surrounding spaces."""
-    parsed = F.when(matches(text, _NUMBER), text.try_cast("double"))
-    return F.when(F.abs(parsed) < float("inf"), parsed)
+    parsed = text.try_cast("double")
+    is_finite = matches(text, _ANY_NUMBER) & (F.abs(parsed) < float("inf"))
+    # Nearly all cells are plain numbers. They cannot overflow, so they are converted only once.
+    return F.when(matches(text, _PLAIN_NUMBER) | is_finite, parsed)
 
 
 def iso_time(text: Column) -> Column:
@@ -61,7 +64,7 @@ def iso_time(text: Column) -> Column:
     with_offset = F.when(matches(text, _DATE_AND_TIME + _UTC_OFFSET), text).when(
         matches(text, _DATE_AND_TIME), F.concat(text, F.lit("Z"))
     )
-    return from_micros(F.unix_micros(with_offset.try_cast("timestamp_ltz")))
+    return with_offset.try_cast("timestamp_ltz")
 
 
 def compact_date(text: Column) -> Column:

@@ -12,15 +12,11 @@ _FIRST_MICROS = -62_135_596_800_000_000
 _LAST_MICROS = 253_402_300_799_999_999
 
 
-def from_micros(micros: Column) -> Column:
-    """The instant that many microseconds after 1970; null outside the years 1 to 9999."""
-    return F.when(micros.between(_FIRST_MICROS, _LAST_MICROS), F.timestamp_micros(micros))
-
-
 def add_seconds(instant: Column | str, seconds: Column) -> Column:
-    """`instant` moved by a fractional number of seconds; null instead of an overflow."""
+    """`instant` moved by a fractional number of seconds; null outside the years 1 to 9999."""
     shift = F.rint(seconds * MICROS_PER_SECOND).try_cast("bigint")
-    return from_micros(F.try_add(F.unix_micros(instant), shift))
+    micros = F.try_add(F.unix_micros(instant), shift)
+    return F.when(micros.between(_FIRST_MICROS, _LAST_MICROS), F.timestamp_micros(micros))
 
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:

@@ -36,18 +36,18 @@ def land_raw_feeds(
     header is checked before anything is written. The report is measured on the landed tables.
     """
     warehouse = Warehouse(spark, output)
-    receipt = {"drop_date": F.lit(drop_date or date.today()), "drop_kind": F.lit(drop_kind)}
+
+    def read(feed: Feed) -> DataFrame:
+        return conform(read_feed_csv(spark, source, feed, drop_date, drop_kind, multi_line), feed)
 
     def land(feed: Feed, cells: DataFrame) -> DataFrame:
         table = warehouse.table(feed.landing_table)
-        table.replace(conform(cells.withColumns(receipt), feed))
+        table.replace(cells)
         return column_volumes(table.read(), feed.columns).select(
             F.lit(feed.utility).alias("feed"), F.lit(feed.entity).alias("entity"), "*"
         )
 
-    delivered = run_together(
-        spark, [partial(read_feed_csv, spark, source, feed, multi_line) for feed in FEEDS]
-    )
+    delivered = run_together(spark, [partial(read, feed) for feed in FEEDS])
     landings = [partial(land, feed, cells) for feed, cells in zip(FEEDS, delivered, strict=True)]
     return stack(run_together(spark, landings))
 

@@ -41,3 +41,9 @@ def summary_preview(spark: SparkSession, source: str, rows: int = 5) -> DataFram
     """Show the daily summary's size and its first rows in key order, as a check after a build."""
     summary = materialize(Layers.open(spark, source).daily_summary().select(*SUMMARY_COLUMNS))
     return preview(summary, SUMMARY_KEY, rows)
+
+
+def usage_fact_preview(spark: SparkSession, source: str, rows: int = 5) -> DataFrame:
+    """Show the masked usage fact's size and the first readings to arrive, as a similar check."""
+    fact = Layers.open(spark, source).usage_fact()
+    return preview(fact, ["utility_id", "arrival_seq"], rows).drop("arrival_seq")

@@ -1,18 +1,20 @@
 """Reading delivered CSV files, with each row's place in the order of arrival."""
 
 from collections.abc import Sequence
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.model import ORIGINAL_DROP
 from meterlake.operators.joins import lookup
 from meterlake.sources.feeds import Feed
-from meterlake.sources.folders import Folder
+from meterlake.sources.folders import Folder, any_of, file_stream
 from meterlake.sources.warehouse import materialize
 
 # Deliveries can also be handed over as this table, with one row per line of each file.
-INBOX_TABLE = "inbox_lines"
+INBOX_TABLE = "inbox_lines.parquet"
 INBOX_SCHEMA = "line_seq bigint, file_path string, line_text string"
 
 # A sequence number holds the file's rank above these bits and the place in the file within
@@ -23,39 +25,50 @@ _PLACE_BITS = 40
 _ROW_IN_TASK_MASK = (1 << 33) - 1
 
 
-def read_feed_csv(spark: SparkSession, root: str, feed: Feed, multi_line: bool = True) -> DataFrame:
-    """The cells of `<root>/<utility>/<feed>.csv` as text, with an `arrival_seq` for each row.
+def read_feed_csv(
+    spark: SparkSession,
+    root: str,
+    feed: Feed,
+    drop_date: date | None = None,
+    drop_kind: str = ORIGINAL_DROP,
+    multi_line: bool = True,
+) -> DataFrame:
+    """The cells of `<root>/<utility>/<feed>.csv` as text, received as one drop (today's).
 
     The path is one file, or a folder of files that share a header and arrived in name order. A
     file whose header differs fails the read. Cells may hold line breaks, which keeps Spark from
     splitting a file; turn `multi_line` off for very large files that have none.
     """
-    path = f"{root}/{feed.utility}/{feed.file_name}"
     dialect = {"header": True, "escape": '"', "multiLine": multi_line, "enforceSchema": False}
-    cells = spark.read.csv(path, inferSchema=False, **dialect)
+    cells = spark.read.csv(f"{root}/{feed.csv_path}", inferSchema=False, **dialect)
     names = feed.checked_header(cells.columns)
     own_cells = cells.toDF(*names).select(*(name for name in names if name in feed.columns))
-    return number_by_arrival(with_origin(own_cells), cells.inputFiles(), "arrival_seq")
+    return number_by_arrival(with_origin(own_cells), cells.inputFiles(), "arrival_seq").withColumns(
+        {"drop_date": F.lit(drop_date or date.today()), "drop_kind": F.lit(drop_kind)}
+    )
 
 
 def holds_inbox_table(spark: SparkSession, source: str) -> bool:
-    return Folder(spark, source).holds(f"{INBOX_TABLE}.parquet")
+    return Folder(spark, source).holds(INBOX_TABLE)
 
 
 def read_inbox(spark: SparkSession, source: str) -> DataFrame:
     """The delivered lines: the inbox table at `source`, or else those of all files below it."""
     if holds_inbox_table(spark, source):
-        return spark.read.schema(INBOX_SCHEMA).parquet(f"{source}/{INBOX_TABLE}.parquet")
+        return spark.read.schema(INBOX_SCHEMA).parquet(f"{source}/{INBOX_TABLE}")
     lines = spark.read.text(str(source), recursiveFileLookup=True).toDF("line_text")
     return materialize(number_by_arrival(with_origin(lines), lines.inputFiles(), "line_seq"))
 
 
+def stream_inbox_table(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
+    reader = file_stream(spark, files_per_batch).schema(INBOX_SCHEMA)
+    return reader.parquet(any_of(source, [INBOX_TABLE]))
+
+
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataFrame:
     """The lines of the files that appear below `folder`, to be numbered batch by batch."""
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return with_origin(reader.text(str(folder)).toDF("line_text"))
+    lines = file_stream(spark, files_per_batch).text(str(folder), recursiveFileLookup=True)
+    return with_origin(lines.toDF("line_text"))
 
 
 def with_origin(rows: DataFrame) -> DataFrame:

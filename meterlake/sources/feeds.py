@@ -40,6 +40,14 @@ class Feed:
     def file_name(self) -> str:
         return f"{self.name}.csv"
 
+    @property
+    def csv_path(self) -> str:
+        return f"{self.utility}/{self.file_name}"
+
+    @property
+    def parquet_path(self) -> str:
+        return f"{self.name}.parquet"
+
     @property
     def landing_table(self) -> str:
         return f"landing/{self.name}"

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 class Folder:
@@ -64,3 +66,14 @@ def scratch_folder(spark: SparkSession) -> str:
         shared = tempfile.mkdtemp(prefix="meterlake-")
         context.setCheckpointDir(shared)
     return Folder(spark, shared).new_scratch_folder()
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A stream reader that takes so many new files per batch, or else all of them at once."""
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.options(**limit)
+
+
+def any_of(folder: str, names: Sequence[str]) -> str:
+    """A pattern for the named entries. A stream takes no list of paths, and no single file."""
+    return f"{folder}/{{{','.join(names)}}}"

@@ -1,7 +1,10 @@
-"""Reading landed feeds, in batch or as streams.
+"""Reading the raw feeds, in batch or as streams.
 
-A source is either a warehouse that the landing jobs wrote to, or a folder with one
-`<utility>_<entity>.parquet` file or folder per feed.
+A source location holds each feed in one of three forms, tried in this order:
+
+- the table `landing/<feed>` that a landing job wrote;
+- the delivered file `<utility>/<feed>.csv` (batch only);
+- the file or folder `<feed>.parquet`, with the receipt columns already added.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,7 +16,9 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.cells import null_if_missing
 from meterlake.session import run_together
+from meterlake.sources.csv_files import read_feed_csv
 from meterlake.sources.feeds import FEEDS, Feed
+from meterlake.sources.folders import Folder, any_of, file_stream
 from meterlake.sources.warehouse import Warehouse
 
 
@@ -84,39 +89,33 @@ def conform(rows: DataFrame, feed: Feed) -> DataFrame:
     return rows.toDF(*names).select(*feed.receipt_types, *own_columns)
 
 
-def stream_parquet(
-    spark: SparkSession, source: str, name: str, schema: str, files_per_batch: int | None
-) -> DataFrame:
-    """Watch `<name>.parquet` under `source` for new files."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream takes a folder or a pattern; as a pattern, the path may also be a single file.
-    return reader.parquet(f"{source}/{{{name}.parquet}}")
-
-
 def _read_feed(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
     landed = Warehouse(spark, source).table(feed.landing_table)
     if landed.exists():
-        return landed.read().select(*feed.receipt_types, *feed.columns)
-    path = f"{source}/{feed.name}.parquet"
-    return conform(spark.read.schema(_declared_schema(spark, path, feed)).parquet(path), feed)
+        return landed.read()
+    if Folder(spark, source).holds(feed.csv_path):
+        return conform(read_feed_csv(spark, source, feed), feed)
+    reader = spark.read.schema(_declared_schema(spark, source, feed))
+    return conform(reader.parquet(f"{source}/{feed.parquet_path}"), feed)
 
 
 def _stream_feed(
     spark: SparkSession, source: str, feed: Feed, files_per_batch: int | None
 ) -> DataFrame:
-    schema = _declared_schema(spark, f"{source}/{feed.name}.parquet", feed)
-    return conform(stream_parquet(spark, source, feed.name, schema, files_per_batch), feed)
+    landed = Warehouse(spark, source).table(feed.landing_table)
+    if landed.exists():
+        return landed.stream(files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(_declared_schema(spark, source, feed))
+    return conform(reader.parquet(any_of(source, [feed.parquet_path])), feed)
 
 
-def _declared_schema(spark: SparkSession, path: str, feed: Feed) -> str:
-    """The feed's text schema, with each column spelt as the files spell it.
+def _declared_schema(spark: SparkSession, source: str, feed: Feed) -> str:
+    """The feed's text schema, with each column spelt as its Parquet files spell it.
 
     Spark fills a declared column that a file lacks with nulls. That suits optional columns
     only, so the stored header is checked for the required ones first.
     """
-    stored = spark.read.parquet(path).columns
+    stored = spark.read.parquet(f"{source}/{feed.parquet_path}").columns
     names = feed.checked_header(stored, also_required=feed.receipt_types)
     spelling = dict(zip(names, stored, strict=True))
     types = {**feed.receipt_types, **dict.fromkeys(feed.columns, "string")}

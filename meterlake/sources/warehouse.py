@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterlake.session import run_together
-from meterlake.sources.folders import Folder, scratch_folder
+from meterlake.sources.folders import Folder, any_of, file_stream, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -70,6 +70,12 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self._data.path)
         return reader.parquet(*paths).select(*schema.names)
 
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """An unpartitioned table's rows published so far; a later run picks up what was added."""
+        version = self._current()
+        reader = file_stream(self.spark, files_per_batch).schema(StructType.fromJson(version.schema))
+        return reader.parquet(any_of(self._data.path, version.folders))
+
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Make `rows` the whole table."""
         before = self._current()

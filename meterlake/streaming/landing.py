@@ -13,7 +13,6 @@ from meterlake.plans.landing.jobs import MALFORMED_LINES_TABLE, landing_outputs
 from meterlake.session import run_together
 from meterlake.sources import csv_files
 from meterlake.sources.feeds import FEEDS
-from meterlake.sources.raw_feeds import stream_parquet
 from meterlake.sources.warehouse import Warehouse, materialize
 from meterlake.streaming.runner import catch_up
 
@@ -31,9 +30,7 @@ def stream_land_files(
     warehouse = Warehouse(spark, output)
     log = warehouse.table(LANDING_LOG_TABLE)
     if csv_files.holds_inbox_table(spark, source):
-        stream = stream_parquet(
-            spark, source, csv_files.INBOX_TABLE, csv_files.INBOX_SCHEMA, files_per_batch
-        )
+        stream = csv_files.stream_inbox_table(spark, source, files_per_batch)
         land = partial(_land_lines, warehouse)
     else:
         stream = csv_files.stream_lines(spark, source, files_per_batch)
