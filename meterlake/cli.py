@@ -30,9 +30,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="meterlake", description="Utility meter data on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        _add_options(command, job)
+        about = inspect.getdoc(job)
+        _add_options(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
     return parser
 
 
@@ -47,7 +46,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         )
     result = command.add_argument_group("result")
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
-    result.add_argument("--save-as", metavar="PATH", help="write it to a new Parquet folder instead")
+    result.add_argument("--save-as", metavar="PATH", help="write it to a new Parquet folder")
     result.add_argument(
         "--fail-unless", metavar="COLUMN", help="exit with status 1 if this is false in any row"
     )

@@ -34,7 +34,8 @@ def score_days(observed_days: DataFrame, reviews: DataFrame, first_scored_day: d
     features = _features()
     days = materialize(
         _with_usual_levels(observed_days)
-        .select(*_DAY_KEY, "total_usage", *(column.alias(name) for name, column in features.items()))
+        .withColumns(features)
+        .select(*_DAY_KEY, "total_usage", *features)
         .join(latest_verdicts(reviews), list(_DAY_KEY), "left")
     )
     is_new = F.col("usage_date") >= first_scored_day

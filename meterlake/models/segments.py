@@ -19,12 +19,16 @@ _MAX_ITERATIONS = 100
 
 
 def assign_segments(load_shapes: DataFrame, segment_count: int) -> DataFrame:
-    """Each location with a full, non-zero day: its scaled `shape` and its learned `segment`."""
+    """Each location with a full, non-zero day: its scaled `shape` and its learned `segment`.
+
+    There are fewer than `segment_count` segments only if there are fewer different shapes.
+    """
     shapes = materialize(_scaled_shapes(load_shapes))
-    if shapes.isEmpty():
+    k = shapes.select("shape").distinct().limit(segment_count).count()
+    if k < 2:
         return shapes.withColumn("segment", F.lit(0))
     points = shapes.withColumn("features", array_to_vector(F.col("shape")))
-    k_means = partial(KMeans, k=segment_count, maxIter=_MAX_ITERATIONS, predictionCol="segment")
+    k_means = partial(KMeans, k=k, initSteps=k, maxIter=_MAX_ITERATIONS, predictionCol="segment")
     fits = [partial(k_means(seed=seed).fit, points) for seed in _SEEDS]
     best = min(run_together(shapes.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
     return best.transform(points).drop("features")

@@ -33,11 +33,14 @@ def mask(rows: DataFrame, access_level: str = EXTERNAL) -> DataFrame:
     """
     hidden = access_level != INTERNAL
 
-    def shown(name: str) -> Column:
-        tags = {"pii_class": PII_CLASSES[name], "masked": hidden}
-        return (_masked(name) if hidden else F.col(name)).alias(name, metadata=tags)
+    def shown(name: str) -> Column | str:
+        pii_class = PII_CLASSES.get(name.lower())
+        if pii_class is None:
+            return f"`{name}`"
+        cell = _masked(F.col(name), pii_class) if hidden else F.col(name)
+        return cell.alias(name, metadata={"pii_class": pii_class, "masked": hidden})
 
-    return rows.select(*(shown(name) if name in PII_CLASSES else name for name in rows.columns))
+    return rows.select(*map(shown, rows.columns))
 
 
 def exposure(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -49,7 +52,7 @@ def exposure(tables: Mapping[str, DataFrame]) -> DataFrame:
                 F.lit(name).alias("column_name"),
                 F.lit(pii_class).alias("pii_class"),
                 F.count(name).alias("filled_count"),
-                F.count_if(~_looks_masked(name)).alias("exposed_count"),
+                F.count_if(~_looks_masked(F.col(name), pii_class)).alias("exposed_count"),
             )
             for name, pii_class in PII_CLASSES.items()
             if name in rows.columns
@@ -71,14 +74,13 @@ def masked_group_sizes(service_points: DataFrame, smallest_safe_size: int) -> Da
     )
 
 
-def _masked(name: str) -> Column:
-    if PII_CLASSES[name] == DIRECT:
-        return F.when(F.col(name).isNotNull(), REDACTED)
-    return F.concat(F.substring(name, 1, ZIP_REGION_LENGTH), F.lit(ZIP_FILLER))
+def _masked(cell: Column, pii_class: str) -> Column:
+    if pii_class == DIRECT:
+        return F.when(cell.isNotNull(), REDACTED)
+    return F.concat(cell.cast("string").substr(1, ZIP_REGION_LENGTH), F.lit(ZIP_FILLER))
 
 
-def _looks_masked(name: str) -> Column:
-    if PII_CLASSES[name] == DIRECT:
-        return F.col(name) == REDACTED
-    longest = ZIP_REGION_LENGTH + len(ZIP_FILLER)
-    return F.col(name).endswith(ZIP_FILLER) & (F.length(name) <= longest)
+def _looks_masked(cell: Column, pii_class: str) -> Column:
+    if pii_class == DIRECT:
+        return cell == REDACTED
+    return cell.endswith(ZIP_FILLER) & (F.length(cell) <= ZIP_REGION_LENGTH + len(ZIP_FILLER))

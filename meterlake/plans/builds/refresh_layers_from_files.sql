@@ -4,7 +4,8 @@ WITH records AS (
     SELECT
         utility_id,
         coalesce(cells['service_point_id'], cells['premise_id']) AS service_point_id,
-        arg_min_null(coalesce(cells['service_point_city'], cells['premise_city']), arrival_seq) AS city,
+        arg_min_null(coalesce(cells['service_point_city'], cells['premise_city']), arrival_seq)
+            AS city,
         arg_min_null(coalesce(cells['service_point_zip'], cells['premise_zip']), arrival_seq) AS zip
     FROM records
     WHERE entity = 'service_points'
@@ -27,12 +28,14 @@ WITH records AS (
             WHEN r.utility_id = 'UTILITY2' AND regexp_full_match(cells['timestamp'], '\d{8}')
                 THEN try_strptime(cells['timestamp'], '%Y%m%d')
             WHEN r.utility_id = 'UTILITY1' AND regexp_full_match(
-                cells['timestamp'], '\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?'
+                cells['timestamp'],
+                '\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?'
             ) THEN make_timestamp(epoch_us(TRY_CAST(
                 regexp_replace(cells['timestamp'], '^(.{19}(\.\d+)?)$', '\1Z') AS TIMESTAMPTZ
             )))
         END AS interval_start_ts,
         CASE WHEN regexp_full_match(cells['value'], ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+            AND isfinite(TRY_CAST(trim(cells['value']) AS DOUBLE))
             THEN TRY_CAST(trim(cells['value']) AS DOUBLE) END AS value,
         arrival_seq
     FROM records r

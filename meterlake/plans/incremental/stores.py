@@ -15,12 +15,15 @@ from meterlake.operators.merge import upsert
 from meterlake.operators.summary import SUMMARY_KEY, in_buckets, summarize
 from meterlake.sources.warehouse import Table, Warehouse, materialize
 
-# Takes the stored rows of the partitions that a batch touches, or None, and the batch's rows.
+# Takes the stored rows that a batch may concern, or None if there is no table, and the batch.
 Combine = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 # What must be kept of a reading to replace it later and to summarize its day again.
 SUMMARIZED_COLUMNS = (*READING_KEY, "value", "arrival_seq")
 
+# Up to this many readings, a batch's key hashes (eight bytes each) are broadcast.
+SMALL_BATCH_ROWS = 1_000_000
+
 
 def monthly_table(warehouse: Warehouse, name: str) -> Table:
     """A table partitioned by `usage_month`, so that a merge leaves the other months alone."""
@@ -31,12 +34,32 @@ def with_usage_month(readings: DataFrame) -> DataFrame:
     return readings.withColumn("usage_month", utc_month("interval_start_ts"))
 
 
-def merge_into(table: Table, changes: DataFrame, combine: Combine, batch: str) -> None:
-    """Rewrite the partitions that `changes` fall in, with what `combine` makes of both."""
+def merge_dimension(table: Table, changes: DataFrame, combine: Combine, batch: str) -> None:
+    """Rewrite an unpartitioned table with what `combine` makes of it and the changes."""
+    stored = table.read() if table.exists() else None
+    table.replace_partitions(combine(stored, changes), batch)
+
+
+def merge_readings(table: Table, readings: DataFrame, combine: Combine, batch: str) -> None:
+    """Merge readings, which must be cheap to read again, into the months that they fall in.
+
+    A drop of corrections concerns few of a month's rows. The stored rows whose key hash is not
+    in a small batch are therefore copied as they lie, and only the others are shuffled.
+    """
     if table.holds(batch):
         return
-    stored = table.read().where(partitions_of(changes, table)) if table.exists() else None
-    table.replace_partitions(combine(stored, changes), batch)
+    if not table.exists():
+        table.replace_partitions(combine(None, readings), batch)
+        return
+    stored = table.read().where(partitions_of(readings, table))
+    if readings.count() > SMALL_BATCH_ROWS:
+        table.replace_partitions(combine(stored, readings), batch)
+        return
+    key_hash = F.xxhash64(*READING_KEY)
+    changed = F.broadcast(readings.select(key_hash.alias("changed_hash")))
+    concerned = stored.join(changed, key_hash == F.col("changed_hash"), "left_semi")
+    untouched = stored.join(changed, key_hash == F.col("changed_hash"), "left_anti")
+    table.replace_partitions(combine(concerned, readings).unionByName(untouched), batch)
 
 
 def merge_and_summarize(
@@ -49,14 +72,11 @@ def merge_and_summarize(
     """
     if summary.holds(batch):
         return
-    increment = with_usage_month(increment)
+    increment = ready_to_merge(increment, readings)
+    merge_readings(readings, increment, combine, batch)
     if not summary.exists():
-        merge_into(readings, increment, combine, batch)
         summary.replace_partitions(_daily_rows(readings.read(), batch), batch)
         return
-
-    increment = materialize(increment)
-    merge_into(readings, increment, combine, batch)
     months = partitions_of(increment, summary)
     day_key = [*SERVICE_POINT_KEY, "bucket"]
     affected = lookup(
@@ -70,10 +90,14 @@ def merge_and_summarize(
     summary.replace_partitions(refreshed, batch)
 
 
+def ready_to_merge(readings: DataFrame, table: Table) -> DataFrame:
+    """Readings for `merge_readings`: with their month, and computed once if it reads them again."""
+    readings = with_usage_month(readings)
+    return materialize(readings) if table.exists() else readings
+
+
 def partitions_of(rows: DataFrame, table: Table) -> Column:
     """A filter for the table's partitions that `rows` fall in, so that scans skip the others."""
-    if not table.partition_by:
-        return F.lit(True)
     matches = [
         reduce(operator.and_, (F.col(name).eqNullSafe(values[name]) for name in table.partition_by))
         for values in rows.select(*table.partition_by).distinct().collect()

@@ -63,6 +63,7 @@ def cluster_load_shapes(
     segment_count: int = 4,
 ) -> DataFrame:
     """Segment locations by the shape of their day, and store each segment's centre and size."""
+    warehouse = Warehouse(spark, output)
     assigned = segments.assign_segments(hourly_load_shape(spark, source, utility_id), segment_count)
-    centres = Warehouse(spark, output).store(LOAD_SEGMENTS_TABLE, segments.segment_centres(assigned))
+    centres = warehouse.store(LOAD_SEGMENTS_TABLE, segments.segment_centres(assigned))
     return segments.distances_to_centres(assigned, centres)

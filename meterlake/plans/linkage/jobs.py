@@ -15,7 +15,7 @@ from meterlake.operators import integrity, meter_links, standardize
 from meterlake.operators.dedup import keep_first
 from meterlake.operators.frames import stack
 from meterlake.operators.joins import lookup
-from meterlake.plans.incremental.drops import each_drop
+from meterlake.plans.incremental.drops import each_drop, staged
 from meterlake.plans.layers import Layers
 from meterlake.sources.raw_feeds import RawFeeds
 from meterlake.sources.warehouse import Warehouse, materialize
@@ -52,31 +52,29 @@ def release_quarantined_readings(
 ) -> DataFrame:
     """Hold readings that arrive before their service point, and release them once it is listed.
 
-    Drops are applied in date order, each once. Returns every reading that was ever held.
+    Drops are applied in date order and each date only once, so a drop must be complete before
+    this job sees it. Returns every reading that was ever held.
     """
     warehouse = Warehouse(spark, output)
     official = warehouse.table(RELEASED_READINGS_TABLE)
     quarantine = warehouse.table(WAITING_READINGS_TABLE)
 
     raw = RawFeeds.read(spark, source)
-    readings = standardize.linked_readings(raw, keep_first).dropna(subset=["service_point_id"])
-    readings = materialize(readings.select(*INTERVAL_COLUMNS, "drop_date"), ["drop_date"])
     listings = standardize.listings(raw, SERVICE_POINTS)
-    first_listed = materialize(
-        listings.groupBy(*SERVICE_POINT_KEY).agg(F.min("drop_date").alias("drop_date"))
+    readings = standardize.linked_readings(raw, keep_first).dropna(subset=["service_point_id"])
+    known_from = materialize(
+        listings.groupBy(*SERVICE_POINT_KEY).agg(F.min("drop_date").alias("drop_date")),
+        partition_by=["drop_date"],
     )
 
-    for drop in each_drop(stack([readings, first_listed])):
-        batch = f"drop of {drop.last_day}"
-        if quarantine.holds(batch):
-            continue
-        today = F.lit(drop.last_day).cast("date")
-        waiting = drop.of(readings)
-        if quarantine.exists():
-            waiting = waiting.unionByName(quarantine.read())
-        known = first_listed.where(F.col("drop_date") <= today).drop("drop_date")
-        # Official first: after a stop in between, the readings are still held and none is lost.
+    drops = each_drop(stack([listings, standardize.listings(raw, INTERVALS)]))
+    new_drops = [drop for drop in drops if not quarantine.holds(str(drop.last_day))]
+    for drop, arrivals in staged(readings.select(*INTERVAL_COLUMNS, "drop_date"), new_drops):
+        batch, today = str(drop.last_day), F.lit(drop.last_day).cast("date")
+        waiting = arrivals.unionByName(quarantine.read()) if quarantine.exists() else arrivals
+        known = known_from.where(F.col("drop_date") <= today).drop("drop_date")
         released = lookup(waiting, known, SERVICE_POINT_KEY, "left_semi")
+        # Official first: after a stop in between, the readings are still held and none is lost.
         official.append(released.withColumn("released_on", today), batch)
         quarantine.replace_partitions(lookup(waiting, known, SERVICE_POINT_KEY, "left_anti"), batch)
 

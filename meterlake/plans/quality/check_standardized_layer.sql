@@ -1,6 +1,8 @@
 SELECT
-    CASE WHEN service_point_id IS NULL THEN 'null_service_point_id' ELSE 'duplicate_service_point' END
-        AS check_name,
+    CASE
+        WHEN service_point_id IS NULL THEN 'null_service_point_id'
+        ELSE 'duplicate_service_point'
+    END AS check_name,
     utility_id,
     service_point_id AS offending_id,
     count(*) AS row_count

@@ -8,7 +8,10 @@ WITH layer_rows AS (
     SELECT layer, unnest(['UTILITY1', 'UTILITY2', 'ALL']) AS utility_id
     FROM unnest(['service_points', 'meters', 'intervals', 'product', 'experience']) layers (layer)
 )
-SELECT c.layer, c.utility_id, count(r.layer) FILTER (c.utility_id IN (r.utility_id, 'ALL')) AS row_count
+SELECT
+    c.layer,
+    c.utility_id,
+    count(r.layer) FILTER (c.utility_id IN (r.utility_id, 'ALL')) AS row_count
 FROM cells c
 LEFT JOIN layer_rows r ON r.layer = c.layer
 GROUP BY c.layer, c.utility_id

@@ -9,8 +9,11 @@ WITH limits AS (
 ), counted AS (
     SELECT
         *,
-        (SELECT count(*) FROM standardize_intervals WHERE value NOT BETWEEN lower_fence AND upper_fence)
-            AS outlier_count
+        (
+            SELECT count(*)
+            FROM standardize_intervals
+            WHERE value NOT BETWEEN lower_fence AND upper_fence
+        ) AS outlier_count
     FROM limits
 )
 SELECT * EXCLUDE (readings), 100 * outlier_count / nullif(readings, 0) AS outlier_pct

@@ -7,7 +7,8 @@ WITH cells AS (
         unnest([interval_start_ts IS NULL, duration_seconds IS NULL, value IS NULL]) AS unread
     FROM parsed_readings
 )
-SELECT utility_id, column_name, raw_text, count(*) AS row_count, min(arrival_seq) AS first_arrival_seq
+SELECT
+    utility_id, column_name, raw_text, count(*) AS row_count, min(arrival_seq) AS first_arrival_seq
 FROM cells
 WHERE unread AND raw_text IS NOT NULL
 GROUP BY ALL

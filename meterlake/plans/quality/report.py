@@ -119,7 +119,8 @@ class QualityReport:
             self.issues: ("issue",),
         }
         return stack(
-            quality.as_metrics(section.__name__, section(), key) for section, key in sections.items()
+            quality.as_metrics(section.__name__, section(), key)
+            for section, key in sections.items()
         )
 
     @cached_property

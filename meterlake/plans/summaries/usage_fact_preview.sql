@@ -10,4 +10,5 @@ SELECT row_position, f.*, total_rows
 FROM first_readings r
 JOIN build_usage_fact f
     ON (r.utility_id, r.service_point_id, r.meter_id, r.interval_start_ts, r.channel)
-    IS NOT DISTINCT FROM (f.utility_id, f.service_point_id, f.meter_id, f.interval_start_ts, f.channel)
+        IS NOT DISTINCT FROM
+        (f.utility_id, f.service_point_id, f.meter_id, f.interval_start_ts, f.channel)

@@ -73,7 +73,8 @@ class Table:
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """An unpartitioned table's rows published so far; a later run picks up what was added."""
         version = self._current()
-        reader = file_stream(self.spark, files_per_batch).schema(StructType.fromJson(version.schema))
+        schema = StructType.fromJson(version.schema)
+        reader = file_stream(self.spark, files_per_batch).schema(schema)
         return reader.parquet(any_of(self._data.path, version.folders))
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:

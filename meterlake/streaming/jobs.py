@@ -42,7 +42,7 @@ def stream_usage_fact(
 
     def apply_batch(readings: DataFrame, batch: str) -> None:
         rows = usage_fact(service_points, meters, keep_first(readings))
-        stores.merge_into(fact, stores.with_usage_month(rows), earliest_wins, batch)
+        stores.merge_readings(fact, stores.ready_to_merge(rows, fact), earliest_wins, batch)
 
     catch_up(standardize.linked_readings(raw), warehouse, "usage_fact", fact, apply_batch)
     return fact.read().select(*USAGE_FACT_COLUMNS)
@@ -79,7 +79,7 @@ def stream_merge_meters(
         has_id = F.col("meter_id").isNotNull()
         warehouse.table(UNIDENTIFIED_METERS_TABLE).append(listings.where(~has_id), batch)
         latest = first_per_key(listings.where(has_id), METER_KEY, latest_drop_first())
-        stores.merge_into(meters, latest, latest_wins, batch)
+        stores.merge_dimension(meters, latest, latest_wins, batch)
 
     catch_up(standardize.listings(raw, METERS), warehouse, "meters", meters, apply_batch)
     return meters.read().select(*METER_COLUMNS, "drop_date")
@@ -112,7 +112,7 @@ def stream_silent_meters(
     latest_wins = partial(upsert, key=METER_KEY, order=[F.desc("last_start")])
 
     def apply_batch(changed: DataFrame, batch: str) -> None:
-        stores.merge_into(reports, changed, latest_wins, batch)
+        stores.merge_dimension(reports, changed, latest_wins, batch)
 
     stream = coverage.last_reports(standardize.parsed_readings(raw))
     catch_up(stream, warehouse, "last_reports", reports, apply_batch, output_mode="update")

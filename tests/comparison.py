@@ -35,8 +35,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
     """Sorted, with doubles as the last sort keys, and with all timestamps as naive UTC."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    naive = pa.timestamp("us")
     fields = [
-        pa.field(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
+        pa.field(field.name, naive if pa.types.is_timestamp(field.type) else field.type)
         for field in table.schema
     ]
     order = sorted(fields, key=lambda field: pa.types.is_floating(field.type))
