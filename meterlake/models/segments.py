@@ -7,7 +7,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.joins import lookup
 from meterlake.session import run_together
 from meterlake.sources.warehouse import materialize
 
@@ -44,7 +43,8 @@ def distances_to_centres(assigned: DataFrame, centres: DataFrame) -> DataFrame:
     """Each location's squared Euclidean `distance` from the centre of its own segment."""
     squares = F.zip_with("shape", "centre", lambda own, mean: (own - mean) * (own - mean))
     distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
-    return lookup(assigned, centres, ["segment"], spread_by=["service_point_id"]).select(
+    one_row_per_segment = F.broadcast(centres)
+    return assigned.join(one_row_per_segment, "segment").select(
         "service_point_id", "segment", distance.alias("distance")
     )
 

@@ -44,14 +44,8 @@ def _small_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def _with_smallest_neighbour(links: DataFrame, scope: Sequence[str], of: str) -> DataFrame:
-    smallest = links.groupBy(*scope, "node").agg(F.min("root").alias("smallest"))
-    return lookup(
-        links,
-        smallest.withColumnRenamed("node", of),
-        [*scope, of],
-        spread_by=["node", "root"],
-        spread=NARROW_SPREAD,
-    )
+    smallest = links.groupBy(*scope, F.col("node").alias(of)).agg(F.min("root").alias("smallest"))
+    return lookup(links, smallest, [*scope, of], spread=NARROW_SPREAD, spread_by=["node", "root"])
 
 
 def _only_stars(links: DataFrame, scope: Sequence[str]) -> bool:

@@ -7,7 +7,6 @@ from meterlake.functions.periods import DAY, Period
 from meterlake.functions.times import seconds_between, whole_days_between
 from meterlake.model import EARLIEST_PLAUSIBLE_START, METER_KEY, SERIES_KEY
 from meterlake.operators.frames import stack
-from meterlake.operators.joins import lookup
 from meterlake.sources.warehouse import materialize
 
 
@@ -70,9 +69,9 @@ def silence(reports: DataFrame, silent_after_days: int) -> DataFrame:
 
     Data comes in monthly drops, so by the wall clock every meter would look silent.
     """
-    latest = reports.groupBy("utility_id").agg(F.max("last_start").alias("latest"))
+    one_row_per_utility = reports.groupBy("utility_id").agg(F.max("last_start").alias("latest"))
     silent_days = whole_days_between("last_start", "latest")
-    return lookup(reports, materialize(latest), ["utility_id"], spread_by=["meter_id"]).select(
+    return reports.join(F.broadcast(one_row_per_utility), "utility_id").select(
         *METER_KEY,
         "last_start",
         silent_days.alias("silent_days"),

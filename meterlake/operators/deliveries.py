@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.measures import percent
-from meterlake.model import EARLIEST_PLAUSIBLE_START, SERVICE_POINT_KEY
-from meterlake.operators.joins import flag_listed
+from meterlake.model import EARLIEST_PLAUSIBLE_START, METER_KEY, SERVICE_POINT_KEY
+from meterlake.operators.joins import NARROW_SPREAD, flag_listed
 
 _DELIVERY_KEY = ("utility_id", "drop_month")
 
@@ -37,23 +37,33 @@ def drop_health(readings: DataFrame, service_points: DataFrame) -> DataFrame:
     )
 
 
-def gate_verdicts(readings: DataFrame, service_points: DataFrame, allowed_rise: float) -> DataFrame:
-    """Per utility, month of delivery and metric: its share now and before, and the verdicts.
+def faults_per_meter(readings: DataFrame) -> DataFrame:
+    """Each delivery's `rows`, `nulls` and `negatives`, counted per meter and service point.
 
-    A metric has `failed` when its share of the rows is more than `allowed_rise` percentage
-    points above the utility's previous delivery. A delivery is `promoted` when none has.
+    That is as coarse as readings can be made while they can still be linked and looked up.
     """
     value = F.col("value")
-    faults = {
-        "nulls": value.isNull() | F.col("interval_start_ts").isNull(),
-        "orphans": ~F.col("listed"),
-        "negatives": value < 0,
-    }
+    return readings.groupBy(*METER_KEY, "service_point_id", _drop_month().alias("drop_month")).agg(
+        F.count("*").alias("rows"),
+        F.count_if(value.isNull() | F.col("interval_start_ts").isNull()).alias("nulls"),
+        F.count_if(value < 0).alias("negatives"),
+    )
+
+
+def gate_verdicts(faults: DataFrame, service_points: DataFrame, allowed_rise: float) -> DataFrame:
+    """Per utility, month of delivery and metric: its share now and before, and the verdicts.
+
+    `faults` are the linked `faults_per_meter`. A metric has `failed` when its share of the rows
+    is more than `allowed_rise` percentage points above the utility's previous delivery. A
+    delivery is `promoted` when none has.
+    """
+    metrics = ["nulls", "orphans", "negatives"]
     shares = (
-        flag_listed(readings, service_points, SERVICE_POINT_KEY, "listed")
-        .groupBy("utility_id", _drop_month().alias("drop_month"))
-        .agg(*(percent(F.count_if(has), F.count("*")).alias(name) for name, has in faults.items()))
-        .unpivot(list(_DELIVERY_KEY), list(faults), "metric", "current_pct")
+        flag_listed(faults, service_points, SERVICE_POINT_KEY, "listed", NARROW_SPREAD)
+        .withColumn("orphans", F.when(F.col("listed"), 0).otherwise(F.col("rows")))
+        .groupBy(*_DELIVERY_KEY)
+        .agg(*(percent(F.sum(metric), F.sum("rows")).alias(metric) for metric in metrics))
+        .unpivot(list(_DELIVERY_KEY), metrics, "metric", "current_pct")
     )
     month_by_month = Window.partitionBy("utility_id", "metric").orderBy("drop_month")
     rise = F.round(F.col("current_pct") - F.col("previous_pct"), _RISE_DECIMALS)

@@ -62,13 +62,8 @@ def series_outliers(readings: DataFrame) -> DataFrame:
     )
     quartiles = exact_quantiles(value_counts(measured, SERIES_KEY), SERIES_KEY, _QUARTILES)
     limits = quartiles.withColumns(fences(F.col("quantiles")[0], F.col("quantiles")[1]))
-    return lookup(
-        measured,
-        limits.drop("quantiles"),
-        SERIES_KEY,
-        spread_by=["service_point_id", "interval_start_ts"],
-        nulls_match=True,
-    ).where(outside_fences(F.col("value")))
+    fenced = lookup(measured, materialize(limits.drop("quantiles")), SERIES_KEY, nulls_match=True)
+    return fenced.where(outside_fences(F.col("value")))
 
 
 def estimated_quantiles(
@@ -95,7 +90,7 @@ def estimated_outliers(readings: DataFrame, rank_error: float) -> DataFrame:
     before counting, so that a retried task cannot count against different ones.
     """
     quartiles = _sketched(list(_QUARTILES), rank_error)
-    limits = materialize(
+    one_row_per_utility = materialize(
         readings.where(F.col("value").isNotNull())
         .groupBy("utility_id")
         .agg(F.count("*").alias("value_count"), quartiles[0].alias("q1"), quartiles[1].alias("q3"))
@@ -103,8 +98,8 @@ def estimated_outliers(readings: DataFrame, rank_error: float) -> DataFrame:
     )
     outliers = F.count_if(outside_fences(F.col("value")))
     return (
-        lookup(readings, limits, ["utility_id"], "inner", spread_by=["value"])
-        .groupBy(*limits.columns)
+        readings.join(F.broadcast(one_row_per_utility), "utility_id")
+        .groupBy(*one_row_per_utility.columns)
         .agg(outliers.alias("outlier_count"), percent(outliers, F.count("*")).alias("outlier_pct"))
     )
 

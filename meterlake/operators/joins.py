@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.model import READING_KEY
+
 # How many tasks share one key's rows in a shuffled lookup. The dimension is copied as often, so
 # the wide spread suits one that is far smaller than the rows, and the narrow spread any other.
 WIDE_SPREAD = 32
@@ -17,39 +19,50 @@ def lookup(
     on: Sequence[str],
     how: str = "left",
     *,
-    spread_by: Sequence[str] = ("arrival_seq",),
     spread: int = WIDE_SPREAD,
+    spread_by: Sequence[str] = (),
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join `rows` to a `dimension` with one row per key: left, inner, left_semi or left_anti.
+    """Join `rows` to a `dimension` with few rows per key: left, inner, left_semi or left_anti.
 
     A dimension within the session's broadcast limit is broadcast, and `rows` stay where they
     are. A larger one is joined by a salted shuffle, in which each key's rows are dealt over
-    `spread` tasks by a hash of their `spread_by` columns.
+    `spread` tasks. The salt is a hash of `spread_by`, by default of what identifies a reading,
+    so a retried task deals its rows the same way.
 
     The salt also lets adaptive execution split whatever is still too large. It only splits a
     join whose two sides come straight from a shuffle, and a dimension that was just
     deduplicated on the bare key would not be shuffled again.
     """
-    if fits_broadcast(dimension):
+    if _fits_broadcast(dimension):
         return _join(rows, F.broadcast(dimension), on, how, nulls_match)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), spread).cast("int"))
+    row_hash = F.xxhash64(*(spread_by or _reading_identity(rows)))
+    salted = rows.withColumn("_salt", F.pmod(row_hash, spread).cast("int"))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
     return _join(salted, copies, [*on, "_salt"], how, nulls_match).drop("_salt")
 
 
-def flag_listed(rows: DataFrame, dimension: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
-    """Readings with a boolean column that tells whether the dimension lists their key."""
+def flag_listed(
+    rows: DataFrame, dimension: DataFrame, on: Sequence[str], flag: str, spread: int = WIDE_SPREAD
+) -> DataFrame:
+    """The rows with a boolean column that tells whether the dimension lists their key."""
     listed = dimension.select(*on, F.lit(True).alias(flag))
-    return lookup(rows, listed, on).withColumn(flag, F.col(flag).isNotNull())
+    return lookup(rows, listed, on, spread=spread).withColumn(flag, F.col(flag).isNotNull())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size that Spark derives from the input files is within its broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def _reading_identity(rows: DataFrame) -> list[str]:
+    """A reading's arrival, or what is left of its key once readings have been aggregated."""
+    if "arrival_seq" in rows.columns:
+        return ["arrival_seq"]
+    return [name for name in READING_KEY if name in rows.columns]
+
+
 def _join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nulls_match: bool
 ) -> DataFrame:

@@ -8,7 +8,6 @@ from meterlake.functions.periods import HOUR
 from meterlake.functions.times import utc_hour_of_day, utc_month, utc_wall_clock
 from meterlake.model import EARLIEST_PLAUSIBLE_START, LOWEST_FILL_VALUE
 from meterlake.operators.frames import first_per_key, top_per_key
-from meterlake.operators.joins import lookup
 from meterlake.sources.warehouse import materialize
 
 # Channels that measure energy drawn start with this, in any case. The others measure exports
@@ -45,10 +44,11 @@ def peak_contributors(hourly: DataFrame, count: int) -> DataFrame:
         .agg(usage_total("usage").alias("system_usage"))
         .withColumn("usage_month", utc_month("hour"))
     )
-    peaks = first_per_key(system_load, ["usage_month"], [F.desc("system_usage"), "hour"])
-    at_peak = lookup(
-        hourly, materialize(peaks), ["hour"], "inner", spread_by=["service_point_id"]
-    ).withColumn("location_usage", rounded("usage"))
+    highest_first = [F.desc("system_usage"), "hour"]
+    one_hour_per_month = first_per_key(system_load, ["usage_month"], highest_first)
+    at_peak = hourly.join(F.broadcast(one_hour_per_month), "hour").withColumn(
+        "location_usage", rounded("usage")
+    )
     order = [F.desc("location_usage"), "service_point_id"]
     return top_per_key(at_peak, ["usage_month"], order, count, "usage_rank").select(
         "usage_month",

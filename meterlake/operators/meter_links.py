@@ -126,9 +126,7 @@ def site_groups(links: DataFrame) -> DataFrame:
     """
     links = materialize(links.select(*METER_KEY, "service_point_id").dropna().distinct())
     anchors = links.groupBy(*METER_KEY).agg(F.min("service_point_id").alias("anchor"))
-    anchored = lookup(
-        links, anchors, METER_KEY, spread_by=["service_point_id"], spread=NARROW_SPREAD
-    )
+    anchored = lookup(links, anchors, METER_KEY, spread=NARROW_SPREAD)
     edges = anchored.withColumnsRenamed({"service_point_id": "one", "anchor": "other"})
     roots = component_roots(edges, ["utility_id"]).withColumnRenamed("node", "service_point_id")
 
@@ -147,6 +145,5 @@ def site_groups(links: DataFrame) -> DataFrame:
         members.select(*SERVICE_POINT_KEY, "group_id"),
         sizes,
         ["utility_id", "group_id"],
-        spread_by=["service_point_id"],
         spread=NARROW_SPREAD,
     )

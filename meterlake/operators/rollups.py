@@ -1,7 +1,7 @@
-"""Totals over many locations, from the usage fact.
+"""Totals over many locations, as the usage fact would give them.
 
-Both rollups first total each service point's readings. That leaves little to shuffle or expand,
-and makes exact counts of service points cheap.
+Readings are totalled per location before they meet the dimensions. The joins then handle a few
+rows per location instead of all its readings, and exact counts of service points are cheap.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,21 +9,20 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.measures import total, usage_total
 from meterlake.functions.times import utc_date, utc_month
-from meterlake.model import SERVICE_POINT_KEY
+from meterlake.model import METER_KEY, SERVICE_POINT_KEY
 from meterlake.operators.frames import stack
-
-_READING_COLUMNS = (*SERVICE_POINT_KEY, "interval_start_ts", "value")
-REGION_INPUT_COLUMNS = (*_READING_COLUMNS, "zip")
-DASHBOARD_INPUT_COLUMNS = (*_READING_COLUMNS, "state", "meter_type")
+from meterlake.operators.joins import NARROW_SPREAD, lookup
+from meterlake.operators.privacy import mask
 
 _DASHBOARD_DIMENSIONS = ("utility_id", "usage_month", "state", "meter_type")
 
 
-def usage_by_region(fact: DataFrame) -> DataFrame:
-    """Usage per day and ZIP code as the fact shows it, free of ids and addresses."""
-    usage_date = utc_date("interval_start_ts").alias("usage_date")
+def usage_by_region(service_points: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Usage per day and masked ZIP code, free of ids and addresses."""
+    regions = mask(service_points.select(*SERVICE_POINT_KEY, "zip"))
     return (
-        _per_service_point(fact, "zip", usage_date)
+        _per_service_point(intervals, utc_date("interval_start_ts").alias("usage_date"))
+        .join(regions, list(SERVICE_POINT_KEY), "left")
         .groupBy("zip", "usage_date")
         .agg(
             F.count("service_point_id").alias("service_points"),
@@ -34,18 +33,26 @@ def usage_by_region(fact: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_rollup(fact: DataFrame) -> DataFrame:
+def dashboard_rollup(
+    service_points: DataFrame, meters: DataFrame, intervals: DataFrame
+) -> DataFrame:
     """Totals by utility, month, state and meter type, with a subtotal for each shorter prefix.
 
     `detail_level` counts the dimensions that a row is broken down by, which tells a subtotal
     from a group whose state or meter type is null.
     """
     usage_month = utc_month("interval_start_ts").alias("usage_month")
+    totals = _per_service_point(intervals, "meter_id", usage_month)
+    for dimension, key, attribute in (
+        (meters, METER_KEY, "meter_type"),
+        (service_points, SERVICE_POINT_KEY, "state"),
+    ):
+        totals = lookup(totals, dimension.select(*key, attribute), key, spread=NARROW_SPREAD)
+
     location = F.when(F.col("service_point_id").isNotNull(), F.struct(*SERVICE_POINT_KEY))
     levels = F.sequence(F.lit(0), F.lit(len(_DASHBOARD_DIMENSIONS)))
     at_each_level = (
-        _per_service_point(fact, usage_month, "state", "meter_type")
-        .withColumn("location", location)
+        totals.withColumn("location", location)
         .withColumn("detail_level", F.explode(levels))
         .withColumns(
             {
@@ -55,7 +62,7 @@ def dashboard_rollup(fact: DataFrame) -> DataFrame:
         )
     )
     # Unlike `rollup`, this keeps the grand total when there are no readings.
-    grand_total = fact.sparkSession.sql("SELECT 0 AS detail_level")
+    grand_total = intervals.sparkSession.sql("SELECT 0 AS detail_level")
     return (
         stack([at_each_level, grand_total])
         .groupBy("detail_level", *_DASHBOARD_DIMENSIONS)
@@ -68,9 +75,9 @@ def dashboard_rollup(fact: DataFrame) -> DataFrame:
     )
 
 
-def _per_service_point(fact: DataFrame, *dimensions: Column | str) -> DataFrame:
+def _per_service_point(intervals: DataFrame, *dimensions: Column | str) -> DataFrame:
     return (
-        fact.where(F.col("interval_start_ts").isNotNull())
+        intervals.where(F.col("interval_start_ts").isNotNull())
         .groupBy(*SERVICE_POINT_KEY, *dimensions)
         .agg(
             F.count("*").alias("readings"),

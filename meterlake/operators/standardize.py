@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake import model
@@ -66,36 +66,29 @@ def parsed_readings(raw: RawFeeds) -> DataFrame:
 def linked_readings(raw: RawFeeds, rule: ReadingRule = keep_all) -> DataFrame:
     """Parsed readings after `rule`, each with the service point that it or its meter names.
 
-    A meter has one service point, so linking cannot change which rows are repeats of each
-    other. The rule therefore runs first, and the join sees only the rows that survive it.
+    `rule` picks among repeats, or aggregates each meter's rows. A meter has one service point,
+    so linking cannot change which rows belong together. The rule therefore runs first, and the
+    join sees only the rows that are left.
     """
     linked = []
     for feed, rows in raw.items(model.INTERVALS):
         readings = rule(_parse(rows, feed))
         if not feed.names_service_point:
-            readings = lookup(
-                readings.drop("service_point_id"),
-                meters(raw.of_utility(feed.utility_id)).select("meter_id", "service_point_id"),
-                ["meter_id"],
-                spread_by=_row_identity(readings),
-            )
+            links = meters(raw.of_utility(feed.utility_id)).select("meter_id", "service_point_id")
+            readings = lookup(readings.drop("service_point_id"), links, ["meter_id"])
         linked.append(readings)
     return stack(linked)
 
 
-def inferred_utility(entity: str) -> Column:
-    """The utility that a row's ids suggest, for rows that have lost their tag."""
+def fill_utility(rows: DataFrame, entity: str) -> DataFrame:
+    """Give rows without a utility tag the one that their ids suggest. Other tags stay."""
     if entity == model.SERVICE_POINTS:
         prefixed = F.col("service_point_id").startswith(_SERVICE_POINT_PREFIX)
     else:
         some_id = F.coalesce("service_point_id", "meter_id")
         prefixed = some_id.startswith(_SERVICE_POINT_PREFIX) | some_id.startswith(_METER_PREFIX)
-    return F.when(prefixed, "UTILITY1").otherwise("UTILITY2")
-
-
-def fill_utility(rows: DataFrame, entity: str) -> DataFrame:
-    """Give untagged rows the inferred utility. A tag that is there always stays."""
-    return rows.withColumn("utility_id", F.coalesce("utility_id", inferred_utility(entity)))
+    inferred = F.when(prefixed, "UTILITY1").otherwise("UTILITY2")
+    return rows.withColumn("utility_id", F.coalesce("utility_id", inferred))
 
 
 def _first_listings(raw: RawFeeds, entity: str, key: Sequence[str]) -> DataFrame:
@@ -113,10 +106,3 @@ def _parse(rows: DataFrame, feed: Feed) -> DataFrame:
     )
     length = F.coalesce("duration_seconds", F.lit(0.0))
     return typed.withColumn("interval_end_ts", add_seconds("interval_start_ts", length))
-
-
-def _row_identity(readings: DataFrame) -> list[str]:
-    """What tells a meter's rows apart: their arrival, or their key once repeats are folded."""
-    if "arrival_seq" in readings.columns:
-        return ["arrival_seq"]
-    return ["interval_start_ts", "channel"]

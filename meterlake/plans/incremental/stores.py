@@ -1,8 +1,6 @@
 """Applying one batch of changes to stored tables. Batch jobs and streams share these steps."""
 
-import operator
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,11 +96,9 @@ def ready_to_merge(readings: DataFrame, table: Table) -> DataFrame:
 
 def partitions_of(rows: DataFrame, table: Table) -> Column:
     """A filter for the table's partitions that `rows` fall in, so that scans skip the others."""
-    matches = [
-        reduce(operator.and_, (F.col(name).eqNullSafe(values[name]) for name in table.partition_by))
-        for values in rows.select(*table.partition_by).distinct().collect()
-    ]
-    return reduce(operator.or_, matches, F.lit(False))
+    (name,) = table.partition_by
+    values = [partition[name] for partition in rows.select(name).distinct().collect()]
+    return F.col(name).isin(values) | (F.col(name).isNull() & F.lit(None in values))
 
 
 def _daily_rows(readings: DataFrame, batch: str) -> DataFrame:

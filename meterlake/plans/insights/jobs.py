@@ -48,9 +48,8 @@ def der_siting_screen(
 
 
 def usage_dashboard_rollup(spark: SparkSession, source: str) -> DataFrame:
-    """Total the usage fact by utility, month, state and meter type, with subtotals."""
-    fact = Layers.open(spark, source).usage_fact(columns=rollups.DASHBOARD_INPUT_COLUMNS)
-    return rollups.dashboard_rollup(fact)
+    """Total all usage by utility, month, state and meter type, with subtotals."""
+    return rollups.dashboard_rollup(**Layers.open(spark, source).standardized())
 
 
 def hourly_load_shape(

@@ -59,5 +59,6 @@ def masked_group_sizes(spark: SparkSession, source: str, smallest_safe_size: int
 
 def usage_by_zip3(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store daily usage by three-digit ZIP region, for users who may see no single location."""
-    fact = Layers.open(spark, source).usage_fact(columns=rollups.REGION_INPUT_COLUMNS)
-    return Warehouse(spark, output).store(REGIONAL_USAGE_TABLE, rollups.usage_by_region(fact))
+    layers = Layers.open(spark, source)
+    regions = rollups.usage_by_region(layers.service_points(), layers.intervals())
+    return Warehouse(spark, output).store(REGIONAL_USAGE_TABLE, regions)

@@ -158,12 +158,11 @@ def quality_gate(
     """
     warehouse = Warehouse(spark, output)
     layers = Layers.open(spark, source)
-    readings = standardize.linked_readings(layers.raw)
+    faults = standardize.linked_readings(layers.raw, deliveries.faults_per_meter)
     verdicts = warehouse.store(
-        GATE_VERDICTS_TABLE,
-        deliveries.gate_verdicts(readings, layers.service_points(), allowed_rise),
+        GATE_VERDICTS_TABLE, deliveries.gate_verdicts(faults, layers.service_points(), allowed_rise)
     )
-    promoted = deliveries.is_promoted(verdicts)
+    readings, promoted = standardize.linked_readings(layers.raw), deliveries.is_promoted(verdicts)
     warehouse.replace_all(
         {
             PROMOTED_READINGS_TABLE: readings.where(promoted),

@@ -91,12 +91,9 @@ def number_by_arrival(
             "file_rank": pa.array(range(files_before, files_before + len(paths)), pa.int64()),
         }
     )
-    ranked = lookup(
-        rows.withColumn("place", _place_in_file()),
-        rows.sparkSession.createDataFrame(ranks),
-        ["file_path"],
-        spread_by=["place"],
-    )
+    placed = rows.withColumn("place", _place_in_file())
+    files = rows.sparkSession.createDataFrame(ranks)
+    ranked = lookup(placed, files, ["file_path"], spread_by=["place"])
     sequence = F.shiftleft("file_rank", _PLACE_BITS) + F.col("place")
     return ranked.withColumn(name, sequence).drop("block_start", "place", "file_rank")
 

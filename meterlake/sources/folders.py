@@ -13,8 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._to_path = self._hadoop.fs.Path
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._to_path(self.path).getFileSystem(configuration)
 
@@ -25,7 +24,12 @@ class Folder:
         """The paths that match a glob pattern, sorted and relative to this folder."""
         found = self._files.globStatus(self._child(pattern)) or []
         depth = pattern.count("/") + 1
-        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
+
+    def find_last(self, pattern: str) -> str | None:
+        """The last of the names that match a glob pattern, without fetching all the others."""
+        found = self._files.globStatus(self._child(pattern))
+        return found[-1].getPath().getName() if found else None
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))

@@ -106,8 +106,8 @@ class Table:
             self._publish(before, rows, kept + written, batch, write)
 
     def _current(self) -> _Version:
-        names = self._versions.find("*.json")
-        return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version()
+        latest = self._versions.find_last("*.json")
+        return _Version(**json.loads(self._versions.read_text(latest))) if latest else _Version()
 
     def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
         """Write to a new folder; returns its name and the folders in it that hold files."""
