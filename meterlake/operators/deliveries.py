@@ -10,60 +10,82 @@ from meterlake.functions.measures import percent
 from meterlake.model import EARLIEST_PLAUSIBLE_START, METER_KEY, SERVICE_POINT_KEY
 from meterlake.operators.joins import NARROW_SPREAD, flag_listed
 
+_HEALTH_COUNTS = (
+    "row_count",
+    "null_values",
+    "zero_values",
+    "negative_values",
+    "null_starts",
+    "early_starts",
+    "incomplete_rows",
+    "orphan_rows",
+)
+
 _DELIVERY_KEY = ("utility_id", "drop_month")
+_GATE_METRICS = {
+    "nulls": "incomplete_rows",
+    "orphans": "orphan_rows",
+    "negatives": "negative_values",
+}
 
 # A rise is rounded this finely before it is compared, so that one of exactly the allowed size
 # is not failed by the error of subtracting two doubles.
 _RISE_DECIMALS = 10
 
 
-def drop_health(readings: DataFrame, service_points: DataFrame) -> DataFrame:
-    """Counts of doubtful rows per utility and drop. `readings` may be a stream."""
+def health_per_meter(readings: DataFrame) -> DataFrame:
+    """Each drop's doubtful rows, counted per meter and service point.
+
+    That is as coarse as readings can be made while they can still be linked and looked up.
+    """
     value, start = F.col("value"), F.col("interval_start_ts")
-    return (
-        flag_listed(readings, service_points, SERVICE_POINT_KEY, "listed")
-        .groupBy("utility_id", "drop_date")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_values"),
-            F.count_if(value == 0).alias("zero_values"),
-            F.count_if(value < 0).alias("negative_values"),
-            F.count_if(start.isNull()).alias("null_starts"),
-            F.count_if(start < EARLIEST_PLAUSIBLE_START).alias("early_starts"),
-            F.count_if(~F.col("listed")).alias("orphan_rows"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-        )
+    return readings.groupBy(*METER_KEY, "service_point_id", "drop_date").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(value.isNull()).alias("null_values"),
+        F.count_if(value == 0).alias("zero_values"),
+        F.count_if(value < 0).alias("negative_values"),
+        F.count_if(start.isNull()).alias("null_starts"),
+        F.count_if(start < EARLIEST_PLAUSIBLE_START).alias("early_starts"),
+        F.count_if(value.isNull() | start.isNull()).alias("incomplete_rows"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
     )
 
 
-def faults_per_meter(readings: DataFrame) -> DataFrame:
-    """Each delivery's `rows`, `nulls` and `negatives`, counted per meter and service point.
+def drop_health(per_meter: DataFrame, service_points: DataFrame) -> DataFrame:
+    """Linked `health_per_meter` totalled per utility and drop, with the `orphan_rows` added."""
+    flagged = flag_listed(per_meter, service_points, SERVICE_POINT_KEY, "listed", NARROW_SPREAD)
+    orphan_rows = F.when(F.col("listed"), 0).otherwise(F.col("row_count"))
+    return add_up_health(None, flagged.withColumn("orphan_rows", orphan_rows))
 
-    That is as coarse as readings can be made while they can still be linked and looked up.
-    """
-    value = F.col("value")
-    return readings.groupBy(*METER_KEY, "service_point_id", _drop_month().alias("drop_month")).agg(
-        F.count("*").alias("rows"),
-        F.count_if(value.isNull() | F.col("interval_start_ts").isNull()).alias("nulls"),
-        F.count_if(value < 0).alias("negatives"),
+
+def add_up_health(earlier: DataFrame | None, more: DataFrame) -> DataFrame:
+    """One row per utility and drop, from figures that each cover some of its rows."""
+    return (
+        (more if earlier is None else earlier.unionByName(more))
+        .groupBy("utility_id", "drop_date")
+        .agg(
+            *(F.sum(name).alias(name) for name in _HEALTH_COUNTS),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+        )
     )
 
 
-def gate_verdicts(faults: DataFrame, service_points: DataFrame, allowed_rise: float) -> DataFrame:
-    """Per utility, month of delivery and metric: its share now and before, and the verdicts.
+def gate_verdicts(health: DataFrame, allowed_rise: float) -> DataFrame:
+    """From `drop_health`, each metric's share per utility and month of delivery, and the verdicts.
 
-    `faults` are the linked `faults_per_meter`. A metric has `failed` when its share of the rows
-    is more than `allowed_rise` percentage points above the utility's previous delivery. A
-    delivery is `promoted` when none has.
+    A metric has `failed` when its share of the rows is more than `allowed_rise` percentage
+    points above the utility's previous delivery. A delivery is `promoted` when none has.
     """
-    metrics = ["nulls", "orphans", "negatives"]
+    percentages = [
+        percent(F.sum(count), F.sum("row_count")).alias(metric)
+        for metric, count in _GATE_METRICS.items()
+    ]
     shares = (
-        flag_listed(faults, service_points, SERVICE_POINT_KEY, "listed", NARROW_SPREAD)
-        .withColumn("orphans", F.when(F.col("listed"), 0).otherwise(F.col("rows")))
-        .groupBy(*_DELIVERY_KEY)
-        .agg(*(percent(F.sum(metric), F.sum("rows")).alias(metric) for metric in metrics))
-        .unpivot(list(_DELIVERY_KEY), metrics, "metric", "current_pct")
+        health.groupBy("utility_id", _drop_month().alias("drop_month"))
+        .agg(*percentages)
+        .unpivot(list(_DELIVERY_KEY), list(_GATE_METRICS), "metric", "current_pct")
     )
     month_by_month = Window.partitionBy("utility_id", "metric").orderBy("drop_month")
     rise = F.round(F.col("current_pct") - F.col("previous_pct"), _RISE_DECIMALS)

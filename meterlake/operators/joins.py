@@ -9,7 +9,7 @@ from meterlake.model import READING_KEY
 
 # How many tasks share one key's rows in a shuffled lookup. The dimension is copied as often, so
 # the wide spread suits one that is far smaller than the rows, and the narrow spread any other.
-WIDE_SPREAD = 32
+WIDE_SPREAD = 16
 NARROW_SPREAD = 4
 
 

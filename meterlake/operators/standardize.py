@@ -70,14 +70,27 @@ def linked_readings(raw: RawFeeds, rule: ReadingRule = keep_all) -> DataFrame:
     so linking cannot change which rows belong together. The rule therefore runs first, and the
     join sees only the rows that are left.
     """
-    linked = []
-    for feed, rows in raw.items(model.INTERVALS):
-        readings = rule(_parse(rows, feed))
-        if not feed.names_service_point:
-            links = meters(raw.of_utility(feed.utility_id)).select("meter_id", "service_point_id")
-            readings = lookup(readings.drop("service_point_id"), links, ["meter_id"])
-        linked.append(readings)
-    return stack(linked)
+    parts = [(feed, rule(_parse(rows, feed))) for feed, rows in raw.items(model.INTERVALS)]
+    return stack(part if feed.names_service_point else link(part, raw) for feed, part in parts)
+
+
+def link(readings: DataFrame, raw: RawFeeds) -> DataFrame:
+    """Give the readings of feeds that name no service point the one of their meter."""
+    indirect = [
+        feed.utility_id
+        for feed in raw.feeds
+        if feed.entity == model.INTERVALS and not feed.names_service_point
+    ]
+    if not indirect:
+        return readings
+    links = meters(raw.of_utility(*indirect)).select(
+        *model.METER_KEY, F.col("service_point_id").alias("meter_place")
+    )
+    return (
+        lookup(readings, links, model.METER_KEY)
+        .withColumn("service_point_id", F.coalesce("service_point_id", "meter_place"))
+        .drop("meter_place")
+    )
 
 
 def fill_utility(rows: DataFrame, entity: str) -> DataFrame:

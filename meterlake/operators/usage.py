@@ -48,31 +48,32 @@ USAGE_FACT_COLUMNS = (
     *(name for name in LOCATION_ATTRIBUTES if name not in ADDRESS_COLUMNS),
 )
 
-# The stored fact also keeps arrival order, which settles ties in summaries and merges.
-STORED_FACT_COLUMNS = (*USAGE_FACT_COLUMNS, "arrival_seq")
-
 
 def usage_fact(
     service_points: DataFrame,
     meters: DataFrame,
     intervals: DataFrame,
     access_level: str = EXTERNAL,
-    columns: Sequence[str] = STORED_FACT_COLUMNS,
+    attributes: Sequence[str] = USAGE_FACT_COLUMNS,
 ) -> DataFrame:
     """Exactly one row per reading, with addresses masked unless the level is `internal`.
 
     The location is that of the reading's own service point, not of its meter's. Null ids match
     nothing, so an unlinked reading never picks up someone else's address. A dimension that
-    supplies none of the wanted `columns` is not joined.
+    supplies none of the wanted `attributes` is not joined. The readings' further columns, such
+    as the arrival order that settles ties in summaries, follow the fact's own.
     """
     fact = intervals
-    for dimension, key, attributes in (
+    for dimension, key, supplied in (
         (meters, METER_KEY, METER_ATTRIBUTES),
         (mask(service_points, access_level), SERVICE_POINT_KEY, LOCATION_ATTRIBUTES),
     ):
-        if wanted := {name: own for name, own in attributes.items() if name in columns}:
+        present = {name: own for name, own in supplied.items() if own in dimension.columns}
+        if wanted := {name: own for name, own in present.items() if name in attributes}:
             fact = lookup(fact, _renamed(dimension, key, wanted), key)
-    return fact.fillna({"utility_id": UNKNOWN_UTILITY}).select(*columns)
+    own_columns = [name for name in USAGE_FACT_COLUMNS if name in fact.columns]
+    further = [name for name in fact.columns if name not in USAGE_FACT_COLUMNS]
+    return fact.fillna({"utility_id": UNKNOWN_UTILITY}).select(*own_columns, *further)
 
 
 def location_changes(fact: DataFrame, service_points: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def build_usage_fact(
     """Store every reading with its meter and location; masked unless the level is `internal`."""
     layers = Layers.from_feeds(spark, source)
     layers.store_usage_fact(Warehouse(spark, output), access_level)
-    return layers.usage_fact(access_level, USAGE_FACT_COLUMNS)
+    return layers.usage_fact(access_level).select(*USAGE_FACT_COLUMNS)
 
 
 def build_usage_fact_internal(

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.periods import DAY
-from meterlake.functions.times import utc_month
 from meterlake.model import READING_KEY, SERVICE_POINT_KEY
 from meterlake.operators.joins import NARROW_SPREAD, lookup
 from meterlake.operators.merge import upsert
 from meterlake.operators.summary import SUMMARY_KEY, in_buckets, summarize
-from meterlake.sources.warehouse import Table, Warehouse, materialize
+from meterlake.plans.layers import with_usage_month
+from meterlake.sources.warehouse import Table, materialize
 
 # Takes the stored rows that a batch may concern, or None if there is no table, and the batch.
 Combine = Callable[[DataFrame | None, DataFrame], DataFrame]
@@ -23,16 +23,7 @@ SUMMARIZED_COLUMNS = (*READING_KEY, "value", "arrival_seq")
 SMALL_BATCH_ROWS = 1_000_000
 
 
-def monthly_table(warehouse: Warehouse, name: str) -> Table:
-    """A table partitioned by `usage_month`, so that a merge leaves the other months alone."""
-    return warehouse.table(name, partition_by=["usage_month"])
-
-
-def with_usage_month(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("usage_month", utc_month("interval_start_ts"))
-
-
-def merge_dimension(table: Table, changes: DataFrame, combine: Combine, batch: str) -> None:
+def merge_whole(table: Table, changes: DataFrame, combine: Combine, batch: str) -> None:
     """Rewrite an unpartitioned table with what `combine` makes of it and the changes."""
     stored = table.read() if table.exists() else None
     table.replace_partitions(combine(stored, changes), batch)

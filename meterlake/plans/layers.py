@@ -8,12 +8,12 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.times import utc_date
+from meterlake.functions.times import utc_date, utc_month
 from meterlake.model import INTERVALS, METERS, SERVICE_POINTS
 from meterlake.operators import standardize
 from meterlake.operators.privacy import EXTERNAL, INTERNAL, mask
-from meterlake.operators.summary import SUMMARY_INPUT_COLUMNS, summarize, with_usage_date
-from meterlake.operators.usage import STORED_FACT_COLUMNS, usage_fact
+from meterlake.operators.summary import summarize, with_usage_date
+from meterlake.operators.usage import USAGE_FACT_COLUMNS, usage_fact
 from meterlake.sources.raw_feeds import RawFeeds
 from meterlake.sources.warehouse import Table, Warehouse, materialize
 
@@ -66,12 +66,11 @@ class Layers:
         }
 
     def usage_fact(
-        self, access_level: str = EXTERNAL, columns: Sequence[str] = STORED_FACT_COLUMNS
+        self, access_level: str = EXTERNAL, attributes: Sequence[str] = USAGE_FACT_COLUMNS
     ) -> DataFrame:
-        def derive() -> DataFrame:
-            return usage_fact(**self.standardized(), access_level=access_level, columns=columns)
-
-        return self._layer(_fact_table(access_level), derive).select(*columns)
+        """The fact, with at least the wanted attributes of meter and location."""
+        derive = partial(usage_fact, access_level=access_level, attributes=attributes)
+        return self._layer(_fact_table(access_level), lambda: derive(**self.standardized()))
 
     def daily_summary(self, on: date | None = None) -> DataFrame:
         """The whole summary, or that of one UTC day, for which no other day is read or shuffled."""
@@ -92,6 +91,11 @@ class Layers:
             name, lambda: materialize(standardize.intervals(self.raw).select(*columns))
         )
 
+    def pin_daily_summary(self) -> None:
+        self._stored[DAILY_SUMMARY_TABLE] = self._layer(
+            DAILY_SUMMARY_TABLE, lambda: materialize(summarize(self.intervals()))
+        )
+
     def store_standardized(self, warehouse: Warehouse, batch: str | None = None) -> None:
         tables = {STANDARDIZED_TABLES[entity]: rows for entity, rows in self.standardized().items()}
         warehouse.replace_all(tables, batch)
@@ -102,11 +106,13 @@ class Layers:
     ) -> None:
         """Write the fact. The unmasked one goes to a folder of its own, to be granted apart."""
         name = _fact_table(access_level)
-        self._stored[name] = warehouse.store(name, self.usage_fact(access_level), batch=batch)
+        table = monthly_table(warehouse, name)
+        table.replace(with_usage_month(self.usage_fact(access_level)), batch)
+        self._stored[name] = table.read()
 
     def store_daily_summary(self, warehouse: Warehouse, batch: str | None = None) -> None:
         table = daily_summary_table(warehouse)
-        summary = summarize(self.usage_fact(columns=SUMMARY_INPUT_COLUMNS))
+        summary = summarize(self.usage_fact(attributes=()))
         table.replace(laid_out_for_storage(summary), batch)
         self._stored[DAILY_SUMMARY_TABLE] = table.read()
 
@@ -123,6 +129,15 @@ class Layers:
         return self._stored[name] if name in self._stored else derive()
 
 
+def monthly_table(warehouse: Warehouse, name: str) -> Table:
+    """A table partitioned by `usage_month`, so that queries and merges skip the other months."""
+    return warehouse.table(name, partition_by=["usage_month"])
+
+
+def with_usage_month(readings: DataFrame) -> DataFrame:
+    return readings.withColumn("usage_month", utc_month("interval_start_ts"))
+
+
 def daily_summary_table(warehouse: Warehouse) -> Table:
     return warehouse.table(DAILY_SUMMARY_TABLE, DAILY_SUMMARY_PARTITIONS)
 

@@ -68,9 +68,9 @@ def release_quarantined_readings(
     )
 
     drops = each_drop(stack([listings, standardize.listings(raw, INTERVALS)]))
-    new_drops = [drop for drop in drops if not quarantine.holds(str(drop.last_day))]
+    new_drops = [drop for drop in drops if not quarantine.holds(str(drop.day))]
     for drop, arrivals in staged(readings.select(*INTERVAL_COLUMNS, "drop_date"), new_drops):
-        batch, today = str(drop.last_day), F.lit(drop.last_day).cast("date")
+        batch, today = str(drop.day), F.lit(drop.day).cast("date")
         waiting = arrivals.unionByName(quarantine.read()) if quarantine.exists() else arrivals
         known = known_from.where(F.col("drop_date") <= today).drop("drop_date")
         released = lookup(waiting, known, SERVICE_POINT_KEY, "left_semi")

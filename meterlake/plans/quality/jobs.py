@@ -8,13 +8,9 @@ from pyspark.sql import functions as F
 
 from meterlake.model import EARLIEST_PLAUSIBLE_START, INTERVALS
 from meterlake.operators import coverage, deliveries, distribution, integrity, quality, standardize
+from meterlake.operators.summary import SUMMARY_INPUT_COLUMNS
 from meterlake.plans.layers import Layers
-from meterlake.plans.quality.report import (
-    MEASURED_FACT_COLUMNS,
-    MEASURED_READING_COLUMNS,
-    REPEATING_UTILITY,
-    QualityReport,
-)
+from meterlake.plans.quality.report import REPEATING_UTILITY, QualityReport
 from meterlake.sources.raw_feeds import RawFeeds
 from meterlake.sources.warehouse import Warehouse
 
@@ -139,7 +135,7 @@ def reconcile_layers(spark: SparkSession, source: str, output: str | None = None
     ledger = quality.reconciliation(
         standardize.listings(layers.raw, INTERVALS),
         layers.intervals(),
-        layers.usage_fact(columns=MEASURED_FACT_COLUMNS),
+        layers.usage_fact(),
         layers.daily_summary(),
         layers.raw.utility_ids,
     )
@@ -158,10 +154,9 @@ def quality_gate(
     """
     warehouse = Warehouse(spark, output)
     layers = Layers.open(spark, source)
-    faults = standardize.linked_readings(layers.raw, deliveries.faults_per_meter)
-    verdicts = warehouse.store(
-        GATE_VERDICTS_TABLE, deliveries.gate_verdicts(faults, layers.service_points(), allowed_rise)
-    )
+    per_meter = standardize.linked_readings(layers.raw, deliveries.health_per_meter)
+    health = deliveries.drop_health(per_meter, layers.service_points())
+    verdicts = warehouse.store(GATE_VERDICTS_TABLE, deliveries.gate_verdicts(health, allowed_rise))
     readings, promoted = standardize.linked_readings(layers.raw), deliveries.is_promoted(verdicts)
     warehouse.replace_all(
         {
@@ -177,6 +172,7 @@ def _report(spark: SparkSession, source: str) -> QualityReport:
 
 
 def _pinned_layers(spark: SparkSession, source: str) -> Layers:
+    """Layers for a report that measures several of them: the readings are derived only once."""
     layers = Layers.open(spark, source)
-    layers.pin_intervals(MEASURED_READING_COLUMNS)
+    layers.pin_intervals([*SUMMARY_INPUT_COLUMNS, "meter_id"])
     return layers

@@ -16,17 +16,11 @@ from meterlake.model import (
 from meterlake.operators import integrity, quality, standardize
 from meterlake.operators.distribution import ValueDistribution
 from meterlake.operators.frames import stack
-from meterlake.operators.summary import SUMMARY_INPUT_COLUMNS
 from meterlake.plans.layers import Layers
 
 # The utility whose interval feed is known to repeat itself.
 REPEATING_UTILITY = "UTILITY2"
 
-# What the reports that span several layers look at. One column of each dimension makes sure
-# that the fact is measured after both of its joins.
-MEASURED_READING_COLUMNS = (*SUMMARY_INPUT_COLUMNS, "meter_id")
-MEASURED_FACT_COLUMNS = (*MEASURED_READING_COLUMNS, "meter_type", "city")
-
 # The columns without which a row cannot be linked, placed or counted.
 CRITICAL_COLUMNS = {
     INTERVALS: ("service_point_id", "meter_id", "interval_start_ts", "value"),
@@ -49,7 +43,7 @@ class QualityReport:
     def layer_counts(self) -> DataFrame:
         tables = {
             **self._layers.standardized(),
-            "product": self._layers.usage_fact(columns=MEASURED_FACT_COLUMNS),
+            "product": self._layers.usage_fact(),
             "experience": self._layers.daily_summary(),
         }
         return quality.layer_counts(tables, self._layers.raw.utility_ids)

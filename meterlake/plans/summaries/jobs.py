@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.functions.periods import DAY, Period
 from meterlake.operators.frames import preview
 from meterlake.operators.summary import SUMMARY_COLUMNS, SUMMARY_KEY, summarize, summarize_periods
+from meterlake.operators.usage import USAGE_FACT_COLUMNS
 from meterlake.plans.layers import Layers
-from meterlake.sources.warehouse import materialize
 
 
 def summary_hourly(spark: SparkSession, source: str, bucket: str = "hour") -> DataFrame:
@@ -39,11 +39,12 @@ def summary_anchored_periods(
 
 def summary_preview(spark: SparkSession, source: str, rows: int = 5) -> DataFrame:
     """Show the daily summary's size and its first rows in key order, as a check after a build."""
-    summary = materialize(Layers.open(spark, source).daily_summary().select(*SUMMARY_COLUMNS))
-    return preview(summary, SUMMARY_KEY, rows)
+    layers = Layers.open(spark, source)
+    layers.pin_daily_summary()
+    return preview(layers.daily_summary().select(*SUMMARY_COLUMNS), SUMMARY_KEY, rows)
 
 
 def usage_fact_preview(spark: SparkSession, source: str, rows: int = 5) -> DataFrame:
     """Show the masked usage fact's size and the first readings to arrive, as a similar check."""
-    fact = Layers.open(spark, source).usage_fact()
+    fact = Layers.open(spark, source).usage_fact().select(*USAGE_FACT_COLUMNS, "arrival_seq")
     return preview(fact, ["utility_id", "arrival_seq"], rows).drop("arrival_seq")

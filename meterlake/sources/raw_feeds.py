@@ -59,10 +59,10 @@ class RawFeeds:
 
         return cls(spark, feeds, open_feed)
 
-    def of_utility(self, utility_id: str) -> Self:
-        if utility_id not in self.utility_ids:
-            raise ValueError(f"Unknown utility {utility_id!r}; expected one of {self.utility_ids}")
-        feeds = [feed for feed in self.feeds if feed.utility_id == utility_id]
+    def of_utility(self, *utility_ids: str) -> Self:
+        if unknown := set(utility_ids) - set(self.utility_ids):
+            raise ValueError(f"Unknown utility {min(unknown)}; expected one of {self.utility_ids}")
+        feeds = [feed for feed in self.feeds if feed.utility_id in utility_ids]
         return type(self)(self.spark, feeds, self._open)
 
     @property

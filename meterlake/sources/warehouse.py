@@ -36,6 +36,7 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
+        self.path = path
         self.partition_by = tuple(partition_by)
         self._versions = Folder(spark, f"{path}/versions")
         self._data = Folder(spark, f"{path}/data")
@@ -43,8 +44,11 @@ class Table:
     def exists(self) -> bool:
         return self._current().number > 0
 
-    def holds(self, batch: str | None) -> bool:
-        return batch in self._current().write_of_batch
+    def batches(self) -> list[str]:
+        return list(self._current().write_of_batch)
+
+    def holds(self, batch: str) -> bool:
+        return batch in self.batches()
 
     def folders(self) -> list[str]:
         """The Parquet folders that hold the table's rows now."""
@@ -60,7 +64,7 @@ class Table:
         """The table's rows, or only those that `batch` wrote."""
         version = self._current()
         if version.number == 0:
-            raise FileNotFoundError(f"No table has been published in {self._versions.path}")
+            raise FileNotFoundError(f"No table has been published at {self.path}")
         paths = [
             f"{self._data.path}/{folder}"
             for folder in version.folders

@@ -13,6 +13,7 @@ from meterlake.operators.merge import latest_drop_first, upsert
 from meterlake.operators.summary import SUMMARY_COLUMNS
 from meterlake.operators.usage import USAGE_FACT_COLUMNS, usage_fact
 from meterlake.plans.incremental import stores
+from meterlake.plans.layers import monthly_table
 from meterlake.sources.raw_feeds import RawFeeds
 from meterlake.sources.warehouse import Warehouse
 from meterlake.streaming.runner import catch_up
@@ -35,7 +36,7 @@ def stream_usage_fact(
     every key for ever, and could not prefer a row that arrived earlier but was streamed later.
     """
     warehouse = Warehouse(spark, output)
-    fact = stores.monthly_table(warehouse, USAGE_FACT_TABLE)
+    fact = monthly_table(warehouse, USAGE_FACT_TABLE)
     raw = RawFeeds.stream(spark, source, INTERVALS, files_per_batch)
     service_points, meters = standardize.service_points(raw), standardize.meters(raw)
     earliest_wins = partial(upsert, key=READING_KEY, order=["arrival_seq"])
@@ -44,7 +45,7 @@ def stream_usage_fact(
         rows = usage_fact(service_points, meters, keep_first(readings))
         stores.merge_readings(fact, stores.ready_to_merge(rows, fact), earliest_wins, batch)
 
-    catch_up(standardize.linked_readings(raw), warehouse, "usage_fact", fact, apply_batch)
+    catch_up(standardize.linked_readings(raw), fact, apply_batch)
     return fact.read().select(*USAGE_FACT_COLUMNS)
 
 
@@ -53,8 +54,8 @@ def stream_daily_summary(
 ) -> DataFrame:
     """Keep the daily summary current when later rows restate earlier readings."""
     warehouse = Warehouse(spark, output)
-    latest = stores.monthly_table(warehouse, LATEST_READINGS_TABLE)
-    summary = stores.monthly_table(warehouse, DAILY_SUMMARY_TABLE)
+    latest = monthly_table(warehouse, LATEST_READINGS_TABLE)
+    summary = monthly_table(warehouse, DAILY_SUMMARY_TABLE)
     raw = RawFeeds.stream(spark, source, INTERVALS, files_per_batch)
     latest_wins = partial(upsert, key=READING_KEY, order=[F.desc("arrival_seq")])
 
@@ -62,7 +63,7 @@ def stream_daily_summary(
         stores.merge_and_summarize(latest, summary, keep_last(readings), latest_wins, batch)
 
     stream = standardize.linked_readings(raw).select(*stores.SUMMARIZED_COLUMNS)
-    catch_up(stream, warehouse, "daily_summary", summary, apply_batch)
+    catch_up(stream, summary, apply_batch)
     return summary.read().select(*SUMMARY_COLUMNS)
 
 
@@ -79,9 +80,9 @@ def stream_merge_meters(
         has_id = F.col("meter_id").isNotNull()
         warehouse.table(UNIDENTIFIED_METERS_TABLE).append(listings.where(~has_id), batch)
         latest = first_per_key(listings.where(has_id), METER_KEY, latest_drop_first())
-        stores.merge_dimension(meters, latest, latest_wins, batch)
+        stores.merge_whole(meters, latest, latest_wins, batch)
 
-    catch_up(standardize.listings(raw, METERS), warehouse, "meters", meters, apply_batch)
+    catch_up(standardize.listings(raw, METERS), meters, apply_batch)
     return meters.read().select(*METER_COLUMNS, "drop_date")
 
 
@@ -92,10 +93,15 @@ def stream_quality_monitor(
     warehouse = Warehouse(spark, output)
     health = warehouse.table(DROP_HEALTH_TABLE)
     raw = RawFeeds.stream(spark, source, INTERVALS, files_per_batch)
-    readings = standardize.linked_readings(raw)
-    counts = deliveries.drop_health(readings, standardize.service_points(raw))
-    catch_up(counts, warehouse, "drop_health", health, health.replace, output_mode="complete")
-    return health.read()
+    service_points = standardize.service_points(raw)
+
+    def apply_batch(readings: DataFrame, batch: str) -> None:
+        per_meter = standardize.link(deliveries.health_per_meter(readings), raw)
+        counts = deliveries.drop_health(per_meter, service_points)
+        stores.merge_whole(health, counts, deliveries.add_up_health, batch)
+
+    catch_up(standardize.parsed_readings(raw), health, apply_batch)
+    return health.read().drop("incomplete_rows")
 
 
 def stream_silent_meters(
@@ -105,15 +111,13 @@ def stream_silent_meters(
     files_per_batch: int | None = None,
     silent_after_days: int = 3,
 ) -> DataFrame:
-    """Track when each meter last reported, and flag those that have fallen behind the others."""
+    """Track when each meter last reported, and flag those that have fallen behind the others.
+
+    Spark's state store carries one timestamp per meter from batch to batch.
+    """
     warehouse = Warehouse(spark, output)
     reports = warehouse.table(LAST_REPORTS_TABLE)
     raw = RawFeeds.stream(spark, source, INTERVALS, files_per_batch)
-    latest_wins = partial(upsert, key=METER_KEY, order=[F.desc("last_start")])
-
-    def apply_batch(changed: DataFrame, batch: str) -> None:
-        stores.merge_dimension(reports, changed, latest_wins, batch)
-
     stream = coverage.last_reports(standardize.parsed_readings(raw))
-    catch_up(stream, warehouse, "last_reports", reports, apply_batch, output_mode="update")
+    catch_up(stream, reports, reports.replace, output_mode="complete")
     return coverage.silence(reports.read(), silent_after_days)

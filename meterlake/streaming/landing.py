@@ -35,7 +35,7 @@ def stream_land_files(
     else:
         stream = csv_files.stream_lines(spark, source, files_per_batch)
         land = partial(_land_unnumbered_lines, warehouse)
-    catch_up(stream, warehouse, "land_files", log, land)
+    catch_up(stream, log, land)
     return inbox.accepted_files(log.read()).drop("status")
 
 

@@ -4,22 +4,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from meterlake.sources.warehouse import Table, Warehouse
+from meterlake.sources.warehouse import Table
 
 
 def catch_up(
     stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
     target: Table,
     apply_batch: Callable[[DataFrame, str], None],
     output_mode: str = "append",
 ) -> None:
     """Pass what is new in the stream to `apply_batch`, batch by batch, then stop.
 
-    After a stop Spark repeats the unfinished batch under the same name, which the tables it has
-    already reached recognise. The name holds the stream's id, so a stream that was started over
-    is not mistaken for a repeat. If nothing has ever arrived, one empty batch creates `target`.
+    The stream's progress is kept in the folder of `target`, the table that each batch writes
+    last, so the two can only be reset together. After a stop Spark repeats the unfinished batch
+    under the same name, which the tables it has already reached recognise. If nothing has ever
+    arrived, one empty batch creates the tables.
     """
 
     def handle(rows: DataFrame, batch_id: int) -> None:
@@ -28,11 +27,11 @@ def catch_up(
 
     (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.location}/checkpoints/{name}")
+        .option("checkpointLocation", f"{target.path}/checkpoint")
         .trigger(availableNow=True)
         .foreachBatch(handle)
         .start()
         .awaitTermination()
     )
     if not target.exists():
-        apply_batch(warehouse.spark.createDataFrame([], stream.schema), "no rows")
+        apply_batch(target.spark.createDataFrame([], stream.schema), "no rows")

@@ -25,7 +25,7 @@ _CELLS = {
     + ["1d", "1,204.5", " ", "1e999", "Infinity", "0x1F", "\u22124.5", "7\n", "\u0663"],
     "duration_seconds": ["900", "3600", "86400.0"] * 2 + ["604800", "0.5", "-1", "1e13", "PT1H"],
     "zip": ["01234", "01299", "12", " 1234", "99999-1234", "\U0001f3e0\U0001f3e1ab", "123**"],
-    "street": ['1 "Old" Mill, rear', "2 Back\\slash\nsecond floor", "***MASKED***", " "],
+    "street": ['1 "Old" Mill, rear', "2 Back\\\nfloor\r3\r\n\\", "***MASKED***", " \0"],
     "installed_at": ["20240227", "20240230", "2024-02-27", "19991231"],
     "removed_at": ["20240301", "20240226", "20240301.0"],
 }

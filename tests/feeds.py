@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from meterlake.sources.feeds import FEEDS
 
-JANUARY, FEBRUARY, MARCH, APRIL = (date(2024, month, 3) for month in (1, 2, 3, 4))
+JANUARY, FEBRUARY, MARCH, APRIL, MAY = (date(2024, month, 3) for month in range(1, 6))
 
 FEED = {feed.name: feed for feed in FEEDS}
 

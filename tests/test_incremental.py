@@ -16,6 +16,7 @@ from tests.feeds import (
     FEBRUARY,
     JANUARY,
     MARCH,
+    MAY,
     add_rows,
     daily_reading,
     reading,
@@ -104,6 +105,22 @@ def test_a_restated_reading_lowers_the_peak_of_its_old_day(spark, source):
     assert [row[1:] for row in found] == [(7.0, False), (2.0, True), (5.0, True)]
 
 
+def test_next_months_increment_does_not_merge_the_past_again(spark, source, warehouse):
+    jobs.refresh_summary_incrementally(spark, source, warehouse.location)
+    before = warehouse.table(jobs.DAILY_SUMMARY_TABLE).folders()
+    add_rows(source, "utility1_intervals", [reading("8", "2024-04-09T10:00:00Z", drop_date=MAY)])
+
+    summary = jobs.refresh_summary_incrementally(spark, source, warehouse.location, MAY)
+    assert rows_of(summary.where("refreshed"), "total_usage") == [8.0]
+    assert set(before) < set(warehouse.table(jobs.DAILY_SUMMARY_TABLE).folders())
+
+
+@pytest.mark.parametrize("increment_from, refreshed", [(JANUARY, True), (MAY, False)])
+def test_the_increment_may_be_everything_or_nothing(spark, source, increment_from, refreshed):
+    summary = jobs.refresh_summary_incrementally(spark, source, increment_from=increment_from)
+    assert rows_of(summary, "total_usage", "refreshed") == [(n, refreshed) for n in (1, 3, 3, 5, 7)]
+
+
 def test_a_relocated_fact_keeps_its_readings_and_its_masks(spark, source, warehouse):
     jobs.merge_fact_location_changes(spark, source, warehouse.location)
     fact = warehouse.read(jobs.USAGE_FACT_TABLE)
@@ -119,12 +136,11 @@ def test_a_relocated_fact_keeps_its_readings_and_its_masks(spark, source, wareho
 
 def test_a_held_reading_becomes_official_once(spark, source, warehouse):
     linkage.release_quarantined_readings(spark, source, warehouse.location)
-    may = date(2024, 5, 3)
-    add_rows(source, "utility1_service_points", [service_point("SP-3", drop_date=may)])
+    add_rows(source, "utility1_service_points", [service_point("SP-3", drop_date=MAY)])
     linkage.release_quarantined_readings(spark, source, warehouse.location)
 
     official = warehouse.read(linkage.RELEASED_READINGS_TABLE)
-    released = {2.0: JANUARY, 3.0: APRIL, 4.0: may, 5.0: APRIL, 7.0: JANUARY, 9.0: JANUARY}
+    released = {2.0: JANUARY, 3.0: APRIL, 4.0: MAY, 5.0: APRIL, 7.0: JANUARY, 9.0: JANUARY}
     assert rows_of(official, "value", "released_on") == list(released.items())
     assert warehouse.read(linkage.WAITING_READINGS_TABLE).isEmpty()
 
