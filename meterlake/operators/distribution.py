@@ -89,6 +89,7 @@ def estimated_outliers(readings: DataFrame, rank_error: float) -> DataFrame:
     Sketches depend on the order in which they are merged. The fences are therefore fixed
     before counting, so that a retried task cannot count against different ones.
     """
+    readings = materialize(readings.select("utility_id", "value"))
     quartiles = _sketched(list(_QUARTILES), rank_error)
     one_row_per_utility = materialize(
         readings.where(F.col("value").isNotNull())

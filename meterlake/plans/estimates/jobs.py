@@ -19,15 +19,14 @@ def approx_value_quantiles(
     rank_error: float = 0.001,
 ) -> DataFrame:
     """Estimate value quantiles per utility and channel, each within `rank_error` of its rank."""
-    readings = Layers.open(spark, source).intervals()
+    readings = Layers.open(spark, source).unlinked_intervals()
     return distribution.estimated_quantiles(readings, percents, rank_error)
 
 
 def approx_value_outliers(spark: SparkSession, source: str, rank_error: float = 0.001) -> DataFrame:
     """Run the interquartile outlier check per utility, with estimated quartiles."""
-    layers = Layers.open(spark, source)
-    layers.pin_intervals(["utility_id", "value"])
-    return distribution.estimated_outliers(layers.intervals(), rank_error)
+    readings = Layers.open(spark, source).unlinked_intervals()
+    return distribution.estimated_outliers(readings, rank_error)
 
 
 def approx_active_counts(

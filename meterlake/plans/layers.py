@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.times import utc_date, utc_month
 from meterlake.model import INTERVALS, METERS, SERVICE_POINTS
 from meterlake.operators import standardize
+from meterlake.operators.dedup import keep_first
 from meterlake.operators.privacy import EXTERNAL, INTERNAL, mask
 from meterlake.operators.summary import summarize, with_usage_date
 from meterlake.operators.usage import USAGE_FACT_COLUMNS, usage_fact
@@ -58,6 +59,13 @@ class Layers:
     def intervals(self, utility_id: str | None = None) -> DataFrame:
         return self._standardized(INTERVALS, standardize.intervals, utility_id)
 
+    def unlinked_intervals(self) -> DataFrame:
+        """The readings without their service point, which saves deriving them the meter join."""
+        return self._layer(
+            STANDARDIZED_TABLES[INTERVALS],
+            lambda: keep_first(standardize.parsed_readings(self.raw)),
+        ).drop("service_point_id")
+
     def standardized(self) -> dict[str, DataFrame]:
         return {
             SERVICE_POINTS: self.service_points(),

@@ -102,7 +102,7 @@ def outlier_readings_by_meter(spark: SparkSession, source: str) -> DataFrame:
 
 def reading_gaps_and_overlaps(spark: SparkSession, source: str) -> DataFrame:
     """Find the stretches of time that a meter's channel leaves uncovered or covers twice."""
-    return coverage.gaps_and_overlaps(Layers.open(spark, source).intervals())
+    return coverage.gaps_and_overlaps(Layers.open(spark, source).unlinked_intervals())
 
 
 def check_standardized_layer(

@@ -73,7 +73,7 @@ class QualityReport:
         return self._values.outliers()
 
     def time_range(self, cutoff: datetime = EARLIEST_PLAUSIBLE_START) -> DataFrame:
-        return quality.time_range(self._layers.intervals(), cutoff)
+        return quality.time_range(self._layers.unlinked_intervals(), cutoff)
 
     def summary_sanity(self) -> DataFrame:
         return quality.summary_sanity(self._layers.daily_summary())
@@ -119,4 +119,4 @@ class QualityReport:
 
     @cached_property
     def _values(self) -> ValueDistribution:
-        return ValueDistribution(self._layers.intervals())
+        return ValueDistribution(self._layers.unlinked_intervals())

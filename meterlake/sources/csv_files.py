@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from meterlake.model import ORIGINAL_DROP
 from meterlake.operators.joins import lookup
+from meterlake.sources.csv_records import records_from_lines
 from meterlake.sources.feeds import Feed
 from meterlake.sources.folders import Folder, any_of, file_stream
 from meterlake.sources.warehouse import materialize
@@ -17,9 +18,12 @@ from meterlake.sources.warehouse import materialize
 INBOX_TABLE = "inbox_lines.parquet"
 INBOX_SCHEMA = "line_seq bigint, file_path string, line_text string"
 
+# Spark reads a file whose cells may hold line breaks in one task. Larger ones are split for it.
+LARGEST_UNSPLIT_FILE = 2**29
+
 # A sequence number holds the file's rank above these bits and the place in the file within
-# them. That leaves room for eight million files of a terabyte each.
-_PLACE_BITS = 40
+# them. That leaves room for a million files of eight terabytes each.
+_PLACE_BITS = 43
 
 # `monotonically_increasing_id` keeps the row's number within its task in these low bits.
 _ROW_IN_TASK_MASK = (1 << 33) - 1
@@ -36,16 +40,22 @@ def read_feed_csv(
     """The cells of `<root>/<utility>/<feed>.csv` as text, received as one drop (today's).
 
     The path is one file, or a folder of files that share a header and arrived in name order. A
-    file whose header differs fails the read. Cells may hold line breaks, which keeps Spark from
-    splitting a file; turn `multi_line` off for very large files that have none.
+    file whose header differs fails the read. Cells may hold line breaks; turning `multi_line`
+    off, for files that have none, saves very large files a copy and a shuffle.
     """
+    path = f"{root}/{feed.csv_path}"
     dialect = {"header": True, "escape": '"', "multiLine": multi_line, "enforceSchema": False}
-    cells = spark.read.csv(f"{root}/{feed.csv_path}", inferSchema=False, **dialect)
-    names = feed.checked_header(cells.columns)
-    own_cells = cells.toDF(*names).select(*(name for name in names if name in feed.columns))
-    return number_by_arrival(with_origin(own_cells), cells.inputFiles(), "arrival_seq").withColumns(
-        {"drop_date": F.lit(drop_date or date.today()), "drop_kind": F.lit(drop_kind)}
-    )
+    cells = spark.read.csv(path, inferSchema=False, **dialect)
+    names, files = feed.checked_header(cells.columns), cells.inputFiles()
+    wanted = [name for name in names if name in feed.columns]
+    if multi_line and _largest_file(spark, path) > LARGEST_UNSPLIT_FILE:
+        lines = _with_origin(spark.read.text(path, lineSep="\n").toDF("line_text"))
+        rows = records_from_lines(_number_by_arrival(lines, files), names, wanted)
+    else:
+        own_cells = cells.toDF(*names).select(*wanted)
+        rows = _number_by_arrival(_with_origin(own_cells), files)
+    receipt = {"drop_date": F.lit(drop_date or date.today()), "drop_kind": F.lit(drop_kind)}
+    return rows.withColumns(receipt)
 
 
 def holds_inbox_table(spark: SparkSession, source: str) -> bool:
@@ -57,7 +67,7 @@ def read_inbox(spark: SparkSession, source: str) -> DataFrame:
     if holds_inbox_table(spark, source):
         return spark.read.schema(INBOX_SCHEMA).parquet(f"{source}/{INBOX_TABLE}")
     lines = spark.read.text(str(source), recursiveFileLookup=True).toDF("line_text")
-    return materialize(number_by_arrival(with_origin(lines), lines.inputFiles(), "line_seq"))
+    return as_inbox(_with_origin(lines), lines.inputFiles())
 
 
 def stream_inbox_table(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
@@ -68,23 +78,29 @@ def stream_inbox_table(spark: SparkSession, source: str, files_per_batch: int |
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataFrame:
     """The lines of the files that appear below `folder`, to be numbered batch by batch."""
     lines = file_stream(spark, files_per_batch).text(str(folder), recursiveFileLookup=True)
-    return with_origin(lines.toDF("line_text"))
+    return _with_origin(lines.toDF("line_text"))
+
+
+def as_inbox(lines: DataFrame, paths: Sequence[str], files_before: int = 0) -> DataFrame:
+    """The scanned lines of the files `paths` as an inbox table, numbered once and for all."""
+    numbered = _number_by_arrival(lines, paths, files_before)
+    return materialize(numbered.selectExpr("arrival_seq AS line_seq", "file_path", "line_text"))
 
 
-def with_origin(rows: DataFrame) -> DataFrame:
+def _with_origin(rows: DataFrame) -> DataFrame:
     """Rows fresh from a file scan, with their `file_path` and the `block_start` of their split."""
     return rows.withColumns(
         {"file_path": F.input_file_name(), "block_start": F.input_file_block_start()}
     )
 
 
-def number_by_arrival(
-    rows: DataFrame, paths: Sequence[str], name: str, files_before: int = 0
-) -> DataFrame:
-    """Number rows `with_origin` by path and then by place in the file, without sorting them.
+def _number_by_arrival(rows: DataFrame, paths: Sequence[str], files_before: int = 0) -> DataFrame:
+    """Add an `arrival_seq` that rises by path and then by place in the file, without sorting.
 
     The numbers have gaps, and all exceed those given out for `files_before` earlier files.
     """
+    if files_before + len(paths) > 1 << (63 - _PLACE_BITS):
+        raise OverflowError("Too many files to number in one warehouse")
     ranks = pa.table(
         {
             "file_path": pa.array(sorted(paths), pa.string()),
@@ -95,7 +111,11 @@ def number_by_arrival(
     files = rows.sparkSession.createDataFrame(ranks)
     ranked = lookup(placed, files, ["file_path"], spread_by=["place"])
     sequence = F.shiftleft("file_rank", _PLACE_BITS) + F.col("place")
-    return ranked.withColumn(name, sequence).drop("block_start", "place", "file_rank")
+    return ranked.withColumn("arrival_seq", sequence).drop("place", "file_rank")
+
+
+def _largest_file(spark: SparkSession, path: str) -> int:
+    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
 
 
 def _place_in_file() -> Column:

@@ -44,8 +44,7 @@ def _land_unnumbered_lines(warehouse: Warehouse, lines: DataFrame, batch: str) -
     log = warehouse.table(LANDING_LOG_TABLE)
     files_before = log.read().count() if log.exists() else 0
     paths = [file.file_path for file in lines.select("file_path").distinct().collect()]
-    numbered = csv_files.number_by_arrival(lines, paths, "line_seq", files_before)
-    _land_lines(warehouse, materialize(numbered), batch)
+    _land_lines(warehouse, csv_files.as_inbox(lines, paths, files_before), batch)
 
 
 def _land_lines(warehouse: Warehouse, lines: DataFrame, batch: str) -> None:

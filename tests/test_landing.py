@@ -9,7 +9,7 @@ import pytest
 from meterlake.plans.builds.jobs import build_daily_summary, refresh_layers_from_files
 from meterlake.plans.landing import jobs
 from meterlake.plans.layers import STANDARDIZED_TABLES, USAGE_FACT_TABLE
-from meterlake.sources.csv_files import read_feed_csv
+from meterlake.sources import csv_files
 from meterlake.sources.feeds import FEEDS, FeedSchemaError
 from meterlake.sources.raw_feeds import conform
 from meterlake.sources.warehouse import Warehouse
@@ -32,40 +32,62 @@ DELIVERY = {
 }
 
 
+@pytest.fixture
+def spark_with_tiny_splits(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    return session
+
+
+@pytest.fixture(params=["small files", "large files"])
+def either_reader(request, monkeypatch):
+    if request.param == "large files":
+        monkeypatch.setattr(csv_files, "LARGEST_UNSPLIT_FILE", 0)
+
+
 def read_meters(spark, root, **options):
-    return conform(read_feed_csv(spark, str(root), METERS, **options), METERS)
+    return conform(csv_files.read_feed_csv(spark, str(root), METERS, **options), METERS)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-def test_cells_land_intact(spark, tmp_path, quoting, line_end):
-    cells = ["007", " padded ", 'a "b", c', "back\\", '\\"', "two\nlines", "#hash", "\U0001f50c"]
+def test_cells_land_intact(spark_with_tiny_splits, either_reader, tmp_path, quoting, line_end):
+    plain = ["007", " padded ", 'a "b", c', "back\\", '\\"', "#hash", "\U0001f50c"]
+    with_breaks = ["two\nlines", '\n"\n\n,"",\n', "longer than a split\n" * 60]
+    cells = (plain + with_breaks) * 5
     text = io.StringIO()
     writer = csv.writer(text, quoting=quoting, lineterminator=line_end)
     writer.writerows([(" Meter_ID ", "METER_TYPE"), *((cell, "N/A") for cell in cells)])
-    write_files(tmp_path, {METERS.csv_path: "\ufeff" + text.getvalue()})
+    write_files(tmp_path / METERS.csv_path, dict.fromkeys("ab", "\ufeff" + text.getvalue()))
 
-    landed = read_meters(spark, tmp_path).orderBy("arrival_seq").select(*METERS.columns).collect()
-    assert landed == [(cell, None, None) for cell in cells]
+    landed = read_meters(spark_with_tiny_splits, tmp_path).orderBy("arrival_seq")
+    assert landed.select(*METERS.columns).collect() == [(cell, None, None) for cell in cells * 2]
 
 
-def test_arrival_order_is_file_order_across_files_and_splits(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    session.conf.set("spark.sql.files.openCostInBytes", "0")
+def test_arrival_order_is_file_order_across_files_and_splits(spark_with_tiny_splits, tmp_path):
     parts = {"a 1%.csv": range(50), "b\u00e9.csv": range(50, 3000), "c.csv": range(3000, 3400)}
     for name, ids in parts.items():
         write_files(tmp_path / METERS.csv_path, {name: "\n".join(["meter_id", *map(str, ids)])})
 
-    landed = rows_of(read_meters(session, tmp_path, multi_line=False), "arrival_seq", "meter_id")
+    meters = read_meters(spark_with_tiny_splits, tmp_path, multi_line=False)
+    landed = rows_of(meters, "arrival_seq", "meter_id")
     assert [int(meter) for _, meter in landed] == list(range(3400))
     assert len(dict(landed)) == 3400
 
 
-def test_a_part_with_another_column_order_is_refused(spark, tmp_path):
+def test_a_part_with_another_column_order_is_refused(spark, either_reader, tmp_path):
     parts = {"a.csv": "meter_id,meter_type\n1,DIAL", "b.csv": "meter_type,meter_id\nDIAL,2"}
     write_files(tmp_path / METERS.csv_path, parts)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="header"):
+        read_meters(spark, tmp_path).collect()
+
+
+@pytest.mark.parametrize("lines", ['1 "wide\n2\n3 "wide\n', '1\n"cut off\n2\n'])
+def test_broken_quoting_in_a_large_file_never_merges_rows(spark, tmp_path, monkeypatch, lines):
+    monkeypatch.setattr(csv_files, "LARGEST_UNSPLIT_FILE", 0)
+    write_files(tmp_path, {METERS.csv_path: "meter_id\n" + lines})
+    with pytest.raises(Exception, match="stray quote|broken quoting"):
         read_meters(spark, tmp_path).collect()
 
 
