@@ -7,7 +7,7 @@ from a vacancy, and the usage per reading tells it from a day that is merely inc
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,5 +111,7 @@ def _learn_score(reviewed: DataFrame, features: list[str]) -> Column:
     if reviewed.select("reviewed_anomaly").distinct().count() < 2:
         return (F.col("above_usual") + F.col("below_usual")) / _LARGEST_LOG_RATIO
     examples = reviewed.withColumn("label", F.col("reviewed_anomaly").cast("double"))
-    log_odds = fit_linear(LogisticRegression(regParam=_REGULARIZATION), examples, features)
+    # With so few features, reweighted least squares needs far fewer passes than L-BFGS.
+    logistic = GeneralizedLinearRegression(family="binomial", regParam=_REGULARIZATION)
+    log_odds = fit_linear(logistic, examples, features)
     return 1 / (1 + F.exp(-log_odds))

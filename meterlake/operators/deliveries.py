@@ -102,9 +102,10 @@ def is_promoted(verdicts: DataFrame) -> Column:
     There is one delivery per utility and month, so the blocked ones are few. Spelt out as a
     filter, and not joined, they reach the scan: the other deliveries are never parsed.
     """
+    failures = verdicts.where("failed").groupBy("utility_id").agg(F.collect_set("drop_month"))
     blocked = [
-        (F.col("utility_id") == utility_id) & (_drop_month() == month)
-        for utility_id, month in verdicts.where("failed").select(*_DELIVERY_KEY).collect()
+        (F.col("utility_id") == utility_id) & _drop_month().isin(months)
+        for utility_id, months in failures.collect()
     ]
     return ~reduce(operator.or_, blocked, F.lit(False))
 

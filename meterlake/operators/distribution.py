@@ -110,5 +110,5 @@ def _readings_where(condition: Column) -> Column:
 
 
 def _sketched(probabilities: list[float], rank_error: float) -> Column:
-    """Asks for half the allowed error, as a margin for the merging of many tasks' sketches."""
-    return F.percentile_approx("value", probabilities, math.ceil(2 / rank_error))
+    """Asks for a quarter of the allowed error, as a margin for merging many tasks' sketches."""
+    return F.percentile_approx("value", probabilities, math.ceil(4 / rank_error))

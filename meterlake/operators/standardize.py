@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake import model
@@ -93,15 +93,19 @@ def link(readings: DataFrame, raw: RawFeeds) -> DataFrame:
     )
 
 
-def fill_utility(rows: DataFrame, entity: str) -> DataFrame:
-    """Give rows without a utility tag the one that their ids suggest. Other tags stay."""
+def inferred_utility(entity: str) -> Column:
+    """The utility that a row's ids suggest, whatever it is tagged with."""
     if entity == model.SERVICE_POINTS:
         prefixed = F.col("service_point_id").startswith(_SERVICE_POINT_PREFIX)
     else:
         some_id = F.coalesce("service_point_id", "meter_id")
         prefixed = some_id.startswith(_SERVICE_POINT_PREFIX) | some_id.startswith(_METER_PREFIX)
-    inferred = F.when(prefixed, "UTILITY1").otherwise("UTILITY2")
-    return rows.withColumn("utility_id", F.coalesce("utility_id", inferred))
+    return F.when(prefixed, "UTILITY1").otherwise("UTILITY2")
+
+
+def fill_utility(rows: DataFrame, entity: str) -> DataFrame:
+    """Give rows that have lost their utility tag the inferred one. Other tags stay."""
+    return rows.withColumn("utility_id", F.coalesce("utility_id", inferred_utility(entity)))
 
 
 def _first_listings(raw: RawFeeds, entity: str, key: Sequence[str]) -> DataFrame:

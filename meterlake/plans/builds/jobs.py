@@ -107,18 +107,14 @@ def refresh_layers_from_files(
 
 def infer_utility_from_ids(spark: SparkSession, source: str) -> DataFrame:
     """Measure how often a row's id prefix points to the utility that really sent it."""
-
-    def confusion(entity: str, rows: DataFrame) -> DataFrame:
-        untagged = rows.withColumns({"sent_by": F.col("utility_id"), "utility_id": F.lit(None)})
-        return (
-            standardize.fill_utility(untagged, entity)
-            .groupBy(F.lit(entity), "sent_by", "utility_id")
-            .count()
-            .toDF("entity", "utility_id", "inferred_utility_id", "row_count")
-        )
-
-    tables = Layers.open(spark, source).standardized()
-    return stack(confusion(entity, rows) for entity, rows in tables.items())
+    return stack(
+        rows.groupBy(
+            F.lit(entity).alias("entity"),
+            "utility_id",
+            standardize.inferred_utility(entity).alias("inferred_utility_id"),
+        ).agg(F.count("*").alias("row_count"))
+        for entity, rows in Layers.open(spark, source).standardized().items()
+    )
 
 
 def _fingerprint(lines: DataFrame) -> str:

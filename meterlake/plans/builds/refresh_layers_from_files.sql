@@ -29,7 +29,7 @@ WITH records AS (
                 THEN try_strptime(cells['timestamp'], '%Y%m%d')
             WHEN r.utility_id = 'UTILITY1' AND regexp_full_match(
                 cells['timestamp'],
-                '\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?'
+                '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?'
             ) THEN make_timestamp(epoch_us(TRY_CAST(
                 regexp_replace(cells['timestamp'], '^(.{19}(\.\d+)?)$', '\1Z') AS TIMESTAMPTZ
             )))

@@ -25,13 +25,16 @@ def catch_up(
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         apply_batch(rows, f"batch {batch_id} of stream {stream_id}")
 
-    (
+    query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{target.path}/checkpoint")
         .trigger(availableNow=True)
         .foreachBatch(handle)
         .start()
-        .awaitTermination()
     )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
     if not target.exists():
         apply_batch(target.spark.createDataFrame([], stream.schema), "no rows")
