@@ -8,10 +8,6 @@ from meterlake.model import CORRECTED_DROP, READING_KEY
 from meterlake.operators.frames import first_per_key
 
 
-def keep_all(readings: DataFrame) -> DataFrame:
-    return readings
-
-
 def keep_first(readings: DataFrame) -> DataFrame:
     """The earliest arrival of each reading: repeats are taken to be resends."""
     return first_per_key(readings, READING_KEY, ["arrival_seq"])

@@ -1,4 +1,4 @@
-"""Stacking and ranking rows."""
+"""Stacking and ranking rows, and sizing them up for a shuffle."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A key is hot if its rows alone would make up more than this share of an average task's.
+_HOT_SHARE_OF_TASK = 0.25
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -38,3 +41,13 @@ def preview(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
         .limit(count)
         .select(position.alias("row_position"), "*", total_rows.alias("total_rows"))
     )
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def has_hot_key(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether a shuffle by `key` would overload a task. Runs a job that reads only the key."""
+    largest, total = rows.groupBy(*key).count().agg(F.max("count"), F.sum("count")).first()
+    return total is not None and largest > _HOT_SHARE_OF_TASK * total / shuffle_tasks(rows)

@@ -56,10 +56,13 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def _reading_identity(rows: DataFrame) -> list[str]:
-    """A reading's arrival, or what is left of its key once readings have been aggregated."""
+def _reading_identity(rows: DataFrame) -> list[Column | str]:
+    """A reading's arrival, or what is left of its key once readings have been aggregated.
+
+    Arrivals count in runs of 256. Neighbours then stay together, and compress and aggregate well.
+    """
     if "arrival_seq" in rows.columns:
-        return ["arrival_seq"]
+        return [F.shiftright("arrival_seq", 8)]
     return [name for name in READING_KEY if name in rows.columns]
 
 

@@ -1,6 +1,7 @@
 """Conforming each utility's feeds to the common model."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from meterlake import model
 from meterlake.functions import cells
 from meterlake.functions.times import add_seconds
-from meterlake.operators.dedup import keep_all, keep_first
-from meterlake.operators.frames import first_per_key, stack
+from meterlake.operators.dedup import keep_first
+from meterlake.operators.frames import first_per_key, has_hot_key, stack
 from meterlake.operators.joins import lookup
+from meterlake.session import run_together
 from meterlake.sources.feeds import Feed
 from meterlake.sources.raw_feeds import RawFeeds
 
@@ -55,23 +57,41 @@ def meters(raw: RawFeeds) -> DataFrame:
 
 def intervals(raw: RawFeeds, rule: ReadingRule = keep_first) -> DataFrame:
     """One row per reading, chosen among its repeats by `rule`."""
-    return linked_readings(raw, rule).select(*model.INTERVAL_COLUMNS)
+    return reduced_readings(raw, rule).select(*model.INTERVAL_COLUMNS)
 
 
 def parsed_readings(raw: RawFeeds) -> DataFrame:
-    """Every raw reading with typed times and numbers, for work that needs no meter links."""
+    """Every raw reading with typed times and numbers, repeats included and not yet linked."""
     return stack(_parse(rows, feed) for feed, rows in raw.items(model.INTERVALS))
 
 
-def linked_readings(raw: RawFeeds, rule: ReadingRule = keep_all) -> DataFrame:
-    """Parsed readings after `rule`, each with the service point that it or its meter names.
+def linked_readings(raw: RawFeeds) -> DataFrame:
+    """Every parsed reading with the service point that it or its meter names."""
+    parts = [(feed, _parse(rows, feed)) for feed, rows in raw.items(model.INTERVALS)]
+    return stack(part if feed.names_service_point else link(part, raw) for feed, part in parts)
+
+
+def reduced_readings(raw: RawFeeds, rule: ReadingRule, linked: bool = True) -> DataFrame:
+    """What `rule`, which groups by the reading key, makes of each feed's parsed readings.
+
+    A feed without a hot meter is shuffled by meter. The rule needs no shuffle of its own then,
+    and since a meter's readings stay together, later aggregations shrink them before they
+    shuffle. Otherwise the rule shuffles by the whole key, and drops repeats before it does.
 
-    `rule` picks among repeats, or aggregates each meter's rows. A meter has one service point,
-    so linking cannot change which rows belong together. The rule therefore runs first, and the
-    join sees only the rows that are left.
+    A meter has one service point, so linking cannot change which rows are repeats. It comes
+    last, and the join sees only the rows that are left.
     """
-    parts = [(feed, rule(_parse(rows, feed))) for feed, rows in raw.items(model.INTERVALS)]
-    return stack(part if feed.names_service_point else link(part, raw) for feed, part in parts)
+
+    def of_feed(feed: Feed, rows: DataFrame) -> DataFrame:
+        readings = _parse(rows, feed)
+        meter = [name for name in ("service_point_id", "meter_id") if name in feed.mapping]
+        if not has_hot_key(to_model(rows, feed), meter):
+            readings = readings.repartition(*meter)
+        reduced = rule(readings)
+        return link(reduced, raw) if linked and not feed.names_service_point else reduced
+
+    feeds = raw.items(model.INTERVALS)
+    return stack(run_together(raw.spark, [partial(of_feed, feed, rows) for feed, rows in feeds]))
 
 
 def link(readings: DataFrame, raw: RawFeeds) -> DataFrame:

@@ -14,15 +14,16 @@ def dedup_last_write_wins(spark: SparkSession, source: str) -> DataFrame:
 
 def dedup_corrected_over_original(spark: SparkSession, source: str) -> DataFrame:
     """Standardize the readings with corrections beating originals, whichever came last."""
-    readings = standardize.linked_readings(RawFeeds.read(spark, source), dedup.keep_corrected)
+    readings = standardize.reduced_readings(RawFeeds.read(spark, source), dedup.keep_corrected)
     return readings.select(*INTERVAL_COLUMNS, "is_corrected", "first_value")
 
 
 def duplicate_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """List the repeated readings, telling exact copies from those whose values disagree."""
-    return standardize.linked_readings(RawFeeds.read(spark, source), dedup.repeated_readings)
+    return standardize.reduced_readings(RawFeeds.read(spark, source), dedup.repeated_readings)
 
 
 def dedup_rule_impact(spark: SparkSession, source: str) -> DataFrame:
     """Compare how many readings and how much usage each candidate rule would keep."""
-    return dedup.rule_impact(standardize.parsed_readings(RawFeeds.read(spark, source)))
+    raw = RawFeeds.read(spark, source)
+    return standardize.reduced_readings(raw, dedup.rule_impact, linked=False)

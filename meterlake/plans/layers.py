@@ -12,6 +12,7 @@ from meterlake.functions.times import utc_date, utc_month
 from meterlake.model import INTERVALS, METERS, SERVICE_POINTS
 from meterlake.operators import standardize
 from meterlake.operators.dedup import keep_first
+from meterlake.operators.frames import shuffle_tasks
 from meterlake.operators.privacy import EXTERNAL, INTERNAL, mask
 from meterlake.operators.summary import summarize, with_usage_date
 from meterlake.operators.usage import USAGE_FACT_COLUMNS, usage_fact
@@ -63,7 +64,7 @@ class Layers:
         """The readings without their service point, which saves deriving them the meter join."""
         return self._layer(
             STANDARDIZED_TABLES[INTERVALS],
-            lambda: keep_first(standardize.parsed_readings(self.raw)),
+            lambda: standardize.reduced_readings(self.raw, keep_first, linked=False),
         ).drop("service_point_id")
 
     def standardized(self) -> dict[str, DataFrame]:
@@ -157,8 +158,7 @@ def laid_out_for_storage(daily_summary: DataFrame) -> DataFrame:
     wants one location can skip the other files by their statistics.
     """
     order = [*DAILY_SUMMARY_PARTITIONS, "service_point_id"]
-    tasks = int(daily_summary.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = with_usage_date(daily_summary).repartitionByRange(tasks, *order)
+    ranges = with_usage_date(daily_summary).repartitionByRange(shuffle_tasks(daily_summary), *order)
     return ranges.sortWithinPartitions(*order)
 
 

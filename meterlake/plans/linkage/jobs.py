@@ -61,7 +61,7 @@ def release_quarantined_readings(
 
     raw = RawFeeds.read(spark, source)
     listings = standardize.listings(raw, SERVICE_POINTS)
-    readings = standardize.linked_readings(raw, keep_first).dropna(subset=["service_point_id"])
+    readings = standardize.reduced_readings(raw, keep_first).dropna(subset=["service_point_id"])
     known_from = materialize(
         listings.groupBy(*SERVICE_POINT_KEY).agg(F.min("drop_date").alias("drop_date")),
         partition_by=["drop_date"],

@@ -154,8 +154,8 @@ def quality_gate(
     """
     warehouse = Warehouse(spark, output)
     layers = Layers.open(spark, source)
-    per_meter = standardize.linked_readings(layers.raw, deliveries.health_per_meter)
-    health = deliveries.drop_health(per_meter, layers.service_points())
+    counts = deliveries.health_per_meter(standardize.parsed_readings(layers.raw))
+    health = deliveries.drop_health(standardize.link(counts, layers.raw), layers.service_points())
     verdicts = warehouse.store(GATE_VERDICTS_TABLE, deliveries.gate_verdicts(health, allowed_rise))
     readings, promoted = standardize.linked_readings(layers.raw), deliveries.is_promoted(verdicts)
     warehouse.replace_all(

@@ -5,8 +5,14 @@ import re
 import pytest
 
 from meterlake.catalog import JOBS
+from meterlake.check_sql import check_sql
+from meterlake.operators import dedup, standardize
 from meterlake.plans.builds.jobs import build_daily_summary
 from meterlake.plans.layers import Layers
+from meterlake.sources.raw_feeds import RawFeeds
+from tests.awkward import write_awkward_source
+from tests.comparison import assert_same_rows, run_sql
+from tests.feeds import daily_reading, reading, write_source
 
 
 @pytest.fixture(scope="module")
@@ -24,12 +30,34 @@ def steps(plan: str, name: str) -> list[str]:
     return re.findall(rf"^\(\d+\) {name}\b.*?\n\n", plan, re.MULTILINE | re.DOTALL)
 
 
-def test_repeats_are_dropped_before_a_single_shuffle(spark, source):
+def test_a_hot_meters_repeats_are_dropped_before_the_only_shuffle(spark, tmp_path):
+    rows = [reading(meter=f"MTR-{number}") for number in range(200)] + [reading()] * 100
+    source = write_source(tmp_path, utility1_intervals=rows)
     plan = plan_of(Layers.from_feeds(spark, source).intervals("UTILITY1"))
-    assert len(steps(plan, "Exchange")) == 1
+    (shuffle,) = steps(plan, "Exchange")
+    assert re.search(r"hashpartitioning\(.*interval_start_ts", shuffle)
     assert any("Partial" in step for step in steps(plan, "WindowGroupLimit"))
 
 
+@pytest.mark.parametrize("rule", [dedup.keep_first, dedup.keep_corrected, dedup.repeated_readings])
+def test_even_feeds_are_shuffled_once_and_by_meter(spark, tmp_path, rule):
+    source = write_source(
+        tmp_path,
+        utility1_intervals=[reading(meter=str(number)) for number in range(200)],
+        utility2_intervals=[daily_reading(meter=str(number)) for number in range(200)],
+    )
+    plan = plan_of(standardize.reduced_readings(RawFeeds.read(spark, source), rule, linked=False))
+    keys = [re.findall(r"(\w+)#", key) for key in re.findall(r"hashpartitioning\((.*?)\)", plan)]
+    assert keys == [["service_point_id", "meter_id"], ["meter_id"]]
+
+
+@pytest.mark.parametrize("job", ["summary_hourly", "duplicate_conflicts", "dedup_rule_impact"])
+def test_shuffling_by_meter_changes_no_result(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(standardize, "has_hot_key", lambda rows, key: False)
+    source = write_awkward_source(tmp_path)
+    assert_same_rows(JOBS[job](spark, source), run_sql(check_sql(job), source))
+
+
 def test_a_filter_on_the_start_does_not_parse_it_again(spark, source):
     plan = plan_of(JOBS["hourly_load_shape"](spark, source))
     assert plan.count("as timestamp)") == 1
