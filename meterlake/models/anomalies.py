@@ -29,7 +29,7 @@ def score_days(observed_days: DataFrame, reviews: DataFrame, first_scored_day: d
     """The days from `first_scored_day` on, each with an `anomaly_score` between 0 and 1.
 
     The model learns from the verdicts on earlier days only. A later verdict is shown as
-    `reviewed_anomaly`, to judge the scores by.
+    `reviewed_anomaly`, to rate the scores by.
     """
     features = _features()
     days = materialize(

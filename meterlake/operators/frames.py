@@ -44,7 +44,10 @@ def preview(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
 
 
 def shuffle_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """How many partitions a shuffle starts with in the rows' session."""
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or settings.get("spark.sql.shuffle.partitions"))
 
 
 def has_hot_key(rows: DataFrame, key: Sequence[str]) -> bool:

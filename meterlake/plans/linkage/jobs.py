@@ -15,10 +15,10 @@ from meterlake.operators import integrity, meter_links, standardize
 from meterlake.operators.dedup import keep_first
 from meterlake.operators.frames import stack
 from meterlake.operators.joins import lookup
-from meterlake.plans.incremental.drops import each_drop, staged
+from meterlake.plans.incremental.drops import each_drop, latest_day_in, missing_from, staged
 from meterlake.plans.layers import Layers
 from meterlake.sources.raw_feeds import RawFeeds
-from meterlake.sources.warehouse import Warehouse, materialize
+from meterlake.sources.warehouse import Table, Warehouse, materialize
 
 LINKED_READINGS_TABLE = "official/linked_readings"
 UNLINKED_READINGS_TABLE = "quarantine/unlinked_readings"
@@ -36,12 +36,12 @@ def quarantine_unlinked_readings(
 ) -> DataFrame:
     """Store readings with a known meter and service point as official, and hold the rest."""
     warehouse = Warehouse(spark, output)
-    judged = integrity.with_hold_reason(**Layers.open(spark, source).standardized())
-    judged = materialize(judged.withColumn("held", F.col("reason").isNotNull()), ["held"])
+    checked = integrity.with_hold_reason(**Layers.open(spark, source).standardized())
+    checked = materialize(checked.withColumn("held", F.col("reason").isNotNull()), ["held"])
     warehouse.replace_all(
         {
-            LINKED_READINGS_TABLE: judged.where(~F.col("held")).drop("held", "reason"),
-            UNLINKED_READINGS_TABLE: judged.where("held").drop("held"),
+            LINKED_READINGS_TABLE: checked.where(~F.col("held")).drop("held", "reason"),
+            UNLINKED_READINGS_TABLE: checked.where("held").drop("held"),
         }
     )
     return warehouse.read(UNLINKED_READINGS_TABLE).select(*READING_KEY, "value", "reason")
@@ -52,8 +52,8 @@ def release_quarantined_readings(
 ) -> DataFrame:
     """Hold readings that arrive before their service point, and release them once it is listed.
 
-    Drops are applied in date order and each date only once, so a drop must be complete before
-    this job sees it. Returns every reading that was ever held.
+    New drops are applied in date order. Of one that comes late or has grown, only the readings
+    not seen before are taken. Returns every reading that was ever held.
     """
     warehouse = Warehouse(spark, output)
     official = warehouse.table(RELEASED_READINGS_TABLE)
@@ -62,21 +62,20 @@ def release_quarantined_readings(
     raw = RawFeeds.read(spark, source)
     listings = standardize.listings(raw, SERVICE_POINTS)
     readings = standardize.reduced_readings(raw, keep_first).dropna(subset=["service_point_id"])
-    known_from = materialize(
-        listings.groupBy(*SERVICE_POINT_KEY).agg(F.min("drop_date").alias("drop_date")),
-        partition_by=["drop_date"],
+    first_listed = materialize(
+        listings.groupBy(*SERVICE_POINT_KEY).agg(F.min("drop_date").alias("known_from")),
+        partition_by=["known_from"],
     )
 
-    drops = each_drop(stack([listings, standardize.listings(raw, INTERVALS)]))
-    new_drops = [drop for drop in drops if not quarantine.holds(str(drop.day))]
-    for drop, arrivals in staged(readings.select(*INTERVAL_COLUMNS, "drop_date"), new_drops):
-        batch, today = str(drop.day), F.lit(drop.day).cast("date")
-        waiting = arrivals.unionByName(quarantine.read()) if quarantine.exists() else arrivals
-        known = known_from.where(F.col("drop_date") <= today).drop("drop_date")
-        released = lookup(waiting, known, SERVICE_POINT_KEY, "left_semi")
-        # Official first: after a stop in between, the readings are still held and none is lost.
-        official.append(released.withColumn("released_on", today), batch)
-        quarantine.replace_partitions(lookup(waiting, known, SERVICE_POINT_KEY, "left_anti"), batch)
+    delivered = stack([listings, standardize.listings(raw, INTERVALS)])
+    drops = missing_from(quarantine, each_drop(delivered))
+    for drop, arrivals in staged(readings.select(*INTERVAL_COLUMNS, "drop_date"), drops):
+        applied_until = latest_day_in(quarantine)
+        if drop.day <= applied_until:
+            seen = stack([official.read(), quarantine.read()])
+            arrivals = arrivals.join(seen, ["utility_id", "arrival_seq"], "left_anti")
+        known = first_listed.where(F.col("known_from") <= max(drop.day, applied_until))
+        _release_known(official, quarantine, arrivals, known, str(drop))
 
     released_late = official.read().where(F.col("released_on") > F.col("drop_date"))
     return stack([released_late, quarantine.read()]).select(
@@ -151,5 +150,18 @@ def meter_site_groups(spark: SparkSession, source: str) -> DataFrame:
     return meter_links.site_groups(links)
 
 
+def _release_known(
+    official: Table, quarantine: Table, arrivals: DataFrame, known: DataFrame, batch: str
+) -> None:
+    """Make the held and the new readings of `known` service points official, and hold the rest."""
+    waiting = arrivals.unionByName(quarantine.read()) if quarantine.exists() else arrivals
+    released = lookup(waiting, known, SERVICE_POINT_KEY, "inner").select(
+        *waiting.columns, F.greatest("drop_date", "known_from").alias("released_on")
+    )
+    # Official first: after a stop in between, the readings are still held and none is lost.
+    official.append(released, batch)
+    quarantine.replace_partitions(lookup(waiting, known, SERVICE_POINT_KEY, "left_anti"), batch)
+
+
 def _premise_history(raw: RawFeeds, utility_id: str) -> DataFrame:
     return meter_links.premise_history(standardize.listings(raw.of_utility(utility_id), METERS))

@@ -145,6 +145,17 @@ def test_a_held_reading_becomes_official_once(spark, source, warehouse):
     assert warehouse.read(linkage.WAITING_READINGS_TABLE).isEmpty()
 
 
+def test_readings_added_to_an_applied_drop_are_held_and_released_too(spark, source, warehouse):
+    linkage.release_quarantined_readings(spark, source, warehouse.location)
+    add_rows(source, "utility1_intervals", [reading("8", place="SP-2", meter="MTR-2")])
+    add_rows(source, "utility1_service_points", [service_point("SP-3", drop_date=MARCH)])
+    held = linkage.release_quarantined_readings(spark, source, warehouse.location)
+
+    assert_same_rows(held, run_sql(check_sql("release_quarantined_readings"), source))
+    official = warehouse.read(linkage.RELEASED_READINGS_TABLE)
+    assert rows_of(official, "value") == [2, 3, 4, 5, 7, 8, 9]
+
+
 def test_every_reading_is_either_official_or_held(spark, source, warehouse):
     add_rows(source, "utility1_meters", [{"meter_id": "MTR-1"}])
     for _ in range(2):
