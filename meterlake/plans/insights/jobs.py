@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.operators import load, locations, rollups
 from meterlake.plans.layers import Layers
-
-# The utility that reads its meters hourly or finer. Daily readings have no shape within the day.
-SUB_DAILY_UTILITY = "UTILITY1"
+from meterlake.sources.feeds import SUB_DAILY_UTILITY
 
 
 def location_daily_profile(spark: SparkSession, source: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.models import anomalies, forecast, segments
 from meterlake.operators.summary import observed_days
-from meterlake.plans.insights.jobs import SUB_DAILY_UTILITY, hourly_load_shape
+from meterlake.plans.insights.jobs import hourly_load_shape
 from meterlake.plans.layers import Layers
+from meterlake.sources.feeds import SUB_DAILY_UTILITY
 from meterlake.sources.warehouse import Warehouse
 
 FORECASTS_TABLE = "models/forecasts"

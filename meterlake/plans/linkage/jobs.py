@@ -17,6 +17,7 @@ from meterlake.operators.frames import stack
 from meterlake.operators.joins import lookup
 from meterlake.plans.incremental.drops import each_drop, latest_day_in, missing_from, staged
 from meterlake.plans.layers import Layers
+from meterlake.sources.feeds import METER_LISTING_UTILITY
 from meterlake.sources.raw_feeds import RawFeeds
 from meterlake.sources.warehouse import Table, Warehouse, materialize
 
@@ -27,9 +28,6 @@ WAITING_READINGS_TABLE = "quarantine/waiting_readings"
 TICKETS_TABLE = "quality/missing_premise_tickets"
 PREMISE_HISTORY_TABLE = "standardized/meter_premise_history"
 
-# The utility whose meter feed says where each meter is, and since and until when.
-_METER_LISTING_UTILITY = "UTILITY2"
-
 
 def quarantine_unlinked_readings(
     spark: SparkSession, source: str, output: str | None = None
@@ -109,7 +107,7 @@ def meter_premise_history(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    utility_id: str = _METER_LISTING_UTILITY,
+    utility_id: str = METER_LISTING_UTILITY,
 ) -> DataFrame:
     """Store the premise that each of a utility's meters was listed at, from drop to drop."""
     history = Warehouse(spark, output).table(PREMISE_HISTORY_TABLE, partition_by=["utility_id"])
@@ -119,7 +117,7 @@ def meter_premise_history(
 
 
 def misattributed_readings(
-    spark: SparkSession, source: str, utility_id: str = _METER_LISTING_UTILITY
+    spark: SparkSession, source: str, utility_id: str = METER_LISTING_UTILITY
 ) -> DataFrame:
     """Find the usage that stays booked to a meter's first premise after the meter has moved."""
     layers = Layers.open(spark, source)
@@ -128,7 +126,7 @@ def misattributed_readings(
 
 
 def readings_outside_meter_life(
-    spark: SparkSession, source: str, utility_id: str = _METER_LISTING_UTILITY
+    spark: SparkSession, source: str, utility_id: str = METER_LISTING_UTILITY
 ) -> DataFrame:
     """List the readings dated before their meter was installed or after it was removed."""
     layers = Layers.open(spark, source)

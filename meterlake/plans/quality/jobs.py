@@ -10,7 +10,8 @@ from meterlake.model import EARLIEST_PLAUSIBLE_START, INTERVALS
 from meterlake.operators import coverage, deliveries, distribution, integrity, quality, standardize
 from meterlake.operators.summary import SUMMARY_INPUT_COLUMNS
 from meterlake.plans.layers import Layers
-from meterlake.plans.quality.report import REPEATING_UTILITY, QualityReport
+from meterlake.plans.quality.report import QualityReport
+from meterlake.sources.feeds import REPEATING_UTILITY
 from meterlake.sources.raw_feeds import RawFeeds
 from meterlake.sources.warehouse import Warehouse
 

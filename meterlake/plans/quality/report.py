@@ -17,9 +17,7 @@ from meterlake.operators import integrity, quality, standardize
 from meterlake.operators.distribution import ValueDistribution
 from meterlake.operators.frames import stack
 from meterlake.plans.layers import Layers
-
-# The utility whose interval feed is known to repeat itself.
-REPEATING_UTILITY = "UTILITY2"
+from meterlake.sources.feeds import REPEATING_UTILITY
 
 # The columns without which a row cannot be linked, placed or counted.
 CRITICAL_COLUMNS = {

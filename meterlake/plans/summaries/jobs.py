@@ -1,12 +1,14 @@
 """Summaries by other buckets and groups than the app's daily table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.functions.periods import DAY, Period
 from meterlake.operators.frames import preview
 from meterlake.operators.summary import SUMMARY_COLUMNS, SUMMARY_KEY, summarize, summarize_periods
 from meterlake.operators.usage import USAGE_FACT_COLUMNS
 from meterlake.plans.layers import Layers
+from meterlake.sources.feeds import SUB_DAILY_UTILITY
 
 
 def summary_hourly(spark: SparkSession, source: str, bucket: str = "hour") -> DataFrame:
@@ -19,6 +21,21 @@ def summary_daily_by_channel(spark: SparkSession, source: str) -> DataFrame:
     return summarize(Layers.open(spark, source).intervals(), DAY, by=["channel"])
 
 
+def summary_local_days(
+    spark: SparkSession,
+    source: str,
+    utility_id: str = SUB_DAILY_UTILITY,
+    time_zone: str = "America/New_York",
+) -> DataFrame:
+    """Summarize a utility's locations by the days that its customers live by, in local time.
+
+    A UTC day cuts their evening peak in two. Local days have 23 or 25 hours when clocks change.
+    """
+    local_start = F.from_utc_timestamp("interval_start_ts", time_zone)
+    readings = Layers.open(spark, source).intervals(utility_id)
+    return summarize(readings.withColumn("interval_start_ts", local_start), DAY)
+
+
 def summary_calendar_periods(spark: SparkSession, source: str) -> DataFrame:
     """Summarize usage per location by week (Monday to Sunday), month, quarter and year."""
     periods = {unit: Period(unit) for unit in ("week", "month", "quarter", "year")}

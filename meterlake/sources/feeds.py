@@ -176,3 +176,9 @@ FEEDS = (
         read_start=cells.compact_date_midnight,
     ),
 )
+
+# The utilities that jobs which suit only some feeds are run for by default. The first reads its
+# meters hourly or finer, the second says where each meter is, and the third repeats itself.
+SUB_DAILY_UTILITY = "UTILITY1"
+METER_LISTING_UTILITY = "UTILITY2"
+REPEATING_UTILITY = "UTILITY2"
