@@ -43,7 +43,7 @@ def forecast_week(observed_days: DataFrame, origin: date) -> DataFrame:
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
-    """The absolute errors of model and baseline on the days that have an actual."""
+    """The absolute errors of model and baseline on days with an actual; the median by sketch."""
     errors = forecasts.where(F.col("actual_usage").isNotNull()).select(
         F.abs(F.col("forecast_usage") - F.col("actual_usage")).alias("model"),
         F.abs(F.col("baseline_usage") - F.col("actual_usage")).alias("baseline"),

@@ -16,6 +16,7 @@ from meterlake.operators.frames import shuffle_tasks
 from meterlake.operators.privacy import EXTERNAL, INTERNAL, mask
 from meterlake.operators.summary import summarize, with_usage_date
 from meterlake.operators.usage import USAGE_FACT_COLUMNS, usage_fact
+from meterlake.session import run_together
 from meterlake.sources.raw_feeds import RawFeeds
 from meterlake.sources.warehouse import Table, Warehouse, materialize
 
@@ -93,17 +94,21 @@ class Layers:
         summary = with_usage_date(self._layer(DAILY_SUMMARY_TABLE, derive))
         return of_day(summary, F.col("usage_date"))
 
-    def pin_intervals(self, columns: Sequence[str]) -> None:
-        """Derive these columns of the readings once, for a job that passes over them often."""
-        name = STANDARDIZED_TABLES[INTERVALS]
-        self._stored[name] = self._layer(
-            name, lambda: materialize(standardize.intervals(self.raw).select(*columns))
-        )
+    def pin_standardized(self, interval_columns: Sequence[str]) -> None:
+        """Derive the standardized tables once, for a job that passes over them many times."""
+        derivations = {
+            SERVICE_POINTS: self.service_points,
+            METERS: self.meters,
+            INTERVALS: lambda: self.intervals().select(*interval_columns),
+        }
+        pins = [
+            partial(self._pin, STANDARDIZED_TABLES[entity], derive)
+            for entity, derive in derivations.items()
+        ]
+        run_together(self.raw.spark, pins)
 
     def pin_daily_summary(self) -> None:
-        self._stored[DAILY_SUMMARY_TABLE] = self._layer(
-            DAILY_SUMMARY_TABLE, lambda: materialize(summarize(self.intervals()))
-        )
+        self._pin(DAILY_SUMMARY_TABLE, self.daily_summary)
 
     def store_standardized(self, warehouse: Warehouse, batch: str | None = None) -> None:
         tables = {STANDARDIZED_TABLES[entity]: rows for entity, rows in self.standardized().items()}
@@ -132,6 +137,9 @@ class Layers:
         rows = self._layer(STANDARDIZED_TABLES[entity], partial(derive, raw))
         return rows if utility_id is None else rows.where(F.col("utility_id") == utility_id)
 
+    def _pin(self, name: str, derive: Callable[[], DataFrame]) -> None:
+        self._stored[name] = self._layer(name, lambda: materialize(derive()))
+
     def _layer(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._stored and self._warehouse and self._warehouse.table(name).exists():
             self._stored[name] = self._warehouse.read(name)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.model import SERVICE_POINT_KEY
 from meterlake.operators import privacy, rollups
 from meterlake.operators.frames import stack
 from meterlake.operators.privacy import EXTERNAL, INTERNAL
@@ -42,6 +43,7 @@ def mask_service_points(
 def pii_column_audit(spark: SparkSession, source: str) -> DataFrame:
     """Count, per published table and protected column, the cells that are still exposed."""
     layers = Layers.open(spark, source)
+    layers.pin_standardized([*SERVICE_POINT_KEY, "arrival_seq"])
     return privacy.exposure(
         {
             "service_points": layers.service_points(),

@@ -173,7 +173,7 @@ def _report(spark: SparkSession, source: str) -> QualityReport:
 
 
 def _pinned_layers(spark: SparkSession, source: str) -> Layers:
-    """Layers for a report that measures several of them: the readings are derived only once."""
+    """Layers for a report that measures several of them, all from the same build."""
     layers = Layers.open(spark, source)
-    layers.pin_intervals([*SUMMARY_INPUT_COLUMNS, "meter_id"])
+    layers.pin_standardized([*SUMMARY_INPUT_COLUMNS, "meter_id"])
     return layers
