@@ -1,6 +1,5 @@
 """The few file operations the jobs need, on whichever file system a path names."""
 
-import tempfile
 import uuid
 from collections.abc import Sequence
 
@@ -17,6 +16,11 @@ class Folder:
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._to_path(self.path).getFileSystem(configuration)
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, for readers that do not know the default file system."""
+        return self._files.makeQualified(self._to_path(self.path)).toUri().toString()
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
@@ -49,27 +53,22 @@ class Folder:
         if self.holds(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-    def new_scratch_folder(self) -> str:
-        """Make a uniquely named subfolder that is removed when the application ends."""
-        name = f"meterlake-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._child(name))
-        self._files.deleteOnExit(self._child(name))
-        return f"{self.path}/{name}"
-
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder under `spark.checkpoint.dir`, which outlives any executor."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if shared is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        shared = tempfile.mkdtemp(prefix="meterlake-")
-        context.setCheckpointDir(shared)
-    return Folder(spark, shared).new_scratch_folder()
+class OwnFolder(Folder):
+    """A new, uniquely named folder. It is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/meterlake-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._to_path(self.path))
+        self._files.deleteOnExit(self._to_path(self.path))
+
+    def remove(self) -> None:
+        """Remove the folder now rather than when the application ends."""
+        self._files.delete(self._to_path(self.path), True)
+        self._files.cancelDeleteOnExit(self._to_path(self.path))
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

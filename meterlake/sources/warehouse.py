@@ -161,15 +161,3 @@ class Warehouse:
         """Replace several unpartitioned tables, side by side."""
         writes = [partial(self.table(name).replace, rows, batch) for name, rows in tables.items()]
         run_together(self.spark, writes)
-
-
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute `rows` once into the shared scratch folder and read them from there.
-
-    This cuts the lineage in a way that survives the loss of executors. Unlike `checkpoint()`,
-    it also lets later steps prune columns, and gives joins the result's real size.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path, partitionBy=list(partition_by))
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
