@@ -39,7 +39,7 @@ _MODULES = (
 )
 
 
-def _jobs_in(module: ModuleType) -> dict[str, Job]:
+def jobs_in(module: ModuleType) -> dict[str, Job]:
     return {
         name: function
         for name, function in vars(module).items()
@@ -50,4 +50,4 @@ def _jobs_in(module: ModuleType) -> dict[str, Job]:
     }
 
 
-JOBS: dict[str, Job] = {name: job for module in _MODULES for name, job in _jobs_in(module).items()}
+JOBS: dict[str, Job] = {name: job for module in _MODULES for name, job in jobs_in(module).items()}

@@ -2,7 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import sys
+from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
@@ -11,25 +12,33 @@ from pyspark.sql import functions as F
 
 from meterlake.catalog import JOBS, Job
 from meterlake.session import build_session
+from meterlake.sources.scratch import materialize
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Run one job and show or save its result. Returns the process's exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, show, save_as, required = map(options.pop, ("job", "show", "save_as", "fail_unless"))
+    if "output" in options and options["output"] is None:
+        print("No --output: the tables that this job writes will not be kept.", file=sys.stderr)
 
-    result = JOBS[name](build_session(f"meterlake {name}"), **options)
+    spark = build_session(f"meterlake {name}")
+    result = jobs[name](spark, **options)
     if save_as:
         result.write.parquet(save_as)
+        result = spark.read.parquet(save_as)
     else:
+        result = result if required is None else materialize(result)
         result.show(show, truncate=False)
-    return int(required is not None and not result.where(~F.col(required)).isEmpty())
+    if required is None:
+        return 0
+    return int(not result.where(~F.col(required).eqNullSafe(True)).isEmpty())
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="meterlake", description="Utility meter data on Spark.")
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="meterlake", description="Runs one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         _add_options(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
     return parser
@@ -48,7 +57,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     result.add_argument("--save-as", metavar="PATH", help="write it to a new Parquet folder")
     result.add_argument(
-        "--fail-unless", metavar="COLUMN", help="exit with status 1 if this is false in any row"
+        "--fail-unless", metavar="COLUMN", help="exit with status 1 unless it is true in every row"
     )
 
 

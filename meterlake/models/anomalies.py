@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.measures import total
 from meterlake.model import SERVICE_POINT_KEY
 from meterlake.models.features import array_median, clipped, fit_linear, is_weekend
-from meterlake.sources.warehouse import materialize
+from meterlake.sources.scratch import materialize
 
 _DAY_KEY = (*SERVICE_POINT_KEY, "usage_date")
 _NEARBY_DAYS = 3

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.session import run_together
-from meterlake.sources.warehouse import materialize
+from meterlake.sources.scratch import materialize
 
 _HOURS = 24
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators.joins import NARROW_SPREAD, lookup
-from meterlake.sources.warehouse import materialize
+from meterlake.sources.scratch import Scratch
 
 
 def component_roots(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -24,9 +24,12 @@ def component_roots(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     downward = edges.where(F.col("one") != F.col("other")).select(
         *scope, F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root")
     )
-    links = materialize(downward.distinct())
+    scratch = Scratch(edges.sparkSession)
+    links = scratch.keep(downward.distinct())
     while not _only_stars(links, scope):
-        links = materialize(_small_star(materialize(_large_star(links, scope)), scope))
+        with scratch as last_pass:
+            scratch = Scratch(edges.sparkSession)
+            links = scratch.keep(_small_star(last_pass.keep(_large_star(links, scope)), scope))
     return links
 
 

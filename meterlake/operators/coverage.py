@@ -7,7 +7,7 @@ from meterlake.functions.periods import DAY, Period
 from meterlake.functions.times import seconds_between, whole_days_between
 from meterlake.model import EARLIEST_PLAUSIBLE_START, METER_KEY, SERIES_KEY
 from meterlake.operators.frames import stack
-from meterlake.sources.warehouse import materialize
+from meterlake.sources.scratch import materialize
 
 
 def gaps_and_overlaps(intervals: DataFrame, slices: Period = DAY) -> DataFrame:

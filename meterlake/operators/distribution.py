@@ -10,7 +10,7 @@ from meterlake.functions.measures import fences, outside_fences, percent, total
 from meterlake.model import READING_KEY, SERIES_KEY
 from meterlake.operators.joins import lookup
 from meterlake.operators.quantiles import exact_quantiles, value_counts
-from meterlake.sources.warehouse import materialize
+from meterlake.sources.scratch import materialize
 
 _QUARTILES = (0.25, 0.75)
 

@@ -8,7 +8,7 @@ from meterlake.functions.periods import HOUR
 from meterlake.functions.times import utc_hour_of_day, utc_month, utc_wall_clock
 from meterlake.model import EARLIEST_PLAUSIBLE_START, LOWEST_FILL_VALUE
 from meterlake.operators.frames import first_per_key, top_per_key
-from meterlake.sources.warehouse import materialize
+from meterlake.sources.scratch import materialize
 
 # Channels that measure energy drawn start with this, in any case. The others measure exports
 # or reactive energy.

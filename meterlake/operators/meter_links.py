@@ -10,7 +10,7 @@ from meterlake.model import METER_KEY, SERVICE_POINT_KEY
 from meterlake.operators.components import component_roots
 from meterlake.operators.frames import first_per_key
 from meterlake.operators.joins import NARROW_SPREAD, lookup
-from meterlake.sources.warehouse import materialize
+from meterlake.sources.scratch import materialize
 
 
 def infer_links(meters: DataFrame, intervals: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.operators.joins import NARROW_SPREAD, lookup
-from meterlake.sources.warehouse import materialize
+from meterlake.sources.scratch import materialize
 
 MAX_VALUES_PER_GROUP = 250_000
 

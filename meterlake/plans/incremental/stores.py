@@ -11,7 +11,8 @@ from meterlake.operators.joins import NARROW_SPREAD, lookup
 from meterlake.operators.merge import upsert
 from meterlake.operators.summary import SUMMARY_KEY, in_buckets, summarize
 from meterlake.plans.layers import with_usage_month
-from meterlake.sources.warehouse import Table, materialize
+from meterlake.sources.scratch import materialize
+from meterlake.sources.warehouse import Table
 
 # Takes the stored rows that a batch may concern, or None if there is no table, and the batch.
 Combine = Callable[[DataFrame | None, DataFrame], DataFrame]

@@ -14,7 +14,8 @@ from meterlake.session import run_together
 from meterlake.sources.csv_files import read_feed_csv, read_inbox
 from meterlake.sources.feeds import FEEDS, Feed
 from meterlake.sources.raw_feeds import conform
-from meterlake.sources.warehouse import Warehouse, materialize
+from meterlake.sources.scratch import materialize
+from meterlake.sources.warehouse import Warehouse
 
 FILES_TABLE = "landing/files"
 INTERVAL_FILES_TABLE = "landing/interval_files"

@@ -18,7 +18,8 @@ from meterlake.operators.summary import summarize, with_usage_date
 from meterlake.operators.usage import USAGE_FACT_COLUMNS, usage_fact
 from meterlake.session import run_together
 from meterlake.sources.raw_feeds import RawFeeds
-from meterlake.sources.warehouse import Table, Warehouse, materialize
+from meterlake.sources.scratch import materialize
+from meterlake.sources.warehouse import Table, Warehouse
 
 STANDARDIZED_TABLES = {
     SERVICE_POINTS: "standardized/service_points",

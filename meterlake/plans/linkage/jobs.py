@@ -19,7 +19,8 @@ from meterlake.plans.incremental.drops import each_drop, latest_day_in, missing_
 from meterlake.plans.layers import Layers
 from meterlake.sources.feeds import METER_LISTING_UTILITY
 from meterlake.sources.raw_feeds import RawFeeds
-from meterlake.sources.warehouse import Table, Warehouse, materialize
+from meterlake.sources.scratch import materialize
+from meterlake.sources.warehouse import Table, Warehouse
 
 LINKED_READINGS_TABLE = "official/linked_readings"
 UNLINKED_READINGS_TABLE = "quarantine/unlinked_readings"

@@ -12,7 +12,7 @@ from meterlake.operators.joins import lookup
 from meterlake.sources.csv_records import records_from_lines
 from meterlake.sources.feeds import Feed
 from meterlake.sources.folders import Folder, any_of, file_stream
-from meterlake.sources.warehouse import materialize
+from meterlake.sources.scratch import materialize
 
 # Deliveries can also be handed over as this table, with one row per line of each file.
 INBOX_TABLE = "inbox_lines.parquet"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.cells import parsed_once
 from meterlake.functions.csv_text import header_names, split_fields, unescape
 from meterlake.operators.joins import NARROW_SPREAD, lookup
-from meterlake.sources.warehouse import materialize
+from meterlake.sources.scratch import materialize
 
 _SPLIT = ("file_path", "block_start")
 

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterlake.session import run_together
-from meterlake.sources.folders import Folder, any_of, file_stream, scratch_folder
+from meterlake.sources.folders import Folder, any_of, file_stream
+from meterlake.sources.scratch import scratch_folder
 
 
 @dataclass(frozen=True)

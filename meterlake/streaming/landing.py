@@ -13,7 +13,8 @@ from meterlake.plans.landing.jobs import MALFORMED_LINES_TABLE, landing_outputs
 from meterlake.session import run_together
 from meterlake.sources import csv_files
 from meterlake.sources.feeds import FEEDS
-from meterlake.sources.warehouse import Warehouse, materialize
+from meterlake.sources.scratch import materialize
+from meterlake.sources.warehouse import Warehouse
 from meterlake.streaming.runner import catch_up
 
 LANDING_LOG_TABLE = "landing/log"

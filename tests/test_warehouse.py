@@ -5,8 +5,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from meterlake.sources.folders import Folder, scratch_folder
-from meterlake.sources.warehouse import Warehouse, materialize
+from meterlake.sources.folders import Folder
+from meterlake.sources.scratch import materialize, scratch_folder
+from meterlake.sources.warehouse import Warehouse
 from tests.feeds import rows_of
 
 
