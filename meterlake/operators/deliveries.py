@@ -56,13 +56,8 @@ def drop_health(per_meter: DataFrame, service_points: DataFrame) -> DataFrame:
     """Linked `health_per_meter` totalled per utility and drop, with the `orphan_rows` added."""
     flagged = flag_listed(per_meter, service_points, SERVICE_POINT_KEY, "listed", NARROW_SPREAD)
     orphan_rows = F.when(F.col("listed"), 0).otherwise(F.col("row_count"))
-    return add_up_health(None, flagged.withColumn("orphan_rows", orphan_rows))
-
-
-def add_up_health(earlier: DataFrame | None, more: DataFrame) -> DataFrame:
-    """One row per utility and drop, from figures that each cover some of its rows."""
     return (
-        (more if earlier is None else earlier.unionByName(more))
+        flagged.withColumn("orphan_rows", orphan_rows)
         .groupBy("utility_id", "drop_date")
         .agg(
             *(F.sum(name).alias(name) for name in _HEALTH_COUNTS),
@@ -83,7 +78,7 @@ def gate_verdicts(health: DataFrame, allowed_rise: float) -> DataFrame:
         for metric, count in _GATE_METRICS.items()
     ]
     shares = (
-        health.groupBy("utility_id", _drop_month().alias("drop_month"))
+        health.groupBy("utility_id", drop_month().alias("drop_month"))
         .agg(*percentages)
         .unpivot(list(_DELIVERY_KEY), list(_GATE_METRICS), "metric", "current_pct")
     )
@@ -104,11 +99,11 @@ def is_promoted(verdicts: DataFrame) -> Column:
     """
     failures = verdicts.where("failed").groupBy("utility_id").agg(F.collect_set("drop_month"))
     blocked = [
-        (F.col("utility_id") == utility_id) & _drop_month().isin(months)
+        (F.col("utility_id") == utility_id) & drop_month().isin(months)
         for utility_id, months in failures.collect()
     ]
     return ~reduce(operator.or_, blocked, F.lit(False))
 
 
-def _drop_month() -> Column:
+def drop_month() -> Column:
     return F.trunc("drop_date", "month")

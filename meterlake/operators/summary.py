@@ -32,14 +32,20 @@ SUMMARY_COLUMNS = (
 SUMMARY_INPUT_COLUMNS = (*SERVICE_POINT_KEY, "interval_start_ts", "value", "arrival_seq")
 
 
-def summarize(readings: DataFrame, period: Period = DAY, by: Sequence[str] = ()) -> DataFrame:
+def summarize(
+    readings: DataFrame,
+    period: Period = DAY,
+    by: Sequence[str] = (),
+    also: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """One row per location, `by` columns and bucket in which readings start.
 
     Equal peaks or pits go to the reading that arrived first. A bucket whose values are all null
-    has a total and count of 0, and no peak or pit.
+    has a total and count of 0, and no peak or pit. `also` names further aggregates.
     """
-    group = [*SERVICE_POINT_KEY, *by]
-    return _present(_totals(readings, period, group), group, period.end_of("bucket"))
+    group, also = [*SERVICE_POINT_KEY, *by], also or {}
+    totals = _totals(readings, period, group, *(one.alias(name) for name, one in also.items()))
+    return _present(totals, group, period.end_of("bucket"), *also)
 
 
 def summarize_periods(readings: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
@@ -103,7 +109,7 @@ def observed_days(daily_summary: DataFrame) -> DataFrame:
     return location_days(daily_summary).where(F.col("interval_count") > 0)
 
 
-def _totals(readings: DataFrame, period: Period, group: Sequence[str]) -> DataFrame:
+def _totals(readings: DataFrame, period: Period, group: Sequence[str], *also: Column) -> DataFrame:
     """Per group and bucket, results that can still be combined into longer buckets."""
 
     def contender(tie_break: Column) -> Column:
@@ -118,19 +124,21 @@ def _totals(readings: DataFrame, period: Period, group: Sequence[str]) -> DataFr
             F.count("value").alias("interval_count"),
             F.max(contender(F.bitwise_not("arrival_seq"))).alias("peak"),
             F.min(contender(F.col("arrival_seq"))).alias("pit"),
+            *also,
         )
     )
 
 
-def _present(totals: DataFrame, group: Sequence[str], last_instant: Column) -> DataFrame:
+def _present(totals: DataFrame, group: Sequence[str], end: Column, *also: str) -> DataFrame:
     return totals.select(
         *group,
         utc_wall_clock("bucket").alias("bucket_start"),
-        utc_wall_clock(last_instant).alias("bucket_end"),
+        utc_wall_clock(end).alias("bucket_end"),
         rounded(F.coalesce("usage", F.lit(0.0))).alias("total_usage"),
         "interval_count",
         F.col("peak.value").alias("peak_usage_value"),
         utc_wall_clock("peak.interval_start_ts").alias("peak_usage_ts"),
         F.col("pit.value").alias("pit_usage_value"),
         utc_wall_clock("pit.interval_start_ts").alias("pit_usage_ts"),
+        *also,
     )

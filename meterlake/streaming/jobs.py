@@ -1,6 +1,6 @@
 """Streams that keep stored tables current from the landed feeds."""
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,19 +9,20 @@ from meterlake.model import INTERVALS, METER_COLUMNS, METER_KEY, METERS, READING
 from meterlake.operators import coverage, deliveries, standardize
 from meterlake.operators.dedup import keep_first, keep_last
 from meterlake.operators.frames import first_per_key
-from meterlake.operators.merge import latest_drop_first, upsert
+from meterlake.operators.merge import latest_drop_first
 from meterlake.operators.summary import SUMMARY_COLUMNS
-from meterlake.operators.usage import USAGE_FACT_COLUMNS, usage_fact
-from meterlake.plans.incremental import stores
-from meterlake.plans.layers import monthly_table
+from meterlake.operators.usage import USAGE_FACT_COLUMNS
+from meterlake.plans.incremental import tables
+from meterlake.plans.incremental.drops import Intake, laid_out_by_day
+from meterlake.plans.incremental.revisions import RevisedTable
 from meterlake.sources.raw_feeds import RawFeeds
-from meterlake.sources.warehouse import Warehouse
-from meterlake.streaming.runner import catch_up
+from meterlake.sources.warehouse import Table, Warehouse, batch_folder
+from meterlake.streaming.runner import catch_up, start_over_if_redelivered
 
 USAGE_FACT_TABLE = "live/usage_fact"
-LATEST_READINGS_TABLE = "live/latest_readings"
 DAILY_SUMMARY_TABLE = "live/daily_summary"
 METERS_TABLE = "live/meters"
+METER_HEALTH_TABLE = "live/meter_health"
 DROP_HEALTH_TABLE = "live/drop_health"
 LAST_REPORTS_TABLE = "live/last_reports"
 UNIDENTIFIED_METERS_TABLE = "quarantine/meters_without_id"
@@ -32,20 +33,15 @@ def stream_usage_fact(
 ) -> DataFrame:
     """Keep the masked usage fact current, dropping a repeat however long after the first it comes.
 
-    The fact itself remembers which readings were seen. Spark's state store would have to hold
+    The stream's log remembers which readings were seen. Spark's state store would have to hold
     every key for ever, and could not prefer a row that arrived earlier but was streamed later.
     """
     warehouse = Warehouse(spark, output)
-    fact = monthly_table(warehouse, USAGE_FACT_TABLE)
+    fact = tables.UsageFact(warehouse, USAGE_FACT_TABLE)
     raw = RawFeeds.stream(spark, source, INTERVALS, files_per_batch)
-    service_points, meters = standardize.service_points(raw), standardize.meters(raw)
-    earliest_wins = partial(upsert, key=READING_KEY, order=["arrival_seq"])
-
-    def apply_batch(readings: DataFrame, batch: str) -> None:
-        rows = usage_fact(service_points, meters, keep_first(readings))
-        stores.merge_readings(fact, stores.ready_to_merge(rows, fact), earliest_wins, batch)
-
-    catch_up(standardize.linked_readings(raw), fact, apply_batch)
+    dimensions = Intake.of(warehouse, service_points=raw, meters=raw)
+    stream = standardize.parsed_readings(raw).drop("drop_kind")
+    _keep_current(fact, source, stream, lambda rows: laid_out_by_day(keep_first(rows)), dimensions)
     return fact.read().select(*USAGE_FACT_COLUMNS)
 
 
@@ -54,16 +50,12 @@ def stream_daily_summary(
 ) -> DataFrame:
     """Keep the daily summary current when later rows restate earlier readings."""
     warehouse = Warehouse(spark, output)
-    latest = monthly_table(warehouse, LATEST_READINGS_TABLE)
-    summary = monthly_table(warehouse, DAILY_SUMMARY_TABLE)
+    summary = tables.DailySummary(warehouse, DAILY_SUMMARY_TABLE, [F.desc("arrival_seq")])
     raw = RawFeeds.stream(spark, source, INTERVALS, files_per_batch)
-    latest_wins = partial(upsert, key=READING_KEY, order=[F.desc("arrival_seq")])
-
-    def apply_batch(readings: DataFrame, batch: str) -> None:
-        stores.merge_and_summarize(latest, summary, keep_last(readings), latest_wins, batch)
-
-    stream = standardize.linked_readings(raw).select(*stores.SUMMARIZED_COLUMNS)
-    catch_up(stream, summary, apply_batch)
+    meters = Intake.of(warehouse, meters=standardize.linking_feeds(raw))
+    summarized = [*READING_KEY, "value", "arrival_seq", "drop_date"]
+    stream = standardize.parsed_readings(raw).select(*summarized)
+    _keep_current(summary, source, stream, lambda rows: laid_out_by_day(keep_last(rows)), meters)
     return summary.read().select(*SUMMARY_COLUMNS)
 
 
@@ -72,35 +64,42 @@ def stream_merge_meters(
 ) -> DataFrame:
     """Keep each meter's row from its latest drop; an older drop that comes late changes nothing."""
     warehouse = Warehouse(spark, output)
-    meters = warehouse.table(METERS_TABLE)
-    raw = RawFeeds.stream(spark, source, METERS, files_per_batch)
-    latest_wins = partial(upsert, key=METER_KEY, order=latest_drop_first())
+    meters = tables.Meters(warehouse, METERS_TABLE)
+    stream = standardize.listings(RawFeeds.stream(spark, source, METERS, files_per_batch), METERS)
+    has_id = F.col("meter_id").isNotNull()
 
-    def apply_batch(listings: DataFrame, batch: str) -> None:
-        has_id = F.col("meter_id").isNotNull()
-        warehouse.table(UNIDENTIFIED_METERS_TABLE).append(listings.where(~has_id), batch)
+    def latest_or_unidentified(listings: DataFrame) -> DataFrame:
         latest = first_per_key(listings.where(has_id), METER_KEY, latest_drop_first())
-        stores.merge_whole(meters, latest, latest_wins, batch)
+        return latest.union(listings.where(~has_id))
 
-    catch_up(standardize.listings(raw, METERS), meters, apply_batch)
+    log = _keep_current(meters, source, stream, latest_or_unidentified, Intake.of(warehouse))
+    warehouse.table(UNIDENTIFIED_METERS_TABLE).replace(log.read().where(~has_id))
     return meters.read().select(*METER_COLUMNS, "drop_date")
 
 
 def stream_quality_monitor(
     spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep running counts of doubtful readings per utility and drop, for a quality dashboard."""
+    """Keep running counts of doubtful readings per utility and drop, for a quality dashboard.
+
+    Batches are counted per meter, so readings stop being orphans once their place is listed.
+    """
     warehouse = Warehouse(spark, output)
-    health = warehouse.table(DROP_HEALTH_TABLE)
+    per_meter, health = warehouse.table(METER_HEALTH_TABLE), warehouse.table(DROP_HEALTH_TABLE)
     raw = RawFeeds.stream(spark, source, INTERVALS, files_per_batch)
     service_points = standardize.service_points(raw)
 
+    def add_up() -> None:
+        linked = standardize.link(per_meter.read(), raw)
+        health.replace(deliveries.drop_health(linked, service_points))
+
     def apply_batch(readings: DataFrame, batch: str) -> None:
-        per_meter = standardize.link(deliveries.health_per_meter(readings), raw)
-        counts = deliveries.drop_health(per_meter, service_points)
-        stores.merge_whole(health, counts, deliveries.add_up_health, batch)
+        per_meter.append(deliveries.health_per_meter(readings), batch)
+        add_up()
 
-    catch_up(standardize.parsed_readings(raw), health, apply_batch)
+    start_over_if_redelivered(source, INTERVALS, per_meter)
+    catch_up(standardize.parsed_readings(raw), per_meter, apply_batch)
+    add_up()
     return health.read().drop("incomplete_rows")
 
 
@@ -113,11 +112,42 @@ def stream_silent_meters(
 ) -> DataFrame:
     """Track when each meter last reported, and flag those that have fallen behind the others.
 
-    Spark's state store carries one timestamp per meter from batch to batch.
+    Spark's state store carries one timestamp per meter from batch to batch, and each batch
+    stores only the meters that it heard from.
     """
     warehouse = Warehouse(spark, output)
     reports = warehouse.table(LAST_REPORTS_TABLE)
     raw = RawFeeds.stream(spark, source, INTERVALS, files_per_batch)
     stream = coverage.last_reports(standardize.parsed_readings(raw))
-    catch_up(stream, reports, reports.replace, output_mode="complete")
-    return coverage.silence(reports.read(), silent_after_days)
+    start_over_if_redelivered(source, INTERVALS, reports)
+    catch_up(stream, reports, reports.append, output_mode="update")
+    latest = reports.read().groupBy(*METER_KEY).agg(F.max("last_start").alias("last_start"))
+    return coverage.silence(latest, silent_after_days)
+
+
+def _keep_current(
+    derived: RevisedTable,
+    source: str,
+    stream: DataFrame,
+    reduce_batch: Callable[[DataFrame], DataFrame],
+    dimensions: Intake,
+) -> Table:
+    """Log each batch beside the table, and revise the table by it. Returns the log.
+
+    A last refresh takes in dimensions that changed while nothing was streamed.
+    """
+    log = Table(derived.table.spark, f"{derived.table.path}_log")
+
+    def refresh() -> None:
+        batches = {batch: batch_folder(batch) for batch in log.batches()}
+        logs = {**dimensions.logs, derived.entity: log}
+        derived.refresh(Intake(logs, {**dimensions.folders, derived.entity: batches}))
+
+    def apply_batch(rows: DataFrame, batch: str) -> None:
+        log.append(reduce_batch(rows), batch)
+        refresh()
+
+    start_over_if_redelivered(source, derived.entity, log, derived.table)
+    catch_up(stream, log, apply_batch)
+    refresh()
+    return log

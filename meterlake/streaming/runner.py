@@ -4,7 +4,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from meterlake.sources.warehouse import Table
+from meterlake.sources.feeds import FEEDS
+from meterlake.sources.folders import Folder
+from meterlake.sources.warehouse import Table, Warehouse
+
+
+def start_over_if_redelivered(source: str, entity: str, target: Table, *others: Table) -> None:
+    """Set a stream's tables aside if a drop that it may have read was since landed again.
+
+    A file stream only ever sees additions, so it cannot take back the rows of a replaced drop.
+    """
+    landing = Warehouse(target.spark, source)
+    tables = [landing.table(feed.landing_table) for feed in FEEDS if feed.entity == entity]
+    landed = {write for table in tables for write in table.batch_writes()}
+    seen = Folder(target.spark, f"{target.path}/_seen")
+    if not landed.issuperset(seen.find("*")):
+        for table in (*others, target):
+            table.set_aside()
+    for write in landed.difference(seen.find("*")):
+        seen.create_text(write, "")
 
 
 def catch_up(
@@ -23,11 +41,11 @@ def catch_up(
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply_batch(rows, f"batch {batch_id} of stream {stream_id}")
+        apply_batch(rows, f"stream_{stream_id}_{batch_id:08d}")
 
     query = (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{target.path}/checkpoint")
+        .option("checkpointLocation", f"{target.path}/_checkpoint")
         .trigger(availableNow=True)
         .foreachBatch(handle)
         .start()

@@ -51,6 +51,17 @@ def service_point(place="SP-1", city="Testville", zip_code="01234", **cells) ->
     return {"service_point_street": "1 Sample Street", "service_point_state": "XX", **row, **cells}
 
 
+def premise(place="42", city="Testville", zip_code="01234", **cells) -> dict:
+    """A row of utility2_service_points."""
+    row = {"premise_id": place, "premise_city": city, "premise_zip": zip_code}
+    return {"premise_street": "Sample Street", "premise_region": "YY", **row, **cells}
+
+
+def placed_meter(meter="77", place="42", **cells) -> dict:
+    """A row of utility2_meters."""
+    return {"meter_id": meter, "premise_id": place, **cells}
+
+
 def write_source(folder: Path, **tables: list[dict]) -> str:
     """Write a source that has every input table, empty unless rows are given for it."""
     for name in _SCHEMAS:
@@ -90,3 +101,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list:
     rows = [tuple(row.values()) for row in table.to_pylist()]
     rows.sort(key=lambda row: [(cell is not None, cell) for cell in row])
     return [row[0] for row in rows] if table.num_columns == 1 else rows
+
+
+def files_in(folder: Path | str) -> set[Path]:
+    """The Parquet files below a table or a whole warehouse."""
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
+def rows_in(files: set[Path]) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)

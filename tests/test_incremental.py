@@ -1,15 +1,19 @@
 """Incremental jobs end where one uninterrupted run would, however they are stopped or repeated."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from meterlake.check_sql import check_sql
-from meterlake.plans.incremental import jobs, stores
+from meterlake.plans.incremental import jobs
+from meterlake.plans.incremental.revisions import current_rows
 from meterlake.plans.layers import daily_summary_table
 from meterlake.plans.linkage import jobs as linkage
+from meterlake.session import run_together
 from meterlake.sources.warehouse import Warehouse
+from meterlake.streaming import jobs as streams
 from tests.comparison import assert_same_rows, run_sql
 from tests.feeds import (
     APRIL,
@@ -19,7 +23,10 @@ from tests.feeds import (
     MAY,
     add_rows,
     daily_reading,
+    files_in,
+    placed_meter,
     reading,
+    rows_in,
     rows_of,
     service_point,
     write_source,
@@ -57,47 +64,96 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.mark.parametrize(
-    "job, table",
+    "job, table, nth_write",
     [
-        (jobs.merge_service_points, jobs.SERVICE_POINTS_TABLE),
-        (jobs.merge_intervals, jobs.INTERVALS_TABLE),
-        (jobs.merge_fact_location_changes, jobs.USAGE_FACT_TABLE),
-        (jobs.refresh_summary_incrementally, jobs.DAILY_SUMMARY_TABLE),
-        (linkage.release_quarantined_readings, linkage.WAITING_READINGS_TABLE),
+        (jobs.merge_service_points, jobs.SERVICE_POINTS_TABLE, 1),
+        (jobs.merge_intervals, jobs.INTERVALS_TABLE, 1),
+        (jobs.merge_fact_location_changes, jobs.USAGE_FACT_TABLE, 2),
+        (jobs.refresh_summary_incrementally, jobs.DAILY_SUMMARY_TABLE, 2),
+        (jobs.refresh_layers_by_drop, f"{jobs.CYCLE}/usage_fact", 2),
+        (linkage.release_quarantined_readings, linkage.WAITING_READINGS_TABLE, 1),
     ],
 )
 def test_a_stopped_job_finishes_and_a_repeat_writes_nothing(
-    spark, source, warehouse, stop_before_publishing, job, table
+    spark, source, warehouse, stop_before_publishing, job, table, nth_write
 ):
     expected = run_sql(check_sql(job.__name__), source)
-    stop_before_publishing(table, nth=2)
+    stop_before_publishing(table, nth_write)
     with pytest.raises(InterruptedError):
         job(spark, source, warehouse.location)
     assert_same_rows(job(spark, source, warehouse.location), expected)
 
-    finished = warehouse.table(table).folders()
+    finished = files_in(warehouse.table(table).path)
     assert_same_rows(job(spark, source, warehouse.location), expected)
-    assert warehouse.table(table).folders() == finished
+    assert files_in(warehouse.table(table).path) == finished
 
 
-@pytest.mark.parametrize("small_batch_rows", [0, stores.SMALL_BATCH_ROWS])
-def test_late_and_grown_drops_are_merged_into_their_months_only(
-    spark, source, warehouse, monkeypatch, small_batch_rows
-):
-    monkeypatch.setattr(stores, "SMALL_BATCH_ROWS", small_batch_rows)
+def test_late_and_grown_drops_write_only_their_readings(spark, source, warehouse):
     jobs.merge_intervals(spark, source, warehouse.location)
-    before = warehouse.table(jobs.INTERVALS_TABLE).folders()
+    table = warehouse.table(jobs.INTERVALS_TABLE).path
+    before = files_in(table)
 
     late = [reading("6", drop_date=MARCH), reading("6", "2024-01-03T10:00:00Z", drop_date=APRIL)]
     add_rows(source, "utility1_intervals", late)
     merged = jobs.merge_intervals(spark, source, warehouse.location)
 
-    assert_same_rows(merged, run_sql(check_sql("merge_intervals"), source))
-    rewritten = set(before) - set(warehouse.table(jobs.INTERVALS_TABLE).folders())
-    assert [folder.rpartition("=")[2] for folder in rewritten] == ["2024-01-01"]
+    expected = run_sql(check_sql("merge_intervals"), source)
+    assert_same_rows(merged, expected)
+    assert rows_in(files_in(table) - before) == 2
     outcomes = rows_of(warehouse.read(jobs.INTERVAL_DROPS_TABLE))
     assert outcomes == [(JANUARY, 6, 0), (MARCH, 0, 1), (APRIL, 2, 1)]
 
+    compacted = jobs.compact_revisions(spark, warehouse.location)
+    assert (jobs.INTERVALS_TABLE, 2, 9, 8) in rows_of(compacted)
+    assert spark.read.parquet(table).count() == 8
+    assert_same_rows(jobs.merge_intervals(spark, source, warehouse.location), expected)
+
+
+def test_a_small_drop_writes_no_more_into_larger_tables(spark, tmp_path):
+    def readings(count: int, value: str, day: date) -> list[dict]:
+        return [reading(value, place=f"SP-{number}", drop_date=day) for number in range(count)]
+
+    def rows_written(job, locations: int) -> int:
+        folder = tmp_path / f"{job.__name__}_{locations}"
+        places = [service_point(f"SP-{number}") for number in range(locations)]
+        first = readings(locations, "1", JANUARY)
+        source = write_source(folder, utility1_service_points=places, utility1_intervals=first)
+        job(spark, source, folder / "out")
+
+        before = files_in(folder / "out")
+        add_rows(source, "utility1_intervals", readings(10, "2", MAY))
+        add_rows(source, "utility1_service_points", [service_point("SP-11", "New", drop_date=MAY)])
+        job(spark, source, folder / "out")
+        return rows_in(files_in(folder / "out") - before)
+
+    merges = [
+        jobs.merge_service_points,
+        jobs.merge_intervals,
+        jobs.merge_fact_location_changes,
+        jobs.refresh_summary_incrementally,
+        linkage.release_quarantined_readings,
+        streams.stream_usage_fact,
+        streams.stream_daily_summary,
+    ]
+    runs = [partial(rows_written, job, locations) for job in merges for locations in (20, 2000)]
+    written = run_together(spark, runs)
+    assert written[::2] == written[1::2]
+    assert 0 < min(written) and max(written) <= 25
+
+
+def test_a_meter_that_is_listed_late_moves_its_readings_and_empties_their_pool(spark, tmp_path):
+    source = write_source(
+        tmp_path,
+        utility2_intervals=[daily_reading("5"), daily_reading("3", "20240102")],
+        utility2_meters=[placed_meter(meter_type="DIAL", drop_date=FEBRUARY)],
+    )
+    assert rows_of(jobs.refresh_layers_by_drop(spark, source)) == [
+        (JANUARY, "UTILITY1", *[0] * 10),
+        (JANUARY, "UTILITY2", 0, 0, 2, 2, 2, 2, 2, 2, 8, 8),
+        (FEBRUARY, "UTILITY1", *[0] * 10),
+        (FEBRUARY, "UTILITY2", 0, 1, 2, 2, 0, 0, 2, 2, 8, 8),
+    ]
+
 
 def test_a_restated_reading_lowers_the_peak_of_its_old_day(spark, source):
     summary = jobs.refresh_summary_incrementally(spark, source).where("service_point_id = 'SP-1'")
@@ -107,12 +163,12 @@ def test_a_restated_reading_lowers_the_peak_of_its_old_day(spark, source):
 
 def test_next_months_increment_does_not_merge_the_past_again(spark, source, warehouse):
     jobs.refresh_summary_incrementally(spark, source, warehouse.location)
-    before = warehouse.table(jobs.DAILY_SUMMARY_TABLE).folders()
+    before = files_in(warehouse.table(jobs.DAILY_SUMMARY_TABLE).path)
     add_rows(source, "utility1_intervals", [reading("8", "2024-04-09T10:00:00Z", drop_date=MAY)])
 
     summary = jobs.refresh_summary_incrementally(spark, source, warehouse.location, MAY)
     assert rows_of(summary.where("refreshed"), "total_usage") == [8.0]
-    assert set(before) < set(warehouse.table(jobs.DAILY_SUMMARY_TABLE).folders())
+    assert before < files_in(warehouse.table(jobs.DAILY_SUMMARY_TABLE).path)
 
 
 @pytest.mark.parametrize("increment_from, refreshed", [(JANUARY, True), (MAY, False)])
@@ -123,7 +179,7 @@ def test_the_increment_may_be_everything_or_nothing(spark, source, increment_fro
 
 def test_a_relocated_fact_keeps_its_readings_and_its_masks(spark, source, warehouse):
     jobs.merge_fact_location_changes(spark, source, warehouse.location)
-    fact = warehouse.read(jobs.USAGE_FACT_TABLE)
+    fact = current_rows(warehouse.table(jobs.USAGE_FACT_TABLE))
     assert rows_of(fact, "value", "city", "street", "zip") == [
         (1.0, None, None, None),
         (2.0, "Newtown", "***MASKED***", "012**"),
@@ -139,10 +195,10 @@ def test_a_held_reading_becomes_official_once(spark, source, warehouse):
     add_rows(source, "utility1_service_points", [service_point("SP-3", drop_date=MAY)])
     linkage.release_quarantined_readings(spark, source, warehouse.location)
 
-    official = warehouse.read(linkage.RELEASED_READINGS_TABLE)
+    official = current_rows(warehouse.table(linkage.RELEASED_READINGS_TABLE))
     released = {2.0: JANUARY, 3.0: APRIL, 4.0: MAY, 5.0: APRIL, 7.0: JANUARY, 9.0: JANUARY}
     assert rows_of(official, "value", "released_on") == list(released.items())
-    assert warehouse.read(linkage.WAITING_READINGS_TABLE).isEmpty()
+    assert current_rows(warehouse.table(linkage.WAITING_READINGS_TABLE)).isEmpty()
 
 
 def test_readings_added_to_an_applied_drop_are_held_and_released_too(spark, source, warehouse):
@@ -152,7 +208,7 @@ def test_readings_added_to_an_applied_drop_are_held_and_released_too(spark, sour
     held = linkage.release_quarantined_readings(spark, source, warehouse.location)
 
     assert_same_rows(held, run_sql(check_sql("release_quarantined_readings"), source))
-    official = warehouse.read(linkage.RELEASED_READINGS_TABLE)
+    official = current_rows(warehouse.table(linkage.RELEASED_READINGS_TABLE))
     assert rows_of(official, "value") == [2, 3, 4, 5, 7, 8, 9]
 
 
@@ -167,10 +223,10 @@ def test_every_reading_is_either_official_or_held(spark, source, warehouse):
 def test_a_backfill_replaces_exactly_its_range(spark, source, warehouse):
     table = daily_summary_table(warehouse)
     first = rows_of(jobs.backfill_summary_partitions(spark, source, warehouse.location))
-    others = [folder for folder in table.folders() if folder.endswith("UTILITY1")]
+    others = {file for file in files_in(table.path) if "UTILITY1" in file.parent.name}
     stray = table.read().where("utility_id = 'UTILITY2'").withColumn("usage_date", F.lit(FEBRUARY))
     table.replace_partitions(stray)
 
     assert rows_of(jobs.backfill_summary_partitions(spark, source, warehouse.location)) == first
     assert first[-1] == (date(2024, 2, 1), "UTILITY2", 1, 1, 6.0, 6.0, True)
-    assert set(others) < set(table.folders())
+    assert others and others < files_in(table.path)
