@@ -27,13 +27,12 @@ class Folder:
     def find(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, sorted and relative to this folder."""
         found = self._files.globStatus(self._child(pattern)) or []
-        depth = pattern.count("/") + 1
-        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
+        return [_relative(entry, pattern) for entry in found]
 
     def find_last(self, pattern: str) -> str | None:
-        """The last of the names that match a glob pattern, without fetching all the others."""
+        """The last of the paths that `find` gives, without fetching all the others."""
         found = self._files.globStatus(self._child(pattern))
-        return found[-1].getPath().getName() if found else None
+        return _relative(found[-1], pattern) if found else None
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
@@ -43,15 +42,21 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all, and never replaces another."""
-        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        """Create a small file. It never replaces another."""
+        if self.holds(name):
+            raise FileExistsError(f"{self.path}/{name} was written by another job")
+        stream = self._files.create(self._child(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.holds(name) or not self._files.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
+
+    def move_to(self, path: str, name: str = "") -> None:
+        """Rename this folder, or the named one in it, to a path that must not be taken."""
+        target = self._to_path(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._child(name), target):
+            raise FileExistsError(f"{path} was written by another job")
 
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
@@ -80,3 +85,8 @@ def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamR
 def any_of(folder: str, names: Sequence[str]) -> str:
     """A pattern for the named entries. A stream takes no list of paths, and no single file."""
     return f"{folder}/{{{','.join(names)}}}"
+
+
+def _relative(entry, pattern: str) -> str:
+    depth = pattern.count("/") + 1
+    return "/".join(entry.getPath().toString().split("/")[-depth:])

@@ -1,140 +1,149 @@
-"""Parquet tables that a job can stop writing at any moment without harm.
+"""Tables as plain Parquet folders, which any tool can read by their path.
 
-Overwriting Parquet in place destroys the old rows before the new ones are safe. Here every
-write goes to a new folder, and a small version file then names the folders that are current:
-
-    <table>/data/write=<id>/<partition folders>/part-*.parquet
-    <table>/versions/00000007.json
-
-A write that stops early publishes no version, so readers keep seeing the table as it was.
-The version also lists the batches that the table holds, which makes a replayed batch a no-op.
+Overwriting Parquet in place destroys the old rows before the new ones are safe. Here rows are
+written to `_drafts` beside the table and then renamed into place: the whole table, some of its
+partitions, or one `batch=<name>` folder. What they replace is set aside in `_superseded`.
 """
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterlake.session import run_together
-from meterlake.sources.folders import Folder, any_of, file_stream
+from meterlake.sources.folders import Folder, OwnFolder, file_stream
 from meterlake.sources.scratch import scratch_folder
 
-
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    schema: dict = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
-    write_of_batch: dict[str, str] = field(default_factory=dict)
+# Lies with the rows of each write. It holds their schema, which an empty table would otherwise
+# lose, and the writer's note of what they were made from.
+_RECEIPT = "_write-{}.json"
 
 
 class Table:
-    """A stored table with one writer at a time. A write of a `batch` it holds is skipped."""
+    """A stored table with one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.partition_by = tuple(partition_by)
-        self._versions = Folder(spark, f"{path}/versions")
-        self._data = Folder(spark, f"{path}/data")
+        self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
-        return self._current().number > 0
+        return self._last_receipt() is not None
 
     def batches(self) -> list[str]:
-        return list(self._current().write_of_batch)
+        return [name.removeprefix("batch=") for name in self._folder.find("batch=*")]
 
     def holds(self, batch: str) -> bool:
-        return batch in self.batches()
+        return self._folder.holds(batch_folder(batch))
+
+    def batch_writes(self) -> set[str]:
+        """A name for each batch as it is now. A batch that is replaced gets another."""
+        found = self._folder.find(f"batch=*/{_RECEIPT.format('*')}")
+        return {receipt.rpartition("/")[2] for receipt in found}
 
-    def folders(self) -> list[str]:
-        """The Parquet folders that hold the table's rows now."""
-        return [f"{self._data.path}/{folder}" for folder in self._current().folders]
+    def note(self, batch: str | None = None) -> Any:
+        """What the writer noted with the table or with one batch; None if there is none."""
+        receipt = self._folder.find_last(batch_folder(batch) + _RECEIPT.format("*"))
+        return receipt and json.loads(self._folder.read_text(receipt))["note"]
 
     def superseded_folders(self) -> list[str]:
-        """The writes that hold no current row, for a retention policy to clear between runs."""
-        in_use = set(map(_write_of, self._current().folders))
-        writes = self._data.find("write=*")
-        return [f"{self._data.path}/{write}" for write in writes if write not in in_use]
+        """The replaced tables, partitions and batches, for a retention policy to clear."""
+        aside = Folder(self.spark, self._beside("_superseded"))
+        return [f"{aside.path}/{name}" for name in aside.find("*")]
+
+    def partition_folder(self, *values: object) -> str:
+        return "/".join(map("{}={}".format, self.partition_by, values))
+
+    def stored_folders(self, folders: Iterable[str]) -> list[str]:
+        return list(filter(self._folder.holds, folders))
 
     def read(self, batch: str | None = None) -> DataFrame:
-        """The table's rows, or only those that `batch` wrote."""
-        version = self._current()
-        if version.number == 0:
-            raise FileNotFoundError(f"No table has been published at {self.path}")
-        paths = [
-            f"{self._data.path}/{folder}"
-            for folder in version.folders
-            if batch is None or _write_of(folder) == version.write_of_batch[batch]
-        ]
-        schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.schema(schema).option("basePath", self._data.path)
-        return reader.parquet(*paths).select(*schema.names)
+        """The table's rows, or only those of one batch."""
+        return self.read_folders([batch_folder(batch)])
+
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """The rows of some partition or batch folders. No other folder is even listed."""
+        if (receipt := self._last_receipt()) is None:
+            raise FileNotFoundError(f"No table has been written at {self.path}")
+        schema = StructType.fromJson(json.loads(self._folder.read_text(receipt))["schema"])
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(*schema.names)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """An unpartitioned table's rows published so far; a later run picks up what was added."""
-        version = self._current()
-        schema = StructType.fromJson(version.schema)
-        reader = file_stream(self.spark, files_per_batch).schema(schema)
-        return reader.parquet(any_of(self._data.path, version.folders))
-
-    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Make `rows` the whole table."""
-        before = self._current()
-        if batch not in before.write_of_batch:
-            write, written = self._write(rows)
-            self._publish(_Version(before.number), rows, written, batch, write)
-
-    def append(self, rows: DataFrame, batch: str) -> None:
-        before = self._current()
-        if batch not in before.write_of_batch:
-            write, written = self._write(rows)
-            self._publish(before, rows, before.folders + written, batch, write)
-
-    def replace_partitions(
-        self, rows: DataFrame, batch: str | None = None, clear: Sequence[tuple] = ()
-    ) -> None:
+        """The rows of an unpartitioned table's batches, as they are added."""
+        reader = file_stream(self.spark, files_per_batch).schema(self.read_folders([]).schema)
+        return reader.parquet(f"{self.path}/batch=*")
+
+    def replace(self, rows: DataFrame, batch: str | None = None, note: Any = None) -> None:
+        """Make `rows` the whole table. As a `batch` that the table holds, they are skipped."""
+        if batch is None or not self.holds(batch):
+            self._swap_in(self._draft(rows, note, batch_folder(batch)), "")
+
+    def append(self, rows: DataFrame, batch: str, note: Any = None) -> None:
+        """Add a batch, unless the table holds it already."""
+        if not self.holds(batch):
+            self.replace_batch(rows, batch, note)
+
+    def replace_batch(self, rows: DataFrame, batch: str, note: Any = None) -> None:
+        if self._folder.find_last(_RECEIPT.format("*")):
+            raise ValueError(f"{self.path} was written whole, and cannot take batches")
+        self._swap_in(self._draft(rows, note), batch_folder(batch))
+
+    def replace_partitions(self, rows: DataFrame, clear: Sequence[tuple] = ()) -> None:
         """Replace the partitions that `rows` fall in, and keep the files of all others.
 
         The partitions whose values `clear` lists are replaced too, even if by no rows.
         """
-        before = self._current()
-        if batch not in before.write_of_batch:
-            write, written = self._write(rows)
-            replaced = set(map(_partition_of, written))
-            replaced.update("/".join(map("{}={}".format, self.partition_by, one)) for one in clear)
-            kept = [folder for folder in before.folders if _partition_of(folder) not in replaced]
-            self._publish(before, rows, kept + written, batch, write)
-
-    def _current(self) -> _Version:
-        latest = self._versions.find_last("*.json")
-        return _Version(**json.loads(self._versions.read_text(latest))) if latest else _Version()
-
-    def _write(self, rows: DataFrame) -> tuple[str, list[str]]:
-        """Write to a new folder; returns its name and the folders in it that hold files."""
-        write = f"write=w{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._data.path}/{write}", partitionBy=list(self.partition_by))
-        levels = [write, *(f"{name}=*" for name in self.partition_by)]
-        return write, self._data.find("/".join(levels))
-
-    def _publish(
-        self, before: _Version, rows: DataFrame, folders: list[str], batch: str | None, write: str
-    ) -> None:
-        batches = before.write_of_batch | ({} if batch is None else {batch: write})
-        version = _Version(before.number + 1, rows.schema.jsonValue(), folders, batches)
-        self._versions.create_text(f"{version.number:08d}.json", json.dumps(asdict(version)))
-
-
-def _write_of(folder: str) -> str:
-    return folder.partition("/")[0]
-
-
-def _partition_of(folder: str) -> str:
-    return folder.partition("/")[2]
+        if not self.exists():
+            return self.replace(rows)
+        draft = self._draft(rows, None)
+        written = draft.find(self.partition_folder(*"*" * len(self.partition_by)))
+        for partition in written:
+            self._swap_in(draft, partition, part=partition)
+        for partition in {self.partition_folder(*values) for values in clear}.difference(written):
+            self.set_aside(partition)
+        draft.remove()
+
+    def set_aside(self, folder: str = "") -> str | None:
+        """Take the table, or one of its folders, out of use. Returns where it is now."""
+        if not self._folder.holds(folder):
+            return None
+        aside = f"{self._beside('_superseded')}/{uuid.uuid4().hex}"
+        self._folder.move_to(aside, folder)
+        return aside
+
+    def _swap_in(self, draft: Folder, folder: str, part: str = "") -> None:
+        aside = self.set_aside(folder)
+        try:
+            draft.move_to(f"{self.path}/{folder}", part)
+        except BaseException:
+            if aside:
+                Folder(self.spark, aside).move_to(f"{self.path}/{folder}")
+            raise
+
+    def _draft(self, rows: DataFrame, note: Any, inside: str = "") -> OwnFolder:
+        draft = OwnFolder(self.spark, self._beside("_drafts"))
+        rows.write.parquet(f"{draft.path}/{inside}", "append", list(self.partition_by))
+        receipt = {"schema": rows.schema.jsonValue(), "note": note}
+        draft.create_text(inside + _RECEIPT.format(uuid.uuid4().hex), json.dumps(receipt))
+        return draft
+
+    def _last_receipt(self) -> str | None:
+        pattern = _RECEIPT.format("*")
+        return self._folder.find_last(pattern) or self._folder.find_last(f"batch=*/{pattern}")
+
+    def _beside(self, area: str) -> str:
+        parent, _, name = self.path.rpartition("/")
+        return f"{parent}/{area}/{name}"
+
+
+def batch_folder(batch: str | None) -> str:
+    return "" if batch is None else f"batch={batch}/"
 
 
 class Warehouse:
@@ -142,6 +151,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
+        self.is_scratch = not location
         self.location = str(location).rstrip("/") if location else scratch_folder(spark)
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> Table:

@@ -38,7 +38,7 @@ def spark_without_broadcast(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+    return Path(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set"))
 
 
 @pytest.fixture
@@ -46,15 +46,15 @@ def stop_before_publishing(monkeypatch):
     """Arms one stop: the nth write to a table dies with its files written but not published."""
 
     def arm(table: str, nth: int = 1) -> None:
-        create_text, seen = Folder.create_text, []
+        move_to, seen = Folder.move_to, []
 
-        def create_or_stop(folder: Folder, name: str, text: str) -> None:
-            if folder.path.endswith(f"{table}/versions"):
-                seen.append(name)
+        def move_or_stop(folder: Folder, path: str, name: str = "") -> None:
+            if f"/{table}/" in f"{path}/" and "/_drafts/" in folder.path:
+                seen.append(path)
                 if len(seen) == nth:
                     raise InterruptedError(f"stopped while writing {table}")
-            create_text(folder, name, text)
+            move_to(folder, path, name)
 
-        monkeypatch.setattr(Folder, "create_text", create_or_stop)
+        monkeypatch.setattr(Folder, "move_to", move_or_stop)
 
     return arm

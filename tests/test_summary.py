@@ -10,7 +10,7 @@ from meterlake.plans.insights.jobs import peak_on_day
 from meterlake.plans.layers import DAILY_SUMMARY_TABLE, Layers
 from meterlake.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows
-from tests.feeds import daily_reading, reading, rows_of, write_source
+from tests.feeds import daily_reading, files_in, reading, rows_of, write_source
 
 
 @pytest.fixture
@@ -65,8 +65,8 @@ def test_a_stored_summary_is_partitioned_and_serves_without_the_feeds(spark, tmp
     warehouse = Warehouse(spark, tmp_path / "out")
     build_daily_summary(spark, source, warehouse.location)
 
-    folders = warehouse.table(DAILY_SUMMARY_TABLE).folders()
-    assert [folder.split("/")[-2:] for folder in folders] == [
+    files = sorted(files_in(warehouse.table(DAILY_SUMMARY_TABLE).path))
+    assert [list(file.parts[-3:-1]) for file in files] == [
         ["usage_date=2024-03-14", "utility_id=UTILITY2"],
         ["usage_date=2024-03-15", "utility_id=UTILITY1"],
     ]

@@ -6,9 +6,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from meterlake.sources.folders import Folder
-from meterlake.sources.scratch import materialize, scratch_folder
+from meterlake.sources.scratch import Scratch, materialize, scratch_folder
 from meterlake.sources.warehouse import Warehouse
-from tests.feeds import rows_of
+from tests.feeds import files_in, rows_of
 
 
 @pytest.fixture
@@ -41,10 +41,18 @@ def test_a_table_that_was_never_written_cannot_be_read(table):
 
 def test_other_partitions_keep_their_files(table, things):
     table.replace(things(("a", 1), ("b", 2), ("c", 3)))
-    (untouched,) = [folder for folder in table.folders() if folder.endswith("part=c")]
+    untouched = files_in(f"{table.path}/part=c")
     table.replace_partitions(things(("a", 10), ("d", 4)), clear=[("b",)])
     assert rows_of(table.read()) == [("a", 10), ("c", 3), ("d", 4)]
-    assert untouched in table.folders()
+    assert untouched and untouched <= files_in(table.path)
+    assert rows_of(table.spark.read.parquet(*table.superseded_folders())) == [1, 2]
+
+
+def test_a_plain_parquet_read_gives_each_row_once_after_reruns(spark, table, things):
+    for amount in (1, 2):
+        table.replace(things(("a", amount), ("b", amount)))
+    table.replace_partitions(things(("b", 3)))
+    assert rows_of(spark.read.parquet(table.path), "part", "amount") == [("a", 2), ("b", 3)]
 
 
 def test_a_batch_is_appended_once(table, things):
@@ -54,6 +62,12 @@ def test_a_batch_is_appended_once(table, things):
     assert rows_of(table.read("second"), "amount") == [2]
 
 
+def test_a_table_that_was_written_whole_takes_no_batch(table, things):
+    table.replace(things(("a", 1)))
+    with pytest.raises(ValueError, match="written whole"):
+        table.append(things(("a", 2)), "batch")
+
+
 def test_a_replaced_batch_is_forgotten(table, things):
     for batch, amount in [("first", 1), ("second", 2), ("first", 1)]:
         table.replace(things(("a", amount)), batch)
@@ -61,7 +75,7 @@ def test_a_replaced_batch_is_forgotten(table, things):
 
 
 def test_a_failed_or_stopped_write_changes_nothing(table, things, stop_before_publishing):
-    table.replace(things(("a", 1)))
+    table.replace(things(("a", 1)), "first")
     with pytest.raises(PySparkException):
         table.replace(things(("a", 0)).withColumn("amount", F.raise_error("lost executor") + 1))
     stop_before_publishing("layer/things")
@@ -73,12 +87,32 @@ def test_a_failed_or_stopped_write_changes_nothing(table, things, stop_before_pu
     assert rows_of(table.read()) == [("a", 1), ("a", 2)]
 
 
-def test_a_second_writer_cannot_take_the_same_version(spark, tmp_path):
-    folder = Folder(spark, tmp_path)
-    folder.create_text("1.json", "first")
+def test_a_replacement_that_cannot_be_moved_in_leaves_the_old_rows(
+    table, things, stop_before_publishing
+):
+    table.replace(things(("a", 1)))
+    stop_before_publishing("layer/things")
+    with pytest.raises(InterruptedError):
+        table.replace(things(("a", 2)))
+    assert rows_of(table.read()) == [("a", 1)]
+
+
+def test_a_second_writer_cannot_take_the_same_name(spark, tmp_path):
+    first, second = Folder(spark, tmp_path / "first"), Folder(spark, tmp_path / "second")
+    first.create_text("1.json", "first")
+    second.create_text("1.json", "second")
+    with pytest.raises(FileExistsError):
+        first.create_text("1.json", "second")
     with pytest.raises(FileExistsError):
-        folder.create_text("1.json", "second")
-    assert folder.read_text("1.json") == "first"
+        second.move_to(first.path)
+    assert first.read_text("1.json") == "first"
+
+
+def test_scratch_data_is_freed_when_its_block_ends(spark):
+    with Scratch(spark) as scratch:
+        (file,) = scratch.keep(spark.range(3).coalesce(1)).inputFiles()
+        assert Path(file.removeprefix("file:")).exists()
+    assert not Path(file.removeprefix("file:")).parents[1].exists()
 
 
 def test_scratch_data_goes_to_the_shared_checkpoint_folder(spark):
