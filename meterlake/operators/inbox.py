@@ -33,6 +33,7 @@ def check_headers(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     filled_seq = F.when(F.col("line_text") != "", F.col("line_seq"))
     files = lines.groupBy("file_path").agg(
         F.min(filled_seq).alias("header_seq"),
+        F.max("line_seq").alias("last_seq"),
         F.min_by("line_text", filled_seq).alias("header"),
         F.greatest(F.count(filled_seq) - 1, F.lit(0)).alias("data_lines"),
     )
@@ -63,6 +64,7 @@ def check_headers(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
         expected["utility"].alias("feed"),
         expected["entity"].alias("entity"),
         "header_seq",
+        "last_seq",
         "column_names",
     )
 

@@ -1,20 +1,22 @@
 """Landing jobs. They keep every cell as the text it was, and every row in its arrival order."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterlake.model import INTERVALS, ORIGINAL_DROP
+from meterlake.model import INTERVALS, ORIGINAL_DROP, SERVICE_POINTS
 from meterlake.operators import inbox
 from meterlake.operators.frames import stack
 from meterlake.operators.quality import column_volumes
 from meterlake.session import run_together
 from meterlake.sources.csv_files import read_feed_csv, read_inbox
 from meterlake.sources.feeds import FEEDS, Feed
+from meterlake.sources.folders import Folder
 from meterlake.sources.raw_feeds import conform
-from meterlake.sources.scratch import materialize
+from meterlake.sources.scratch import Scratch, materialize
 from meterlake.sources.warehouse import Warehouse
 
 FILES_TABLE = "landing/files"
@@ -29,28 +31,44 @@ def land_raw_feeds(
     output: str | None = None,
     drop_date: date | None = None,
     drop_kind: str = ORIGINAL_DROP,
-    multi_line: bool = True,
 ) -> DataFrame:
-    """Land each `<source>/<utility>/<feed>.csv` as a text table, and report what arrived.
+    """Land each `<source>/<utility>/<feed>.csv` in a text table, and report what arrived.
 
-    The rows are recorded as one drop, dated today unless `drop_date` says otherwise. Every
-    header is checked before anything is written. The report is measured on the landed tables.
+    The rows are one drop, dated today unless `drop_date` says otherwise. It replaces an earlier
+    delivery of that date and leaves all other drops as they are. Every header is checked before
+    anything is written, and a feed with a broken record is refused whole. The report is measured
+    on the landed rows.
     """
-    warehouse = Warehouse(spark, output)
+    warehouse, drop_date = Warehouse(spark, output), drop_date or date.today()
+    _land_drop(warehouse, source, FEEDS, drop_date, drop_kind)
 
-    def read(feed: Feed) -> DataFrame:
-        return conform(read_feed_csv(spark, source, feed, drop_date, drop_kind, multi_line), feed)
+    def volumes(feed: Feed) -> DataFrame:
+        landed = warehouse.table(feed.landing_table).read(_batch_of(drop_date))
+        return column_volumes(landed, feed.columns).select(*_feed_names(feed), "*")
 
-    def land(feed: Feed, cells: DataFrame) -> DataFrame:
-        table = warehouse.table(feed.landing_table)
-        table.replace(cells)
-        return column_volumes(table.read(), feed.columns).select(
-            F.lit(feed.utility).alias("feed"), F.lit(feed.entity).alias("entity"), "*"
-        )
+    return stack(map(volumes, FEEDS))
+
+
+def land_monthly_drops(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    drop_date: date | None = None,
+    drop_kind: str = ORIGINAL_DROP,
+) -> DataFrame:
+    """Land the drop in `<source>/<drop_date>/`, or else all such drops, beside the earlier ones.
 
-    delivered = run_together(spark, [partial(read, feed) for feed in FEEDS])
-    landings = [partial(land, feed, cells) for feed, cells in zip(FEEDS, delivered, strict=True)]
-    return stack(run_together(spark, landings))
+    A drop may hold any of the feeds. Rows are ordered by drop date and then by their place in the
+    drop, whenever it comes, and a re-delivery replaces only its own drop. Returns one row per
+    feed and landed drop: its volume, the rows before it, and its first and last id.
+    """
+    warehouse, drops = Warehouse(spark, output), Folder(spark, source)
+    for day in [drop_date] if drop_date else map(date.fromisoformat, drops.find("????-??-??")):
+        feeds = [feed for feed in FEEDS if drops.holds(f"{day}/{feed.csv_path}")]
+        if not feeds:
+            raise FileNotFoundError(f"{drops.path}/{day} holds no feed")
+        _land_drop(warehouse, f"{drops.path}/{day}", feeds, day, drop_kind)
+    return stack(_landed_drops(warehouse, feed) for feed in FEEDS)
 
 
 def validate_file_headers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -95,3 +113,47 @@ def landing_outputs(lines: DataFrame, files: DataFrame, received_on: date) -> di
         REJECTED_FILES_TABLE: inbox.rejected_files(files),
         MALFORMED_LINES_TABLE: inbox.malformed_lines(lines, files),
     }
+
+
+def _land_drop(
+    warehouse: Warehouse, folder: str, feeds: Sequence[Feed], day: date, kind: str
+) -> None:
+    spark = warehouse.spark
+
+    def land(feed: Feed, cells: DataFrame) -> None:
+        warehouse.table(feed.landing_table).replace_batch(conform(cells, feed), _batch_of(day))
+
+    with Scratch(spark) as scratch:
+        reads = [partial(read_feed_csv, spark, folder, feed, day, kind, scratch) for feed in feeds]
+        delivered = zip(feeds, run_together(spark, reads), strict=True)
+        run_together(spark, [partial(land, feed, cells) for feed, cells in delivered])
+
+
+def _landed_drops(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    table = warehouse.table(feed.landing_table)
+    types = {**feed.receipt_types, **dict.fromkeys(feed.columns, "string")}
+    nothing = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in types.items()]
+    rows = table.read() if table.exists() else warehouse.spark.range(0).selectExpr(*nothing)
+
+    own_id = feed.mapping["service_point_id" if feed.entity == SERVICE_POINTS else "meter_id"]
+    drops = rows.groupBy("drop_date").agg(
+        F.count("*").alias("row_count"),
+        F.sum(len(feed.columns) - inbox.null_cells(feed)).alias("filled_count"),
+        F.sum(F.length(F.concat_ws("", *feed.columns))).alias("char_count"),
+        F.min("arrival_seq").alias("first_arrival"),
+        F.min_by(own_id, "arrival_seq").alias("first_id"),
+        F.max_by(own_id, "arrival_seq").alias("last_id"),
+    )
+    rows_before = F.sum("row_count").over(Window.orderBy("first_arrival")) - F.col("row_count")
+    volumes = ("drop_date", "row_count", "filled_count", "char_count")
+    return drops.select(
+        *_feed_names(feed), *volumes, rows_before.alias("rows_before"), "first_id", "last_id"
+    )
+
+
+def _batch_of(drop_date: date) -> str:
+    return f"drop_{drop_date}"
+
+
+def _feed_names(feed: Feed) -> list[Column]:
+    return [F.lit(feed.utility).alias("feed"), F.lit(feed.entity).alias("entity")]

@@ -1,32 +1,27 @@
-"""Reading delivered CSV files, with each row's place in the order of arrival."""
+"""Reading delivered CSV files, with each row's place in the order of arrival.
+
+Files of every size are read the same way, by Spark's text source, which splits them over tasks.
+"""
 
-from collections.abc import Sequence
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.model import ORIGINAL_DROP
-from meterlake.operators.joins import lookup
-from meterlake.sources.csv_records import records_from_lines
+from meterlake.operators.joins import NARROW_SPREAD, lookup
+from meterlake.sources.csv_records import SPLIT, feed_records
 from meterlake.sources.feeds import Feed
 from meterlake.sources.folders import Folder, any_of, file_stream
-from meterlake.sources.scratch import materialize
+from meterlake.sources.scratch import Scratch
 
 # Deliveries can also be handed over as this table, with one row per line of each file.
 INBOX_TABLE = "inbox_lines.parquet"
 INBOX_SCHEMA = "line_seq bigint, file_path string, line_text string"
 
-# Spark reads a file whose cells may hold line breaks in one task. Larger ones are split for it.
-LARGEST_UNSPLIT_FILE = 2**29
-
-# A sequence number holds the file's rank above these bits and the place in the file within
-# them. That leaves room for a million files of eight terabytes each.
-_PLACE_BITS = 43
-
-# `monotonically_increasing_id` keeps the row's number within its task in these low bits.
-_ROW_IN_TASK_MASK = (1 << 33) - 1
+# Each day owns this many arrival numbers, far more than a feed can deliver in a day.
+_ARRIVALS_PER_DAY = 10**14
 
 
 def read_feed_csv(
@@ -35,27 +30,23 @@ def read_feed_csv(
     feed: Feed,
     drop_date: date | None = None,
     drop_kind: str = ORIGINAL_DROP,
-    multi_line: bool = True,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """The cells of `<root>/<utility>/<feed>.csv` as text, received as one drop (today's).
 
-    The path is one file, or a folder of files that share a header and arrived in name order. A
-    file whose header differs fails the read. Cells may hold line breaks; turning `multi_line`
-    off, for files that have none, saves very large files a copy and a shuffle.
+    The path is one file, or a folder of files that share a header and arrived in name order.
+    Lines may end in LF, CRLF or CR, and cells keep the line breaks that they hold. `arrival_seq`
+    rises with the drop's date and then with the place in the drop.
     """
-    path = f"{root}/{feed.csv_path}"
-    dialect = {"header": True, "escape": '"', "multiLine": multi_line, "enforceSchema": False}
-    cells = spark.read.csv(path, inferSchema=False, **dialect)
-    names, files = feed.checked_header(cells.columns), cells.inputFiles()
-    wanted = [name for name in names if name in feed.columns]
-    if multi_line and _largest_file(spark, path) > LARGEST_UNSPLIT_FILE:
-        lines = _with_origin(spark.read.text(path, lineSep="\n").toDF("line_text"))
-        rows = records_from_lines(_number_by_arrival(lines, files), names, wanted)
-    else:
-        own_cells = cells.toDF(*names).select(*wanted)
-        rows = _number_by_arrival(_with_origin(own_cells), files)
-    receipt = {"drop_date": F.lit(drop_date or date.today()), "drop_kind": F.lit(drop_kind)}
-    return rows.withColumns(receipt)
+    drop_date, scratch = drop_date or date.today(), scratch or Scratch(spark)
+    text = F.concat("value", F.lit("\n"))
+    has_bare_return = text.contains("\r") & text.rlike(r"\r[^\n]")
+    pieces = F.when(has_bare_return, F.split(text, r"(?<=\r)(?!\n)")).otherwise(F.array(text))
+    scanned = _with_origin(spark.read.text(f"{root}/{feed.csv_path}", lineSep="\n"))
+    first_arrival = (drop_date - date(1970, 1, 1)).days * _ARRIVALS_PER_DAY
+    lines = scanned.select(*SPLIT, F.explode(pieces).alias("line_text"))
+    records = feed_records(number_lines(lines, scratch, first_arrival), feed, scratch)
+    return records.withColumns({"drop_date": F.lit(drop_date), "drop_kind": F.lit(drop_kind)})
 
 
 def holds_inbox_table(spark: SparkSession, source: str) -> bool:
@@ -63,11 +54,16 @@ def holds_inbox_table(spark: SparkSession, source: str) -> bool:
 
 
 def read_inbox(spark: SparkSession, source: str) -> DataFrame:
-    """The delivered lines: the inbox table at `source`, or else those of all files below it."""
+    """The delivered lines: the inbox table at `source`, or else those of all files below it.
+
+    Every listed file also gets one null line, so that a file of zero bytes is not overlooked.
+    """
     if holds_inbox_table(spark, source):
         return spark.read.schema(INBOX_SCHEMA).parquet(f"{source}/{INBOX_TABLE}")
     lines = spark.read.text(str(source), recursiveFileLookup=True).toDF("line_text")
-    return as_inbox(_with_origin(lines), lines.inputFiles())
+    listed = pa.table({"file_path": pa.array(lines.inputFiles(), pa.string())})
+    numbered = number_lines(_with_origin(lines), Scratch(spark)).drop("block_start")
+    return numbered.unionByName(spark.createDataFrame(listed), allowMissingColumns=True)
 
 
 def stream_inbox_table(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
@@ -81,10 +77,21 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None)
     return _with_origin(lines.toDF("line_text"))
 
 
-def as_inbox(lines: DataFrame, paths: Sequence[str], files_before: int = 0) -> DataFrame:
-    """The scanned lines of the files `paths` as an inbox table, numbered once and for all."""
-    numbered = _number_by_arrival(lines, paths, files_before)
-    return materialize(numbered.selectExpr("arrival_seq AS line_seq", "file_path", "line_text"))
+def number_lines(lines: DataFrame, scratch: Scratch, first: int = 0) -> DataFrame:
+    """Give freshly scanned lines a `line_seq` that counts on from `first`, file after file.
+
+    Only one count per split is sorted, never the lines. These are kept first, because a second
+    scan could cut the files into other splits if the cluster resizes.
+    """
+    kept = scratch.keep(lines.withColumn("row", F.monotonically_increasing_id()))
+    before = F.sum("lines").over(Window.orderBy(*SPLIT)) - F.col("lines")
+    splits = scratch.keep(
+        kept.groupBy(*SPLIT)
+        .agg(F.count("*").alias("lines"), F.min("row").alias("first_row"))
+        .select(*SPLIT, (before - F.col("first_row") + first).alias("shift"))
+    )
+    placed = lookup(kept, splits, SPLIT, spread=NARROW_SPREAD, spread_by=["row"])
+    return placed.select((F.col("row") + F.col("shift")).alias("line_seq"), *SPLIT, "line_text")
 
 
 def _with_origin(rows: DataFrame) -> DataFrame:
@@ -92,33 +99,3 @@ def _with_origin(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
         {"file_path": F.input_file_name(), "block_start": F.input_file_block_start()}
     )
-
-
-def _number_by_arrival(rows: DataFrame, paths: Sequence[str], files_before: int = 0) -> DataFrame:
-    """Add an `arrival_seq` that rises by path and then by place in the file, without sorting.
-
-    The numbers have gaps, and all exceed those given out for `files_before` earlier files.
-    """
-    if files_before + len(paths) > 1 << (63 - _PLACE_BITS):
-        raise OverflowError("Too many files to number in one warehouse")
-    ranks = pa.table(
-        {
-            "file_path": pa.array(sorted(paths), pa.string()),
-            "file_rank": pa.array(range(files_before, files_before + len(paths)), pa.int64()),
-        }
-    )
-    placed = rows.withColumn("place", _place_in_file())
-    files = rows.sparkSession.createDataFrame(ranks)
-    ranked = lookup(placed, files, ["file_path"], spread_by=["place"])
-    sequence = F.shiftleft("file_rank", _PLACE_BITS) + F.col("place")
-    return ranked.withColumn("arrival_seq", sequence).drop("place", "file_rank")
-
-
-def _largest_file(spark: SparkSession, path: str) -> int:
-    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
-
-
-def _place_in_file() -> Column:
-    """Rises from row to row within a file, because a split has fewer rows than bytes."""
-    row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
-    return F.col("block_start") + row_in_task

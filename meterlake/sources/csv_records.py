@@ -1,86 +1,107 @@
-"""CSV records with line breaks in their cells, from files that are too large for one task.
+"""From the numbered lines of a feed's files to its records, which may span lines.
 
-Spark's multi-line reader cannot split a file, because a split does not know whether it begins
-inside a quoted cell. Counting settles that: a line begins inside quotes exactly when an odd
-number of quote characters precede it in its file. That count is a running sum within each
-split, on top of the totals of the splits before it.
+Spark's multi-line CSV mode reads each file in one task, alters line breaks in cells, and lets an
+unclosed quote swallow the records after it. Counting avoids all three: a line begins inside quotes
+exactly when an odd number of quotes precede it, which is a running sum over splits and lines.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.cells import parsed_once
 from meterlake.functions.csv_text import header_names, split_fields, unescape
 from meterlake.operators.joins import NARROW_SPREAD, lookup
-from meterlake.sources.scratch import materialize
+from meterlake.sources.feeds import Feed, FeedSchemaError
+from meterlake.sources.scratch import Scratch
 
-_SPLIT = ("file_path", "block_start")
+SPLIT = ("file_path", "block_start")
 
 
-def records_from_lines(lines: DataFrame, names: list[str], wanted: Sequence[str]) -> DataFrame:
-    """Each record's `wanted` cells, by the header's `names`, and its first line's `arrival_seq`.
+def feed_records(lines: DataFrame, feed: Feed, scratch: Scratch) -> DataFrame:
+    """Each record's cells by header name, and as `arrival_seq` the number of its first line.
 
-    `lines` are the files cut at line feeds: `line_text`, `arrival_seq` and the columns of the
-    split. Broken quoting, or a file with another header, fails the read.
+    `lines` keep their line ends. Empty lines are skipped, and the end of a short record is null.
+    Broken quoting or a surplus field fails the read and names the file; no record is dropped.
     """
-    text = F.regexp_replace("line_text", r"\r\z", "")
-    lines = _with_quote_state(lines)
-    is_whole = ~F.col("continues") & ~F.col("unbalanced")
-    records = lines.where(is_whole).unionByName(
-        _joined(lines.where(~is_whole)), allowMissingColumns=True
-    )
-
-    header_fits = header_names(text) == F.lit(names)
-    is_record = F.when(~F.col("is_header"), text != "").when(header_fits, False)
-    fields = F.coalesce(split_fields(text), _fail("has a record with broken quoting"))
+    quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
+    lines = lines.withColumn("unbalanced", quotes % 2)
+    splits = scratch.keep(_split_facts(lines))
+    names = _shared_header(splits, feed)
+
+    facts = splits.select(*SPLIT, "header_seq", "before", "tangled")
+    data = lookup(lines, facts, SPLIT, spread=NARROW_SPREAD, spread_by=["line_seq"])
+    data = data.where("line_seq > header_seq")
+    single = data.where(~F.col("tangled")).select("file_path", "line_seq", "line_text")
+    fields = F.coalesce(split_fields(_unended()), _fail("a record with broken quoting"))
+    fitting = F.when(F.size("fields") <= len(names), True)
+    wanted = [name for name in names if name in feed.columns]
     return (
-        records.where(is_record.otherwise(_fail("has another header than its feed")))
+        single.unionByName(_joined(data.where("tangled")))
+        .where(_unended() != "")
         .withColumn("fields", parsed_once(fields))
+        .where(fitting.otherwise(_fail("a record with more fields than its header")))
         .select(
-            "arrival_seq",
+            F.col("line_seq").alias("arrival_seq"),
             *(unescape(F.get("fields", names.index(name))).alias(name) for name in wanted),
         )
     )
 
 
-def _with_quote_state(lines: DataFrame) -> DataFrame:
-    """Adds whether each line `continues` a record, and which multi-line `record` that may be."""
-    quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
-    # Kept, because a second scan could cut the files into other splits if the cluster resizes.
-    lines = materialize(lines.withColumn("unbalanced", quotes % 2 == 1))
-
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_splits = earlier.partitionBy("file_path").orderBy("block_start")
-    splits = materialize(
-        lines.groupBy(*_SPLIT)
-        .agg(F.count_if("unbalanced").alias("within"))
-        .select(*_SPLIT, F.zeroifnull(F.sum("within").over(earlier_splits)).alias("before"))
+def _split_facts(lines: DataFrame) -> DataFrame:
+    """Per split: its file's header, and whether it is `tangled` with records that span lines."""
+    file = Window.partitionBy("file_path")
+    filled = F.when(_unended() != "", F.struct("line_seq", _unended().alias("text")))
+    header, within = F.min("first_line").over(file), F.col("within")
+    before = F.sum(within).over(file.orderBy("block_start")) - within
+    return (
+        lines.groupBy(*SPLIT)
+        .agg(F.sum("unbalanced").alias("within"), F.min(filled).alias("first_line"))
+        .select(
+            *SPLIT,
+            header["line_seq"].alias("header_seq"),
+            header["text"].alias("header"),
+            before.alias("before"),
+            ((within > 0) | (before % 2 == 1)).alias("tangled"),
+            (F.sum(within).over(file) % 2 == 1).alias("unclosed"),
+        )
     )
 
-    earlier_lines = earlier.partitionBy(*_SPLIT).orderBy("arrival_seq")
-    unbalanced_before = F.col("before") + F.count_if("unbalanced").over(earlier_lines)
-    return lookup(lines, splits, _SPLIT, spread=NARROW_SPREAD).withColumns(
-        {
-            "is_header": (F.col("block_start") == 0) & (F.count("*").over(earlier_lines) == 0),
-            "continues": unbalanced_before % 2 == 1,
-            "record": F.shiftright(unbalanced_before, 1),
-        }
+
+def _shared_header(splits: DataFrame, feed: Feed) -> list[str]:
+    headers = (
+        splits.dropna(subset="header")
+        .groupBy(header_names(F.col("header")).alias("names"))
+        .agg(F.min(F.when(F.col("unclosed"), F.col("file_path"))).alias("unclosed_file"))
+        .take(2)
     )
+    if len(headers) != 1:
+        raise FeedSchemaError(f"The files of {feed.name} need one header, the same in all")
+    if headers[0].unclosed_file:
+        raise FeedSchemaError(f"{headers[0].unclosed_file} has a record with broken quoting")
+    return feed.checked_header(headers[0].names or [])
+
+
+def _joined(lines: DataFrame) -> DataFrame:
+    """One row per record. A stray quote fails on its own line, before it can swallow others."""
+    so_far = Window.partitionBy(*SPLIT).orderBy("line_seq")
+    lines = lines.withColumn("after", F.col("before") + F.sum("unbalanced").over(so_far))
+    before = F.col("after") - F.col("unbalanced")
+    continues, stays_open = before % 2 == 1, F.col("after") % 2 == 1
+    closed = F.concat_ws("", F.when(continues, '"'), _unended(), F.when(stays_open, '"'))
+    text = F.when(split_fields(closed).isNull(), _fail("a stray quote")).otherwise(lines.line_text)
+    pieces = F.sort_array(F.collect_list(F.struct("line_seq", text.alias("text"))))["text"]
+    spanning = (
+        lines.where(continues | stays_open)
+        .groupBy("file_path", F.shiftright(before, 1).alias("record"))
+        .agg(F.min("line_seq").alias("line_seq"), F.array_join(pieces, "").alias("line_text"))
+        .drop("record")
+    )
+    return spanning.unionByName(lines.where(~continues & ~stays_open).select(*spanning.columns))
 
 
-def _joined(pieces: DataFrame) -> DataFrame:
-    """One row per multi-line record. A stray quote fails here, before it can swallow a file."""
-    opens_a_cell = split_fields(F.concat("line_text", F.lit('"'))).isNotNull()
-    text = F.when(F.col("continues") | opens_a_cell, F.col("line_text"))
-    piece = F.struct("arrival_seq", text.otherwise(_fail("has a stray quote")).alias("text"))
-    return pieces.groupBy("file_path", "record").agg(
-        F.min("arrival_seq").alias("arrival_seq"),
-        F.bool_or("is_header").alias("is_header"),
-        F.array_join(F.sort_array(F.collect_list(piece))["text"], "\n").alias("line_text"),
-    )
+def _unended() -> Column:
+    return F.rtrim("line_text", F.lit("\r\n"))
 
 
 def _fail(problem: str) -> Column:
-    return F.raise_error(F.concat("file_path", F.lit(f" {problem}")))
+    return F.raise_error(F.concat("file_path", F.lit(f" has {problem}")))

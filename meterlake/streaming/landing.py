@@ -13,7 +13,7 @@ from meterlake.plans.landing.jobs import MALFORMED_LINES_TABLE, landing_outputs
 from meterlake.session import run_together
 from meterlake.sources import csv_files
 from meterlake.sources.feeds import FEEDS
-from meterlake.sources.scratch import materialize
+from meterlake.sources.scratch import Scratch
 from meterlake.sources.warehouse import Warehouse
 from meterlake.streaming.runner import catch_up
 
@@ -37,15 +37,15 @@ def stream_land_files(
         stream = csv_files.stream_lines(spark, source, files_per_batch)
         land = partial(_land_unnumbered_lines, warehouse)
     catch_up(stream, log, land)
-    return inbox.accepted_files(log.read()).drop("status")
+    return inbox.accepted_files(log.read()).drop("status", "last_seq")
 
 
 def _land_unnumbered_lines(warehouse: Warehouse, lines: DataFrame, batch: str) -> None:
     """Number the lines so that they follow those of all files in the log, and land them."""
     log = warehouse.table(LANDING_LOG_TABLE)
-    files_before = log.read().count() if log.exists() else 0
-    paths = [file.file_path for file in lines.select("file_path").distinct().collect()]
-    _land_lines(warehouse, csv_files.as_inbox(lines, paths, files_before), batch)
+    first = log.read().agg(F.max("last_seq") + 1).first()[0] if log.exists() else None
+    with Scratch(warehouse.spark) as scratch:
+        _land_lines(warehouse, csv_files.number_lines(lines, scratch, first or 0), batch)
 
 
 def _land_lines(warehouse: Warehouse, lines: DataFrame, batch: str) -> None:
@@ -54,13 +54,14 @@ def _land_lines(warehouse: Warehouse, lines: DataFrame, batch: str) -> None:
     files = inbox.check_headers(lines)
     if log.exists():
         files = files.join(log.read(), "file_path", "left_anti")
-    files = materialize(files)
-    appends = [
-        partial(warehouse.table(name).append, rows, batch)
-        for name, rows in landing_outputs(lines, files, date.today()).items()
-    ]
-    run_together(warehouse.spark, appends)
-    log.append(_log_entries(warehouse, files, batch), batch)
+    with Scratch(warehouse.spark) as scratch:
+        files = scratch.keep(files)
+        appends = [
+            partial(warehouse.table(name).append, rows, batch)
+            for name, rows in landing_outputs(lines, files, date.today()).items()
+        ]
+        run_together(warehouse.spark, appends)
+        log.append(_log_entries(warehouse, files, batch), batch)
 
 
 def _log_entries(warehouse: Warehouse, files: DataFrame, batch: str) -> DataFrame:
@@ -81,5 +82,5 @@ def _log_entries(warehouse: Warehouse, files: DataFrame, batch: str) -> DataFram
             total("null_cells").alias("null_cells"),
         )
     )
-    listed = files.select("file_path", "status", "feed", "entity")
+    listed = files.select("file_path", "status", "feed", "entity", "last_seq")
     return listed.join(counts, "file_path", "left").fillna(0)

@@ -14,7 +14,16 @@ from meterlake.sources.feeds import FEEDS, FeedSchemaError
 from meterlake.sources.raw_feeds import conform
 from meterlake.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows
-from tests.feeds import FEBRUARY, FEED, inbox_lines, rows_of, write_files, write_source
+from tests.feeds import (
+    FEBRUARY,
+    FEED,
+    MARCH,
+    files_in,
+    inbox_lines,
+    rows_of,
+    write_files,
+    write_source,
+)
 
 METERS = FEED["utility1_meters"]
 HEADERS_ONLY = {feed.csv_path: ",".join(feed.required) + "\n" for feed in FEEDS}
@@ -40,21 +49,15 @@ def spark_with_tiny_splits(spark):
     return session
 
 
-@pytest.fixture(params=["small files", "large files"])
-def either_reader(request, monkeypatch):
-    if request.param == "large files":
-        monkeypatch.setattr(csv_files, "LARGEST_UNSPLIT_FILE", 0)
+def read_meters(spark, root):
+    return conform(csv_files.read_feed_csv(spark, str(root), METERS), METERS)
 
 
-def read_meters(spark, root, **options):
-    return conform(csv_files.read_feed_csv(spark, str(root), METERS, **options), METERS)
-
-
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-def test_cells_land_intact(spark_with_tiny_splits, either_reader, tmp_path, quoting, line_end):
+def test_cells_land_intact(spark_with_tiny_splits, tmp_path, quoting, line_end):
     plain = ["007", " padded ", 'a "b", c', "back\\", '\\"', "#hash", "\U0001f50c"]
-    with_breaks = ["two\nlines", '\n"\n\n,"",\n', "longer than a split\n" * 60]
+    with_breaks = ["two\nlines", "a\r\nb\rc\r", '\n"\n\n,"",\n', "longer than a split\n" * 60]
     cells = (plain + with_breaks) * 5
     text = io.StringIO()
     writer = csv.writer(text, quoting=quoting, lineterminator=line_end)
@@ -70,25 +73,60 @@ def test_arrival_order_is_file_order_across_files_and_splits(spark_with_tiny_spl
     for name, ids in parts.items():
         write_files(tmp_path / METERS.csv_path, {name: "\n".join(["meter_id", *map(str, ids)])})
 
-    meters = read_meters(spark_with_tiny_splits, tmp_path, multi_line=False)
+    meters = read_meters(spark_with_tiny_splits, tmp_path)
     landed = rows_of(meters, "arrival_seq", "meter_id")
     assert [int(meter) for _, meter in landed] == list(range(3400))
     assert len(dict(landed)) == 3400
 
 
-def test_a_part_with_another_column_order_is_refused(spark, either_reader, tmp_path):
+def test_a_part_with_another_column_order_is_refused(spark, tmp_path):
     parts = {"a.csv": "meter_id,meter_type\n1,DIAL", "b.csv": "meter_type,meter_id\nDIAL,2"}
     write_files(tmp_path / METERS.csv_path, parts)
     with pytest.raises(Exception, match="header"):
         read_meters(spark, tmp_path).collect()
 
 
-@pytest.mark.parametrize("lines", ['1 "wide\n2\n3 "wide\n', '1\n"cut off\n2\n'])
-def test_broken_quoting_in_a_large_file_never_merges_rows(spark, tmp_path, monkeypatch, lines):
-    monkeypatch.setattr(csv_files, "LARGEST_UNSPLIT_FILE", 0)
+@pytest.mark.parametrize(
+    "lines, problem",
+    [
+        ('1 "wide\n2\n3 "wide\n', "stray quote"),
+        ('1\n"cut off\n3\n4\n', "broken quoting"),
+        ('"cut off\n2\n"cut off\n4\n', "stray quote"),
+        ('5" dial\n', "broken quoting"),
+        ('"a"b"c"\n', "broken quoting"),
+        ("1\n2,surplus\n", "more fields"),
+    ],
+)
+def test_a_broken_record_is_refused_and_its_file_named(spark, tmp_path, lines, problem):
     write_files(tmp_path, {METERS.csv_path: "meter_id\n" + lines})
-    with pytest.raises(Exception, match="stray quote|broken quoting"):
-        read_meters(spark, tmp_path).collect()
+    with pytest.raises(Exception, match=f"utility1_meters.csv has .*{problem}"):
+        read_meters(spark, tmp_path).count()
+
+
+def test_blank_lines_short_records_and_empty_parts_lose_nothing(spark, tmp_path):
+    parts = {"a": "\n\r\nmeter_id,meter_type\n\n1\n2,DIAL", "b": "", "c": "meter_id,meter_type"}
+    write_files(tmp_path / METERS.csv_path, parts)
+    landed = read_meters(spark, tmp_path)
+    assert rows_of(landed, "meter_id", "meter_type") == [("1", None), ("2", "DIAL")]
+
+
+def test_a_file_of_zero_bytes_has_no_header(spark, tmp_path):
+    source = write_files(tmp_path, {METERS.csv_path: "", "a b/utility1_meters.csv": "meter_id\n1"})
+    report = jobs.validate_file_headers(spark, source)
+    assert rows_of(report, "status", "data_lines") == [("accepted", 1), ("no_header", 0)]
+    with pytest.raises(FeedSchemaError, match="header"):
+        read_meters(spark, tmp_path)
+
+
+def test_drops_are_ordered_by_date_and_a_redelivery_replaces_only_its_own(spark, tmp_path):
+    deliveries = [(MARCH, "9,OLD\n8,OLD"), (MARCH, '3,"A\nB"\nN/A,C'), (FEBRUARY, "1\n1\n2")]
+    for day, records in deliveries:
+        write_files(tmp_path / f"in/{day}", {METERS.csv_path: f"meter_id,meter_type\n{records}"})
+        report = jobs.land_monthly_drops(spark, str(tmp_path / "in"), tmp_path / "out", day)
+    assert rows_of(report) == [
+        ("utility1", "meters", FEBRUARY, 3, 3, 3, 0, "1", "2"),
+        ("utility1", "meters", MARCH, 2, 3, 5, 3, "3", None),
+    ]
 
 
 def test_a_missing_column_is_named_before_anything_lands(spark, tmp_path):
@@ -154,9 +192,9 @@ def test_a_stopped_refresh_resumes_and_a_new_file_rebuilds(spark, tmp_path, stop
     with pytest.raises(InterruptedError):
         refresh()
     intervals = warehouse.table(STANDARDIZED_TABLES["intervals"])
-    finished = intervals.folders()
+    finished = files_in(intervals.path)
     assert refresh() == [("042", 7.0, "Testville", "012**")]
-    assert intervals.folders() == finished
+    assert files_in(intervals.path) == finished
 
     write_files(inbox / "2024-02-17" / "corrected", DELIVERY)
     assert refresh() == [("042", 7.0, "Testville", "012**")]
