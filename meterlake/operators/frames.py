@@ -1,4 +1,4 @@
-"""Stacking and ranking rows, and sizing them up for a shuffle."""
+"""Stacking and ranking rows, and previewing them."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -6,15 +6,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key is hot if its rows alone would make up more than this share of an average task's.
-_HOT_SHARE_OF_TASK = 0.25
-
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
+def weight_of(rows: DataFrame) -> Column:
+    """How many rows each row stands for: its `row_count` if it is a tally, and otherwise one."""
+    return F.col("row_count") if "row_count" in rows.columns else F.lit(1)
+
+
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
@@ -48,9 +50,3 @@ def shuffle_tasks(rows: DataFrame) -> int:
     settings = rows.sparkSession.conf
     initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or settings.get("spark.sql.shuffle.partitions"))
-
-
-def has_hot_key(rows: DataFrame, key: Sequence[str]) -> bool:
-    """Whether a shuffle by `key` would overload a task. Runs a job that reads only the key."""
-    largest, total = rows.groupBy(*key).count().agg(F.max("count"), F.sum("count")).first()
-    return total is not None and largest > _HOT_SHARE_OF_TASK * total / shuffle_tasks(rows)

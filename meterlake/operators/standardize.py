@@ -1,7 +1,6 @@
 """Conforming each utility's feeds to the common model."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +9,8 @@ from meterlake import model
 from meterlake.functions import cells
 from meterlake.functions.times import add_seconds
 from meterlake.operators.dedup import keep_first
-from meterlake.operators.frames import first_per_key, has_hot_key, stack
+from meterlake.operators.frames import first_per_key, stack
 from meterlake.operators.joins import lookup
-from meterlake.session import run_together
 from meterlake.sources.feeds import Feed
 from meterlake.sources.raw_feeds import RawFeeds
 
@@ -74,40 +72,43 @@ def linked_readings(raw: RawFeeds) -> DataFrame:
 def reduced_readings(raw: RawFeeds, rule: ReadingRule, linked: bool = True) -> DataFrame:
     """What `rule`, which groups by the reading key, makes of each feed's parsed readings.
 
-    A feed without a hot meter is shuffled by meter. The rule needs no shuffle of its own then,
-    and since a meter's readings stay together, later aggregations shrink them before they
-    shuffle. Otherwise the rule shuffles by the whole key, and drops repeats before it does.
-
-    A meter has one service point, so linking cannot change which rows are repeats. It comes
-    last, and the join sees only the rows that are left.
+    The rules shuffle by the whole key and drop repeats before they do, so neither a hot meter
+    nor one reading sent over and over fills a task. A meter has one service point, so linking
+    cannot change which rows are repeats. It comes last, and the join sees only what is left.
     """
+    parts = [(feed, rule(_parse(rows, feed))) for feed, rows in raw.items(model.INTERVALS)]
+    return stack(
+        link(part, raw) if linked and not feed.names_service_point else part for feed, part in parts
+    )
+
 
-    def of_feed(feed: Feed, rows: DataFrame) -> DataFrame:
-        readings = _parse(rows, feed)
-        meter = [name for name in ("service_point_id", "meter_id") if name in feed.mapping]
-        if not has_hot_key(to_model(rows, feed), meter):
-            readings = readings.repartition(*meter)
-        reduced = rule(readings)
-        return link(reduced, raw) if linked and not feed.names_service_point else reduced
+def linked_through_meters(feeds: Sequence[Feed]) -> list[str]:
+    """The utilities whose readings name no service point."""
+    readings = [feed for feed in feeds if feed.entity == model.INTERVALS]
+    return [feed.utility_id for feed in readings if not feed.names_service_point]
 
-    feeds = raw.items(model.INTERVALS)
-    return stack(run_together(raw.spark, [partial(of_feed, feed, rows) for feed, rows in feeds]))
+
+def linking_feeds(raw: RawFeeds) -> RawFeeds:
+    """The feeds of those utilities. No other utility's meters are needed to link readings."""
+    return raw.of_utility(*linked_through_meters(raw.feeds))
 
 
 def link(readings: DataFrame, raw: RawFeeds) -> DataFrame:
     """Give the readings of feeds that name no service point the one of their meter."""
-    indirect = [
-        feed.utility_id
-        for feed in raw.feeds
-        if feed.entity == model.INTERVALS and not feed.names_service_point
-    ]
-    if not indirect:
+    if not linked_through_meters(raw.feeds):
         return readings
-    links = meters(raw.of_utility(*indirect)).select(
-        *model.METER_KEY, F.col("service_point_id").alias("meter_place")
-    )
+    return with_meter_place(readings, meter_places(meters(linking_feeds(raw)), raw.feeds))
+
+
+def meter_places(listed_meters: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The `meter_place` of each meter whose readings are linked through it."""
+    linking = listed_meters.where(F.col("utility_id").isin(linked_through_meters(feeds)))
+    return linking.select(*model.METER_KEY, F.col("service_point_id").alias("meter_place"))
+
+
+def with_meter_place(readings: DataFrame, places: DataFrame) -> DataFrame:
     return (
-        lookup(readings, links, model.METER_KEY)
+        lookup(readings, places, model.METER_KEY)
         .withColumn("service_point_id", F.coalesce("service_point_id", "meter_place"))
         .drop("meter_place")
     )

@@ -2,13 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.model import (
     LIFECYCLE_COLUMNS,
     METER_KEY,
-    READING_KEY,
     SERVICE_POINT_KEY,
     UNKNOWN_UTILITY,
 )
@@ -55,6 +54,7 @@ def usage_fact(
     intervals: DataFrame,
     access_level: str = EXTERNAL,
     attributes: Sequence[str] = USAGE_FACT_COLUMNS,
+    to_link: Sequence[str] = (),
 ) -> DataFrame:
     """Exactly one row per reading, with addresses masked unless the level is `internal`.
 
@@ -62,8 +62,13 @@ def usage_fact(
     nothing, so an unlinked reading never picks up someone else's address. A dimension that
     supplies none of the wanted `attributes` is not joined. The readings' further columns, such
     as the arrival order that settles ties in summaries, follow the fact's own.
+
+    `to_link` names the utilities whose readings are still to get their meter's service point.
+    They take it from the join that brings the meter's other columns, which saves a join.
     """
     fact = intervals
+    attributes = [*attributes, "service_point_id_meter"] if to_link else attributes
+    to_be_linked = F.when(F.col("utility_id").isin(*to_link), F.col("service_point_id_meter"))
     for dimension, key, supplied in (
         (meters, METER_KEY, METER_ATTRIBUTES),
         (mask(service_points, access_level), SERVICE_POINT_KEY, LOCATION_ATTRIBUTES),
@@ -71,55 +76,32 @@ def usage_fact(
         present = {name: own for name, own in supplied.items() if own in dimension.columns}
         if wanted := {name: own for name, own in present.items() if name in attributes}:
             fact = lookup(fact, _renamed(dimension, key, wanted), key)
+        if to_link and key == METER_KEY:
+            fact = fact.withColumn("service_point_id", F.coalesce("service_point_id", to_be_linked))
     own_columns = [name for name in USAGE_FACT_COLUMNS if name in fact.columns]
     further = [name for name in fact.columns if name not in USAGE_FACT_COLUMNS]
     return fact.fillna({"utility_id": UNKNOWN_UTILITY}).select(*own_columns, *further)
 
 
-def location_changes(fact: DataFrame, service_points: DataFrame) -> DataFrame:
-    """The service points whose columns in a masked fact are out of date, as `old` and `new`.
+def visible_moves(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The service points whose city, state or masked ZIP code differ, with both values of each.
 
-    Comparing with the fact itself, and not with an earlier service point table, means that a
-    change is still found when an earlier run stopped before applying it.
+    One that a side does not list has nulls there.
     """
-    location = F.struct(*LOCATION_ATTRIBUTES)
-    stored = fact.select(*SERVICE_POINT_KEY, *LOCATION_ATTRIBUTES).distinct()
-    current = _renamed(mask(service_points), SERVICE_POINT_KEY, LOCATION_ATTRIBUTES)
-    return (
-        stored.select(*SERVICE_POINT_KEY, location.alias("old"))
-        .join(current.select(*SERVICE_POINT_KEY, location.alias("new")), list(SERVICE_POINT_KEY))
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-    )
-
-
-def relocate(fact: DataFrame, changes: DataFrame) -> DataFrame:
-    """The same readings, with `location_changes` applied to those that they concern."""
-    new = F.col("new")
-    updated = {
-        name: F.when(new.isNotNull(), new[name])
-        .otherwise(F.col(name))
-        .alias(name, metadata=fact.schema[name].metadata)
-        for name in LOCATION_ATTRIBUTES
-    }
-    locations = changes.select(*SERVICE_POINT_KEY, "new")
-    return lookup(fact, locations, SERVICE_POINT_KEY).select(
-        *(updated.get(name, name) for name in fact.columns)
+    visible, sides = ("city", "state", "zip"), {"old": old, "new": new}
+    before, after = (
+        mask(rows).select(*SERVICE_POINT_KEY, F.struct(*visible).alias(age))
+        for age, rows in sides.items()
     )
-
-
-def visibly_moved_readings(fact: DataFrame, changes: DataFrame) -> DataFrame:
-    """The readings whose city, state or masked ZIP code `location_changes` alter, old and new."""
-    visible = ("city", "state", "zip")
-
-    def place(age: str) -> Column:
-        return F.array(*(F.col(age)[name] for name in visible))
-
-    moves = changes.where(place("old") != place("new")).select(
-        *SERVICE_POINT_KEY,
-        *(F.col(age)[name].alias(f"{age}_{name}") for name in visible for age in ("old", "new")),
+    was, now = (F.array(*(F.col(age)[name] for name in visible)) for age in sides)
+    return (
+        before.join(after, list(SERVICE_POINT_KEY), "full")
+        .where(was != now)
+        .select(
+            *SERVICE_POINT_KEY,
+            *(F.col(age)[name].alias(f"{age}_{name}") for name in visible for age in sides),
+        )
     )
-    readings = fact.select(*READING_KEY, "arrival_seq")
-    return lookup(readings, moves, SERVICE_POINT_KEY, "inner").drop("arrival_seq")
 
 
 def _renamed(dimension: DataFrame, key: Sequence[str], attributes: Mapping[str, str]) -> DataFrame:

@@ -18,7 +18,7 @@ from meterlake.operators.privacy import EXTERNAL, INTERNAL, mask
 from meterlake.operators.summary import SUMMARY_COLUMNS
 from meterlake.operators.usage import USAGE_FACT_COLUMNS
 from meterlake.plans.landing.jobs import FILES_TABLE, landing_outputs
-from meterlake.plans.layers import STANDARDIZED_TABLES, Layers
+from meterlake.plans.layers import Layers
 from meterlake.sources.csv_files import read_inbox
 from meterlake.sources.warehouse import Warehouse
 
@@ -27,20 +27,23 @@ def standardize_service_points(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Store all utilities' service points and premises as one deduplicated table."""
-    rows = Layers.from_feeds(spark, source).service_points()
-    return Warehouse(spark, output).store(STANDARDIZED_TABLES[SERVICE_POINTS], rows)
+    layers = Layers.from_feeds(spark, source)
+    layers.store_standardized(Warehouse(spark, output), SERVICE_POINTS)
+    return layers.service_points()
 
 
 def standardize_meters(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store all utilities' meters as one deduplicated table, with their premise where known."""
-    rows = Layers.from_feeds(spark, source).meters()
-    return Warehouse(spark, output).store(STANDARDIZED_TABLES[METERS], rows)
+    layers = Layers.from_feeds(spark, source)
+    layers.store_standardized(Warehouse(spark, output), METERS)
+    return layers.meters()
 
 
 def standardize_intervals(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store all utilities' readings as one table: parsed, linked, and each sent first."""
-    rows = Layers.from_feeds(spark, source).intervals()
-    return Warehouse(spark, output).store(STANDARDIZED_TABLES[INTERVALS], rows)
+    layers = Layers.from_feeds(spark, source)
+    layers.store_standardized(Warehouse(spark, output), INTERVALS)
+    return layers.intervals()
 
 
 def build_standardized_layer(
@@ -92,10 +95,10 @@ def refresh_layers_from_files(
     files = warehouse.store(FILES_TABLE, inbox.check_headers(lines), batch=delivery)
     warehouse.replace_all(landing_outputs(lines, files, date.today()), delivery)
 
-    layers = Layers.from_feeds(spark, warehouse.location)
-    layers.store_standardized(warehouse, delivery)
-    layers.store_usage_fact(warehouse, batch=delivery)
-    layers.store_daily_summary(warehouse, delivery)
+    layers = Layers.open(spark, warehouse.location)
+    layers.store_standardized(warehouse)
+    layers.store_usage_fact(warehouse)
+    layers.store_daily_summary(warehouse)
 
     places = mask(layers.service_points()).where(F.col("service_point_id") != UNKNOWN_SERVICE_POINT)
     return (
@@ -119,4 +122,4 @@ def infer_utility_from_ids(spark: SparkSession, source: str) -> DataFrame:
 
 def _fingerprint(lines: DataFrame) -> str:
     count, checksum = lines.agg(F.count("*"), F.bit_xor(F.xxhash64(*lines.columns))).first()
-    return f"{count} lines with checksum {checksum}"
+    return f"inbox_{count}_{checksum}"

@@ -2,22 +2,23 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
-from typing import Self
+from functools import cached_property, partial
+from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.times import utc_date, utc_month
-from meterlake.model import INTERVALS, METERS, SERVICE_POINTS
+from meterlake.model import INTERVAL_COLUMNS, INTERVALS, METERS, SERVICE_POINTS
 from meterlake.operators import standardize
 from meterlake.operators.dedup import keep_first
 from meterlake.operators.frames import shuffle_tasks
 from meterlake.operators.privacy import EXTERNAL, INTERNAL, mask
+from meterlake.operators.standardize import linked_through_meters
 from meterlake.operators.summary import summarize, with_usage_date
-from meterlake.operators.usage import USAGE_FACT_COLUMNS, usage_fact
+from meterlake.operators.usage import METER_ATTRIBUTES, USAGE_FACT_COLUMNS, usage_fact
 from meterlake.session import run_together
-from meterlake.sources.raw_feeds import RawFeeds
+from meterlake.sources.raw_feeds import RawFeeds, feed_files_fingerprint
 from meterlake.sources.scratch import materialize
 from meterlake.sources.warehouse import Table, Warehouse
 
@@ -33,22 +34,30 @@ DAILY_SUMMARY_PARTITIONS = ("usage_date", "utility_id")
 
 
 class Layers:
-    """Each layer as a lazy DataFrame: its stored table if there is one, else derived."""
+    """Each layer as a lazy DataFrame: its stored table if that may be reused, else derived."""
 
-    def __init__(self, raw: RawFeeds, warehouse: Warehouse | None = None):
-        self.raw = raw
-        self._warehouse = warehouse
+    def __init__(self, spark: SparkSession, source: str, reuse: Literal["none", "current", "any"]):
+        self.raw = RawFeeds.read(spark, source)
+        self._source = Warehouse(spark, source)
+        self._reuse = reuse
         self._stored: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_feeds(cls, spark: SparkSession, source: str) -> Self:
-        """Layers that are all derived afresh from the raw feeds. Builds start from these."""
-        return cls(RawFeeds.read(spark, source))
+    def from_feeds(cls, spark: SparkSession, source: str, before: date | None = None) -> Self:
+        """Layers derived afresh from all drops, or those `before` a day, for builds and checks."""
+        layers = cls(spark, source, "none")
+        layers.raw = layers.raw if before is None else layers.raw.before(before)
+        return layers
 
     @classmethod
     def open(cls, spark: SparkSession, source: str) -> Self:
-        """Layers that reuse whatever a build has stored at `source`. Reports start from these."""
-        return cls(RawFeeds.read(spark, source), Warehouse(spark, source))
+        """Layers for reports. A stored one is reused unless the feeds have changed since."""
+        return cls(spark, source, "current")
+
+    @classmethod
+    def as_stored(cls, spark: SparkSession, source: str) -> Self:
+        """Layers that reuse whatever is stored, however old, for jobs that examine just that."""
+        return cls(spark, source, "any")
 
     def service_points(self) -> DataFrame:
         return self._layer(
@@ -64,10 +73,21 @@ class Layers:
 
     def unlinked_intervals(self) -> DataFrame:
         """The readings without their service point, which saves deriving them the meter join."""
-        return self._layer(
-            STANDARDIZED_TABLES[INTERVALS],
-            lambda: standardize.reduced_readings(self.raw, keep_first, linked=False),
-        ).drop("service_point_id")
+        return self.intervals_to_link().drop("service_point_id")
+
+    def intervals_to_link(self) -> DataFrame:
+        """The readings before the meter join, so that a job can shrink them and then `link`."""
+
+        def derive() -> DataFrame:
+            readings = standardize.reduced_readings(self.raw, keep_first, linked=False)
+            return readings.select(*INTERVAL_COLUMNS)
+
+        return self._layer(STANDARDIZED_TABLES[INTERVALS], derive)
+
+    def link(self, rows: DataFrame) -> DataFrame:
+        """Complete the service points of what a job has made of `intervals_to_link`."""
+        is_linked = self._is_stored(STANDARDIZED_TABLES[INTERVALS])
+        return rows if is_linked else standardize.link(rows, self.raw)
 
     def standardized(self) -> dict[str, DataFrame]:
         return {
@@ -80,8 +100,16 @@ class Layers:
         self, access_level: str = EXTERNAL, attributes: Sequence[str] = USAGE_FACT_COLUMNS
     ) -> DataFrame:
         """The fact, with at least the wanted attributes of meter and location."""
-        derive = partial(usage_fact, access_level=access_level, attributes=attributes)
-        return self._layer(_fact_table(access_level), lambda: derive(**self.standardized()))
+
+        def derive() -> DataFrame:
+            dimensions = self.service_points(), self.meters()
+            joins_meters = not METER_ATTRIBUTES.keys().isdisjoint(attributes)
+            if not joins_meters or self._is_stored(STANDARDIZED_TABLES[INTERVALS]):
+                return usage_fact(*dimensions, self.intervals(), access_level, attributes)
+            readings, to_link = self.intervals_to_link(), linked_through_meters(self.raw.feeds)
+            return usage_fact(*dimensions, readings, access_level, attributes, to_link)
+
+        return self._layer(_fact_table(access_level), derive)
 
     def daily_summary(self, on: date | None = None) -> DataFrame:
         """The whole summary, or that of one UTC day, for which no other day is read or shuffled."""
@@ -95,42 +123,45 @@ class Layers:
         summary = with_usage_date(self._layer(DAILY_SUMMARY_TABLE, derive))
         return of_day(summary, F.col("usage_date"))
 
-    def pin_standardized(self, interval_columns: Sequence[str]) -> None:
-        """Derive the standardized tables once, for a job that passes over them many times."""
-        derivations = {
+    def pin_intervals(self, columns: Sequence[str]) -> None:
+        """Derive these columns of the readings once, for a job that passes over them many times."""
+        self._pin(STANDARDIZED_TABLES[INTERVALS], lambda: self.intervals().select(*columns))
+
+    def pin_daily_summary(self) -> None:
+        self._pin(DAILY_SUMMARY_TABLE, self.daily_summary)
+
+    def store_standardized(self, warehouse: Warehouse, *entities: str) -> None:
+        """Write the tables of the named entities, or else all three."""
+        layers = {
             SERVICE_POINTS: self.service_points,
             METERS: self.meters,
-            INTERVALS: lambda: self.intervals().select(*interval_columns),
+            INTERVALS: self.intervals,
         }
-        pins = [
-            partial(self._pin, STANDARDIZED_TABLES[entity], derive)
-            for entity, derive in derivations.items()
+        writes = [
+            partial(self._store, warehouse, STANDARDIZED_TABLES[entity], layers[entity]())
+            for entity in entities or layers
         ]
-        run_together(self.raw.spark, pins)
+        run_together(warehouse.spark, writes)
 
-    def pin_daily_summary(self) -> None:
-        self._pin(DAILY_SUMMARY_TABLE, self.daily_summary)
+    def store_usage_fact(self, warehouse: Warehouse, access_level: str = EXTERNAL) -> None:
+        """Write the fact by month. The unmasked one has its own folder, to be granted apart."""
+        month = utc_month("interval_start_ts")
+        fact = self.usage_fact(access_level).withColumn("usage_month", month)
+        self._store(warehouse, _fact_table(access_level), fact, ["usage_month"])
 
-    def store_standardized(self, warehouse: Warehouse, batch: str | None = None) -> None:
-        tables = {STANDARDIZED_TABLES[entity]: rows for entity, rows in self.standardized().items()}
-        warehouse.replace_all(tables, batch)
-        self._stored.update({name: warehouse.read(name) for name in tables})
+    def store_daily_summary(self, warehouse: Warehouse) -> None:
+        summary = laid_out_for_storage(summarize(self.intervals()))
+        self._store(warehouse, DAILY_SUMMARY_TABLE, summary, DAILY_SUMMARY_PARTITIONS)
 
-    def store_usage_fact(
-        self, warehouse: Warehouse, access_level: str = EXTERNAL, batch: str | None = None
+    def _store(
+        self, warehouse: Warehouse, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> None:
-        """Write the fact. The unmasked one goes to a folder of its own, to be granted apart."""
-        name = _fact_table(access_level)
-        table = monthly_table(warehouse, name)
-        table.replace(with_usage_month(self.usage_fact(access_level)), batch)
+        """Write a layer with a note of its feeds, unless it is being reused from just there."""
+        table = warehouse.table(name, partition_by)
+        if warehouse.location != self._source.location or not self._is_stored(name):
+            table.replace(rows, note=None if warehouse.is_scratch else self._fingerprint)
         self._stored[name] = table.read()
 
-    def store_daily_summary(self, warehouse: Warehouse, batch: str | None = None) -> None:
-        table = daily_summary_table(warehouse)
-        summary = summarize(self.usage_fact(attributes=()))
-        table.replace(laid_out_for_storage(summary), batch)
-        self._stored[DAILY_SUMMARY_TABLE] = table.read()
-
     def _standardized(
         self, entity: str, derive: Callable[[RawFeeds], DataFrame], utility_id: str | None
     ) -> DataFrame:
@@ -142,18 +173,22 @@ class Layers:
         self._stored[name] = self._layer(name, lambda: materialize(derive()))
 
     def _layer(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
-        if name not in self._stored and self._warehouse and self._warehouse.table(name).exists():
-            self._stored[name] = self._warehouse.read(name)
-        return self._stored[name] if name in self._stored else derive()
-
-
-def monthly_table(warehouse: Warehouse, name: str) -> Table:
-    """A table partitioned by `usage_month`, so that queries and merges skip the other months."""
-    return warehouse.table(name, partition_by=["usage_month"])
-
-
-def with_usage_month(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("usage_month", utc_month("interval_start_ts"))
+        return self._stored[name] if self._is_stored(name) else derive()
+
+    def _is_stored(self, name: str) -> bool:
+        if name not in self._stored and self._reuse != "none":
+            table = self._source.table(name)
+            if table.exists() and (self._reuse == "any" or self._is_current(table)):
+                self._stored[name] = table.read()
+        return name in self._stored
+
+    def _is_current(self, table: Table) -> bool:
+        """A source without feeds has nothing newer than its stored layers."""
+        return self._fingerprint in (None, table.note())
+
+    @cached_property
+    def _fingerprint(self) -> str | None:
+        return feed_files_fingerprint(self.raw.spark, self._source.location)
 
 
 def daily_summary_table(warehouse: Warehouse) -> Table:

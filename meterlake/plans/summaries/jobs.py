@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.periods import DAY, Period
 from meterlake.operators.frames import preview
+from meterlake.operators.standardize import linked_through_meters
 from meterlake.operators.summary import SUMMARY_COLUMNS, SUMMARY_KEY, summarize, summarize_periods
-from meterlake.operators.usage import USAGE_FACT_COLUMNS
+from meterlake.operators.usage import USAGE_FACT_COLUMNS, usage_fact
 from meterlake.plans.layers import Layers
 from meterlake.sources.feeds import SUB_DAILY_UTILITY
 
@@ -63,5 +64,8 @@ def summary_preview(spark: SparkSession, source: str, rows: int = 5) -> DataFram
 
 def usage_fact_preview(spark: SparkSession, source: str, rows: int = 5) -> DataFrame:
     """Show the masked usage fact's size and the first readings to arrive, as a similar check."""
-    fact = Layers.open(spark, source).usage_fact().select(*USAGE_FACT_COLUMNS, "arrival_seq")
-    return preview(fact, ["utility_id", "arrival_seq"], rows).drop("arrival_seq")
+    layers = Layers.open(spark, source)
+    first = preview(layers.intervals_to_link(), ["utility_id", "arrival_seq"], rows)
+    to_link = linked_through_meters(layers.raw.feeds)
+    fact = usage_fact(layers.service_points(), layers.meters(), first, to_link=to_link)
+    return fact.select("row_position", *USAGE_FACT_COLUMNS, "total_rows")

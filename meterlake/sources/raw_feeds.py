@@ -8,6 +8,7 @@ A source location holds each feed in one of three forms, tried in this order:
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from functools import cache, partial
 from typing import Self
 
@@ -65,6 +66,11 @@ class RawFeeds:
         feeds = [feed for feed in self.feeds if feed.utility_id in utility_ids]
         return type(self)(self.spark, feeds, self._open)
 
+    def before(self, day: date) -> Self:
+        """The feeds as they were until the drops of `day` came."""
+        earlier = F.col("drop_date") < day
+        return type(self)(self.spark, self.feeds, lambda feed: self[feed].where(earlier))
+
     @property
     def utility_ids(self) -> list[str]:
         return list(dict.fromkeys(feed.utility_id for feed in self.feeds))
@@ -89,6 +95,18 @@ def conform(rows: DataFrame, feed: Feed) -> DataFrame:
     return rows.toDF(*names).select(*feed.receipt_types, *own_columns)
 
 
+def feed_files_fingerprint(spark: SparkSession, source: str) -> str | None:
+    """Changes whenever a file of a feed at `source` does. None if the source holds no feed."""
+    folder = Folder(spark, source)
+    forms = [(feed.landing_table, feed.csv_path, feed.parquet_path) for feed in FEEDS]
+    paths = [f"{folder.path}/{name}" for names in forms for name in names if folder.holds(name)]
+    if not paths:
+        return None
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    checksum = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return "{} files with checksum {}".format(*files.agg(F.count("*"), checksum).first())
+
+
 def _read_feed(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
     landed = Warehouse(spark, source).table(feed.landing_table)
     if landed.exists():

@@ -1,17 +1,17 @@
 """Properties of the physical plans that matter at scale and that no result would reveal."""
 
 import re
+from datetime import date
 
 import pytest
 
 from meterlake.catalog import JOBS
-from meterlake.check_sql import check_sql
 from meterlake.operators import dedup, standardize
 from meterlake.plans.builds.jobs import build_daily_summary
 from meterlake.plans.layers import Layers
+from meterlake.plans.quality.report import QualityReport
 from meterlake.sources.raw_feeds import RawFeeds
-from tests.awkward import write_awkward_source
-from tests.comparison import assert_same_rows, run_sql
+from meterlake.sources.scratch import Scratch
 from tests.feeds import daily_reading, reading, write_source
 
 
@@ -39,23 +39,45 @@ def test_a_hot_meters_repeats_are_dropped_before_the_only_shuffle(spark, tmp_pat
     assert any("Partial" in step for step in steps(plan, "WindowGroupLimit"))
 
 
-@pytest.mark.parametrize("rule", [dedup.keep_first, dedup.keep_corrected, dedup.repeated_readings])
-def test_even_feeds_are_shuffled_once_and_by_meter(spark, tmp_path, rule):
-    source = write_source(
-        tmp_path,
-        utility1_intervals=[reading(meter=str(number)) for number in range(200)],
-        utility2_intervals=[daily_reading(meter=str(number)) for number in range(200)],
-    )
-    plan = plan_of(standardize.reduced_readings(RawFeeds.read(spark, source), rule, linked=False))
-    keys = [re.findall(r"(\w+)#", key) for key in re.findall(r"hashpartitioning\((.*?)\)", plan)]
-    assert keys == [["service_point_id", "meter_id"], ["meter_id"]]
+@pytest.mark.parametrize("rule", [dedup.keep_first, dedup.keep_last, dedup.keep_corrected])
+def test_each_feed_is_shuffled_once_and_not_scanned_beforehand(spark, source, rule):
+    raw = RawFeeds.read(spark, source)
+    raw.items("intervals")
+    jobs_before = spark.sparkContext.statusTracker().getJobIdsForGroup()
+    plan = plan_of(standardize.reduced_readings(raw, rule, linked=False))
+    assert len(steps(plan, "Exchange")) == 2
+    assert set(spark.sparkContext.statusTracker().getJobIdsForGroup()) <= set(jobs_before)
 
 
-@pytest.mark.parametrize("job", ["summary_hourly", "duplicate_conflicts", "dedup_rule_impact"])
-def test_shuffling_by_meter_changes_no_result(spark, tmp_path, monkeypatch, job):
-    monkeypatch.setattr(standardize, "has_hot_key", lambda rows, key: False)
-    source = write_awkward_source(tmp_path)
-    assert_same_rows(JOBS[job](spark, source), run_sql(check_sql(job), source))
+def test_the_fact_takes_link_and_attributes_from_one_meter_join(spark_without_broadcast, source):
+    plan = plan_of(Layers.from_feeds(spark_without_broadcast, source).usage_fact())
+    assert len(steps(plan, "SortMergeJoin")) == 2
+    assert len(steps(plan, "Scan")) == 6
+
+
+def test_a_preview_enriches_only_the_rows_that_it_shows(spark_without_broadcast, source):
+    plan = plan_of(JOBS["usage_fact_preview"](spark_without_broadcast, source))
+    assert len(steps(plan, "SortMergeJoin")) == 2
+    assert plan.index("SortMergeJoin") < plan.index("TakeOrderedAndProject")
+
+
+def test_the_snapshots_sections_read_tallies_and_never_a_feed(spark_without_broadcast, source):
+    with Scratch(spark_without_broadcast) as scratch:
+        report = QualityReport(Layers.from_feeds(spark_without_broadcast, source))
+        scans = "".join(steps(plan_of(report.snapshot(scratch)), "Scan"))
+    assert "row_count" in scans
+    assert not re.search("utility[12]_|interval_start_ts|arrival_seq", scans)
+
+
+def test_a_lookup_opens_only_its_own_partitions_and_pushes_the_id_down(spark, tmp_path):
+    rows = [reading(at=f"2024-01-0{day}T10:00:00Z") for day in (1, 2, 3)]
+    source = write_source(tmp_path, utility1_intervals=rows, utility2_intervals=[daily_reading()])
+    build_daily_summary(spark, source, source)
+    request = ("UTILITY1", "SP-1", date(2023, 12, 31), date(2024, 1, 1))
+    answer = JOBS["location_usage_lookup"](spark, source, *request)
+    (file,) = answer.inputFiles()
+    assert "usage_date=2024-01-01/utility_id=UTILITY1" in file
+    assert "EqualTo(service_point_id,SP-1)" in plan_of(answer)
 
 
 def test_a_filter_on_the_start_does_not_parse_it_again(spark, source):
