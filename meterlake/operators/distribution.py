@@ -1,7 +1,6 @@
 """How reading values are distributed, and which lie out of range: exactly or by sketch."""
 
 import math
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +15,12 @@ _QUARTILES = (0.25, 0.75)
 
 
 class ValueDistribution:
-    """Exact statistics of all readings' values, from a single pass over the readings."""
+    """Exact statistics of all readings' values, from their stored `value_counts`."""
 
-    def __init__(self, readings: DataFrame):
-        self._counts = value_counts(readings)
+    def __init__(self, counts: DataFrame):
+        self._counts = counts
+        found = exact_quantiles(counts, (), (0.25, 0.5, 0.75)).first().quantiles
+        self._quartiles = [F.lit(one).cast("double") for one in found or (None, None, None)]
 
     def profile(self) -> DataFrame:
         """Range, mean, median, zeros and negatives. Shares count readings without a value too."""
@@ -49,11 +50,6 @@ class ValueDistribution:
             percent(outliers, total("frequency")).alias("outlier_pct"),
         )
 
-    @cached_property
-    def _quartiles(self) -> list[Column]:
-        found = exact_quantiles(self._counts, (), (0.25, 0.5, 0.75)).first().quantiles
-        return [F.lit(quartile).cast("double") for quartile in found or (None, None, None)]
-
 
 def series_outliers(readings: DataFrame) -> DataFrame:
     """The readings that lie outside the fences of their own meter and channel."""

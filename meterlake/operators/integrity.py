@@ -1,7 +1,8 @@
 """Keys and links between readings, meters and service points.
 
 Wherever only counts are wanted, readings are aggregated per id before they meet a dimension.
-These joins then have one row per id on both sides, however the readings are skewed.
+These joins then have one row per id on both sides, however the readings are skewed. These counts
+can also be taken from `quality.reading_tallies` in place of the readings.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.measures import percent, total, usage_total
 from meterlake.model import INTERVALS, METER_KEY, METERS, SERVICE_POINT_KEY, SERVICE_POINTS
-from meterlake.operators.frames import stack
+from meterlake.operators.frames import stack, weight_of
 from meterlake.operators.joins import flag_listed
 from meterlake.operators.privacy import mask
 from meterlake.operators.quality import per_utility, row_counts
@@ -190,7 +191,7 @@ def unread_service_points(
 
 
 def _rows_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*key).agg(F.count("*").alias("row_count"))
+    return rows.groupBy(*key).agg(F.sum(weight_of(rows)).alias("row_count"))
 
 
 def _start_range() -> list[Column]:

@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.frames import stack
+from meterlake.functions.measures import total
+from meterlake.operators.frames import stack, weight_of
 
 INTERNAL = "internal"
 EXTERNAL = "external"
@@ -44,15 +45,21 @@ def mask(rows: DataFrame, access_level: str = EXTERNAL) -> DataFrame:
 
 
 def exposure(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and protected column, the filled cells and those that are not in masked form."""
+    """Per table and protected column, the filled cells and those that are not in masked form.
+
+    A table may be given as tallies, whose cells count `row_count` times.
+    """
 
     def audit(table_name: str, rows: DataFrame) -> DataFrame:
+        def cells(condition: Column) -> Column:
+            return total(F.when(condition, weight_of(rows)))
+
         findings = [
             F.struct(
                 F.lit(name).alias("column_name"),
                 F.lit(pii_class).alias("pii_class"),
-                F.count(name).alias("filled_count"),
-                F.count_if(~_looks_masked(F.col(name), pii_class)).alias("exposed_count"),
+                cells(F.col(name).isNotNull()).alias("filled_count"),
+                cells(~_looks_masked(F.col(name), pii_class)).alias("exposed_count"),
             )
             for name, pii_class in PII_CLASSES.items()
             if name in rows.columns

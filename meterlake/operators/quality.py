@@ -9,15 +9,18 @@ from pyspark.sql.types import TimestampType
 
 from meterlake.functions import cells
 from meterlake.functions.measures import percent, total, usage_total
-from meterlake.functions.times import MICROS_PER_SECOND, whole_days_between
-from meterlake.model import ALL, EARLIEST_PLAUSIBLE_START, INTERVALS
-from meterlake.operators.frames import stack
+from meterlake.functions.times import MICROS_PER_SECOND, utc_date, whole_days_between
+from meterlake.model import ALL, INTERVALS, SERVICE_POINT_KEY, UNKNOWN_SERVICE_POINT
+from meterlake.operators.frames import stack, weight_of
 from meterlake.sources.raw_feeds import RawFeeds
 
 # How far two sums of the same usage may differ, absolutely and as a share, through rounding.
 _BALANCE_TOLERANCE = 1e-3
 _BALANCE_RELATIVE_TOLERANCE = 1e-9
 
+_TALLY_KEY = (*SERVICE_POINT_KEY, "meter_id", "usage_date")
+_METRIC_KEY = ("section", "subject", "metric")
+
 
 def per_utility(
     partial_figures: Sequence[DataFrame],
@@ -36,7 +39,7 @@ def per_utility(
 
 
 def row_counts(rows: DataFrame, name: str = "row_count") -> DataFrame:
-    return rows.groupBy("utility_id").agg(F.count("*").alias(name))
+    return rows.groupBy("utility_id").agg(F.sum(weight_of(rows)).alias(name))
 
 
 def layer_counts(layers: Mapping[str, DataFrame], utility_ids: Sequence[str]) -> DataFrame:
@@ -65,17 +68,25 @@ def column_volumes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def completeness(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, its nulls and the share of filled cells. Columns the table lacks are skipped."""
+    """Per column, its nulls and the share of filled cells. Columns the table lacks are skipped.
+
+    The table may be `reading_tallies`, which have counted the starts and values already.
+    """
+    counted = {"interval_start_ts": "start_count", "value": "value_count"}
+    filled = {name: count for name, count in counted.items() if count in rows.columns}
+    for name in set(columns) & set(rows.columns):
+        filled[name] = F.when(F.col(name).isNotNull(), weight_of(rows))
+    cells = total(weight_of(rows))
     return _per_column(
         rows,
         {
             name: [
-                (F.count("*") - F.count(name)).alias("null_count"),
-                percent(F.count(name), F.count("*")).alias("filled_pct"),
-                (F.count(name) < F.count("*")).alias("incomplete"),
+                (cells - total(filled[name])).alias("null_count"),
+                percent(total(filled[name]), cells).alias("filled_pct"),
+                (total(filled[name]) < cells).alias("incomplete"),
             ]
             for name in columns
-            if name in rows.columns
+            if name in filled
         },
     )
 
@@ -120,15 +131,49 @@ def parse_failures(raw: RawFeeds) -> DataFrame:
     )
 
 
-def time_range(readings: DataFrame, cutoff: datetime = EARLIEST_PLAUSIBLE_START) -> DataFrame:
-    """The first and last start, and how many starts are null or earlier than `cutoff`."""
-    start = F.col("interval_start_ts")
-    return readings.agg(
+def reading_tallies(readings: DataFrame, cutoff: datetime, by_value: bool = False) -> DataFrame:
+    """The readings as one row per meter, service point and day, from which reports can count.
+
+    With `by_value`, the same pass also tallies them per `value`, in rows marked `of_value`.
+    """
+    start, value = F.col("interval_start_ts"), F.col("value")
+    figures = [
+        F.count("*").alias("row_count"),
+        F.count(value).alias("value_count"),
+        F.count_if(value < 0).alias("negative_count"),
+        F.sum(value).alias("usage"),
+        F.max(value).alias("peak"),
+        F.count(start).alias("start_count"),
+        F.count_if(start < cutoff).alias("early_starts"),
         F.min(start).alias("first_start"),
         F.max(start).alias("last_start"),
-        whole_days_between(F.min(start), F.max(start)).alias("span_days"),
-        F.count_if(start.isNull()).alias("null_starts"),
-        F.count_if(start < cutoff).alias("early_starts"),
+    ]
+    dated = readings.withColumn("usage_date", utc_date(start))
+    if not by_value:
+        return dated.groupBy(*_TALLY_KEY).agg(*figures)
+    both = dated.groupingSets([_TALLY_KEY, ["value"]], *_TALLY_KEY, "value")
+    return both.agg((F.grouping("value") == 0).alias("of_value"), *figures)
+
+
+def tallied_days(tallies: DataFrame) -> DataFrame:
+    """From linked `reading_tallies`, the rows of the daily summary with their total and peak."""
+    return (
+        tallies.dropna(subset="usage_date")
+        .fillna({"service_point_id": UNKNOWN_SERVICE_POINT})
+        .groupBy(*SERVICE_POINT_KEY, "usage_date")
+        .agg(usage_total("usage").alias("total_usage"), F.max("peak").alias("peak_usage_value"))
+    )
+
+
+def time_range(tallies: DataFrame) -> DataFrame:
+    """From `reading_tallies`, the first and last start, and how many are null or too early."""
+    first, last = F.min("first_start"), F.max("last_start")
+    return tallies.agg(
+        first.alias("first_start"),
+        last.alias("last_start"),
+        whole_days_between(first, last).alias("span_days"),
+        (total("row_count") - total("start_count")).alias("null_starts"),
+        total("early_starts").alias("early_starts"),
     )
 
 
@@ -168,6 +213,52 @@ def as_metrics(section: str, report: DataFrame, key: Sequence[str] = ()) -> Data
     ).unpivot(["section", "subject"], metrics, "metric", "metric_value")
 
 
+def metric_changes(old: DataFrame, new: DataFrame, tolerance: float) -> DataFrame:
+    """The `as_metrics` rows that were added, removed, or changed by more than `tolerance`."""
+    before, after = (
+        rows.select(*_METRIC_KEY, F.struct("metric_value").alias(age))
+        for age, rows in {"old": old, "new": new}.items()
+    )
+    was, now = F.col("old.metric_value"), F.col("new.metric_value")
+    kind = (
+        F.when(F.col("old").isNull(), "added")
+        .when(F.col("new").isNull(), "removed")
+        .when(was.eqNullSafe(now) | (F.abs(now - was) <= tolerance), None)
+        .otherwise("changed")
+    )
+    figures = {"change_kind": kind, "old_value": was, "new_value": now, "delta": now - was}
+    compared = before.join(after, list(_METRIC_KEY), "full").withColumns(figures)
+    return compared.dropna(subset="change_kind").drop("old", "new")
+
+
+def layer_figures(
+    service_points: DataFrame,
+    meters: DataFrame,
+    fact: DataFrame,
+    daily_summary: DataFrame,
+    utility_ids: Sequence[str],
+) -> DataFrame:
+    """Per utility: each layer's rows, the fact rows that lack a link, and the summary's sums."""
+    links = {"unlinked": "service_point_id", "untyped": "meter_type", "unlocated": "zip"}
+    gaps = {f"{gap}_rows": F.count_if(F.col(name).isNull()) for gap, name in links.items()}
+    in_fact = fact.groupBy("utility_id").agg(
+        F.count("*").alias("fact_rows"), *(count.alias(name) for name, count in gaps.items())
+    )
+    in_summary = daily_summary.groupBy("utility_id").agg(
+        F.count("*").alias("summary_rows"),
+        F.sum("interval_count").alias("interval_count"),
+        F.sum("total_usage").alias("total_usage"),
+        F.sum("peak_usage_value").alias("peak_sum"),
+    )
+    listed = [row_counts(service_points, "service_points"), row_counts(meters, "meters")]
+    counts = ("service_points", "meters", "fact_rows", "summary_rows", *gaps, "interval_count")
+    figures = [
+        *(total(name).alias(name) for name in counts),
+        *(usage_total(name).alias(name) for name in ("total_usage", "peak_sum")),
+    ]
+    return per_utility([*listed, in_fact, in_summary], utility_ids, figures, with_total=False)
+
+
 def reconciliation(
     raw_readings: DataFrame,
     intervals: DataFrame,

@@ -7,7 +7,9 @@ from meterlake.model import SERVICE_POINT_KEY
 from meterlake.operators import privacy, rollups
 from meterlake.operators.frames import stack
 from meterlake.operators.privacy import EXTERNAL, INTERNAL
+from meterlake.operators.usage import usage_fact
 from meterlake.plans.layers import Layers
+from meterlake.sources.scratch import materialize
 from meterlake.sources.warehouse import Warehouse
 
 REGIONAL_USAGE_TABLE = "experience/usage_by_zip3"
@@ -43,14 +45,14 @@ def mask_service_points(
 def pii_column_audit(spark: SparkSession, source: str) -> DataFrame:
     """Count, per published table and protected column, the cells that are still exposed."""
     layers = Layers.open(spark, source)
-    layers.pin_standardized([*SERVICE_POINT_KEY, "arrival_seq"])
-    return privacy.exposure(
-        {
-            "service_points": layers.service_points(),
-            "usage_internal": layers.usage_fact(INTERNAL, privacy.pii_columns()),
-            "usage_external": layers.usage_fact(EXTERNAL, privacy.pii_columns()),
-        }
-    )
+    per_meter = layers.intervals_to_link().groupBy(*SERVICE_POINT_KEY, "meter_id")
+    tallies = materialize(layers.link(per_meter.agg(F.count("*").alias("row_count"))))
+    places, meters = layers.service_points(), layers.meters()
+    facts = {
+        f"usage_{level}": usage_fact(places, meters, tallies, level, privacy.pii_columns())
+        for level in (INTERNAL, EXTERNAL)
+    }
+    return privacy.exposure({"service_points": places, **facts})
 
 
 def masked_group_sizes(spark: SparkSession, source: str, smallest_safe_size: int = 5) -> DataFrame:

@@ -1,7 +1,8 @@
 """Quality jobs. Their findings are rows of a table; none of them fails a run or drops data."""
 
 import logging
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,13 @@ from pyspark.sql import functions as F
 from meterlake.model import EARLIEST_PLAUSIBLE_START, INTERVALS
 from meterlake.operators import coverage, deliveries, distribution, integrity, quality, standardize
 from meterlake.operators.summary import SUMMARY_INPUT_COLUMNS
+from meterlake.operators.value_ranges import RangeLimits, range_verdicts
 from meterlake.plans.layers import Layers
 from meterlake.plans.quality.report import QualityReport
+from meterlake.session import run_together
 from meterlake.sources.feeds import REPEATING_UTILITY
 from meterlake.sources.raw_feeds import RawFeeds
+from meterlake.sources.scratch import Scratch
 from meterlake.sources.warehouse import Warehouse
 
 SNAPSHOTS_TABLE = "quality/snapshots"
@@ -22,6 +26,9 @@ RECONCILIATION_TABLE = "quality/reconciliation"
 GATE_VERDICTS_TABLE = "quality/gate_verdicts"
 PROMOTED_READINGS_TABLE = "official/promoted_deliveries"
 BLOCKED_READINGS_TABLE = "quarantine/blocked_deliveries"
+RANGE_VERDICTS_TABLE = "quality/range_verdicts"
+IN_RANGE_READINGS_TABLE = "official/in_range_deliveries"
+OUT_OF_RANGE_READINGS_TABLE = "quarantine/out_of_range_deliveries"
 
 _log = logging.getLogger(__name__)
 
@@ -29,17 +36,42 @@ _log = logging.getLogger(__name__)
 def dq_snapshot(
     spark: SparkSession, source: str, output: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
-    """Store all quality sections as one long table under `run_time`, next to earlier runs."""
-    run = (run_time or datetime.now(UTC)).astimezone(UTC).strftime("%Y%m%dT%H%M%SZ")
-    metrics = QualityReport(_pinned_layers(spark, source)).snapshot()
-    snapshots = Warehouse(spark, output).table(SNAPSHOTS_TABLE, partition_by=["run_time"])
-    snapshots.replace_partitions(metrics.withColumn("run_time", F.lit(run)).hint("rebalance"))
-    return snapshots.read().where(F.col("run_time") == run).drop("run_time")
+    """Store all quality sections as one long table under `run_time`, next to earlier runs.
+
+    Every section describes the same build, made afresh from the feeds.
+    """
+    warehouse, run_time = Warehouse(spark, output), run_time or datetime.now(UTC)
+    _store_snapshot(warehouse, Layers.from_feeds(spark, source), run_time)
+    return _stored_snapshot(warehouse, run_time)
+
+
+def dq_snapshot_changes(
+    spark: SparkSession, source: str, output: str | None = None, since: date = date(2024, 4, 1)
+) -> DataFrame:
+    """List the quality metrics that the drops from `since` on have moved, for release notes.
+
+    A snapshot without those drops and one with them are stored, a second apart, and compared.
+    """
+    warehouse, now = Warehouse(spark, output), datetime.now(UTC)
+    builds = {
+        now - timedelta(seconds=1): Layers.from_feeds(spark, source, before=since),
+        now: Layers.from_feeds(spark, source),
+    }
+    run_together(spark, [partial(_store_snapshot, warehouse, builds[run], run) for run in builds])
+    return compare_snapshots(spark, warehouse.location, *builds)
+
+
+def compare_snapshots(
+    spark: SparkSession, source: str, old_run: datetime, new_run: datetime, tolerance: float = 1e-6
+) -> DataFrame:
+    """List the metrics that differ between any two snapshots in the warehouse `source`."""
+    old, new = (_stored_snapshot(Warehouse(spark, source), run) for run in (old_run, new_run))
+    return quality.metric_changes(old, new, tolerance)
 
 
 def dq_layer_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count the rows of every layer, per utility and in total."""
-    return QualityReport(_pinned_layers(spark, source)).layer_counts()
+    return _report(spark, source).with_stored_tallies().layer_counts()
 
 
 def dq_duplicate_rate(
@@ -78,17 +110,17 @@ def dq_time_range(
     spark: SparkSession, source: str, cutoff: datetime = EARLIEST_PLAUSIBLE_START
 ) -> DataFrame:
     """Report the readings' time range, and the starts that are null or before `cutoff`."""
-    return _report(spark, source).time_range(cutoff)
+    return QualityReport(Layers.open(spark, source), cutoff).time_range()
 
 
 def dq_summary_sanity(spark: SparkSession, source: str) -> DataFrame:
     """Check that the daily summary has rows, and show its size and magnitudes."""
-    return _report(spark, source).summary_sanity()
+    return quality.summary_sanity(Layers.open(spark, source).daily_summary())
 
 
 def dq_issues(spark: SparkSession, source: str) -> DataFrame:
     """List what to raise with the utilities: missing premises, repeats and negative usage."""
-    return QualityReport(_pinned_layers(spark, source)).issues()
+    return _report(spark, source).with_stored_tallies().issues()
 
 
 def parse_failure_report(spark: SparkSession, source: str) -> DataFrame:
@@ -111,7 +143,7 @@ def check_standardized_layer(
 ) -> DataFrame:
     """Run the release checks on keys and meter links; store their verdicts, return violations."""
     warehouse = Warehouse(spark, output)
-    tables = Layers.open(spark, source).standardized()
+    tables = Layers.from_feeds(spark, source).standardized()
     violations = warehouse.store(VIOLATIONS_TABLE, integrity.release_violations(**tables))
     warehouse.table(RELEASE_VERDICTS_TABLE).replace(integrity.release_verdicts(violations))
     return violations
@@ -132,7 +164,8 @@ def reconcile_layers(spark: SparkSession, source: str, output: str | None = None
     The stored table also says whether each utility's figures balance; a warning is logged for
     one whose figures do not.
     """
-    layers = _pinned_layers(spark, source)
+    layers = Layers.as_stored(spark, source)
+    layers.pin_intervals([*SUMMARY_INPUT_COLUMNS, "meter_id"])
     ledger = quality.reconciliation(
         standardize.listings(layers.raw, INTERVALS),
         layers.intervals(),
@@ -158,22 +191,55 @@ def quality_gate(
     counts = deliveries.health_per_meter(standardize.parsed_readings(layers.raw))
     health = deliveries.drop_health(standardize.link(counts, layers.raw), layers.service_points())
     verdicts = warehouse.store(GATE_VERDICTS_TABLE, deliveries.gate_verdicts(health, allowed_rise))
-    readings, promoted = standardize.linked_readings(layers.raw), deliveries.is_promoted(verdicts)
-    warehouse.replace_all(
-        {
-            PROMOTED_READINGS_TABLE: readings.where(promoted),
-            BLOCKED_READINGS_TABLE: readings.where(~promoted),
-        }
-    )
+    _publish(warehouse, layers.raw, verdicts, PROMOTED_READINGS_TABLE, BLOCKED_READINGS_TABLE)
     return verdicts
 
 
-def _report(spark: SparkSession, source: str) -> QualityReport:
-    return QualityReport(Layers.open(spark, source))
+def value_range_gate(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    least_count: int = 100,
+    max_outside_pct: float = 50.0,
+    min_ratio: float = 0.1,
+    max_ratio: float = 10.0,
+) -> DataFrame:
+    """Publish each month's delivery unless a channel's values leave their range, as Wh for kWh do.
 
+    A channel is held against the latest promoted delivery with `least_count` of its values. It
+    fails if its typical value has changed by more than the ratios allow, or if too many values
+    would have been outliers there. Blocked deliveries are stored apart. Returns the verdicts.
+    """
+    warehouse, raw = Warehouse(spark, output), RawFeeds.read(spark, source)
+    limits = RangeLimits(least_count, max_outside_pct, min_ratio, max_ratio)
+    with Scratch(spark) as scratch:
+        judged = range_verdicts(standardize.parsed_readings(raw), limits, scratch)
+        verdicts = warehouse.store(RANGE_VERDICTS_TABLE, judged)
+    _publish(warehouse, raw, verdicts, IN_RANGE_READINGS_TABLE, OUT_OF_RANGE_READINGS_TABLE)
+    return verdicts
 
-def _pinned_layers(spark: SparkSession, source: str) -> Layers:
-    """Layers for a report that measures several of them, all from the same build."""
-    layers = Layers.open(spark, source)
-    layers.pin_standardized([*SUMMARY_INPUT_COLUMNS, "meter_id"])
-    return layers
+
+def _publish(
+    warehouse: Warehouse, raw: RawFeeds, verdicts: DataFrame, official: str, blocked: str
+) -> None:
+    readings, promoted = standardize.linked_readings(raw), deliveries.is_promoted(verdicts)
+    warehouse.replace_all({official: readings.where(promoted), blocked: readings.where(~promoted)})
+
+
+def _store_snapshot(warehouse: Warehouse, layers: Layers, run_time: datetime) -> None:
+    run = _run_name(run_time)
+    with Scratch(warehouse.spark) as scratch:
+        metrics = QualityReport(layers).snapshot(scratch).withColumn("run_time", F.lit(run))
+        warehouse.table(SNAPSHOTS_TABLE).replace_batch(metrics.hint("rebalance"), run)
+
+
+def _stored_snapshot(warehouse: Warehouse, run_time: datetime) -> DataFrame:
+    return warehouse.table(SNAPSHOTS_TABLE).read(_run_name(run_time)).drop("run_time")
+
+
+def _run_name(run_time: datetime) -> str:
+    return run_time.astimezone(UTC).strftime("%Y%m%dT%H%M%SZ")
+
+
+def _report(spark: SparkSession, source: str) -> QualityReport:
+    return QualityReport(Layers.open(spark, source))

@@ -1,7 +1,9 @@
 """The sections of the quality report, all describing the same layers."""
 
+from collections.abc import Callable
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +18,11 @@ from meterlake.model import (
 from meterlake.operators import integrity, quality, standardize
 from meterlake.operators.distribution import ValueDistribution
 from meterlake.operators.frames import stack
+from meterlake.operators.quantiles import value_counts
 from meterlake.plans.layers import Layers
+from meterlake.session import run_together
 from meterlake.sources.feeds import REPEATING_UTILITY
+from meterlake.sources.scratch import Scratch, materialize
 
 # The columns without which a row cannot be linked, placed or counted.
 CRITICAL_COLUMNS = {
@@ -33,35 +38,41 @@ TOLERATED_NEGATIVE_VALUES = 0
 
 
 class QualityReport:
-    """One method per section, and `snapshot` for all of them in one table."""
+    """One method per section, and `snapshot` for all of them in one table.
 
-    def __init__(self, layers: Layers):
+    No section looks at single readings. They read tallies per meter and day, or per value.
+    """
+
+    def __init__(self, layers: Layers, cutoff: datetime = EARLIEST_PLAUSIBLE_START):
         self._layers = layers
+        self._cutoff = cutoff
+        self._kept: dict[str, DataFrame] = {}
 
     def layer_counts(self) -> DataFrame:
-        tables = {
-            **self._layers.standardized(),
-            "product": self._layers.usage_fact(),
-            "experience": self._layers.daily_summary(),
-        }
-        return quality.layer_counts(tables, self._layers.raw.utility_ids)
+        """The fact has exactly one row per reading; `reconcile_layers` checks a stored one."""
+        tallies = self._table(INTERVALS)
+        layers = {**self._tables(), "product": tallies, "experience": quality.tallied_days(tallies)}
+        return quality.layer_counts(layers, self._layers.raw.utility_ids)
 
     def duplicate_rate(self, utility_id: str = REPEATING_UTILITY) -> DataFrame:
-        rows = standardize.listings(self._layers.raw.of_utility(utility_id), INTERVALS)
-        return quality.duplicate_rate(rows, RAW_READING_KEY)
+        def derive() -> DataFrame:
+            rows = standardize.listings(self._layers.raw.of_utility(utility_id), INTERVALS)
+            return quality.duplicate_rate(rows, RAW_READING_KEY)
+
+        return self._once(utility_id, derive)
 
     def referential_integrity(self) -> DataFrame:
-        return integrity.referential_integrity(**self._layers.standardized())
+        return integrity.referential_integrity(**self._tables())
 
     def orphans_by_utility(self) -> DataFrame:
-        return integrity.orphans_by_utility(self._layers.service_points(), self._layers.intervals())
+        return integrity.orphans_by_utility(self._table(SERVICE_POINTS), self._table(INTERVALS))
 
     def completeness(self) -> DataFrame:
         return stack(
             quality.completeness(rows, CRITICAL_COLUMNS[entity]).select(
                 F.lit(entity).alias("table_name"), "*"
             )
-            for entity, rows in self._layers.standardized().items()
+            for entity, rows in self._tables().items()
         )
 
     def value_profile(self) -> DataFrame:
@@ -70,17 +81,15 @@ class QualityReport:
     def value_outliers(self) -> DataFrame:
         return self._values.outliers()
 
-    def time_range(self, cutoff: datetime = EARLIEST_PLAUSIBLE_START) -> DataFrame:
-        return quality.time_range(self._layers.unlinked_intervals(), cutoff)
+    def time_range(self) -> DataFrame:
+        return quality.time_range(self._kept.get(INTERVALS) or self._tallies_to_link())
 
     def summary_sanity(self) -> DataFrame:
-        return quality.summary_sanity(self._layers.daily_summary())
+        return quality.summary_sanity(quality.tallied_days(self._table(INTERVALS)))
 
     def issues(self) -> DataFrame:
-        intervals = self._layers.intervals()
-        unlisted = integrity.orphan_keys(
-            intervals, self._layers.service_points(), ["service_point_id"]
-        )
+        tallies = self._table(INTERVALS)
+        unlisted = integrity.orphan_keys(tallies, self._table(SERVICE_POINTS), ["service_point_id"])
         rules = {
             "missing_service_points": (
                 unlisted.agg(F.count("service_point_id")),
@@ -90,14 +99,35 @@ class QualityReport:
                 self.duplicate_rate().select("duplicate_pct"),
                 TOLERATED_DUPLICATE_PCT,
             ),
-            "negative_values": (
-                intervals.agg(F.count_if(F.col("value") < 0)),
-                TOLERATED_NEGATIVE_VALUES,
-            ),
+            "negative_values": (tallies.agg(F.sum("negative_count")), TOLERATED_NEGATIVE_VALUES),
         }
         return stack(quality.raised_issue(issue, *rule) for issue, rule in rules.items())
 
-    def snapshot(self) -> DataFrame:
+    def with_stored_tallies(self) -> Self:
+        """Tally the readings now, for a section that reads the tallies more than once."""
+        self._kept[INTERVALS] = materialize(self._table(INTERVALS))
+        return self
+
+    def snapshot(self, scratch: Scratch) -> DataFrame:
+        """All sections, from one pass over the readings whose results `scratch` holds."""
+
+        def keep(name: str, rows: Callable[[], DataFrame]) -> None:
+            self._kept[name] = scratch.keep(rows())
+
+        def keep_values(counts: DataFrame) -> None:
+            self._values = ValueDistribution(counts.selectExpr("value", "row_count AS frequency"))
+
+        def keep_readings() -> None:
+            both = scratch.keep(self._tallies_to_link(by_value=True), ["of_value"])
+            link = partial(self._layers.link, both.where("NOT of_value").drop("value", "of_value"))
+            values = partial(keep_values, both.where("of_value"))
+            run_together(spark, [partial(keep, INTERVALS, link), values])
+
+        spark = self._layers.raw.spark
+        small = {entity: partial(self._table, entity) for entity in (SERVICE_POINTS, METERS)}
+        small[REPEATING_UTILITY] = self.duplicate_rate
+        run_together(spark, [keep_readings, *(partial(keep, *one) for one in small.items())])
+
         sections = {
             self.layer_counts: ("layer", "utility_id"),
             self.duplicate_rate: (),
@@ -115,6 +145,22 @@ class QualityReport:
             for section, key in sections.items()
         )
 
+    def _tables(self) -> dict[str, DataFrame]:
+        return {entity: self._table(entity) for entity in (SERVICE_POINTS, METERS, INTERVALS)}
+
+    def _table(self, entity: str) -> DataFrame:
+        """A dimension's critical columns, or the linked tallies of the readings."""
+        if entity == INTERVALS:
+            return self._once(entity, lambda: self._layers.link(self._tallies_to_link()))
+        rows = self._layers.service_points if entity == SERVICE_POINTS else self._layers.meters
+        return self._once(entity, lambda: rows().select("utility_id", *CRITICAL_COLUMNS[entity]))
+
+    def _tallies_to_link(self, by_value: bool = False) -> DataFrame:
+        return quality.reading_tallies(self._layers.intervals_to_link(), self._cutoff, by_value)
+
+    def _once(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        return self._kept[name] if name in self._kept else derive()
+
     @cached_property
     def _values(self) -> ValueDistribution:
-        return ValueDistribution(self._layers.unlinked_intervals())
+        return ValueDistribution(value_counts(self._layers.unlinked_intervals()))

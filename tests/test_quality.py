@@ -1,5 +1,8 @@
+import shutil
 from datetime import UTC, date, datetime
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from meterlake.operators import integrity
@@ -11,6 +14,7 @@ from tests.feeds import (
     APRIL,
     FEBRUARY,
     JANUARY,
+    MARCH,
     add_rows,
     daily_reading,
     reading,
@@ -105,3 +109,63 @@ def test_a_long_reading_covers_the_days_after_it(spark, tmp_path):
         (2, "overlap", 86400),
         (4, "gap", 2 * 86400),
     ]
+
+
+def test_issues_need_no_meter_feed_that_links_nothing(spark, tmp_path):
+    source = write_source(tmp_path / "whole", utility1_intervals=[reading("-1")])
+    unneeded = shutil.ignore_patterns("utility1_meters.parquet")
+    trimmed = shutil.copytree(source, tmp_path / "trimmed", ignore=unneeded)
+    issues = rows_of(jobs.dq_issues(spark, str(trimmed)))
+    assert issues == [("missing_service_points", 1, 0), ("negative_values", 1, 0)]
+
+
+def test_snapshot_changes_list_what_moved_and_swap_with_their_order(spark, tmp_path):
+    rows = [reading("1"), reading("-1", meter="MTR-2", drop_date=APRIL)]
+    source, output = write_source(tmp_path / "in", utility1_intervals=rows), str(tmp_path / "out")
+    changes = {row[:3]: row[3:] for row in rows_of(jobs.dq_snapshot_changes(spark, source, output))}
+    assert changes["layer_counts", "intervals.ALL", "row_count"] == ("changed", 1, 2, 1)
+    assert changes["issues", "negative_values", "threshold"] == ("added", None, 0, None)
+    assert not any(section in ("duplicate_rate", "time_range") for section, _, _ in changes)
+
+    runs = Warehouse(spark, output).table(jobs.SNAPSHOTS_TABLE).batches()
+    old, new = map(datetime.fromisoformat, runs)
+    swapped = {row[:3]: row[3:] for row in rows_of(jobs.compare_snapshots(spark, output, new, old))}
+    assert swapped.keys() == changes.keys()
+    assert swapped["issues", "negative_values", "threshold"] == ("removed", 0, None, None)
+    with pytest.raises(AnalysisException):
+        jobs.compare_snapshots(spark, output, datetime(2020, 1, 1, tzinfo=UTC), new)
+
+
+def test_a_delivery_in_the_wrong_unit_is_blocked_and_is_no_baseline(spark, tmp_path):
+    values = {
+        (JANUARY, "kWh"): ["1", "-2", "3", "0", None],
+        (JANUARY, None): ["5", "5", "5"],
+        (FEBRUARY, "kWh"): ["1000", "2000", "3000"],
+        (FEBRUARY, None): ["5", "5", "5"],
+        (MARCH, "kWh"): ["2", "998"],
+        (APRIL, None): ["5", "6", "6", "6"],
+    }
+    rows = [
+        daily_reading(value, channel=channel, drop_date=day)
+        for (day, channel), cells in values.items()
+        for value in cells
+    ]
+    source, output = write_source(tmp_path / "in", utility2_intervals=rows), tmp_path / "out"
+    verdicts = jobs.value_range_gate(spark, source, output, least_count=3).drop("utility_id")
+
+    january, february, march, april = (date(2024, month, 1) for month in range(1, 5))
+    assert rows_of(verdicts) == [
+        (january, None, 3, 5, None, None, None, False, True),
+        (january, "kWh", 3, 2, None, None, None, False, True),
+        (february, None, 3, 5, january, 1, 0, False, False),
+        (february, "kWh", 3, 2000, january, 1000, 100, True, False),
+        (march, "kWh", 2, 500, january, 250, 50, False, True),
+        (april, None, 4, 6, january, 1.2, 75, True, False),
+    ]
+    published = Warehouse(spark, output).read(jobs.IN_RANGE_READINGS_TABLE)
+    assert rows_of(published.groupBy("drop_date").count()) == [(JANUARY, 8), (MARCH, 2)]
+    assert Warehouse(spark, output).read(jobs.OUT_OF_RANGE_READINGS_TABLE).count() == 10
+
+
+def test_the_range_gate_has_no_verdict_without_values(spark, tmp_path):
+    assert rows_of(jobs.value_range_gate(spark, write_source(tmp_path))) == []
