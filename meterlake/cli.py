@@ -47,10 +47,10 @@ def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--source", required=True, help="where the job's input is")
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        optional = {"default": parameter.default, "help": "default: %(default)s"}
         command.add_argument(
             "--" + parameter.name.replace("_", "-"),
-            default=parameter.default,
-            help="default: %(default)s",
+            **({"required": True} if parameter.default is parameter.empty else optional),
             **_how_to_read(parameter.annotation),
         )
     result = command.add_argument_group("result")
@@ -67,8 +67,6 @@ def _how_to_read(annotation: Any) -> dict[str, Any]:
         return _how_to_read(next(kind for kind in get_args(annotation) if kind is not NoneType))
     if get_origin(annotation) is tuple:
         return {"nargs": "+", "type": get_args(annotation)[0]}
-    if annotation is bool:
-        return {"action": argparse.BooleanOptionalAction}
     return {"type": {date: date.fromisoformat, datetime: _instant}.get(annotation, annotation)}
 
 

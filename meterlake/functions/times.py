@@ -1,5 +1,7 @@
 """UTC time arithmetic that gives the same answer in every session time zone."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,3 +52,8 @@ def utc_wall_clock(instant: Column | str) -> Column:
     """What a UTC clock shows at `instant`, as a timestamp without time zone."""
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
+def days_from(first_day: date, last_day: date) -> list[date]:
+    """All days of a range, both ends included."""
+    return [first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1)]

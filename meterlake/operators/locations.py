@@ -4,6 +4,8 @@ The summary has one row per location and day, however many readings a location h
 medians per location are therefore bounded by the calendar.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,6 +41,20 @@ def daily_profile(daily_summary: DataFrame) -> DataFrame:
     )
 
 
+def each_day(summary_of_location: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """One location's figures for every day of a range; a day without data has null usage."""
+    days = F.sequence(F.lit(first_day), F.lit(last_day))
+    calendar = summary_of_location.sparkSession.tvf.explode(days).toDF("usage_date")
+    interval_count = F.coalesce("interval_count", F.lit(0))
+    extremes = [f"{one}_usage_{part}" for one in ("peak", "pit") for part in ("value", "ts")]
+    return calendar.join(summary_of_location, "usage_date", "left").select(
+        "usage_date",
+        (interval_count > 0).alias("has_data"),
+        interval_count.alias("interval_count"),
+        *(F.when(interval_count > 0, F.col(one)).alias(one) for one in ("total_usage", *extremes)),
+    )
+
+
 def peaks(summary_of_day: DataFrame) -> DataFrame:
     """Each location's highest reading of one day, when it began, and the day's total."""
     return observed_days(summary_of_day).select(

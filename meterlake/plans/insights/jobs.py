@@ -3,21 +3,53 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from meterlake.functions.times import days_from
 from meterlake.operators import load, locations, rollups
-from meterlake.plans.layers import Layers
+from meterlake.plans.layers import Layers, daily_summary_table
 from meterlake.sources.feeds import SUB_DAILY_UTILITY
+from meterlake.sources.warehouse import Warehouse
 
 
-def location_daily_profile(spark: SparkSession, source: str) -> DataFrame:
+def location_usage_lookup(
+    spark: SparkSession,
+    source: str,
+    utility_id: str,
+    service_point_id: str,
+    first_day: date,
+    last_day: date,
+) -> DataFrame:
+    """Give one location's total, peak and pit for each day of a range, from the stored summary.
+
+    Nothing is rebuilt, and only the partitions of that utility and those days are opened.
+    """
+    if last_day < first_day:
+        raise ValueError("The last day is before the first")
+    summary = daily_summary_table(Warehouse(spark, source))
+    wanted = (summary.partition_folder(day, utility_id) for day in days_from(first_day, last_day))
+    rows = _of_location(summary.read_folders(summary.stored_folders(wanted)), service_point_id)
+    ids = F.lit(utility_id).alias("utility_id"), F.lit(service_point_id).alias("service_point_id")
+    return locations.each_day(rows, first_day, last_day).select(*ids, "*")
+
+
+def location_daily_profile(
+    spark: SparkSession, source: str, service_point_id: str | None = None
+) -> DataFrame:
     """Give each location's months day by day, showing days without data as such, never as 0."""
-    return locations.daily_profile(Layers.open(spark, source).daily_summary())
+    summary = Layers.open(spark, source).daily_summary()
+    return locations.daily_profile(_of_location(summary, service_point_id))
 
 
-def peak_on_day(spark: SparkSession, source: str, today: date = date(2024, 3, 16)) -> DataFrame:
-    """Answer "when was peak usage yesterday?" for every location."""
-    yesterday = today - timedelta(days=1)
-    return locations.peaks(Layers.open(spark, source).daily_summary(on=yesterday))
+def peak_on_day(
+    spark: SparkSession,
+    source: str,
+    today: date = date(2024, 3, 16),
+    service_point_id: str | None = None,
+) -> DataFrame:
+    """Answer "when was peak usage yesterday?" for one location, or else for all."""
+    summary = Layers.open(spark, source).daily_summary(on=today - timedelta(days=1))
+    return locations.peaks(_of_location(summary, service_point_id))
 
 
 def lowest_usage_locations(
@@ -63,3 +95,9 @@ def system_peak_contributors(
     """Find each month's hour of highest total load, and the locations that drove it."""
     hourly = load.hourly_energy(Layers.open(spark, source).intervals(utility_id))
     return load.peak_contributors(hourly, count)
+
+
+def _of_location(rows: DataFrame, service_point_id: str | None) -> DataFrame:
+    if service_point_id is None:
+        return rows
+    return rows.where(F.col("service_point_id") == service_point_id)

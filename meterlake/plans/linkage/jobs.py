@@ -3,24 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.model import (
-    INTERVAL_COLUMNS,
-    INTERVALS,
-    METERS,
-    READING_KEY,
-    SERVICE_POINT_KEY,
-    SERVICE_POINTS,
-)
-from meterlake.operators import integrity, meter_links, standardize
-from meterlake.operators.dedup import keep_first
+from meterlake.model import INTERVALS, METERS, READING_KEY
+from meterlake.operators import integrity, meter_links, near_matches, standardize
 from meterlake.operators.frames import stack
-from meterlake.operators.joins import lookup
-from meterlake.plans.incremental.drops import each_drop, latest_day_in, missing_from, staged
+from meterlake.plans.incremental.drops import Intake
+from meterlake.plans.incremental.tables import ReleasedReadings, WaitingReadings
 from meterlake.plans.layers import Layers
 from meterlake.sources.feeds import METER_LISTING_UTILITY
 from meterlake.sources.raw_feeds import RawFeeds
 from meterlake.sources.scratch import materialize
-from meterlake.sources.warehouse import Table, Warehouse
+from meterlake.sources.warehouse import Warehouse
 
 LINKED_READINGS_TABLE = "official/linked_readings"
 UNLINKED_READINGS_TABLE = "quarantine/unlinked_readings"
@@ -51,30 +43,17 @@ def release_quarantined_readings(
 ) -> DataFrame:
     """Hold readings that arrive before their service point, and release them once it is listed.
 
-    New drops are applied in date order. Of one that comes late or has grown, only the readings
-    not seen before are taken. Returns every reading that was ever held.
+    Only new and re-delivered drops are parsed, and only readings that arrive or are released are
+    written. Returns every reading that was ever held.
     """
-    warehouse = Warehouse(spark, output)
-    official = warehouse.table(RELEASED_READINGS_TABLE)
-    quarantine = warehouse.table(WAITING_READINGS_TABLE)
-
-    raw = RawFeeds.read(spark, source)
-    listings = standardize.listings(raw, SERVICE_POINTS)
-    readings = standardize.reduced_readings(raw, keep_first).dropna(subset=["service_point_id"])
-    first_listed = materialize(
-        listings.groupBy(*SERVICE_POINT_KEY).agg(F.min("drop_date").alias("known_from")),
-        partition_by=["known_from"],
-    )
-
-    delivered = stack([listings, standardize.listings(raw, INTERVALS)])
-    drops = missing_from(quarantine, each_drop(delivered))
-    for drop, arrivals in staged(readings.select(*INTERVAL_COLUMNS, "drop_date"), drops):
-        applied_until = latest_day_in(quarantine)
-        if drop.day <= applied_until:
-            seen = stack([official.read(), quarantine.read()])
-            arrivals = arrivals.join(seen, ["utility_id", "arrival_seq"], "left_anti")
-        known = first_listed.where(F.col("known_from") <= max(drop.day, applied_until))
-        _release_known(official, quarantine, arrivals, known, str(drop))
+    warehouse, raw = Warehouse(spark, output), RawFeeds.read(spark, source)
+    official = ReleasedReadings(warehouse, RELEASED_READINGS_TABLE)
+    quarantine = WaitingReadings(warehouse, WAITING_READINGS_TABLE)
+    linking = standardize.linking_feeds(raw)
+    intake = Intake.of(warehouse, service_points=raw, meters=linking, intervals=raw)
+    # Official first: after a stop in between, the readings are still held and none is lost.
+    official.refresh(intake)
+    quarantine.refresh(intake)
 
     released_late = official.read().where(F.col("released_on") > F.col("drop_date"))
     return stack([released_late, quarantine.read()]).select(
@@ -98,6 +77,11 @@ def unused_service_points(spark: SparkSession, source: str) -> DataFrame:
     return integrity.unread_service_points(**Layers.open(spark, source).standardized())
 
 
+def orphan_id_near_matches(spark: SparkSession, source: str) -> DataFrame:
+    """List the unlisted ids that match a listed one but for padding, case or number formatting."""
+    return near_matches.orphan_matches(**Layers.open(spark, source).standardized())
+
+
 def infer_meter_links(spark: SparkSession, source: str) -> DataFrame:
     """Place meters whose feed gives no service point by their readings, flagging doubtful ones."""
     layers = Layers.open(spark, source)
@@ -149,18 +133,5 @@ def meter_site_groups(spark: SparkSession, source: str) -> DataFrame:
     return meter_links.site_groups(links)
 
 
-def _release_known(
-    official: Table, quarantine: Table, arrivals: DataFrame, known: DataFrame, batch: str
-) -> None:
-    """Make the held and the new readings of `known` service points official, and hold the rest."""
-    waiting = arrivals.unionByName(quarantine.read()) if quarantine.exists() else arrivals
-    released = lookup(waiting, known, SERVICE_POINT_KEY, "inner").select(
-        *waiting.columns, F.greatest("drop_date", "known_from").alias("released_on")
-    )
-    # Official first: after a stop in between, the readings are still held and none is lost.
-    official.append(released, batch)
-    quarantine.replace_partitions(lookup(waiting, known, SERVICE_POINT_KEY, "left_anti"), batch)
-
-
 def _premise_history(raw: RawFeeds, utility_id: str) -> DataFrame:
     return meter_links.premise_history(standardize.listings(raw.of_utility(utility_id), METERS))

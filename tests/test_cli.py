@@ -18,7 +18,7 @@ def shared_session(spark, monkeypatch):
         ("peak_on_day --today 2024-05-02", "today", date(2024, 5, 2)),
         ("dq_time_range --cutoff 2021-01-01", "cutoff", datetime(2021, 1, 1, tzinfo=UTC)),
         ("approx_value_quantiles --percents 5 95", "percents", [5, 95]),
-        ("land_raw_feeds --no-multi-line", "multi_line", False),
+        ("land_monthly_drops --drop-date 2024-02-03", "drop_date", date(2024, 2, 3)),
         ("quality_gate --allowed-rise 0.5", "allowed_rise", 0.5),
         ("build_usage_fact", "access_level", "external"),
     ],
@@ -44,3 +44,18 @@ def test_a_failed_check_can_fail_the_command(tmp_path, capsys):
     source = write_source(tmp_path, utility1_intervals=[reading(meter="unlisted")])
     assert cli.main(["release_check_verdicts", "--source", source, "--fail-unless", "passed"]) == 1
     assert "unknown_meter" in capsys.readouterr().out
+
+
+def test_a_null_verdict_fails_the_command():
+    def undecided(spark, source):
+        """A job whose only verdict is null."""
+        return spark.sql("SELECT CAST(NULL AS BOOLEAN) AS passed")
+
+    arguments = ["undecided", "--source", "anywhere", "--fail-unless", "passed"]
+    assert cli.main(arguments, {"undecided": undecided}) == 1
+
+
+def test_a_parameter_without_a_default_is_required(capsys):
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args(["location_usage_lookup", "--source", "anywhere"])
+    assert "required: --utility-id, --service-point-id" in capsys.readouterr().err
