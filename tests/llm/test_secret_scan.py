@@ -16,14 +16,14 @@ from tests.llm.corpus import with_clashing_columns, write_corpus
 ASSIGN = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 BASE = {"assign": (ASSIGN, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
 FRAGMENTS = [
-    *("token", "PassWord", "api_key", "toKen", "=", "=", ": ", '"', " ", "\n", "😀", "é"),
+    *("token", "PassWord", "api_key", "to\u212aen", "=", "=", ": ", '"', " ", "\n", "😀", "é"),
     *("AKIA", "EXAMPLE0", "EXAMPLE", "0123456789ab", "0123456789ab", "abc", "x"),
 ]
 
 
 def brute_force(text: str) -> tuple:
     found = sorted(
-        (match.start(), rank, kind, match.end())
+        (match.start(group), rank, kind, match.end(group))
         for rank, (kind, (pattern, group, least)) in enumerate(BASE.items())
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -50,7 +50,7 @@ def ledger(spark, tmp_path):
 def test_spans_are_those_of_matching_each_text_on_its_own(spark, tmp_path):
     draw = random.Random(1)
     texts = [None, "", "token=token: abcdefgh", "a" * 24 + "pikey=123456", "f" * 1_000_000]
-    texts += ["secret=123456 " * 20_000]
+    texts += ["secret=123456 " * 20_000, f"token: {'f' * 24} token=AKIA{'X' * 16}"]
     texts += ["".join(draw.choices(FRAGMENTS, k=60)) for _ in range(400)] * 2
     found = jobs.secret_findings(spark, write_corpus(tmp_path, documents=list(enumerate(texts))))
     assert rows_of(found) == [(n, *brute_force(text or "")) for n, text in enumerate(texts)]

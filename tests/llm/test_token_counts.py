@@ -15,7 +15,7 @@ from tests.llm.corpus import frame, prose, write_corpus
 
 PIECES = "piece_bpe_32k.model"
 FRAGMENTS = [
-    *("the", "in", "ternation", "al", "'s", "12", "345", ".", ";", "é", "é", "漢字", "😀"),
+    *("the", "in", "ternation", "al", "'s", "12", "345", ".", ";", "é", "e\u0301", "漢字", "😀"),
     *(" ", " ", " ", "  ", "\n", "\r\n", "\t", "\xa0", "▁", "\0", "<s>", "<|endoftext|>"),
 ]
 
