@@ -1,7 +1,9 @@
 """The WARC record format: named header fields, then a block whose length they give."""
 
+import gzip
 import io
 import re
+import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import suppress
@@ -26,7 +28,13 @@ _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _CHUNKED = re.compile(r"^transfer-encoding:.*chunked", re.IGNORECASE | re.MULTILINE)
 _COMPRESSED = re.compile(r"^content-encoding:.*(gzip|deflate)", re.IGNORECASE | re.MULTILINE)
 
+# A gzip header whose one extra field, "sl", holds the member's size and its content's.
+_MEMBER_HEAD = "<4s6xH2sHII"
+_HEAD_BYTES = struct.calcsize(_MEMBER_HEAD)
+_SKIPPABLE = [b"\x1f\x8b\x08\x04", 12, b"sl", 8]
+
 Record = dict[str, Any]
+Wanted = Callable[[Record], bool]
 
 
 def format_record(record: Mapping[str, Any]) -> bytes:
@@ -48,29 +56,65 @@ def format_record(record: Mapping[str, Any]) -> bytes:
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def read_records(
-    stream: BinaryIO, wanted: Callable[[Record], bool], payloads: bool
-) -> Iterator[Record]:
+def compress_record(record: bytes) -> bytes:
+    """A record as a gzip member of its own, whose `sl` field says where the next one starts."""
+    body = zlib.compress(record, level=1, wbits=-zlib.MAX_WBITS)
+    trailer = struct.pack("<II", zlib.crc32(record), len(record))
+    size = _HEAD_BYTES + len(body) + len(trailer)
+    return struct.pack(_MEMBER_HEAD, *_SKIPPABLE, size, len(record)) + body + trailer
+
+
+def read_records(stream: BinaryIO, wanted: Wanted, payloads: bool) -> Iterator[Record]:
     """The records whose headers are `wanted`. The stream seeks past all blocks it does not need."""
-    while line := stream.readline(_LONGEST_LINE):
-        if line.isspace():
-            continue
-        if not line.startswith(b"WARC/"):
-            raise ValueError(f"Expected a WARC record but found {line[:40]!r}")
-        record = _read_headers(stream)
-        length, is_wanted = record["content_length"], wanted(record)
-        if is_wanted and payloads:
-            record |= _decode(stream.read(length), record["content_type"])
-        else:
-            stream.seek(length, io.SEEK_CUR)
-        if not stream.readline(2).isspace():
-            raise ValueError(f"Record {record['record_id']} is not as long as its header says")
+    while record := _read_headers(stream):
+        is_wanted = wanted(record)
+        record |= _read_block(stream, record, decode=is_wanted and payloads)
         if is_wanted:
             yield record
 
 
-def _read_headers(stream: BinaryIO) -> Record:
+def read_compressed_records(file: BinaryIO, wanted: Wanted, payloads: bool) -> Iterator[Record]:
+    """`read_records` for gzip. Where a member gives its size, an unneeded block is not inflated."""
+    start, end = 0, file.seek(0, io.SEEK_END)
+    while start < end:
+        file.seek(start)
+        *marks, size, _ = struct.unpack(_MEMBER_HEAD, file.read(_HEAD_BYTES).ljust(_HEAD_BYTES))
+        file.seek(start)
+        stream = gzip.GzipFile(fileobj=file)
+        if marks != _SKIPPABLE or not 0 < size <= end - start:
+            yield from read_records(stream, wanted, payloads)
+            return
+        record = _read_headers(stream)
+        if record and wanted(record):
+            if payloads:
+                # Inflating the member as a whole also verifies its checksum.
+                file.seek(start)
+                member = io.BytesIO(zlib.decompress(file.read(size), zlib.MAX_WBITS | 16))
+                member.seek(stream.tell())
+                record |= _read_block(member, record, decode=True)
+            yield record
+        start += size
+
+
+def _read_block(stream: BinaryIO, record: Record, decode: bool) -> Record:
+    content = {}
+    if decode:
+        content = _decode(stream.read(record["content_length"]), record["content_type"])
+    else:
+        stream.seek(record["content_length"], io.SEEK_CUR)
+    if not stream.readline(2).isspace():
+        raise ValueError(f"Record {record['record_id']} is not as long as its header says")
+    return content
+
+
+def _read_headers(stream: BinaryIO) -> Record | None:
     """Field names count in any case, lines may be folded, and repeated fields are joined."""
+    while (version := stream.readline(_LONGEST_LINE)).isspace():
+        pass
+    if not version:
+        return None
+    if not version.startswith(b"WARC/"):
+        raise ValueError(f"Expected a WARC record but found {version[:40]!r}")
     headers: dict[str, str] = {}
     name = None
     while line := stream.readline(_LONGEST_LINE).decode(errors="replace").rstrip("\r\n"):

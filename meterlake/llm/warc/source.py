@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame, SparkSession, datasource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from meterlake.llm.warc.records import FIELDS, Record, format_record, read_records
+from meterlake.llm.warc.records import (
+    FIELDS,
+    Record,
+    compress_record,
+    format_record,
+    read_compressed_records,
+    read_records,
+)
 from meterlake.sources.folders import Folder
 
 FILE_BYTES = 128 << 20
@@ -44,19 +51,21 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
     A damaged file fails the job and is named. A folder without archives gives no rows.
 
     Filters on header columns are checked before a payload is read; this turns on the session's
-    `spark.sql.python.filterPushdown.enabled`. Spark remembers pushed filters with the DataFrame
-    that it loaded, so call this once for each query rather than filtering one result in two ways.
+    `spark.sql.python.filterPushdown.enabled`. Spark keeps one set of pushed filters per loaded
+    DataFrame, so a query that filters the archives in two ways must call this twice.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     _register(spark)
     partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return spark.read.load(
+    records = spark.read.load(
         Folder(spark, path).uri,
         WarcSource.name(),
         payloads=payloads,
         partition_bytes=partition_bytes,
         least_partitions=spark.sparkContext.defaultParallelism,
     )
+    # Without a filter of its own, a query would inherit those of the query before it.
+    return records.where("content_length >= 0")
 
 
 def write_warc(records: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> None:
@@ -150,9 +159,9 @@ class WarcReader(datasource.DataSourceReader):
         store, _ = pyarrow.fs.FileSystem.from_uri(self._uri)
         payloads = not {"http_head", "payload"}.isdisjoint(self._schema.names)
         with io.BufferedReader(store.open_input_file(path), _BUFFER_BYTES) as file:
-            stream = gzip.GzipFile(fileobj=file) if path.endswith(".gz") else file
+            read = read_compressed_records if path.endswith(".gz") else read_records
             try:
-                yield from read_records(stream, self._wanted, payloads)
+                yield from read(file, self._wanted, payloads)
             except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
                 raise ValueError(f"{path} is damaged: {error}") from error
 
@@ -175,9 +184,8 @@ class WarcWriter(datasource.DataSourceArrowWriter):
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Drafts:
         store, root = pyarrow.fs.FileSystem.from_uri(self._uri)
         store.create_dir(root)
-        # One gzip member per record, as other readers of WARC expect.
         members = (
-            gzip.compress(format_record(row.as_py()), compresslevel=1, mtime=0)
+            compress_record(format_record(row.as_py()))
             for batch in iterator
             for row in batch.to_struct_array()
         )

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import zlib
 
 import pytest
 from pyspark.sql import datasource
@@ -11,7 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterlake.llm.warc.pages import archive_pages, index_pages
-from meterlake.llm.warc.records import format_record, read_records
+from meterlake.llm.warc.records import (
+    compress_record,
+    format_record,
+    read_compressed_records,
+    read_records,
+)
 from meterlake.llm.warc.source import WarcReader, read_warc, write_warc
 from tests.feeds import rows_of
 from tests.llm.corpus import frame, prose
@@ -69,13 +75,15 @@ def test_header_filters_reach_the_reader_and_other_filters_still_apply(spark, tm
     (tmp_path / "packed.warc.gz").write_bytes(b"".join(map(gzip.compress, records[1::2])))
     (tmp_path / "notes.txt").write_text("no archive")
 
-    found = read_warc(spark, str(tmp_path)).where(
+    archived = read_warc(spark, str(tmp_path))
+    found = archived.where(
         "record_type IN ('resource', 'other') AND target_uri != 'b' AND length(payload) > 0"
     )
     plan = found._jdf.queryExecution().executedPlan().toString()
     (left_to_spark,) = [step for step in plan.splitlines() if " Filter " in step]
     assert "record_type" not in left_to_spark and "target_uri" not in left_to_spark
     assert rows_of(found, "target_uri", "payload") == [("c", b"xx")]
+    assert archived.count() == len(records)
 
 
 def test_unwanted_payloads_are_not_read():
@@ -92,6 +100,21 @@ def test_unwanted_payloads_are_not_read():
     assert Watched.sizes == [1]
 
 
+def test_unwanted_payloads_are_not_even_inflated():
+    def read(data: bytes, *kinds: str) -> list[bytes]:
+        file = io.BytesIO(data)
+        found = read_compressed_records(file, lambda one: one["record_type"] in kinds, True)
+        return [one["payload"] for one in found]
+
+    large = compress_record(record("request", 1, payload=prose(100_000, seed=1).encode()))
+    damaged = large[:-1000] + bytes(1000) + compress_record(record("resource", 2, payload=b"y"))
+    assert read(damaged, "resource") == [b"y"]
+    with pytest.raises(zlib.error):
+        read(damaged, "request")
+    with pytest.raises(EOFError):
+        read(large[:-1000])
+
+
 @pytest.mark.parametrize(
     "condition, numbers",
     [
