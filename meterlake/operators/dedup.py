@@ -13,6 +13,13 @@ def keep_first(readings: DataFrame) -> DataFrame:
     return first_per_key(readings, READING_KEY, ["arrival_seq"])
 
 
+def first_values(readings: DataFrame) -> DataFrame:
+    """The key, value and arrival of what `keep_first` keeps, which can be had without a sort."""
+    return readings.groupBy(*READING_KEY).agg(
+        F.min_by("value", "arrival_seq").alias("value"), F.min("arrival_seq").alias("arrival_seq")
+    )
+
+
 def keep_last(readings: DataFrame) -> DataFrame:
     """The latest arrival of each reading: repeats are taken to be updates."""
     return first_per_key(readings, READING_KEY, [F.desc("arrival_seq")])

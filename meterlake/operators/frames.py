@@ -1,4 +1,4 @@
-"""Stacking and ranking rows, and previewing them."""
+"""Stacking, ranking and laying out rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -45,8 +45,9 @@ def preview(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     )
 
 
-def shuffle_tasks(rows: DataFrame) -> int:
-    """How many partitions a shuffle starts with in the rows' session."""
+def in_sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows in evenly sized, sorted ranges, as many as a shuffle starts with."""
     settings = rows.sparkSession.conf
     initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or settings.get("spark.sql.shuffle.partitions"))
+    ranges = int(initial or settings.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)

@@ -28,9 +28,6 @@ SUMMARY_COLUMNS = (
     "pit_usage_ts",
 )
 
-# What a summary reads from the usage fact or from the standardized readings.
-SUMMARY_INPUT_COLUMNS = (*SERVICE_POINT_KEY, "interval_start_ts", "value", "arrival_seq")
-
 
 def summarize(
     readings: DataFrame,

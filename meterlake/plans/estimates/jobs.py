@@ -19,13 +19,13 @@ def approx_value_quantiles(
     rank_error: float = 0.001,
 ) -> DataFrame:
     """Estimate value quantiles per utility and channel, each within `rank_error` of its rank."""
-    readings = Layers.open(spark, source).unlinked_intervals()
+    readings = Layers.open(spark, source).values(linked=False)
     return distribution.estimated_quantiles(readings, percents, rank_error)
 
 
 def approx_value_outliers(spark: SparkSession, source: str, rank_error: float = 0.001) -> DataFrame:
     """Run the interquartile outlier check per utility, with estimated quartiles."""
-    readings = Layers.open(spark, source).unlinked_intervals()
+    readings = Layers.open(spark, source).values(linked=False)
     return distribution.estimated_outliers(readings, rank_error)
 
 

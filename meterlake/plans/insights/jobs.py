@@ -86,14 +86,14 @@ def hourly_load_shape(
     spark: SparkSession, source: str, utility_id: str = SUB_DAILY_UTILITY
 ) -> DataFrame:
     """Give each location's typical energy use for every UTC hour of the day."""
-    return load.load_shapes(load.hourly_energy(Layers.open(spark, source).intervals(utility_id)))
+    return load.load_shapes(load.hourly_energy(Layers.open(spark, source).values(utility_id)))
 
 
 def system_peak_contributors(
     spark: SparkSession, source: str, utility_id: str = SUB_DAILY_UTILITY, count: int = 10
 ) -> DataFrame:
     """Find each month's hour of highest total load, and the locations that drove it."""
-    hourly = load.hourly_energy(Layers.open(spark, source).intervals(utility_id))
+    hourly = load.hourly_energy(Layers.open(spark, source).values(utility_id))
     return load.peak_contributors(hourly, count)
 
 

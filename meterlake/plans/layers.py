@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from meterlake.functions.times import utc_date, utc_month
 from meterlake.model import INTERVAL_COLUMNS, INTERVALS, METERS, SERVICE_POINTS
 from meterlake.operators import standardize
-from meterlake.operators.dedup import keep_first
-from meterlake.operators.frames import shuffle_tasks
+from meterlake.operators.dedup import first_values, keep_first
+from meterlake.operators.frames import in_sorted_ranges
 from meterlake.operators.privacy import EXTERNAL, INTERNAL, mask
 from meterlake.operators.standardize import linked_through_meters
 from meterlake.operators.summary import summarize, with_usage_date
-from meterlake.operators.usage import METER_ATTRIBUTES, USAGE_FACT_COLUMNS, usage_fact
+from meterlake.operators.usage import usage_fact
 from meterlake.session import run_together
 from meterlake.sources.raw_feeds import RawFeeds, feed_files_fingerprint
 from meterlake.sources.scratch import materialize
@@ -68,46 +68,36 @@ class Layers:
     def meters(self, utility_id: str | None = None) -> DataFrame:
         return self._standardized(METERS, standardize.meters, utility_id)
 
-    def intervals(self, utility_id: str | None = None) -> DataFrame:
-        return self._standardized(INTERVALS, standardize.intervals, utility_id)
+    def intervals(self, linked: bool = True) -> DataFrame:
+        """The whole readings. Unless `linked`, a service point that a meter gives may be null."""
 
-    def unlinked_intervals(self) -> DataFrame:
-        """The readings without their service point, which saves deriving them the meter join."""
-        return self.intervals_to_link().drop("service_point_id")
+        def derive(raw: RawFeeds) -> DataFrame:
+            return standardize.reduced_readings(raw, keep_first, linked).select(*INTERVAL_COLUMNS)
 
-    def intervals_to_link(self) -> DataFrame:
-        """The readings before the meter join, so that a job can shrink them and then `link`."""
+        return self._standardized(INTERVALS, derive, None)
 
-        def derive() -> DataFrame:
-            readings = standardize.reduced_readings(self.raw, keep_first, linked=False)
-            return readings.select(*INTERVAL_COLUMNS)
-
-        return self._layer(STANDARDIZED_TABLES[INTERVALS], derive)
+    def values(self, utility_id: str | None = None, linked: bool = True) -> DataFrame:
+        """`intervals` for reports that need only the key, value and arrival, which is cheaper."""
+        derive = partial(standardize.reduced_readings, rule=first_values, linked=linked)
+        return self._standardized(INTERVALS, derive, utility_id)
 
     def link(self, rows: DataFrame) -> DataFrame:
-        """Complete the service points of what a job has made of `intervals_to_link`."""
+        """Complete the service points once a job has shrunk readings that were not `linked`."""
         is_linked = self._is_stored(STANDARDIZED_TABLES[INTERVALS])
         return rows if is_linked else standardize.link(rows, self.raw)
 
     def standardized(self) -> dict[str, DataFrame]:
+        """The three standardized tables as reports need them."""
         return {
             SERVICE_POINTS: self.service_points(),
             METERS: self.meters(),
-            INTERVALS: self.intervals(),
+            INTERVALS: self.values(),
         }
 
-    def usage_fact(
-        self, access_level: str = EXTERNAL, attributes: Sequence[str] = USAGE_FACT_COLUMNS
-    ) -> DataFrame:
-        """The fact, with at least the wanted attributes of meter and location."""
-
+    def usage_fact(self, access_level: str = EXTERNAL) -> DataFrame:
         def derive() -> DataFrame:
-            dimensions = self.service_points(), self.meters()
-            joins_meters = not METER_ATTRIBUTES.keys().isdisjoint(attributes)
-            if not joins_meters or self._is_stored(STANDARDIZED_TABLES[INTERVALS]):
-                return usage_fact(*dimensions, self.intervals(), access_level, attributes)
-            readings, to_link = self.intervals_to_link(), linked_through_meters(self.raw.feeds)
-            return usage_fact(*dimensions, readings, access_level, attributes, to_link)
+            tables = self.service_points(), self.meters(), self.intervals(linked=False)
+            return usage_fact(*tables, access_level, to_link=linked_through_meters(self.raw.feeds))
 
         return self._layer(_fact_table(access_level), derive)
 
@@ -118,14 +108,14 @@ class Layers:
             return rows if on is None else rows.where(day == on)
 
         def derive() -> DataFrame:
-            return summarize(of_day(self.intervals(), utc_date("interval_start_ts")))
+            return summarize(of_day(self.values(), utc_date("interval_start_ts")))
 
         summary = with_usage_date(self._layer(DAILY_SUMMARY_TABLE, derive))
         return of_day(summary, F.col("usage_date"))
 
-    def pin_intervals(self, columns: Sequence[str]) -> None:
-        """Derive these columns of the readings once, for a job that passes over them many times."""
-        self._pin(STANDARDIZED_TABLES[INTERVALS], lambda: self.intervals().select(*columns))
+    def pin_values(self) -> None:
+        """Derive the `values` once, for a job that needs no more and reads them many times."""
+        self._pin(STANDARDIZED_TABLES[INTERVALS], self.values)
 
     def pin_daily_summary(self) -> None:
         self._pin(DAILY_SUMMARY_TABLE, self.daily_summary)
@@ -150,7 +140,7 @@ class Layers:
         self._store(warehouse, _fact_table(access_level), fact, ["usage_month"])
 
     def store_daily_summary(self, warehouse: Warehouse) -> None:
-        summary = laid_out_for_storage(summarize(self.intervals()))
+        summary = laid_out_for_storage(summarize(self.values()))
         self._store(warehouse, DAILY_SUMMARY_TABLE, summary, DAILY_SUMMARY_PARTITIONS)
 
     def _store(
@@ -202,8 +192,7 @@ def laid_out_for_storage(daily_summary: DataFrame) -> DataFrame:
     wants one location can skip the other files by their statistics.
     """
     order = [*DAILY_SUMMARY_PARTITIONS, "service_point_id"]
-    ranges = with_usage_date(daily_summary).repartitionByRange(shuffle_tasks(daily_summary), *order)
-    return ranges.sortWithinPartitions(*order)
+    return in_sorted_ranges(with_usage_date(daily_summary), order)
 
 
 def _fact_table(access_level: str) -> str:

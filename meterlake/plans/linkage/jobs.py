@@ -27,7 +27,9 @@ def quarantine_unlinked_readings(
 ) -> DataFrame:
     """Store readings with a known meter and service point as official, and hold the rest."""
     warehouse = Warehouse(spark, output)
-    checked = integrity.with_hold_reason(**Layers.open(spark, source).standardized())
+    layers = Layers.open(spark, source)
+    tables = layers.service_points(), layers.meters(), layers.intervals()
+    checked = integrity.with_hold_reason(*tables)
     checked = materialize(checked.withColumn("held", F.col("reason").isNotNull()), ["held"])
     warehouse.replace_all(
         {
@@ -85,7 +87,7 @@ def orphan_id_near_matches(spark: SparkSession, source: str) -> DataFrame:
 def infer_meter_links(spark: SparkSession, source: str) -> DataFrame:
     """Place meters whose feed gives no service point by their readings, flagging doubtful ones."""
     layers = Layers.open(spark, source)
-    return meter_links.infer_links(layers.meters(), layers.intervals())
+    return meter_links.infer_links(layers.meters(), layers.values())
 
 
 def meter_premise_history(
@@ -107,7 +109,7 @@ def misattributed_readings(
     """Find the usage that stays booked to a meter's first premise after the meter has moved."""
     layers = Layers.open(spark, source)
     history = _premise_history(layers.raw, utility_id)
-    return meter_links.misattributed_usage(layers.intervals(utility_id), history).drop("utility_id")
+    return meter_links.misattributed_usage(layers.values(utility_id), history).drop("utility_id")
 
 
 def readings_outside_meter_life(
@@ -115,7 +117,7 @@ def readings_outside_meter_life(
 ) -> DataFrame:
     """List the readings dated before their meter was installed or after it was removed."""
     layers = Layers.open(spark, source)
-    found = meter_links.outside_meter_life(layers.intervals(utility_id), layers.meters(utility_id))
+    found = meter_links.outside_meter_life(layers.values(utility_id), layers.meters(utility_id))
     return found.drop("utility_id")
 
 

@@ -45,7 +45,7 @@ def mask_service_points(
 def pii_column_audit(spark: SparkSession, source: str) -> DataFrame:
     """Count, per published table and protected column, the cells that are still exposed."""
     layers = Layers.open(spark, source)
-    per_meter = layers.intervals_to_link().groupBy(*SERVICE_POINT_KEY, "meter_id")
+    per_meter = layers.values(linked=False).groupBy(*SERVICE_POINT_KEY, "meter_id")
     tallies = materialize(layers.link(per_meter.agg(F.count("*").alias("row_count"))))
     places, meters = layers.service_points(), layers.meters()
     facts = {
@@ -64,5 +64,5 @@ def masked_group_sizes(spark: SparkSession, source: str, smallest_safe_size: int
 def usage_by_zip3(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store daily usage by three-digit ZIP region, for users who may see no single location."""
     layers = Layers.open(spark, source)
-    regions = rollups.usage_by_region(layers.service_points(), layers.intervals())
+    regions = rollups.usage_by_region(layers.service_points(), layers.values())
     return Warehouse(spark, output).store(REGIONAL_USAGE_TABLE, regions)

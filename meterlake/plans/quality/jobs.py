@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from meterlake.model import EARLIEST_PLAUSIBLE_START, INTERVALS
 from meterlake.operators import coverage, deliveries, distribution, integrity, quality, standardize
-from meterlake.operators.summary import SUMMARY_INPUT_COLUMNS
 from meterlake.operators.value_ranges import RangeLimits, range_verdicts
 from meterlake.plans.layers import Layers
 from meterlake.plans.quality.report import QualityReport
@@ -130,12 +129,12 @@ def parse_failure_report(spark: SparkSession, source: str) -> DataFrame:
 
 def outlier_readings_by_meter(spark: SparkSession, source: str) -> DataFrame:
     """List the readings that are out of range for their own meter and channel."""
-    return distribution.series_outliers(Layers.open(spark, source).intervals())
+    return distribution.series_outliers(Layers.open(spark, source).values())
 
 
 def reading_gaps_and_overlaps(spark: SparkSession, source: str) -> DataFrame:
     """Find the stretches of time that a meter's channel leaves uncovered or covers twice."""
-    return coverage.gaps_and_overlaps(Layers.open(spark, source).unlinked_intervals())
+    return coverage.gaps_and_overlaps(Layers.open(spark, source).intervals(linked=False))
 
 
 def check_standardized_layer(
@@ -165,10 +164,10 @@ def reconcile_layers(spark: SparkSession, source: str, output: str | None = None
     one whose figures do not.
     """
     layers = Layers.as_stored(spark, source)
-    layers.pin_intervals([*SUMMARY_INPUT_COLUMNS, "meter_id"])
+    layers.pin_values()
     ledger = quality.reconciliation(
         standardize.listings(layers.raw, INTERVALS),
-        layers.intervals(),
+        layers.values(),
         layers.usage_fact(),
         layers.daily_summary(),
         layers.raw.utility_ids,
@@ -228,9 +227,8 @@ def _publish(
 
 def _store_snapshot(warehouse: Warehouse, layers: Layers, run_time: datetime) -> None:
     run = _run_name(run_time)
-    with Scratch(warehouse.spark) as scratch:
-        metrics = QualityReport(layers).snapshot(scratch).withColumn("run_time", F.lit(run))
-        warehouse.table(SNAPSHOTS_TABLE).replace_batch(metrics.hint("rebalance"), run)
+    metrics = QualityReport(layers).snapshot().withColumn("run_time", F.lit(run))
+    warehouse.table(SNAPSHOTS_TABLE).replace_batch(metrics, run)
 
 
 def _stored_snapshot(warehouse: Warehouse, run_time: datetime) -> DataFrame:

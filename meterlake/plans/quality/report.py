@@ -5,6 +5,7 @@ from datetime import datetime
 from functools import cached_property, partial
 from typing import Self
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,8 +109,16 @@ class QualityReport:
         self._kept[INTERVALS] = materialize(self._table(INTERVALS))
         return self
 
-    def snapshot(self, scratch: Scratch) -> DataFrame:
-        """All sections, from one pass over the readings whose results `scratch` holds."""
+    def snapshot(self) -> DataFrame:
+        """All sections as one table. They have a few rows per utility, and are computed at once."""
+        spark = self._layers.raw.spark
+        with Scratch(spark) as scratch:
+            actions = [lambda make=make: make().toArrow() for make in self.sections(scratch)]
+            metrics = pa.concat_tables(run_together(spark, actions), promote_options="default")
+        return spark.createDataFrame(metrics).coalesce(1)
+
+    def sections(self, scratch: Scratch) -> list[Callable[[], DataFrame]]:
+        """What makes each section's metrics, after one pass over the readings into `scratch`."""
 
         def keep(name: str, rows: Callable[[], DataFrame]) -> None:
             self._kept[name] = scratch.keep(rows())
@@ -140,10 +149,7 @@ class QualityReport:
             self.summary_sanity: (),
             self.issues: ("issue",),
         }
-        return stack(
-            quality.as_metrics(section.__name__, section(), key)
-            for section, key in sections.items()
-        )
+        return [partial(_metrics, section, key) for section, key in sections.items()]
 
     def _tables(self) -> dict[str, DataFrame]:
         return {entity: self._table(entity) for entity in (SERVICE_POINTS, METERS, INTERVALS)}
@@ -156,11 +162,15 @@ class QualityReport:
         return self._once(entity, lambda: rows().select("utility_id", *CRITICAL_COLUMNS[entity]))
 
     def _tallies_to_link(self, by_value: bool = False) -> DataFrame:
-        return quality.reading_tallies(self._layers.intervals_to_link(), self._cutoff, by_value)
+        return quality.reading_tallies(self._layers.values(linked=False), self._cutoff, by_value)
 
     def _once(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         return self._kept[name] if name in self._kept else derive()
 
     @cached_property
     def _values(self) -> ValueDistribution:
-        return ValueDistribution(value_counts(self._layers.unlinked_intervals()))
+        return ValueDistribution(value_counts(self._layers.values(linked=False)))
+
+
+def _metrics(section: Callable[[], DataFrame], key: tuple[str, ...]) -> DataFrame:
+    return quality.as_metrics(section.__name__, section(), key)

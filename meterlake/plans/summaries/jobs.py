@@ -14,12 +14,12 @@ from meterlake.sources.feeds import SUB_DAILY_UTILITY
 
 def summary_hourly(spark: SparkSession, source: str, bucket: str = "hour") -> DataFrame:
     """Summarize usage per location and UTC hour, or any other `bucket` from a second to a year."""
-    return summarize(Layers.open(spark, source).intervals(), Period.named(bucket))
+    return summarize(Layers.open(spark, source).values(), Period.named(bucket))
 
 
 def summary_daily_by_channel(spark: SparkSession, source: str) -> DataFrame:
     """Summarize each location's day per channel, keeping energy and reactive readings apart."""
-    return summarize(Layers.open(spark, source).intervals(), DAY, by=["channel"])
+    return summarize(Layers.open(spark, source).values(), DAY, by=["channel"])
 
 
 def summary_local_days(
@@ -33,14 +33,14 @@ def summary_local_days(
     A UTC day cuts their evening peak in two. Local days have 23 or 25 hours when clocks change.
     """
     local_start = F.from_utc_timestamp("interval_start_ts", time_zone)
-    readings = Layers.open(spark, source).intervals(utility_id)
+    readings = Layers.open(spark, source).values(utility_id)
     return summarize(readings.withColumn("interval_start_ts", local_start), DAY)
 
 
 def summary_calendar_periods(spark: SparkSession, source: str) -> DataFrame:
     """Summarize usage per location by week (Monday to Sunday), month, quarter and year."""
     periods = {unit: Period(unit) for unit in ("week", "month", "quarter", "year")}
-    return summarize_periods(Layers.open(spark, source).intervals(), periods)
+    return summarize_periods(Layers.open(spark, source).values(), periods)
 
 
 def summary_anchored_periods(
@@ -52,7 +52,7 @@ def summary_anchored_periods(
         "fiscal_quarter": Period("quarter", year_ends_in),
         "fiscal_year": Period("year", year_ends_in),
     }
-    return summarize_periods(Layers.open(spark, source).intervals(), periods)
+    return summarize_periods(Layers.open(spark, source).values(), periods)
 
 
 def summary_preview(spark: SparkSession, source: str, rows: int = 5) -> DataFrame:
@@ -65,7 +65,7 @@ def summary_preview(spark: SparkSession, source: str, rows: int = 5) -> DataFram
 def usage_fact_preview(spark: SparkSession, source: str, rows: int = 5) -> DataFrame:
     """Show the masked usage fact's size and the first readings to arrive, as a similar check."""
     layers = Layers.open(spark, source)
-    first = preview(layers.intervals_to_link(), ["utility_id", "arrival_seq"], rows)
+    first = preview(layers.intervals(linked=False), ["utility_id", "arrival_seq"], rows)
     to_link = linked_through_meters(layers.raw.feeds)
     fact = usage_fact(layers.service_points(), layers.meters(), first, to_link=to_link)
     return fact.select("row_position", *USAGE_FACT_COLUMNS, "total_rows")

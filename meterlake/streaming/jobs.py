@@ -98,8 +98,10 @@ def stream_quality_monitor(
         add_up()
 
     start_over_if_redelivered(source, INTERVALS, per_meter)
+    counted = per_meter.batches()
     catch_up(standardize.parsed_readings(raw), per_meter, apply_batch)
-    add_up()
+    if per_meter.batches() == counted:
+        add_up()
     return health.read().drop("incomplete_rows")
 
 

@@ -33,7 +33,7 @@ def steps(plan: str, name: str) -> list[str]:
 def test_a_hot_meters_repeats_are_dropped_before_the_only_shuffle(spark, tmp_path):
     rows = [reading(meter=f"MTR-{number}") for number in range(200)] + [reading()] * 100
     source = write_source(tmp_path, utility1_intervals=rows)
-    plan = plan_of(Layers.from_feeds(spark, source).intervals("UTILITY1"))
+    plan = plan_of(standardize.intervals(RawFeeds.read(spark, source).of_utility("UTILITY1")))
     (shuffle,) = steps(plan, "Exchange")
     assert re.search(r"hashpartitioning\(.*interval_start_ts", shuffle)
     assert any("Partial" in step for step in steps(plan, "WindowGroupLimit"))
@@ -49,6 +49,12 @@ def test_each_feed_is_shuffled_once_and_not_scanned_beforehand(spark, source, ru
     assert set(spark.sparkContext.statusTracker().getJobIdsForGroup()) <= set(jobs_before)
 
 
+def test_reports_deduplicate_without_sorting(spark, source):
+    plan = plan_of(Layers.from_feeds(spark, source).values(linked=False))
+    assert len(steps(plan, "Exchange")) == 2
+    assert "partial_min_by" in plan and "Sort" not in plan
+
+
 def test_the_fact_takes_link_and_attributes_from_one_meter_join(spark_without_broadcast, source):
     plan = plan_of(Layers.from_feeds(spark_without_broadcast, source).usage_fact())
     assert len(steps(plan, "SortMergeJoin")) == 2
@@ -64,7 +70,9 @@ def test_a_preview_enriches_only_the_rows_that_it_shows(spark_without_broadcast,
 def test_the_snapshots_sections_read_tallies_and_never_a_feed(spark_without_broadcast, source):
     with Scratch(spark_without_broadcast) as scratch:
         report = QualityReport(Layers.from_feeds(spark_without_broadcast, source))
-        scans = "".join(steps(plan_of(report.snapshot(scratch)), "Scan"))
+        plans = [plan_of(section()) for section in report.sections(scratch)]
+    scans = "".join(scan for plan in plans for scan in steps(plan, "Scan"))
+    assert max(len(steps(plan, "Exchange")) for plan in plans) <= 7
     assert "row_count" in scans
     assert not re.search("utility[12]_|interval_start_ts|arrival_seq", scans)
 
