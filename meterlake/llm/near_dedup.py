@@ -19,6 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,9 @@ BLOCK_SHINGLES = 1 << 20
 BLOCK_DOCUMENTS = 128
 TILE_BLOCK_DOCUMENTS = 1024
 
+_BLOCKS_PER_SHARD = 4
+_SEVERAL_HOLDERS = 0
+
 
 def find_near_duplicates(documents: DataFrame, rule: Resemblance | None = None) -> DataFrame:
     """Group the documents (`doc_id`, `text`) that are near copies by `rule`, or linked by such.
@@ -176,6 +180,7 @@ def _link_within_blocks(texts: DataFrame, crowds: DataFrame, rule: Resemblance)
         return pa.table(
             {
                 "leader": block["leader"],
+                "blocks": block["blocks"],
                 "doc_id": ids,
                 "root": _smallest_by_label(ids, labels),
                 "with_leader": np.isin(labels, labels[ids == leader]),
@@ -191,21 +196,27 @@ def _link_within_blocks(texts: DataFrame, crowds: DataFrame, rule: Resemblance)
         .withColumn("block", F.explode(blocks))
         .groupBy("leader", "block")
         .applyInArrow(
-            link, "leader long, doc_id long, root long, with_leader boolean, shingles array<long>"
+            link,
+            "leader long, blocks long, doc_id long, root long, with_leader boolean, "
+            "shingles array<long>",
         )
     )
 
 
 def _able_to_link(members: DataFrame, rule: Resemblance) -> DataFrame:
-    """The members that enough of their shingles tie to the crowd, and how many are `shareable`."""
+    """The members that enough of their shingles tie to the crowd, and how many are `shareable`.
+
+    A shingle that only one member holds cannot be shared. To find those, each task folds the
+    repeats among its own members, and the rest are counted in shards of a few blocks' worth.
+    """
     keyed = members.withColumn("text_key", F.xxhash64("doc_id", "shingles"))
+    shards = "leader long, shard long, shingles array<long>, holders array<long>"
     private = (
-        keyed.select("leader", "text_key", F.explode("shingles").alias("shingle"))
-        .groupBy("leader", "shingle")
-        .agg(F.min("text_key").alias("text_key"), F.count("*").alias("holders"))
-        .where("holders = 1")
+        keyed.mapInArrow(_deal_shingles, shards)
+        .groupBy("leader", "shard")
+        .applyInArrow(_count_private, "leader long, text_key long, private long")
         .groupBy("leader", "text_key")
-        .agg(F.count("*").alias("private"))
+        .agg(F.sum("private").alias("private"))
     )
     shareable = F.size("shingles") - F.coalesce("private", F.lit(0))
     return (
@@ -215,6 +226,39 @@ def _able_to_link(members: DataFrame, rule: Resemblance) -> DataFrame:
     )
 
 
+def _deal_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for leader in batch["leader"].unique():
+            members = batch.filter(pc.equal(batch["leader"], leader))
+            holders = members["text_key"].take(pc.list_parent_indices(members["shingles"]))
+            shingles, holders = _sole_holders(pc.list_flatten(members["shingles"]), holders)
+            shard_of = shingles % (1 + members["blocks"][0].as_py() // _BLOCKS_PER_SHARD)
+            order = np.argsort(shard_of)
+            shards, starts = np.unique(shard_of[order], return_index=True)
+            offsets = pa.array([*starts, len(order)], pa.int32())
+            yield pa.record_batch(
+                {
+                    "leader": pa.repeat(leader, len(shards)),
+                    "shard": shards,
+                    "shingles": pa.ListArray.from_arrays(offsets, shingles[order]),
+                    "holders": pa.ListArray.from_arrays(offsets, holders[order]),
+                }
+            )
+
+
+def _count_private(shard: pa.Table) -> pa.Table:
+    _, holders = _sole_holders(*(pc.list_flatten(shard[name]) for name in ("shingles", "holders")))
+    keys, counts = np.unique(holders[holders != _SEVERAL_HOLDERS], return_counts=True)
+    leader = pa.repeat(shard["leader"][0], len(keys))
+    return pa.table({"leader": leader, "text_key": keys, "private": counts})
+
+
+def _sole_holders(shingles: pa.Array, holders: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles, each with its holder if it occurs once."""
+    distinct, first, counts = np.unique(shingles.to_numpy(), return_index=True, return_counts=True)
+    return distinct, np.where(counts == 1, holders.to_numpy()[first], _SEVERAL_HOLDERS)
+
+
 def _link_across_blocks(members: DataFrame, rule: Resemblance) -> DataFrame:
     """Compare the members that are apart from their leader with all members, tile by tile."""
 
