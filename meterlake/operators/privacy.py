@@ -44,6 +44,13 @@ def mask(rows: DataFrame, access_level: str = EXTERNAL) -> DataFrame:
     return rows.select(*map(shown, rows.columns))
 
 
+def without_addresses(rows: DataFrame) -> DataFrame:
+    """No more of each address than `mask` shows, for rows that are stored and masked later."""
+    direct = [name for name, pii_class in PII_CLASSES.items() if pii_class == DIRECT]
+    redacted = {name: _masked(F.col(name), DIRECT) for name in direct}
+    return rows.withColumns({**redacted, "zip": F.substring("zip", 1, ZIP_REGION_LENGTH)})
+
+
 def exposure(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and protected column, the filled cells and those that are not in masked form.
 

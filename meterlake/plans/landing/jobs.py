@@ -1,5 +1,6 @@
 """Landing jobs. They keep every cell as the text it was, and every row in its arrival order."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -75,7 +76,7 @@ def validate_file_headers(spark: SparkSession, source: str, output: str | None =
     """Check every delivered file's header against its feed, and store the rejected files."""
     warehouse = Warehouse(spark, output)
     files = materialize(inbox.check_headers(read_inbox(spark, source)))
-    warehouse.table(REJECTED_FILES_TABLE).replace(inbox.rejected_files(files))
+    warehouse.table(REJECTED_FILES_TABLE).replace(inbox.rejected_files(files), _new_batch())
     return files.select(*inbox.HEADER_REPORT_COLUMNS)
 
 
@@ -85,7 +86,7 @@ def quarantine_malformed_lines(
     """Store the lines with broken quoting or too many fields, so that the others can land."""
     lines = read_inbox(spark, source)
     malformed = inbox.malformed_lines(lines, materialize(inbox.check_headers(lines)))
-    return Warehouse(spark, output).store(MALFORMED_LINES_TABLE, malformed)
+    return Warehouse(spark, output).store(MALFORMED_LINES_TABLE, malformed, batch=_new_batch())
 
 
 def land_interval_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -151,6 +152,11 @@ def _landed_drops(warehouse: Warehouse, feed: Feed) -> DataFrame:
     )
 
 
+def _new_batch() -> str:
+    """A table that a stream may go on to append to is replaced by a batch."""
+    return f"check_{uuid.uuid4().hex}"
+
+
 def _batch_of(drop_date: date) -> str:
     return f"drop_{drop_date}"
 

@@ -42,17 +42,17 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a small file. It never replaces another."""
-        if self.holds(name):
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
-        stream = self._files.create(self._child(name), False)
+        """Create a small file that appears whole or not at all, and never replaces another."""
+        draft = f".{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self.move_to(f"{self.path}/{name}", draft)
 
     def move_to(self, path: str, name: str = "") -> None:
-        """Rename this folder, or the named one in it, to a path that must not be taken."""
+        """Rename this folder, or the named entry in it, to a path that must not be taken."""
         target = self._to_path(path)
         self._files.mkdirs(target.getParent())
         if self._files.exists(target) or not self._files.rename(self._child(name), target):

@@ -20,18 +20,23 @@ from meterlake.session import run_together
 from meterlake.sources.csv_files import read_feed_csv
 from meterlake.sources.feeds import FEEDS, Feed
 from meterlake.sources.folders import Folder, any_of, file_stream
-from meterlake.sources.warehouse import Warehouse
+from meterlake.sources.warehouse import Table, Warehouse
 
 
 class RawFeeds:
     """The raw rows of a set of feeds. A feed is opened when it is first asked for."""
 
     def __init__(
-        self, spark: SparkSession, feeds: Sequence[Feed], open_feed: Callable[[Feed], DataFrame]
+        self,
+        spark: SparkSession,
+        feeds: Sequence[Feed],
+        open_feed: Callable[[Feed], DataFrame],
+        source: str | None = None,
     ):
         self.spark = spark
         self.feeds = tuple(feeds)
         self._open = cache(open_feed)
+        self._source = source
 
     @classmethod
     def of(cls, spark: SparkSession, frames: Mapping[Feed, DataFrame]) -> Self:
@@ -40,7 +45,7 @@ class RawFeeds:
 
     @classmethod
     def read(cls, spark: SparkSession, source: str, feeds: Sequence[Feed] = FEEDS) -> Self:
-        return cls(spark, feeds, partial(_read_feed, spark, source))
+        return cls(spark, feeds, partial(_read_feed, spark, source), source)
 
     @classmethod
     def stream(
@@ -58,13 +63,13 @@ class RawFeeds:
                 return _stream_feed(spark, source, feed, files_per_batch)
             return _read_feed(spark, source, feed)
 
-        return cls(spark, feeds, open_feed)
+        return cls(spark, feeds, open_feed, source)
 
     def of_utility(self, *utility_ids: str) -> Self:
         if unknown := set(utility_ids) - set(self.utility_ids):
             raise ValueError(f"Unknown utility {min(unknown)}; expected one of {self.utility_ids}")
         feeds = [feed for feed in self.feeds if feed.utility_id in utility_ids]
-        return type(self)(self.spark, feeds, self._open)
+        return type(self)(self.spark, feeds, self._open, self._source)
 
     def before(self, day: date) -> Self:
         """The feeds as they were until the drops of `day` came."""
@@ -78,6 +83,11 @@ class RawFeeds:
     def __getitem__(self, feed: Feed) -> DataFrame:
         return self._open(feed)
 
+    def landed(self, feed: Feed) -> Table | None:
+        """The feed's landing table, if that is what its rows are read from."""
+        table = self._source and Warehouse(self.spark, self._source).table(feed.landing_table)
+        return table if table and table.exists() else None
+
     def items(self, entity: str) -> list[tuple[Feed, DataFrame]]:
         """Each utility's feed of the entity, with its rows."""
         feeds = [feed for feed in self.feeds if feed.entity == entity]

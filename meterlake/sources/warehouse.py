@@ -41,10 +41,10 @@ class Table:
     def holds(self, batch: str) -> bool:
         return self._folder.holds(batch_folder(batch))
 
-    def batch_writes(self) -> set[str]:
-        """A name for each batch as it is now. A batch that is replaced gets another."""
-        found = self._folder.find(f"batch=*/{_RECEIPT.format('*')}")
-        return {receipt.rpartition("/")[2] for receipt in found}
+    def batch_writes(self) -> dict[str, str]:
+        """Each batch by a name for its content as it is now. A replaced batch gets a new name."""
+        found = (path.split("/") for path in self._folder.find(f"batch=*/{_RECEIPT.format('*')}"))
+        return {receipt: folder.removeprefix("batch=") for folder, receipt in found}
 
     def note(self, batch: str | None = None) -> Any:
         """What the writer noted with the table or with one batch; None if there is none."""

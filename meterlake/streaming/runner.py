@@ -18,10 +18,10 @@ def start_over_if_redelivered(source: str, entity: str, target: Table, *others:
     tables = [landing.table(feed.landing_table) for feed in FEEDS if feed.entity == entity]
     landed = {write for table in tables for write in table.batch_writes()}
     seen = Folder(target.spark, f"{target.path}/_seen")
-    if not landed.issuperset(seen.find("*")):
+    if not landed.issuperset(seen.find("*.json")):
         for table in (*others, target):
             table.set_aside()
-    for write in landed.difference(seen.find("*")):
+    for write in landed.difference(seen.find("*.json")):
         seen.create_text(write, "")
 
 

@@ -49,7 +49,8 @@ def stop_before_publishing(monkeypatch):
         move_to, seen = Folder.move_to, []
 
         def move_or_stop(folder: Folder, path: str, name: str = "") -> None:
-            if f"/{table}/" in f"{path}/" and "/_drafts/" in folder.path:
+            publishes = "/_drafts/" in folder.path and "/_drafts/" not in path
+            if publishes and f"/{table}/" in f"{path}/":
                 seen.append(path)
                 if len(seen) == nth:
                     raise InterruptedError(f"stopped while writing {table}")

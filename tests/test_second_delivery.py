@@ -5,6 +5,7 @@ from functools import partial
 
 from meterlake.catalog import JOBS
 from meterlake.check_sql import check_sql
+from meterlake.plans.incremental import drops
 from meterlake.session import run_together
 from meterlake.sources.feeds import FEEDS
 from meterlake.sources.warehouse import Warehouse
@@ -79,8 +80,8 @@ def test_a_redelivered_and_a_late_drop_reach_every_merge_and_stream(spark, tmp_p
         shuffled = random.Random(seed).sample(names, len(names))
         return {name: JOBS[name](spark, landing, output) for name in shuffled}
 
-    drops = [(JANUARY, FIRST), (APRIL, MISTAKEN), (APRIL, REDELIVERED), (MARCH, LATE)]
-    for number, (day, rows) in enumerate(drops):
+    deliveries = [(JANUARY, FIRST), (APRIL, MISTAKEN), (APRIL, REDELIVERED), (MARCH, LATE)]
+    for number, (day, rows) in enumerate(deliveries):
         land(spark, tmp_path / f"delivery{number}", landing, day, rows)
         runs = [partial(run, *one, seed=number) for one in zip(groups, outputs, strict=True)]
         results = run_together(spark, runs)
@@ -108,3 +109,19 @@ def test_checks_and_reports_never_judge_layers_older_than_the_landing(spark, tmp
     snapshot = JOBS["dq_snapshot"](spark, warehouse, warehouse)
     figures = dict(rows_of(snapshot, "metric", "metric_value"))
     assert (figures["total_rows"], figures["negative_count"]) == (2, 1)
+
+
+def test_a_merge_scans_only_new_drops_for_their_checksums(spark, tmp_path, monkeypatch):
+    warehouse, scanned = str(tmp_path / "warehouse"), []
+    measure = drops._measure
+
+    def watched(rows, feed):
+        found = measure(rows, feed)
+        scanned.extend(day for day, _, _ in found)
+        return found
+
+    monkeypatch.setattr(drops, "_measure", watched)
+    for day in (JANUARY, FEBRUARY):
+        land(spark, tmp_path / str(day), warehouse, day, FIRST)
+        JOBS["merge_service_points"](spark, warehouse, warehouse)
+    assert scanned == [str(JANUARY), str(FEBRUARY)]
