@@ -36,28 +36,31 @@ DAILY_SUMMARY_PARTITIONS = ("usage_date", "utility_id")
 class Layers:
     """Each layer as a lazy DataFrame: its stored table if that may be reused, else derived."""
 
-    def __init__(self, spark: SparkSession, source: str, reuse: Literal["none", "current", "any"]):
-        self.raw = RawFeeds.read(spark, source)
-        self._source = Warehouse(spark, source)
+    def __init__(
+        self,
+        raw: RawFeeds,
+        source: Warehouse | None = None,
+        reuse: Literal["none", "current", "any"] = "none",
+    ):
+        self.raw = raw
+        self._source = source
         self._reuse = reuse
         self._stored: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_feeds(cls, spark: SparkSession, source: str, before: date | None = None) -> Self:
-        """Layers derived afresh from all drops, or those `before` a day, for builds and checks."""
-        layers = cls(spark, source, "none")
-        layers.raw = layers.raw if before is None else layers.raw.before(before)
-        return layers
+    def from_feeds(cls, spark: SparkSession, source: str) -> Self:
+        """Layers that are all derived afresh from the raw feeds, for builds and release checks."""
+        return cls(RawFeeds.read(spark, source), Warehouse(spark, source))
 
     @classmethod
     def open(cls, spark: SparkSession, source: str) -> Self:
         """Layers for reports. A stored one is reused unless the feeds have changed since."""
-        return cls(spark, source, "current")
+        return cls(RawFeeds.read(spark, source), Warehouse(spark, source), "current")
 
     @classmethod
     def as_stored(cls, spark: SparkSession, source: str) -> Self:
         """Layers that reuse whatever is stored, however old, for jobs that examine just that."""
-        return cls(spark, source, "any")
+        return cls(RawFeeds.read(spark, source), Warehouse(spark, source), "any")
 
     def service_points(self) -> DataFrame:
         return self._layer(
@@ -148,7 +151,8 @@ class Layers:
     ) -> None:
         """Write a layer with a note of its feeds, unless it is being reused from just there."""
         table = warehouse.table(name, partition_by)
-        if warehouse.location != self._source.location or not self._is_stored(name):
+        in_source = self._source and self._source.location == warehouse.location
+        if not (in_source and self._is_stored(name)):
             table.replace(rows, note=None if warehouse.is_scratch else self._fingerprint)
         self._stored[name] = table.read()
 
@@ -178,7 +182,7 @@ class Layers:
 
     @cached_property
     def _fingerprint(self) -> str | None:
-        return feed_files_fingerprint(self.raw.spark, self._source.location)
+        return self._source and feed_files_fingerprint(self.raw.spark, self._source.location)
 
 
 def daily_summary_table(warehouse: Warehouse) -> Table:

@@ -53,7 +53,7 @@ def dq_snapshot_changes(
     """
     warehouse, now = Warehouse(spark, output), datetime.now(UTC)
     builds = {
-        now - timedelta(seconds=1): Layers.from_feeds(spark, source, before=since),
+        now - timedelta(seconds=1): Layers(RawFeeds.read(spark, source).before(since)),
         now: Layers.from_feeds(spark, source),
     }
     run_together(spark, [partial(_store_snapshot, warehouse, builds[run], run) for run in builds])

@@ -115,7 +115,8 @@ class QualityReport:
         with Scratch(spark) as scratch:
             actions = [lambda make=make: make().toArrow() for make in self.sections(scratch)]
             metrics = pa.concat_tables(run_together(spark, actions), promote_options="default")
-        return spark.createDataFrame(metrics).coalesce(1)
+        # Spark stops reading an Arrow table at an empty chunk, which an empty section leaves.
+        return spark.createDataFrame(metrics.combine_chunks()).coalesce(1)
 
     def sections(self, scratch: Scratch) -> list[Callable[[], DataFrame]]:
         """What makes each section's metrics, after one pass over the readings into `scratch`."""
