@@ -8,6 +8,10 @@ Buckets are compared twice. The first time only a 32-byte signature of further s
 which shows the vectors that may have a link at all. Only those are then shuffled whole and
 verified. A large bucket is cut into tiles, and a tile returns a count and a label per vector
 rather than pairs.
+
+Vectors within half the threshold's angle of one centre, a *ball*, are all linked with each other.
+Their links are counted without comparing them, so a dense cluster costs what its size does and not
+its square. Centres come from a sample of `CENTRE_SAMPLE` vectors, which affects only the cost.
 """
 
 import math
@@ -18,8 +22,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from meterlake.llm.hashing import fewest_successes
 from meterlake.llm.spreading import into_tiles, with_group_facts
@@ -28,7 +33,10 @@ from meterlake.sources.scratch import Scratch, materialize
 
 BUCKET_VECTORS = 256
 BLOCK_VECTORS = 512
+SCREEN_VECTORS = 2048
+CENTRE_SAMPLE = 1024
 
+_NO_BALL = -1
 _FEWEST_BITS = 4
 _SIGNATURE_BITS = 256
 _SIGNATURE_MISS = 1e-9
@@ -93,7 +101,9 @@ def find_similar_vectors(
         distinct = hashed.where("vec_id = first_id")
         hopeful = distinct.join(_close_signatures(distinct, hashing), "vec_id", "left_semi")
         whole = hopeful.join(vectors.drop("scope"), ["vec_id", "version"])
-        verified = scratch.keep(_verify(scratch.keep(whole.dropDuplicates(["vec_id"])), threshold))
+        whole = scratch.keep(whole.dropDuplicates(["vec_id"]))
+        placed = scratch.keep(whole.select("*", _ball(whole, threshold)))
+        verified = scratch.keep(_verify(placed, threshold).union(_links_within_balls(placed)))
 
         roots = component_roots(verified.select("vec_id", "root").toDF("one", "other"))
         linked = (
@@ -128,22 +138,31 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _by_width(embeddings: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length above 0, the places of the vectors that have it and their `_matrix`."""
+    widths = pc.list_value_length(embeddings).to_numpy()
+    for width in np.unique(widths[widths > 0]):
+        places = np.flatnonzero(widths == width)
+        yield places, _matrix(embeddings.take(places))
+
+
 def _hashed(vectors: DataFrame, hashing: SignHashing) -> DataFrame:
     """Per id with a usable vector: its `width`, `digest`, `signature` and `buckets`."""
 
     def hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            widths = pc.list_value_length(batch["embedding"]).to_numpy()
-            for width in np.unique(widths[widths > 0]):
-                rows = batch.filter(widths == width)
-                matrix = _matrix(rows["embedding"])
+            for places, matrix in _by_width(batch["embedding"]):
                 usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
-                rows, matrix = rows.filter(usable), matrix[usable]
+                rows, matrix = batch.take(places[usable]), matrix[usable]
                 signatures, buckets = hashing.signs(matrix)
                 yield pa.record_batch(
                     {
                         **{name: rows[name] for name in ("vec_id", "version", "scope")},
-                        "width": np.full(len(matrix), width, np.int32),
+                        "width": np.full(len(matrix), matrix.shape[1], np.int32),
                         "digest": pa.array(map(xxhash.xxh3_128_digest, matrix), pa.binary()),
                         "signature": pa.array(map(bytes, signatures), pa.binary()),
                         "buckets": pa.array(list(buckets), pa.list_(pa.int64())),
@@ -168,44 +187,91 @@ def _with_first_copy(hashed: DataFrame) -> DataFrame:
     return with_group_facts(hashed, groups, same, "vec_id")
 
 
-def _tiles(vectors: DataFrame, *carried: str) -> GroupedData:
-    """The vectors of every bucket that has several, in tiles of two blocks."""
-    entries = vectors.select(
-        "vec_id", *_SPACE, *carried, F.posexplode("buckets").alias("table", "bucket")
-    )
-    sizes = entries.groupBy(*_BUCKET).count().where("count > 1")
-    blocks = F.ceil(F.col("count") / BLOCK_VECTORS)
-    members = with_group_facts(entries, sizes, _BUCKET, "vec_id")
-    tiles = into_tiles(members, F.pmod(F.xxhash64("vec_id"), blocks), blocks)
-    return tiles.drop("count").groupBy(*_BUCKET, "low", "high")
+def _entries(vectors: DataFrame, *carried: str) -> DataFrame:
+    tables = F.posexplode("buckets").alias("table", "bucket")
+    return vectors.select("vec_id", *_SPACE, *carried, tables)
 
 
 def _close_signatures(vectors: DataFrame, hashing: SignHashing) -> DataFrame:
-    """The ids that share a bucket with a vector whose signature is close enough for a link."""
+    """The ids that share a bucket with a vector whose signature is close enough for a link.
+
+    A bucket that is too large for one task is not screened: all its vectors go on.
+    """
     equal_bits = fewest_successes(_SIGNATURE_BITS, _same_side(hashing.threshold), _SIGNATURE_MISS)
 
     def screen(tile: pa.Table) -> pa.Table:
+        if tile["large"][0].as_py():
+            return tile.select(["vec_id"])
         packed = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8)
         signs = np.unpackbits(packed).reshape(len(tile), -1).astype(np.float32) * 2 - 1
         close = signs @ signs.T >= 2 * equal_bits - _SIGNATURE_BITS
         return tile.select(["vec_id"]).filter(close.sum(axis=1) > 1)
 
-    return _tiles(vectors, "signature").applyInArrow(screen, "vec_id long").distinct()
+    entries = _entries(vectors, "signature")
+    sizes = entries.groupBy(*_BUCKET).count().where("count > 1")
+    large = F.col("count") > SCREEN_VECTORS
+    part = F.pmod(F.xxhash64("vec_id"), F.ceil(F.col("count") / SCREEN_VECTORS))
+    return (
+        with_group_facts(entries, sizes, _BUCKET, "vec_id")
+        .withColumns({"large": large, "part": part})
+        .groupBy(*_BUCKET, "part")
+        .applyInArrow(screen, "vec_id long")
+        .distinct()
+    )
+
+
+def _ball(vectors: DataFrame, threshold: float) -> Column:
+    """The number of the first centre whose ball holds the `embedding`, or else `_NO_BALL`."""
+    # The margin keeps rounding from letting in two vectors that are just too far apart.
+    radius = math.cos(math.acos(threshold) / 2) + 1e-9
+    drawn = vectors.orderBy(F.xxhash64("vec_id")).select("embedding").limit(CENTRE_SAMPLE)
+    sample = drawn.toArrow()["embedding"]
+    centres = {}
+    for rows, matrix in _by_width(sample):
+        units = _unit(matrix)
+        close = units @ units.T >= radius
+        founders = (close.sum(axis=1) > 2) & (close.argmax(axis=1) == np.arange(len(units)))
+        if founders.any():
+            centres[units.shape[1]] = rows[founders], _unit(close[founders] @ units)
+
+    @F.arrow_udf(LongType())
+    def ball(embeddings: pa.Array) -> pa.Array:
+        found = np.full(len(embeddings), _NO_BALL)
+        for rows, matrix in _by_width(embeddings):
+            if matrix.shape[1] in centres:
+                numbers, directions = centres[matrix.shape[1]]
+                inside = _unit(matrix) @ directions.T >= radius
+                found[rows] = np.where(inside.any(axis=1), numbers[inside.argmax(axis=1)], _NO_BALL)
+        return pa.array(found)
+
+    return ball("embedding").alias("ball")
+
+
+def _links_within_balls(vectors: DataFrame) -> DataFrame:
+    """Per vector in a ball: `n_links` to the rest of the ball, and its smallest id as `root`."""
+    members = vectors.where(F.col("ball") != _NO_BALL)
+    totals = members.groupBy("scope", "ball").agg(
+        F.sum("copies").alias("total"), F.min("vec_id").alias("root")
+    )
+    counted = with_group_facts(members, totals, ["scope", "ball"], "vec_id")
+    return counted.selectExpr("vec_id", "total - copies AS n_links", "root")
 
 
 def _verify(vectors: DataFrame, threshold: float) -> DataFrame:
     """Per tile and linked vector: `n_links` there, and the smallest id it reaches, its `root`.
 
     A pair counts in the first table that puts it in one bucket, so counts add up across tiles.
+    Pairs within a ball are left out, and those of a bucket's largest ball do not even meet.
     """
 
     def verify(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("vec_id")
-        ids, blocks = tile["vec_id"].to_numpy(), tile["block"].to_numpy()
+        ids, blocks, balls = (tile[name].to_numpy() for name in ("vec_id", "block", "ball"))
         matrix = _matrix(tile["embedding"])
         products = matrix @ matrix.T
         squares = products.diagonal()
         linked = np.triu(products / np.sqrt(np.outer(squares, squares)) >= threshold, 1)
+        linked &= (balls[:, None] != balls) | (balls == _NO_BALL)
         if tile["low"][0] != tile["high"][0]:
             linked &= blocks[:, None] != blocks
         buckets = pc.list_flatten(tile["buckets"]).to_numpy().reshape(len(ids), -1)
@@ -216,8 +282,27 @@ def _verify(vectors: DataFrame, threshold: float) -> DataFrame:
         found = pa.table({"vec_id": ids, "n_links": n_links, "root": ids[_first_reached(linked)]})
         return found.filter(n_links > 0)
 
-    tiles = _tiles(vectors, "copies", "buckets", "embedding")
-    return tiles.applyInArrow(verify, "vec_id long, n_links long, root long")
+    entries = _entries(vectors, "copies", "ball", "buckets", "embedding")
+    largest = F.max(F.when(F.col("ball") != _NO_BALL, F.struct("count", "ball")))
+    joined = F.coalesce(largest["count"], F.lit(0))
+    sizes = (
+        entries.groupBy(*_BUCKET, "ball")
+        .count()
+        .groupBy(*_BUCKET)
+        .agg(
+            largest["ball"].alias("largest_ball"),
+            F.ceil((F.sum("count") - joined) / BLOCK_VECTORS).alias("apart_blocks"),
+            F.ceil(joined / BLOCK_VECTORS).alias("joined_blocks"),
+            F.sum("count").alias("members"),
+        )
+        .where("members > 1")
+    )
+    apart = ~F.col("ball").eqNullSafe(F.col("largest_ball"))
+    return (
+        into_tiles(with_group_facts(entries, sizes, _BUCKET, "vec_id"), "vec_id", apart)
+        .groupBy(*_BUCKET, "low", "high")
+        .applyInArrow(verify, "vec_id long, n_links long, root long")
+    )
 
 
 def _first_reached(linked: np.ndarray) -> np.ndarray:

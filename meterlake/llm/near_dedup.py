@@ -276,15 +276,7 @@ def _link_across_blocks(members: DataFrame, rule: Resemblance) -> DataFrame:
         _blocks_for(F.when(apart, size), TILE_BLOCK_DOCUMENTS).alias("apart_blocks"),
         _blocks_for(F.when(~apart, size), TILE_BLOCK_DOCUMENTS).alias("joined_blocks"),
     )
-    apart_blocks, joined_blocks = F.col("apart_blocks"), F.col("joined_blocks")
-    draw = F.xxhash64("doc_id")
-    tiles = into_tiles(
-        with_group_facts(members, counts.where(apart_blocks > 0), ["leader"], "doc_id"),
-        block=F.when(apart, F.pmod(draw, apart_blocks)).otherwise(
-            apart_blocks + F.pmod(draw, joined_blocks)
-        ),
-        partner_blocks=F.when(apart, apart_blocks + joined_blocks).otherwise(apart_blocks),
-    )
+    tiles = into_tiles(with_group_facts(members, counts, ["leader"], "doc_id"), "doc_id", apart)
     return tiles.groupBy("leader", "low", "high").applyInArrow(link, "doc_id long, root long")
 
 

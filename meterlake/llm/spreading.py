@@ -45,17 +45,21 @@ def with_total_before(rows: DataFrame, group: str, draw: str, amount: Column) ->
     return placed.select(*rows.columns, total.alias("total_before"))
 
 
-def into_tiles(members: DataFrame, block: Column, partner_blocks: Column) -> DataFrame:
-    """Copy each member to the tiles in which its `block` meets blocks 0 to `partner_blocks` - 1.
+def into_tiles(members: DataFrame, member: str, apart: Column) -> DataFrame:
+    """Copy each member of a group to the tiles in which it has to meet others.
 
+    Members that are `apart` must meet everyone, and the others are known to be linked with each
+    other already. The two kinds are dealt into the group's `apart_blocks` and `joined_blocks`.
     A tile is a pair of blocks, `low` and `high`, and is small enough for one task. Its task
     compares the two blocks with each other, or one block with itself if they are the same.
     """
-    partners = F.explode(F.sequence(F.lit(0), partner_blocks.cast("int") - 1))
-    paired = members.select("*", block.cast("int").alias("block"), partners.alias("partner"))
+    first, rest, draw = F.col("apart_blocks"), F.col("joined_blocks"), F.xxhash64(member)
+    block = F.when(apart, F.pmod(draw, first)).otherwise(first + F.pmod(draw, rest))
+    partners = F.explode(F.sequence(F.lit(0), F.when(apart, first + rest).otherwise(first) - 1))
+    paired = members.where(first > 0).select("*", block.alias("block"), partners.alias("partner"))
     return paired.withColumns(
         {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
-    ).drop("partner")
+    ).drop("partner", "apart_blocks", "joined_blocks")
 
 
 def _sum_before(partition: Sequence[str], order: str) -> Column:

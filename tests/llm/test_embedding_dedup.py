@@ -14,12 +14,15 @@ def brute_force(vectors: np.ndarray, labels: np.ndarray) -> list[tuple]:
     return [(one, linked[one].sum(), root, root == one) for one, root in roots.items()]
 
 
-def test_a_hot_cluster_copies_and_a_chain_link_as_by_brute_force(
+def test_loose_and_dense_clusters_copies_and_a_chain_link_as_by_brute_force(
     spark_without_broadcast, monkeypatch
 ):
+    monkeypatch.setattr(embedding_dedup, "SCREEN_VECTORS", 100)
     monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 40)
     random = np.random.default_rng(1)
-    cluster = random.normal(size=16) + random.normal(scale=0.25, size=(200, 16))
+    spreads = np.repeat([0.25, 0.05, 0.12], [200, 150, 100])[:, None]
+    centres = random.normal(size=16) + np.repeat([0, 0, 0.3], [200, 150, 100])[:, None]
+    cluster = centres + spreads * random.normal(size=(450, 16))
     angles = np.arange(12) * 0.3
     chain = np.pad(np.stack([np.cos(angles), np.sin(angles)], axis=1), [(0, 0), (0, 14)])
     others = random.normal(size=(200, 16))
@@ -31,6 +34,15 @@ def test_a_hot_cluster_copies_and_a_chain_link_as_by_brute_force(
     assert rows_of(found) == brute_force(vectors, labels)
 
 
+def test_a_dense_cluster_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    """Comparing them in blocks of one would take a billion tiles."""
+    monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 1)
+    vectors = 1 + np.random.default_rng(3).normal(scale=0.02, size=(15_000, 8))
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors.tolist())]
+    found = find_similar_vectors(frame(spark, "embeddings", rows), 0.93, "label")
+    assert rows_of(found.groupBy("n_links", "component_id").count()) == [(14_999, 0, 15_000)]
+
+
 def test_unusable_vectors_and_other_labels_or_lengths_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     loners = [(vector, 1) for vector in unusable * 2] + [([1.0, 1.0, 0.0], 1)]
