@@ -22,6 +22,7 @@ FIELDS = {
 }
 
 _LONGEST_LINE = 1 << 26
+_HEADER_STEP_BYTES = 512
 _CONTROLS = re.compile(r"[\x00-\x1f\x7f]")
 _FIELD_NAME = re.compile(r"[!-9;-~]+")
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
@@ -78,24 +79,39 @@ def read_compressed_records(file: BinaryIO, wanted: Wanted, payloads: bool) -> I
     start, end = 0, file.seek(0, io.SEEK_END)
     while start < end:
         file.seek(start)
-        *marks, size, _ = struct.unpack(_MEMBER_HEAD, file.read(_HEAD_BYTES).ljust(_HEAD_BYTES))
-        file.seek(start)
-        stream = gzip.GzipFile(fileobj=file)
-        if marks != _SKIPPABLE or not 0 < size <= end - start:
-            yield from read_records(stream, wanted, payloads)
+        head = file.read(_HEAD_BYTES)
+        *marks, size, _ = struct.unpack(_MEMBER_HEAD, head.ljust(_HEAD_BYTES))
+        if marks != _SKIPPABLE or not _HEAD_BYTES < size <= end - start:
+            file.seek(start)
+            yield from read_records(gzip.GzipFile(fileobj=file), wanted, payloads)
             return
-        record = _read_headers(stream)
-        if record and wanted(record):
-            if payloads:
-                # Inflating the member as a whole also verifies its checksum.
-                file.seek(start)
-                member = io.BytesIO(zlib.decompress(file.read(size), zlib.MAX_WBITS | 16))
-                member.seek(stream.tell())
-                record |= _read_block(member, record, decode=True)
+        if record := _read_member(file, head, size - _HEAD_BYTES, wanted, payloads):
             yield record
         start += size
 
 
+def _read_member(
+    file: BinaryIO, head: bytes, left: int, wanted: Wanted, payloads: bool
+) -> Record | None:
+    """Inflate a member as far as its record's headers, and further only for a wanted payload."""
+    inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+    content = inflater.decompress(head)
+    while left and not _HEAD_END.search(content):
+        step = min(_HEADER_STEP_BYTES + len(content), left)
+        content += inflater.decompress(file.read(step))
+        left -= step
+    stream = io.BytesIO(content)
+    record = _read_headers(stream)
+    if not record or not wanted(record):
+        return None
+    if payloads:
+        rest = stream.read() + inflater.decompress(file.read(left))
+        if not inflater.eof:
+            raise zlib.error(f"Record {record['record_id']} does not end where its member does")
+        record |= _read_block(io.BytesIO(rest), record, decode=True)
+    return record
+
+
 def _read_block(stream: BinaryIO, record: Record, decode: bool) -> Record:
     content = {}
     if decode:
