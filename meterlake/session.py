@@ -1,6 +1,6 @@
 """A Spark session tuned for these jobs, and a way to run independent actions side by side.
 
-The library itself works in any session: it changes no setting, and its results depend on
+The meter-data jobs work in any session: they change no setting, and their results depend on
 neither the session's time zone nor its ANSI mode.
 """
 
