@@ -3,7 +3,7 @@
 This is the alternating large-star and small-star method of Kiveris et al., "Connected Components
 in MapReduce and Beyond" (2014). Its number of passes grows with the logarithm of a component's
 size, not with the length of its chains, and no pass adds edges. A node's neighbours are only
-ever aggregated and joined, never gathered, so a hub needs no special treatment.
+ever aggregated and joined, never gathered, and a hub's links are dealt over many tasks.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.joins import NARROW_SPREAD, lookup
+from meterlake.operators.joins import proportional_lookup
 from meterlake.sources.scratch import Scratch
 
 
@@ -48,7 +48,7 @@ def _small_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 def _with_smallest_neighbour(links: DataFrame, scope: Sequence[str], of: str) -> DataFrame:
     smallest = links.groupBy(*scope, F.col("node").alias(of)).agg(F.min("root").alias("smallest"))
-    return lookup(links, smallest, [*scope, of], spread=NARROW_SPREAD, spread_by=["node", "root"])
+    return proportional_lookup(links, smallest, [*scope, of], spread_by=["node", "root"])
 
 
 def _only_stars(links: DataFrame, scope: Sequence[str]) -> bool:

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlake.session import shuffle_partitions
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -47,7 +49,5 @@ def preview(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
 
 def in_sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """The rows in evenly sized, sorted ranges, as many as a shuffle starts with."""
-    settings = rows.sparkSession.conf
-    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    ranges = int(initial or settings.get("spark.sql.shuffle.partitions"))
+    ranges = shuffle_partitions(rows.sparkSession)
     return rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)

@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.model import READING_KEY
+from meterlake.session import shuffle_partitions
 
 # How many tasks share one key's rows in a shuffled lookup. The dimension is copied as often, so
 # the wide spread suits one that is far smaller than the rows, and the narrow spread any other.
 WIDE_SPREAD = 16
 NARROW_SPREAD = 4
 
+_SLICES_PER_PARTITION = 4
+_SAMPLE_ONE_IN = 32
+
 
 def lookup(
     rows: DataFrame,
@@ -37,9 +41,34 @@ def lookup(
     if _fits_broadcast(dimension):
         return _join(rows, F.broadcast(dimension), on, how, nulls_match)
     row_hash = F.xxhash64(*(spread_by or _reading_identity(rows)))
-    salted = rows.withColumn("_salt", F.pmod(row_hash, spread).cast("int"))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
-    return _join(salted, copies, [*on, "_salt"], how, nulls_match).drop("_salt")
+    sides = (side.withColumn("_spread", F.lit(spread)) for side in (rows, dimension))
+    return _salted_join(*sides, on, how, nulls_match, row_hash)
+
+
+def proportional_lookup(
+    rows: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    spread_by: Sequence[str],
+    nulls_match: bool = False,
+) -> DataFrame:
+    """A `lookup` that deals each key over as many tasks as its share of the rows calls for.
+
+    A key with a third of the rows reaches most tasks of any cluster, and the dimension rows of
+    small keys are not copied at all. The price is a second scan of the keys, so `rows` should be
+    stored ones. Shares are estimated from a sample by hash, which affects only the balance.
+    """
+    if _fits_broadcast(dimension):
+        return _join(rows, F.broadcast(dimension), on, how, nulls_match)
+    row_hash = F.xxhash64(*spread_by)
+    spreads = F.broadcast(_spreads(rows.where(row_hash % _SAMPLE_ONE_IN == 0), on))
+    sides = (
+        _join(side, spreads, on, "left", nulls_match=True).fillna({"_spread": 1})
+        for side in (rows, dimension)
+    )
+    return _salted_join(*sides, on, how, nulls_match, row_hash)
 
 
 def flag_listed(
@@ -66,6 +95,30 @@ def _reading_identity(rows: DataFrame) -> list[Column | str]:
     return [name for name in READING_KEY if name in rows.columns]
 
 
+def _spreads(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys that fill more than one slice of the rows. There are fewer of them than slices."""
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    sizes = rows.groupBy(*on).agg(F.count("*").alias("_size"))
+    share = F.col("_size") / sizes.agg(F.sum("_size")).scalar()
+    spreads = sizes.select(*on, F.ceil(share * slices).cast("int").alias("_spread"))
+    return spreads.where("_spread > 1")
+
+
+def _salted_join(
+    rows: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str,
+    nulls_match: bool,
+    row_hash: Column,
+) -> DataFrame:
+    """Join two sides that agree on each key's `_spread`, with the key's rows dealt as widely."""
+    salted = rows.withColumn("_salt", F.pmod(row_hash, "_spread").cast("int")).drop("_spread")
+    salts = F.explode(F.sequence(F.lit(0), F.col("_spread") - 1))
+    copies = dimension.withColumn("_salt", salts).drop("_spread")
+    return _join(salted, copies, [*on, "_salt"], how, nulls_match).drop("_salt")
+
+
 def _join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nulls_match: bool
 ) -> DataFrame:

@@ -40,6 +40,12 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=config).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that small ones leave no executors idle."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:

@@ -42,3 +42,8 @@ def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
     ]
     order = sorted(fields, key=lambda field: pa.types.is_floating(field.type))
     return table.cast(pa.schema(fields)).sort_by([(field.name, "ascending") for field in order])
+
+
+def executed_plan(frame) -> str:
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString()

@@ -2,8 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.operators.frames import first_per_key
-from meterlake.operators.joins import lookup
-from tests.comparison import assert_same_rows
+from meterlake.operators.joins import lookup, proportional_lookup
+from tests.comparison import assert_same_rows, executed_plan
 
 
 def skewed_rows(spark, count: int):
@@ -18,11 +18,6 @@ def dimension(spark):
     return first_per_key(listings, ["key"], ["id"])
 
 
-def executed_plan(frame) -> str:
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("nulls_match", [False, True])
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salting_changes_no_result(spark_without_broadcast, how, nulls_match):
@@ -32,6 +27,22 @@ def test_salting_changes_no_result(spark_without_broadcast, how, nulls_match):
     assert_same_rows(lookup(rows, listed, ["key"], how, nulls_match=nulls_match), plain)
 
 
+@pytest.mark.parametrize(
+    "how, nulls_match",
+    [("left", True), ("inner", False), ("left_semi", True), ("left_anti", False)],
+)
+def test_salting_by_share_changes_no_result(spark_without_broadcast, how, nulls_match):
+    """The null key is a large one too, and the two sides give the key different types."""
+    key = F.when(F.col("arrival_seq") % 5 > 0, F.col("key")).cast("int")
+    rows = skewed_rows(spark_without_broadcast, 3000).withColumn("key", key)
+    listed = dimension(spark_without_broadcast)
+    condition = F.expr("key <=> other" if nulls_match else "key = other")
+    plain = rows.join(listed.withColumnRenamed("key", "other"), condition, how).drop("other")
+    options = {"spread_by": ["arrival_seq"], "nulls_match": nulls_match}
+    assert_same_rows(proportional_lookup(rows, listed, ["key"], how, **options), plain)
+    assert proportional_lookup(rows.limit(0), listed, ["key"], how, **options).isEmpty()
+
+
 def test_only_a_dimension_within_the_limit_is_broadcast(spark, spark_without_broadcast):
     def plan(session) -> str:
         return executed_plan(lookup(skewed_rows(session, 100), dimension(session), ["key"]))
@@ -40,14 +51,24 @@ def test_only_a_dimension_within_the_limit_is_broadcast(spark, spark_without_bro
     assert "Broadcast" not in plan(spark_without_broadcast)
 
 
-def test_a_hot_key_is_shared_among_tasks(spark):
+def largest_task(spark, join, count: int, partitions: int) -> int:
+    """The most of `count` skewed rows that one task joins, without help from adaptive execution."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "32")
-    joined = lookup(skewed_rows(session, 30_000), dimension(session), ["key"])
-    largest = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-    assert largest < 30_000 / 10
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    rows = skewed_rows(session, count)
+    joined = join(rows, dimension(session), ["key"], spread_by=["arrival_seq"])
+    return joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_a_hot_key_is_shared_among_tasks(spark):
+    assert largest_task(spark, lookup, 30_000, partitions=32) < 30_000 / 10
+
+
+@pytest.mark.parametrize("partitions", [32, 256])
+def test_salting_by_share_keeps_tasks_even_however_many_there_are(spark, partitions):
+    assert largest_task(spark, proportional_lookup, 300_000, partitions) < 4 * 300_000 / partitions
 
 
 def test_adaptive_execution_can_split_what_salting_leaves(spark):
