@@ -8,11 +8,10 @@ words are reached.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.spreading import with_total_before
-from meterlake.operators.joins import lookup
+from meterlake.llm.spreading import with_even_facts, with_group_facts, with_place, with_total_before
 from meterlake.sources.scratch import Scratch, materialize
 
 
@@ -44,7 +43,7 @@ class Mixer:
         a document of the target, and no document is taken more than `max_epochs` rounded up.
         """
         summed = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
-        weighted = _by_source(self.sources, summed, "source_size").withColumns(
+        weighted = with_even_facts(self.sources, summed, ["source"]).withColumns(
             {
                 "weight": F.greatest("weight", F.lit(0.0)),
                 "cap": F.col("source_size") * float(max_epochs),
@@ -57,11 +56,11 @@ class Mixer:
             targets = weighted.select(
                 "source", "source_size", target.alias("target"), epochs.alias("epochs")
             )
-            return materialize(_by_source(targets, self._last_draws(targets), "source_size"))
+            return materialize(with_even_facts(targets, self._last_draws(targets), ["source"]))
 
     def allot(self, plan: DataFrame) -> DataFrame:
         """Per document: `source`, `size`, `source_size`, `target` and its number of `copies`."""
-        return _by_source(self._sizes, plan, "draw").select(
+        return _by_source(self._sizes, plan).select(
             "doc_id", "source", "size", "source_size", "target", _copies().alias("copies")
         )
 
@@ -69,14 +68,14 @@ class Mixer:
         """The mixed corpus: each input row, with all its columns, as often as the plan takes it."""
         rows = self._documents.select(F.struct("*").alias("row"), "source", self._draw)
         repeats = F.explode(F.array_repeat(F.lit(True), _copies().cast("int")))
-        return _by_source(rows, plan, "draw").select("row", repeats).select("row.*")
+        return _by_source(rows, plan).select("row", repeats).select("row.*")
 
     def _last_draws(self, targets: DataFrame) -> DataFrame:
         """Where each source's partial epoch ends: with the last document that fits by half."""
         ordered = with_total_before(self._sizes.drop("doc_id"), "source", "draw", F.col("size"))
         remainder = F.col("target") - F.col("epochs") * F.col("source_size")
         return (
-            _by_source(ordered, targets, "draw")
+            _by_source(ordered, targets)
             .where(F.col("total_before") + F.col("size") / 2 < remainder)
             .groupBy("source")
             .agg(F.max("draw").alias("last_draw"))
@@ -85,8 +84,8 @@ class Mixer:
 
 def cyclic_weights(sources: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """The weights of `cycle`, over and over, for the sources in code point order, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return sources.select("source", F.lit(list(cycle))[place % len(cycle)].alias("weight"))
+    placed = with_place(sources.select("source"), F.asc_nulls_last("source"))
+    return placed.select("source", F.lit(list(cycle))[F.col("place") % len(cycle)].alias("weight"))
 
 
 def _filled(sources: DataFrame, budget_share: float) -> Column:
@@ -110,5 +109,5 @@ def _copies() -> Column:
     return F.col("epochs") + F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
 
 
-def _by_source(rows: DataFrame, per_source: DataFrame, spread_by: str) -> DataFrame:
-    return lookup(rows, per_source, ["source"], spread_by=[spread_by], nulls_match=True)
+def _by_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
+    return with_group_facts(rows, per_source, ["source"], "draw", "left")

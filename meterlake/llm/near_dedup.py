@@ -61,7 +61,8 @@ def find_near_duplicates(documents: DataFrame, rule: Resemblance | None = None)
         worded = sketches.where("n_shingles > 0")
         twins = scratch.keep(_same_sets(worded))
         distinct = worded.join(selection(twins.drop("root")), ["doc_id", "digest"], "left_anti")
-        crowds = scratch.keep(_crowds(scratch.keep(_rare_postings(distinct, rule))))
+        postings = scratch.keep(_rare_postings(distinct, rule))
+        crowds = scratch.keep(_with_blocks(scratch.keep(_crowds(postings))))
         labelled = scratch.keep(_link_within_blocks(texts, crowds, rule))
         links = twins.select("doc_id", "root").union(labelled.select("doc_id", "root"))
         unfinished = labelled.where(F.col("shingles").isNotNull())
@@ -144,18 +145,19 @@ def _rare_postings(sketches: DataFrame, rule: Resemblance) -> DataFrame:
 
 
 def _crowds(postings: DataFrame) -> DataFrame:
-    """Each document with the `leader` and the number of `blocks` of every crowd that it is in."""
+    """Each document with the `leader` of every crowd that it is in."""
     most_typical = F.max_by("doc_id", F.struct("typicality", -F.col("n_shingles"), "doc_id"))
     leaders = (
         postings.groupBy("value")
         .agg(most_typical.alias("leader"), F.count("*").alias("length"))
         .where("length > 1")
     )
-    members = (
-        with_group_facts(postings, leaders, ["value"], "doc_id")
-        .select("leader", "doc_id", "n_shingles")
-        .distinct()
-    )
+    members = with_group_facts(postings, leaders, ["value"], "doc_id")
+    return members.select("leader", "doc_id", "n_shingles").distinct()
+
+
+def _with_blocks(members: DataFrame) -> DataFrame:
+    """Each member with the number of `blocks` that its crowd is cut into."""
     blocks = _blocks_for(F.col("n_shingles"), BLOCK_DOCUMENTS).alias("blocks")
     sized = with_group_facts(members, members.groupBy("leader").agg(blocks), ["leader"], "doc_id")
     return sized.drop("n_shingles")

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.operators.joins import NARROW_SPREAD, lookup
+from meterlake.operators.joins import lookup, proportional_lookup
+from meterlake.sources.scratch import materialize
 
 # Rows of a few numbers each, so at most some 100 MB.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -25,10 +26,16 @@ def selection(ids: DataFrame) -> DataFrame:
 def with_group_facts(
     members: DataFrame, facts: DataFrame, group: Sequence[str], member: str, how: str = "inner"
 ) -> DataFrame:
-    """Give members their group's one row of `facts`. A large group is split by `member`."""
-    return lookup(
-        members, facts, group, how, spread=NARROW_SPREAD, spread_by=[member], nulls_match=True
-    )
+    """Give stored members their group's one row of `facts`.
+
+    A large group is split by `member`, over as many tasks as its share of all members calls for.
+    """
+    return proportional_lookup(members, facts, group, how, spread_by=[member], nulls_match=True)
+
+
+def with_even_facts(rows: DataFrame, facts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give rows their key's `facts`, if it has any, where no key can hold many of the rows."""
+    return lookup(rows, facts, key, spread=1, spread_by=key, nulls_match=True)
 
 
 def with_total_before(rows: DataFrame, group: str, draw: str, amount: Column) -> DataFrame:
@@ -38,11 +45,18 @@ def with_total_before(rows: DataFrame, group: str, draw: str, amount: Column) ->
     within a range or over the ranges' totals, never over a whole group's rows.
     """
     ranged = rows.withColumns({"range": F.shiftright(draw, 64 - _RANGE_BITS), "amount": amount})
-    totals = ranged.groupBy(group, "range").agg(F.sum("amount").alias("amount"))
-    starts = totals.select(group, "range", _sum_before([group], "range").alias("range_start"))
-    total = F.col("range_start") + _sum_before([group, "range"], draw)
-    placed = lookup(ranged, starts, [group, "range"], spread=1, spread_by=[draw], nulls_match=True)
-    return placed.select(*rows.columns, total.alias("total_before"))
+    return _summed_by_range(ranged, [group], draw).select(*rows.columns, "total_before")
+
+
+def with_place(rows: DataFrame, order: Column) -> DataFrame:
+    """Add each row's `place` in `order`, from 0. No task sorts more than one range of the rows.
+
+    The ranges are stored first, since Spark may draw other bounds each time that it cuts them.
+    """
+    marks = {"range": F.spark_partition_id(), "amount": F.lit(1)}
+    ranged = materialize(rows.repartitionByRange(order).withColumns(marks))
+    place = F.col("total_before").alias("place")
+    return _summed_by_range(ranged, [], order).select(*rows.columns, place)
 
 
 def into_tiles(members: DataFrame, member: str, apart: Column) -> DataFrame:
@@ -62,6 +76,15 @@ def into_tiles(members: DataFrame, member: str, apart: Column) -> DataFrame:
     ).drop("partner", "apart_blocks", "joined_blocks")
 
 
-def _sum_before(partition: Sequence[str], order: str) -> Column:
+def _summed_by_range(ranged: DataFrame, group: Sequence[str], order: Column | str) -> DataFrame:
+    """Add `total_before`: the `amount` of the earlier ranges and of the own one's earlier rows."""
+    own_range = [*group, "range"]
+    totals = ranged.groupBy(*own_range).agg(F.sum("amount").alias("amount"))
+    starts = totals.select(*own_range, _sum_before(group, "range").alias("range_start"))
+    total = F.col("range_start") + _sum_before(own_range, order)
+    return with_even_facts(ranged, starts, own_range).withColumn("total_before", total)
+
+
+def _sum_before(partition: Sequence[str], order: Column | str) -> Column:
     so_far = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum("amount").over(so_far) - F.col("amount")

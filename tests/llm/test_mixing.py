@@ -43,6 +43,15 @@ def test_a_hot_source_comes_within_half_a_document_and_reruns_agree(spark_withou
     assert rows_of(allot(documents, seed=1)) != rows_of(allotted)
 
 
+def test_weights_repeat_in_code_point_order_across_ranges(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    names = [*sorted(f"{first}{n}" for first in "aBé\uff21\U0001f600" for n in range(100)), None]
+    sources = session.createDataFrame([(name,) for name in reversed(names)], "source string")
+    weights = dict(rows_of(cyclic_weights(sources, [5, 2, 1])))
+    assert [weights[name] for name in names] == [5, 2, 1] * 167
+
+
 def test_the_sample_repeats_whole_rows_of_weighted_sources_only(spark):
     rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "a\xa0b", None), (2, None, "x")]
     rows += [(3, "w " * 300_000, "unweighted"), (4, " ", "blank"), (5, "a", "negative")]
