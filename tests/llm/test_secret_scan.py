@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterlake.llm import jobs
 from meterlake.llm.secret_scan import Rule, scan_for_secrets
 from meterlake.sources.warehouse import Warehouse
+from tests.comparison import executed_plan
 from tests.feeds import rows_of
 from tests.llm.corpus import with_clashing_columns, write_corpus
 
@@ -85,6 +86,17 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, ledger):
     ]
 
 
+def test_the_texts_of_seen_blobs_are_dropped_before_any_shuffle(
+    spark_without_broadcast, tmp_path, monkeypatch
+):
+    ledger, plans = Warehouse(spark_without_broadcast, tmp_path).table("ledger"), []
+    monkeypatch.setattr(ledger, "append", lambda rows, batch: plans.append(executed_plan(rows)))
+    versions = history(spark_without_broadcast, [("a", 1, "hush")])
+    scan_for_secrets(versions, ["path", "revision"], ledger, [Rule("word", "hush")])
+    down_to_the_history = re.search(r"BroadcastHashJoin .*LeftSemi(?s:.*?)Scan ", plans[0])[0]
+    assert "Exchange" not in down_to_the_history
+
+
 def test_a_stopped_scan_is_redone_and_odd_rows_keep_their_findings(
     spark, ledger, stop_before_publishing
 ):
