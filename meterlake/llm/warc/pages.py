@@ -1,6 +1,7 @@
 """Archiving web pages so that each payload is stored once, and indexing such archives."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,9 +53,10 @@ def index_pages(spark: SparkSession, path: str) -> DataFrame:
     facts are null for a revisit whose response is not in the archives.
     """
     record_type = F.col("record_type")
-    page_id = F.col("headers")[_PAGE_ID.lower()].try_cast("long").alias("page_id")
+    page_id = F.col("page_id").try_cast("long").alias("page_id")
+    read = partial(read_warc, spark, path, header_columns={"page_id": _PAGE_ID})
     responses = materialize(
-        read_warc(spark, path)
+        read(payloads=True)
         .where(record_type == "response")
         .select(
             page_id,
@@ -64,8 +66,8 @@ def index_pages(spark: SparkSession, path: str) -> DataFrame:
             "record_id",
         )
     )
-    revisits = (
-        read_warc(spark, path, payloads=False)
+    revisits = materialize(
+        read(payloads=False)
         .where(record_type == "revisit")
         .select(page_id, "record_type", F.col("refers_to").alias("record_id"))
     )

@@ -2,7 +2,9 @@
 
 import gzip
 import io
+import json
 import operator
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
@@ -30,7 +32,8 @@ _BATCH_BYTES = 8 << 20
 _BATCH_RECORDS = 4096
 _BUFFER_BYTES = 1 << 16
 _OPEN_COST_BYTES = 1 << 16
-_HEADER_COLUMNS = {(name,) for name in (*FIELDS, "content_length")}
+_HEADER_COLUMNS = (*FIELDS, "content_length")
+_COLUMNS = (*_HEADER_COLUMNS, "headers", "http_head", "payload")
 _COMPARISONS = {
     datasource.EqualTo: operator.eq,
     datasource.GreaterThan: operator.gt,
@@ -43,17 +46,31 @@ _COMPARISONS = {
 }
 
 
-def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    payloads: bool = True,
+    header_columns: Mapping[str, str] | None = None,
+) -> DataFrame:
     """A row per record of a `.warc` or `.warc.gz` file, or of all such files below a folder.
 
     The columns are those of `records.FIELDS`, `content_length`, the other `headers` by lower-case
     name and, with `payloads`, the `http_head` and the decoded `payload`. Absent headers are null.
     A damaged file fails the job and is named. A folder without archives gives no rows.
 
+    `header_columns` makes further headers columns, as in `{"address": "WARC-IP-Address"}`. Spark
+    hands a source no filter on the entries of a map, so this is how to skip payloads by them.
+
     Filters on header columns are checked before a payload is read; this turns on the session's
     `spark.sql.python.filterPushdown.enabled`. Spark keeps one set of pushed filters per loaded
     DataFrame, so a query that filters the archives in two ways must call this twice.
     """
+    header_columns = dict(header_columns or {})
+    for name, field in header_columns.items():
+        if field.lower() in map(str.lower, (*FIELDS.values(), "Content-Length")):
+            raise ValueError(f"{field} is a column already")
+        if not re.fullmatch("[a-z][a-z0-9_]*", name) or name in _COLUMNS:
+            raise ValueError(f"{name!r} is not a free, lower-case name for a header column")
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     _register(spark)
     partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
@@ -61,6 +78,7 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
         Folder(spark, path).uri,
         WarcSource.name(),
         payloads=payloads,
+        header_columns=json.dumps(header_columns),
         partition_bytes=partition_bytes,
         least_partitions=spark.sparkContext.defaultParallelism,
     )
@@ -92,7 +110,7 @@ class WarcSource(datasource.DataSource):
         return "warc"
 
     def schema(self) -> str:
-        columns = [f"{name} string" for name in FIELDS]
+        columns = [f"`{name}` string" for name in (*FIELDS, *_header_columns(self.options))]
         columns += ["content_length long", "headers map<string, string>"]
         if self.options.get("payloads", "true").lower() == "true":
             columns += ["http_head string", "payload binary"]
@@ -112,12 +130,14 @@ class WarcReader(datasource.DataSourceReader):
         self._uri = options["path"]
         self._partition_bytes = int(options.get("partition_bytes", FILE_BYTES))
         self._least_partitions = int(options.get("least_partitions", 1))
+        self._header_columns = _header_columns(options)
         self._schema = to_arrow_schema(schema)
         self._filters: list[datasource.Filter] = []
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
-        self._filters = [one for one in filters if _column_of(one) in _HEADER_COLUMNS]
-        return [one for one in filters if _column_of(one) not in _HEADER_COLUMNS]
+        from_headers = {(name,) for name in (*_HEADER_COLUMNS, *self._header_columns)}
+        self._filters = [one for one in filters if _column_of(one) in from_headers]
+        return [one for one in filters if _column_of(one) not in from_headers]
 
     def partitions(self) -> list[datasource.InputPartition]:
         """Whole files, largest first, with small ones packed together.
@@ -140,7 +160,7 @@ class WarcReader(datasource.DataSourceReader):
         batch, size = [], 0
         for path in partition.value:
             for record in self._records(path):
-                batch.append(record)
+                batch.append(self._as_row(record))
                 size += len(record.get("payload", b""))
                 if size >= _BATCH_BYTES or len(batch) == _BATCH_RECORDS:
                     yield pa.RecordBatch.from_pylist(batch, self._schema)
@@ -149,14 +169,14 @@ class WarcReader(datasource.DataSourceReader):
             yield pa.RecordBatch.from_pylist(batch, self._schema)
 
     def _archives(self) -> list[pyarrow.fs.FileInfo]:
-        store, root = pyarrow.fs.FileSystem.from_uri(self._uri)
+        store, root = _open_store(self._uri)
         if (named := store.get_file_info(root)).is_file:
             return [named]
         found = store.get_file_info(pyarrow.fs.FileSelector(root, recursive=True))
         return [one for one in found if one.is_file and one.path.endswith((".warc", ".warc.gz"))]
 
     def _records(self, path: str) -> Iterator[Record]:
-        store, _ = pyarrow.fs.FileSystem.from_uri(self._uri)
+        store, _ = _open_store(self._uri)
         payloads = not {"http_head", "payload"}.isdisjoint(self._schema.names)
         with io.BufferedReader(store.open_input_file(path), _BUFFER_BYTES) as file:
             read = read_compressed_records if path.endswith(".gz") else read_records
@@ -166,7 +186,12 @@ class WarcReader(datasource.DataSourceReader):
                 raise ValueError(f"{path} is damaged: {error}") from error
 
     def _wanted(self, record: Record) -> bool:
-        return all(_holds(one, record) for one in self._filters)
+        row = self._as_row(record)
+        return all(_holds(one, row) for one in self._filters)
+
+    def _as_row(self, record: Record) -> Record:
+        headers = record["headers"]
+        return record | {name: headers.get(field) for name, field in self._header_columns.items()}
 
 
 @dataclass
@@ -182,7 +207,7 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         self._file_bytes = int(options.get("file_bytes", FILE_BYTES))
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Drafts:
-        store, root = pyarrow.fs.FileSystem.from_uri(self._uri)
+        store, root = _open_store(self._uri)
         store.create_dir(root)
         members = (
             compress_record(format_record(row.as_py()))
@@ -200,18 +225,28 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         return _Drafts(names)
 
     def commit(self, messages: list[_Drafts]) -> None:
-        store, root = pyarrow.fs.FileSystem.from_uri(self._uri)
+        store, root = _open_store(self._uri)
         for drafts in messages:
             for name in drafts.names:
                 store.move(f"{root}/.{name}.draft", f"{root}/{name}.warc.gz")
 
     def abort(self, messages: list[_Drafts | None]) -> None:
-        store, root = pyarrow.fs.FileSystem.from_uri(self._uri)
+        store, root = _open_store(self._uri)
         for drafts in filter(None, messages):
             for name in drafts.names:
                 store.delete_file(f"{root}/.{name}.draft")
 
 
+def _open_store(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system of a URI, and the path in it. Arrow knows Hadoop's `s3a` only as `s3`."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
+def _header_columns(options: Mapping[str, str]) -> dict[str, str]:
+    named = json.loads(options.get("header_columns", "{}"))
+    return {name: field.lower() for name, field in named.items()}
+
+
 def _column_of(condition: datasource.Filter) -> tuple[str, ...]:
     is_negation = isinstance(condition, datasource.Not)
     return _column_of(condition.child) if is_negation else condition.attribute

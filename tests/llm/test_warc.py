@@ -86,6 +86,28 @@ def test_header_filters_reach_the_reader_and_other_filters_still_apply(spark, tm
     assert archived.count() == len(records)
 
 
+def test_a_filter_on_any_named_header_skips_payloads(spark, tmp_path):
+    """The first payload is damaged, so the job fails if it is ever inflated."""
+    large = prose(100_000, seed=1).encode()
+    damaged = compress_record(record("resource", 1, headers={"Language": "fr"}, payload=large))
+    others = [
+        record("resource", 2, headers={"LANGUAGE": "de"}, payload=b"ja"),
+        record("resource", 3, payload=b"?"),
+    ]
+    members = [damaged[:-1000] + bytes(1000), *map(compress_record, others)]
+    (tmp_path / "mixed.warc.gz").write_bytes(b"".join(members))
+
+    archived = read_warc(spark, str(tmp_path), header_columns={"language": "Language"})
+    found = archived.where(~F.col("language").eqNullSafe("fr"))
+    assert rows_of(found, "language", "payload") == [(None, b"?"), ("de", b"ja")]
+
+
+@pytest.mark.parametrize("columns", [{"payload": "A"}, {"a b": "A"}, {"kind": "warc-type"}])
+def test_header_columns_that_clash_are_refused(spark, tmp_path, columns):
+    with pytest.raises(ValueError, match="column"):
+        read_warc(spark, str(tmp_path), header_columns=columns)
+
+
 def test_unwanted_payloads_are_not_read():
     class Watched(io.BytesIO):
         sizes = []
