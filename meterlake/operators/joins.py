@@ -57,8 +57,9 @@ def proportional_lookup(
     """A `lookup` that deals each key over as many tasks as its share of the rows calls for.
 
     A key with a third of the rows reaches most tasks of any cluster, and the dimension rows of
-    small keys are not copied at all. The price is a second scan of the keys, so `rows` should be
-    stored ones. Shares are estimated from a sample by hash, which affects only the balance.
+    small keys are not copied at all. Shares are estimated from a sample by hash, which affects
+    only the balance. Each side scans the keys for that sample, so `rows` must be the same on every
+    read, and are best stored.
     """
     if _fits_broadcast(dimension):
         return _join(rows, F.broadcast(dimension), on, how, nulls_match)
