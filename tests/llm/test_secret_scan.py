@@ -3,12 +3,13 @@
 import hashlib
 import random
 import re
+from dataclasses import astuple
 
 import pytest
 from pyspark.sql import functions as F
 
 from meterlake.llm import jobs
-from meterlake.llm.secret_scan import Rule, scan_for_secrets
+from meterlake.llm.secret_scan import BASE_RULES, Rule, scan_for_secrets
 from meterlake.sources.warehouse import Warehouse
 from tests.comparison import executed_plan
 from tests.feeds import rows_of
@@ -24,7 +25,7 @@ FRAGMENTS = [
 
 def brute_force(text: str) -> tuple:
     found = sorted(
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, (pattern, group, least)) in enumerate(BASE.items())
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -57,6 +58,22 @@ def test_spans_are_those_of_matching_each_text_on_its_own(spark, tmp_path):
     assert rows_of(found) == [(n, *brute_force(text or "")) for n, text in enumerate(texts)]
 
 
+def test_an_assignment_spans_its_name_too_whatever_an_older_ledger_holds(spark, tmp_path):
+    text = f'😀 token = "{"f" * 24}" secret=short'
+    definition = repr(astuple(BASE_RULES[0])).encode()
+    older = f"assign@{hashlib.sha256(definition).hexdigest()[:12]}"
+    entry = spark.createDataFrame(
+        [(hashlib.sha256(text.encode()).digest(), [older], [(older, 11, 35)])],
+        "blob binary, rules array<string>, findings array<struct<rule string,start long,end long>>",
+    )
+    Warehouse(spark, tmp_path / "out").table("secrets/ledger").append(entry, "scan_00000000")
+
+    source = write_corpus(tmp_path, documents=[(1, text)])
+    found = jobs.secret_findings(spark, source, tmp_path / "out")
+    spans = "assign:2:35,hex:11:35"
+    assert rows_of(found) == [(1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)]
+
+
 def test_further_rules_add_spans_without_changing_the_base_ones(spark, tmp_path):
     text = "db://me:madeup@host -----BEGIN RSA PRIVATE KEY----- eyJmadeup00.eyJmadeup00.xyz"
     found = jobs.secret_findings(spark, write_corpus(tmp_path, documents=[(1, text)]))
