@@ -8,6 +8,7 @@ INTERVALS = "intervals"
 
 SERVICE_POINT_KEY = ("utility_id", "service_point_id")
 METER_KEY = ("utility_id", "meter_id")
+LINK_KEY = ("utility_id", "service_point_id", "meter_id")
 SERIES_KEY = ("utility_id", "meter_id", "channel")
 READING_KEY = ("utility_id", "service_point_id", "meter_id", "interval_start_ts", "channel")
 KEYS = {SERVICE_POINTS: SERVICE_POINT_KEY, METERS: METER_KEY, INTERVALS: READING_KEY}

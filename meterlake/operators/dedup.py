@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.measures import percent, total, usage_total
 from meterlake.model import CORRECTED_DROP, READING_KEY
-from meterlake.operators.frames import first_per_key
+from meterlake.operators.frames import first_per_key, within_lots
 
 
 def keep_first(readings: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def keep_first(readings: DataFrame) -> DataFrame:
 
 def first_values(readings: DataFrame) -> DataFrame:
     """The key, value and arrival of what `keep_first` keeps, which can be had without a sort."""
-    return readings.groupBy(*READING_KEY).agg(
+    return readings.groupBy(*within_lots(readings, READING_KEY)).agg(
         F.min_by("value", "arrival_seq").alias("value"), F.min("arrival_seq").alias("arrival_seq")
     )
 

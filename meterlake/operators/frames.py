@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from meterlake.session import shuffle_partitions
 
+# The column that rows are partitioned by while `meterlake.operators.lots` holds them together.
+LOT = "_lot"
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -19,6 +22,11 @@ def weight_of(rows: DataFrame) -> Column:
     return F.col("row_count") if "row_count" in rows.columns else F.lit(1)
 
 
+def within_lots(rows: DataFrame, key: Sequence[str]) -> list[str]:
+    """The key to group by. If the rows are in lots it leads with the lot, and needs no shuffle."""
+    return [LOT, *key] if LOT in rows.columns else list(key)
+
+
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
@@ -27,7 +35,7 @@ def top_per_key(
     Spark applies the limit on both sides of the shuffle, so each task sends on at most `count`
     rows per key, however many rows share it.
     """
-    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    position = F.row_number().over(Window.partitionBy(*within_lots(rows, key)).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 

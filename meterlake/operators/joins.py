@@ -1,12 +1,16 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.model import READING_KEY
 from meterlake.session import shuffle_partitions
+from meterlake.sources.splits import estimated_bytes
+
+# A left join of rows to a dimension on the named columns.
+Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 # How many tasks share one key's rows in a shuffled lookup. The dimension is copied as often, so
 # the wide spread suits one that is far smaller than the rows, and the narrow spread any other.
@@ -37,14 +41,27 @@ def lookup(
     The salt also lets adaptive execution split whatever is still too large. It only splits a
     join whose two sides come straight from a shuffle, and a dimension that was just
     deduplicated on the bare key would not be shuffled again.
+
+    Spark's size estimate overlooks the copies that salting makes, and shrinks when columns are
+    pruned. Left to itself it would broadcast every copy of a dimension that was too large once.
     """
-    if _fits_broadcast(dimension):
+    if fits_broadcast(dimension):
         return _join(rows, F.broadcast(dimension), on, how, nulls_match)
     row_hash = F.xxhash64(*(spread_by or _reading_identity(rows)))
-    sides = (side.withColumn("_spread", F.lit(spread)) for side in (rows, dimension))
+    copied = dimension.hint("merge") if spread > 1 else dimension
+    sides = (side.withColumn("_spread", F.lit(spread)) for side in (rows, copied))
     return _salted_join(*sides, on, how, nulls_match, row_hash)
 
 
+def sorted_lookup(rows: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left `lookup` for rows too few to be worth broadcasting or copying the dimension.
+
+    The single salt still lets adaptive execution split a large key.
+    """
+    sides = (side.withColumn("_spread", F.lit(1)) for side in (rows, dimension.hint("merge")))
+    return _salted_join(*sides, on, "left", False, F.xxhash64(*on))
+
+
 def proportional_lookup(
     rows: DataFrame,
     dimension: DataFrame,
@@ -61,7 +78,7 @@ def proportional_lookup(
     only the balance. Each side scans the keys for that sample, so `rows` must be the same on every
     read, and are best stored.
     """
-    if _fits_broadcast(dimension):
+    if fits_broadcast(dimension):
         return _join(rows, F.broadcast(dimension), on, how, nulls_match)
     row_hash = F.xxhash64(*spread_by)
     spreads = F.broadcast(_spreads(rows.where(row_hash % _SAMPLE_ONE_IN == 0), on))
@@ -80,10 +97,10 @@ def flag_listed(
     return lookup(rows, listed, on, spread=spread).withColumn(flag, F.col(flag).isNotNull())
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size that Spark derives from the input files is within its broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def _reading_identity(rows: DataFrame) -> list[Column | str]:

@@ -10,7 +10,7 @@ from meterlake.functions import cells
 from meterlake.functions.times import add_seconds
 from meterlake.operators.dedup import keep_first
 from meterlake.operators.frames import first_per_key, stack
-from meterlake.operators.joins import lookup
+from meterlake.operators.joins import Join, lookup
 from meterlake.sources.feeds import Feed
 from meterlake.sources.raw_feeds import RawFeeds
 
@@ -93,11 +93,11 @@ def linking_feeds(raw: RawFeeds) -> RawFeeds:
     return raw.of_utility(*linked_through_meters(raw.feeds))
 
 
-def link(readings: DataFrame, raw: RawFeeds) -> DataFrame:
+def link(readings: DataFrame, raw: RawFeeds, join: Join = lookup) -> DataFrame:
     """Give the readings of feeds that name no service point the one of their meter."""
     if not linked_through_meters(raw.feeds):
         return readings
-    return with_meter_place(readings, meter_places(meters(linking_feeds(raw)), raw.feeds))
+    return with_meter_place(readings, meter_places(meters(linking_feeds(raw)), raw.feeds), join)
 
 
 def meter_places(listed_meters: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -106,9 +106,9 @@ def meter_places(listed_meters: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return linking.select(*model.METER_KEY, F.col("service_point_id").alias("meter_place"))
 
 
-def with_meter_place(readings: DataFrame, places: DataFrame) -> DataFrame:
+def with_meter_place(readings: DataFrame, places: DataFrame, join: Join = lookup) -> DataFrame:
     return (
-        lookup(readings, places, model.METER_KEY)
+        join(readings, places, model.METER_KEY)
         .withColumn("service_point_id", F.coalesce("service_point_id", "meter_place"))
         .drop("meter_place")
     )

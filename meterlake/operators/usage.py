@@ -11,7 +11,7 @@ from meterlake.model import (
     SERVICE_POINT_KEY,
     UNKNOWN_UTILITY,
 )
-from meterlake.operators.joins import lookup
+from meterlake.operators.joins import Join, lookup
 from meterlake.operators.privacy import EXTERNAL, mask
 
 ADDRESS_COLUMNS = ("city", "zip", "state", "street", "house_num", "house_supp")
@@ -55,6 +55,7 @@ def usage_fact(
     access_level: str = EXTERNAL,
     attributes: Sequence[str] = USAGE_FACT_COLUMNS,
     to_link: Sequence[str] = (),
+    join: Join = lookup,
 ) -> DataFrame:
     """Exactly one row per reading, with addresses masked unless the level is `internal`.
 
@@ -75,7 +76,7 @@ def usage_fact(
     ):
         present = {name: own for name, own in supplied.items() if own in dimension.columns}
         if wanted := {name: own for name, own in present.items() if name in attributes}:
-            fact = lookup(fact, _renamed(dimension, key, wanted), key)
+            fact = join(fact, _renamed(dimension, key, wanted), key)
         if to_link and key == METER_KEY:
             fact = fact.withColumn("service_point_id", F.coalesce("service_point_id", to_be_linked))
     own_columns = [name for name in USAGE_FACT_COLUMNS if name in fact.columns]

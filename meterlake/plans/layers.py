@@ -13,13 +13,15 @@ from meterlake.model import INTERVAL_COLUMNS, INTERVALS, METERS, SERVICE_POINTS
 from meterlake.operators import standardize
 from meterlake.operators.dedup import first_values, keep_first
 from meterlake.operators.frames import in_sorted_ranges
+from meterlake.operators.joins import Join, fits_broadcast, lookup
+from meterlake.operators.lots import Describe, Step, described_in_lots
 from meterlake.operators.privacy import EXTERNAL, INTERNAL, mask
 from meterlake.operators.standardize import linked_through_meters
 from meterlake.operators.summary import summarize, with_usage_date
 from meterlake.operators.usage import usage_fact
 from meterlake.session import run_together
 from meterlake.sources.raw_feeds import RawFeeds, feed_files_fingerprint
-from meterlake.sources.scratch import materialize
+from meterlake.sources.scratch import Scratch, materialize
 from meterlake.sources.warehouse import Table, Warehouse
 
 STANDARDIZED_TABLES = {
@@ -98,11 +100,7 @@ class Layers:
         }
 
     def usage_fact(self, access_level: str = EXTERNAL) -> DataFrame:
-        def derive() -> DataFrame:
-            tables = self.service_points(), self.meters(), self.intervals(linked=False)
-            return usage_fact(*tables, access_level, to_link=linked_through_meters(self.raw.feeds))
-
-        return self._layer(_fact_table(access_level), derive)
+        return self._layer(_fact_table(access_level), partial(self._derive_fact, access_level))
 
     def daily_summary(self, on: date | None = None) -> DataFrame:
         """The whole summary, or that of one UTC day, for which no other day is read or shuffled."""
@@ -118,10 +116,17 @@ class Layers:
 
     def pin_values(self) -> None:
         """Derive the `values` once, for a job that needs no more and reads them many times."""
-        self._pin(STANDARDIZED_TABLES[INTERVALS], self.values)
+
+        def link(rows: DataFrame, join: Join) -> DataFrame:
+            return standardize.link(rows, self.raw, join)
+
+        def keep() -> DataFrame:
+            return Scratch(self.raw.spark).keep_packed(self._described(first_values, link))
+
+        self._pin(STANDARDIZED_TABLES[INTERVALS], keep)
 
     def pin_daily_summary(self) -> None:
-        self._pin(DAILY_SUMMARY_TABLE, self.daily_summary)
+        self._pin(DAILY_SUMMARY_TABLE, lambda: materialize(self.daily_summary()))
 
     def store_standardized(self, warehouse: Warehouse, *entities: str) -> None:
         """Write the tables of the named entities, or else all three."""
@@ -163,8 +168,27 @@ class Layers:
         rows = self._layer(STANDARDIZED_TABLES[entity], partial(derive, raw))
         return rows if utility_id is None else rows.where(F.col("utility_id") == utility_id)
 
-    def _pin(self, name: str, derive: Callable[[], DataFrame]) -> None:
-        self._stored[name] = self._layer(name, lambda: materialize(derive()))
+    def _derive_fact(self, access_level: str) -> DataFrame:
+        dimensions = self.service_points(), self.meters()
+        to_link = linked_through_meters(self.raw.feeds)
+
+        def describe(rows: DataFrame, join: Join) -> DataFrame:
+            return usage_fact(*dimensions, rows, access_level, to_link=to_link, join=join)
+
+        if not self._is_stored(STANDARDIZED_TABLES[INTERVALS]):
+            return describe(self.intervals(linked=False), lookup)
+        if all(map(fits_broadcast, dimensions)):
+            return describe(self.intervals(), lookup)
+        return described_in_lots(self.intervals(), lambda rows: rows, describe)
+
+    def _described(self, rule: Step, describe: Describe) -> DataFrame:
+        """The feeds' readings, deduplicated and described. Listing their ids parses nothing."""
+        readings = standardize.parsed_readings(self.raw).select(*INTERVAL_COLUMNS)
+        ids = standardize.listings(self.raw, INTERVALS)
+        return described_in_lots(readings, rule, describe, ids)
+
+    def _pin(self, name: str, keep: Callable[[], DataFrame]) -> None:
+        self._stored[name] = self._layer(name, keep)
 
     def _layer(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         return self._stored[name] if self._is_stored(name) else derive()

@@ -20,6 +20,7 @@ from meterlake.session import run_together
 from meterlake.sources.csv_files import read_feed_csv
 from meterlake.sources.feeds import FEEDS, Feed
 from meterlake.sources.folders import Folder, any_of, file_stream
+from meterlake.sources.splits import in_small_splits
 from meterlake.sources.warehouse import Table, Warehouse
 
 
@@ -123,8 +124,9 @@ def _read_feed(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
         return landed.read()
     if Folder(spark, source).holds(feed.csv_path):
         return conform(read_feed_csv(spark, source, feed), feed)
-    reader = spark.read.schema(_declared_schema(spark, source, feed))
-    return conform(reader.parquet(f"{source}/{feed.parquet_path}"), feed)
+    schema, path = _declared_schema(spark, source, feed), f"{source}/{feed.parquet_path}"
+    rows = in_small_splits(spark, lambda session: session.read.schema(schema).parquet(path))
+    return conform(rows, feed)
 
 
 def _stream_feed(

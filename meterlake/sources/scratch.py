@@ -12,6 +12,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.sources.folders import OwnFolder
+from meterlake.sources.splits import in_small_splits
 
 
 class Scratch:
@@ -36,6 +37,14 @@ class Scratch:
         kept = rows.sparkSession.read.schema(rows.schema).parquet(path)
         return kept.select(*rows.columns) if partition_by else kept
 
+    def keep_packed(self, rows: DataFrame) -> DataFrame:
+        """`keep` for very many short rows: compressed harder, and read back in small splits."""
+        path = f"{self._folder.path}/{uuid.uuid4().hex}"
+        rows.write.parquet(path, compression="zstd")
+        return in_small_splits(
+            rows.sparkSession, lambda session: session.read.schema(rows.schema).parquet(path)
+        )
+
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once, for as long as the application runs."""

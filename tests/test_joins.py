@@ -84,3 +84,12 @@ def test_adaptive_execution_can_split_what_salting_leaves(spark):
     joined = lookup(skewed_rows(session, 200_000), dimension(session), ["key"], spread=2)
     per_key = joined.groupBy("key").agg(F.max("id"), F.max("arrival_seq"))
     assert "skew=true" in executed_plan(per_key)
+
+
+def test_the_copies_of_a_large_dimension_are_not_broadcast_once_it_is_pruned(spark, tmp_path):
+    padding = [F.sha2(F.format_string(f"{n} %d", "id"), 256).alias(f"text_{n}") for n in range(20)]
+    spark.range(200).select(F.col("id").alias("key"), *padding).write.parquet(f"{tmp_path}/wide")
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    joined = lookup(skewed_rows(session, 1000), session.read.parquet(f"{tmp_path}/wide"), ["key"])
+    assert "Broadcast" not in executed_plan(joined.select("arrival_seq"))
