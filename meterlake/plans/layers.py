@@ -176,7 +176,7 @@ class Layers:
             return usage_fact(*dimensions, rows, access_level, to_link=to_link, join=join)
 
         if not self._is_stored(STANDARDIZED_TABLES[INTERVALS]):
-            return describe(self.intervals(linked=False), lookup)
+            return self._described(keep_first, describe)
         if all(map(fits_broadcast, dimensions)):
             return describe(self.intervals(), lookup)
         return described_in_lots(self.intervals(), lambda rows: rows, describe)
