@@ -135,8 +135,11 @@ def _stream_feed(
     landed = Warehouse(spark, source).table(feed.landing_table)
     if landed.exists():
         return landed.stream(files_per_batch)
-    reader = file_stream(spark, files_per_batch).schema(_declared_schema(spark, source, feed))
-    return conform(reader.parquet(any_of(source, [feed.parquet_path])), feed)
+    schema, path = _declared_schema(spark, source, feed), any_of(source, [feed.parquet_path])
+    rows = in_small_splits(
+        spark, lambda session: file_stream(session, files_per_batch).schema(schema).parquet(path)
+    )
+    return conform(rows, feed)
 
 
 def _declared_schema(spark: SparkSession, source: str, feed: Feed) -> str:

@@ -81,8 +81,12 @@ class Table:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of an unpartitioned table's batches, as they are added."""
-        reader = file_stream(self.spark, files_per_batch).schema(self.read_folders([]).schema)
-        return reader.parquet(f"{self.path}/batch=*")
+        schema, batches = self.read_folders([]).schema, f"{self.path}/batch=*"
+
+        def read(session: SparkSession) -> DataFrame:
+            return file_stream(session, files_per_batch).schema(schema).parquet(batches)
+
+        return in_small_splits(self.spark, read)
 
     def replace(self, rows: DataFrame, batch: str | None = None, note: Any = None) -> None:
         """Make `rows` the whole table. As a `batch` that the table holds, they are skipped."""

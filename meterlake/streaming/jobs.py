@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from meterlake.model import INTERVALS, METER_COLUMNS, METER_KEY, METERS, READING_KEY
 from meterlake.operators import coverage, deliveries, standardize
-from meterlake.operators.dedup import keep_first, keep_last
 from meterlake.operators.frames import first_per_key
 from meterlake.operators.merge import latest_drop_first
 from meterlake.operators.summary import SUMMARY_COLUMNS
@@ -35,13 +34,14 @@ def stream_usage_fact(
 
     The stream's log remembers which readings were seen. Spark's state store would have to hold
     every key for ever, and could not prefer a row that arrived earlier but was streamed later.
+    Repeats within a batch are dropped along with the others, in the shuffle that builds the fact.
     """
     warehouse = Warehouse(spark, output)
     fact = tables.UsageFact(warehouse, USAGE_FACT_TABLE)
     raw = RawFeeds.stream(spark, source, INTERVALS, files_per_batch)
     dimensions = Intake.of(warehouse, service_points=raw, meters=raw)
     stream = standardize.parsed_readings(raw).drop("drop_kind")
-    _keep_current(fact, source, stream, lambda rows: laid_out_by_day(keep_first(rows)), dimensions)
+    _keep_current(fact, source, stream, laid_out_by_day, dimensions)
     return fact.read().select(*USAGE_FACT_COLUMNS)
 
 
@@ -55,7 +55,7 @@ def stream_daily_summary(
     meters = Intake.of(warehouse, meters=standardize.linking_feeds(raw))
     summarized = [*READING_KEY, "value", "arrival_seq", "drop_date"]
     stream = standardize.parsed_readings(raw).select(*summarized)
-    _keep_current(summary, source, stream, lambda rows: laid_out_by_day(keep_last(rows)), meters)
+    _keep_current(summary, source, stream, laid_out_by_day, meters)
     return summary.read().select(*SUMMARY_COLUMNS)
 
 
