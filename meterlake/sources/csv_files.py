@@ -83,7 +83,7 @@ def number_lines(lines: DataFrame, scratch: Scratch, first: int = 0) -> DataFram
     Only one count per split is sorted, never the lines. These are kept first, because a second
     scan could cut the files into other splits if the cluster resizes.
     """
-    kept = scratch.keep(lines.withColumn("row", F.monotonically_increasing_id()))
+    kept = scratch.keep_packed(lines.withColumn("row", F.monotonically_increasing_id()))
     before = F.sum("lines").over(Window.orderBy(*SPLIT)) - F.col("lines")
     splits = scratch.keep(
         kept.groupBy(*SPLIT)

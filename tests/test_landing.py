@@ -1,6 +1,7 @@
 """Landing CSV files. All files are made up, and some are damaged on purpose."""
 
 import csv
+import gzip
 import io
 from datetime import date
 
@@ -79,6 +80,17 @@ def test_arrival_order_is_file_order_across_files_and_splits(spark_with_tiny_spl
     assert len(dict(landed)) == 3400
 
 
+def test_the_working_copy_of_the_lines_is_about_as_small_as_their_gzip(spark, tmp_path):
+    lines = (f"MTR-{number * 7919 % 1000:010d},SMART-{number % 3}P" for number in range(50_000))
+    text = "\n".join(["meter_id,meter_type", *(f"{line} {n}" for n, line in enumerate(lines))])
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path / "scratch"))
+    assert read_meters(session, write_files(tmp_path, {METERS.csv_path: text})).count() == 50_000
+    kept = sum(file.stat().st_size for file in files_in(tmp_path / "scratch"))
+    assert 0 < kept < 1.2 * len(gzip.compress(text.encode()))
+
+
 def test_a_part_with_another_column_order_is_refused(spark, tmp_path):
     parts = {"a.csv": "meter_id,meter_type\n1,DIAL", "b.csv": "meter_type,meter_id\nDIAL,2"}
     write_files(tmp_path / METERS.csv_path, parts)
