@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.times import utc_date, utc_month
-from meterlake.model import INTERVAL_COLUMNS, INTERVALS, METERS, SERVICE_POINTS
+from meterlake.model import INTERVAL_COLUMNS, INTERVALS, LINK_KEY, METERS, SERVICE_POINTS
 from meterlake.operators import standardize
 from meterlake.operators.dedup import first_values, keep_first
 from meterlake.operators.frames import in_sorted_ranges
 from meterlake.operators.joins import Join, fits_broadcast, lookup
-from meterlake.operators.lots import Describe, Step, described_in_lots
+from meterlake.operators.lots import Describe, Step, described_in_lots, in_lots
 from meterlake.operators.privacy import EXTERNAL, INTERNAL, mask
 from meterlake.operators.standardize import linked_through_meters
 from meterlake.operators.summary import summarize, with_usage_date
@@ -86,6 +86,17 @@ class Layers:
         derive = partial(standardize.reduced_readings, rule=first_values, linked=linked)
         return self._standardized(INTERVALS, derive, utility_id)
 
+    def by_meter(
+        self, rule: Step, then: Step = lambda rows: rows, by: Sequence[str] = LINK_KEY
+    ) -> DataFrame:
+        """The readings that `rule` keeps, not yet linked, with each meter's lying together.
+
+        `then` is a further step that shares their shuffle, as `in_lots` describes.
+        """
+        if self._is_stored(STANDARDIZED_TABLES[INTERVALS]):
+            return then(self.intervals())
+        return in_lots(standardize.parsed_readings(self.raw), lambda rows: then(rule(rows)), by)
+
     def link(self, rows: DataFrame) -> DataFrame:
         """Complete the service points once a job has shrunk readings that were not `linked`."""
         is_linked = self._is_stored(STANDARDIZED_TABLES[INTERVALS])

@@ -17,6 +17,7 @@ from meterlake.model import (
     SERVICE_POINTS,
 )
 from meterlake.operators import integrity, quality, standardize
+from meterlake.operators.dedup import first_values
 from meterlake.operators.distribution import ValueDistribution
 from meterlake.operators.frames import stack
 from meterlake.operators.quantiles import value_counts
@@ -163,11 +164,16 @@ class QualityReport:
         return self._once(entity, lambda: rows().select("utility_id", *CRITICAL_COLUMNS[entity]))
 
     def _tallies_to_link(self, by_value: bool = False) -> DataFrame:
-        return quality.reading_tallies(self._layers.values(linked=False), self._cutoff, by_value)
+        return quality.reading_tallies(self._readings, self._cutoff, by_value)
 
     def _once(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         return self._kept[name] if name in self._kept else derive()
 
+    @cached_property
+    def _readings(self) -> DataFrame:
+        """A meter's day lies in one task, so it is tallied before anything is shuffled again."""
+        return self._layers.by_meter(first_values)
+
     @cached_property
     def _values(self) -> ValueDistribution:
         return ValueDistribution(value_counts(self._layers.values(linked=False)))
