@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.measures import percent, total, usage_total
 from meterlake.model import CORRECTED_DROP, READING_KEY
 from meterlake.operators.frames import first_per_key, within_lots
+from meterlake.operators.lots import in_lots
 
 
 def keep_first(readings: DataFrame) -> DataFrame:
@@ -74,24 +75,7 @@ def rule_impact(readings: DataFrame) -> DataFrame:
     Besides the rules above it tries `ignore_channel`, which leaves the channel out of the key
     and so shows how much a key that is too coarse would lose.
     """
-    correction_seq = F.when(_is_correction(), F.col("arrival_seq"))
-    first_value = F.min_by("value", "arrival_seq")
-    per_reading = readings.groupBy(*READING_KEY).agg(
-        F.count("*").alias("raw_rows"),
-        F.min("arrival_seq").alias("first_seq"),
-        F.sum("value").alias("keep_all"),
-        first_value.alias("keep_first"),
-        F.max_by("value", "arrival_seq").alias("keep_last"),
-        F.when(F.count(correction_seq) > 0, F.max_by("value", correction_seq))
-        .otherwise(first_value)
-        .alias("keep_corrected"),
-    )
-    summed = ("raw_rows", "keep_all", "keep_first", "keep_last", "keep_corrected")
-    per_instant = per_reading.groupBy(*(name for name in READING_KEY if name != "channel")).agg(
-        F.count("*").alias("channels"),
-        F.min_by("keep_first", "first_seq").alias("ignore_channel"),
-        *(F.sum(name).alias(name) for name in summed),
-    )
+    per_instant = in_lots(readings, _kept_per_instant)
     kept_rows = {
         "keep_all": total("raw_rows"),
         "keep_first": total("channels"),
@@ -115,6 +99,29 @@ def rule_impact(readings: DataFrame) -> DataFrame:
     )
 
 
+def _kept_per_instant(readings: DataFrame) -> DataFrame:
+    """Per meter and start, its rows and channels and the usage that each rule keeps."""
+    correction_seq = F.when(_is_correction(), F.col("arrival_seq"))
+    first_value = F.min_by("value", "arrival_seq")
+    per_reading = readings.groupBy(*within_lots(readings, READING_KEY)).agg(
+        F.count("*").alias("raw_rows"),
+        F.min("arrival_seq").alias("first_seq"),
+        F.sum("value").alias("keep_all"),
+        first_value.alias("keep_first"),
+        F.max_by("value", "arrival_seq").alias("keep_last"),
+        F.when(F.count(correction_seq) > 0, F.max_by("value", correction_seq))
+        .otherwise(first_value)
+        .alias("keep_corrected"),
+    )
+    summed = ("raw_rows", "keep_all", "keep_first", "keep_last", "keep_corrected")
+    instant = [name for name in READING_KEY if name != "channel"]
+    return per_reading.groupBy(*within_lots(readings, instant)).agg(
+        F.count("*").alias("channels"),
+        F.min_by("keep_first", "first_seq").alias("ignore_channel"),
+        *(F.sum(name).alias(name) for name in summed),
+    )
+
+
 def _is_correction() -> Column:
     return F.col("drop_kind") == CORRECTED_DROP
 
