@@ -1,46 +1,36 @@
 """Whether meters report without a break: gaps, overlaps and silence."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterlake.functions.periods import DAY, Period
 from meterlake.functions.times import seconds_between, whole_days_between
 from meterlake.model import EARLIEST_PLAUSIBLE_START, METER_KEY, SERIES_KEY
-from meterlake.operators.frames import stack
-from meterlake.sources.scratch import materialize
+from meterlake.operators.frames import LOT, stack, within_lots
+from meterlake.sources.scratch import Scratch
 
 
 def gaps_and_overlaps(intervals: DataFrame, slices: Period = DAY) -> DataFrame:
     """The stretches that a meter's channel leaves uncovered or covers twice.
 
-    Each reading is compared with the latest end among those before it. So that no task sorts a
-    whole series, the series is cut into time `slices`. A first window, over one row per slice,
-    finds how far the earlier slices reach; that is put in front of each slice as a row without
-    a start, and the slices are then scanned independently.
+    Each reading is compared with the latest end among those before it. Series that lie in lots
+    are short enough to be scanned where they are. Any others are cut into time `slices`.
     """
     start, end = F.col("interval_start_ts"), F.col("interval_end_ts")
-    spans = materialize(
-        intervals.where(
-            F.col("meter_id").isNotNull() & (start >= EARLIEST_PLAUSIBLE_START) & (end > start)
-        ).select(*SERIES_KEY, "arrival_seq", start, end)
-    ).withColumn("slice", slices.start_of(start))
-
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_slices = earlier.partitionBy(*SERIES_KEY).orderBy("slice")
-    carried_in = (
-        spans.groupBy(*SERIES_KEY, "slice")
-        .agg(F.max(end).alias("interval_end_ts"))
-        .withColumn("interval_end_ts", F.max(end).over(earlier_slices))
-    )
+    series = within_lots(intervals, SERIES_KEY)
+    spans = intervals.where(
+        F.col("meter_id").isNotNull() & (start >= EARLIEST_PLAUSIBLE_START) & (end > start)
+    ).select(*series, "arrival_seq", start, end)
+    if LOT not in series:
+        spans, series = _in_slices(spans, slices), ["slice", *SERIES_KEY]
 
-    earlier_rows = earlier.partitionBy("slice", *SERIES_KEY).orderBy(
-        start.asc_nulls_first(), "arrival_seq"
-    )
+    earlier_rows = _earlier(series).orderBy(start.asc_nulls_first(), "arrival_seq")
     covered = F.col("covered")
     is_gap = start > covered
     return (
-        stack([spans, carried_in])
-        .withColumn("covered", F.max(end).over(earlier_rows))
+        spans.withColumn("covered", F.max(end).over(earlier_rows))
         .where(start != covered)
         .select(
             "utility_id",
@@ -77,3 +67,24 @@ def silence(reports: DataFrame, silent_after_days: int) -> DataFrame:
         silent_days.alias("silent_days"),
         (silent_days >= silent_after_days).alias("is_silent"),
     )
+
+
+def _in_slices(spans: DataFrame, slices: Period) -> DataFrame:
+    """The spans with their `slice`, so that no task has to sort a whole series.
+
+    A window over one row per slice finds how far the earlier slices reach. That is put in front of
+    each slice as a row without a start, and the slices can then be scanned independently.
+    """
+    sliced = Scratch(spans.sparkSession).keep_packed(spans)
+    sliced = sliced.withColumn("slice", slices.start_of(F.col("interval_start_ts")))
+    latest_end = F.max("interval_end_ts")
+    carried_in = (
+        sliced.groupBy(*SERIES_KEY, "slice")
+        .agg(latest_end.alias("interval_end_ts"))
+        .withColumn("interval_end_ts", latest_end.over(_earlier(SERIES_KEY).orderBy("slice")))
+    )
+    return stack([sliced, carried_in])
+
+
+def _earlier(key: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*key).rowsBetween(Window.unboundedPreceding, -1)

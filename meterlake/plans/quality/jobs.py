@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.model import EARLIEST_PLAUSIBLE_START, INTERVALS
+from meterlake.model import EARLIEST_PLAUSIBLE_START, INTERVALS, METER_KEY
 from meterlake.operators import coverage, deliveries, distribution, integrity, quality, standardize
+from meterlake.operators.dedup import keep_first
 from meterlake.operators.value_ranges import RangeLimits, range_verdicts
 from meterlake.plans.layers import Layers
 from meterlake.plans.quality.report import QualityReport
@@ -134,7 +135,7 @@ def outlier_readings_by_meter(spark: SparkSession, source: str) -> DataFrame:
 
 def reading_gaps_and_overlaps(spark: SparkSession, source: str) -> DataFrame:
     """Find the stretches of time that a meter's channel leaves uncovered or covers twice."""
-    return coverage.gaps_and_overlaps(Layers.open(spark, source).intervals(linked=False))
+    return Layers.open(spark, source).by_meter(keep_first, coverage.gaps_and_overlaps, METER_KEY)
 
 
 def check_standardized_layer(
