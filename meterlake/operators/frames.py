@@ -44,10 +44,15 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, key, order, 1, "_position").drop("_position")
 
 
-def preview(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
-    """The first `count` rows, each with its `row_position` and the table's `total_rows`."""
+def preview(
+    rows: DataFrame, order: Sequence[str], count: int, total_of: DataFrame | None = None
+) -> DataFrame:
+    """The first `count` rows, each with its `row_position` and the table's `total_rows`.
+
+    If `rows` are only the start of the table, `total_of` has one row for each of the table's.
+    """
     position = F.row_number().over(Window.orderBy(*order))
-    total_rows = rows.agg(F.count("*")).scalar()
+    total_rows = (rows if total_of is None else total_of).agg(F.count("*")).scalar()
     return (
         rows.orderBy(*order)
         .limit(count)

@@ -73,13 +73,21 @@ class Layers:
     def meters(self, utility_id: str | None = None) -> DataFrame:
         return self._standardized(METERS, standardize.meters, utility_id)
 
-    def intervals(self, linked: bool = True) -> DataFrame:
-        """The whole readings. Unless `linked`, a service point that a meter gives may be null."""
+    def intervals(self, linked: bool = True, arrived: Column | None = None) -> DataFrame:
+        """The whole readings. Unless `linked`, a service point that a meter gives may be null.
+
+        `arrived` holds for each feed's rows up to some arrival. No later row can displace one of
+        those, so the later ones are left out before the shuffle.
+        """
+
+        def so_far(rows: DataFrame) -> DataFrame:
+            return rows if arrived is None else rows.where(arrived)
 
         def derive(raw: RawFeeds) -> DataFrame:
-            return standardize.reduced_readings(raw, keep_first, linked).select(*INTERVAL_COLUMNS)
+            first = standardize.reduced_readings(raw, lambda rows: keep_first(so_far(rows)), linked)
+            return first.select(*INTERVAL_COLUMNS)
 
-        return self._standardized(INTERVALS, derive, None)
+        return so_far(self._standardized(INTERVALS, derive, None))
 
     def values(self, utility_id: str | None = None, linked: bool = True) -> DataFrame:
         """`intervals` for reports that need only the key, value and arrival, which is cheaper."""

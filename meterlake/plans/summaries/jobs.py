@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.periods import DAY, Period
 from meterlake.operators.frames import preview
+from meterlake.operators.joins import sorted_lookup
 from meterlake.operators.standardize import linked_through_meters
 from meterlake.operators.summary import SUMMARY_COLUMNS, SUMMARY_KEY, summarize, summarize_periods
 from meterlake.operators.usage import USAGE_FACT_COLUMNS, usage_fact
 from meterlake.plans.layers import Layers
 from meterlake.sources.feeds import SUB_DAILY_UTILITY
+from meterlake.sources.scratch import Scratch
 
 
 def summary_hourly(spark: SparkSession, source: str, bucket: str = "hour") -> DataFrame:
@@ -63,9 +65,15 @@ def summary_preview(spark: SparkSession, source: str, rows: int = 5) -> DataFram
 
 
 def usage_fact_preview(spark: SparkSession, source: str, rows: int = 5) -> DataFrame:
-    """Show the masked usage fact's size and the first readings to arrive, as a similar check."""
-    layers = Layers.open(spark, source)
-    first = preview(layers.intervals(linked=False), ["utility_id", "arrival_seq"], rows)
-    to_link = linked_through_meters(layers.raw.feeds)
-    fact = usage_fact(layers.service_points(), layers.meters(), first, to_link=to_link)
+    """Show the masked usage fact's size and the first readings to arrive, as a similar check.
+
+    All readings are counted and ranked by their keys. Only the first ones are then needed whole.
+    """
+    layers, order = Layers.open(spark, source), ["utility_id", "arrival_seq"]
+    arrivals = Scratch(spark).keep_packed(layers.values(linked=False).select(*order))
+    last_shown = arrivals.orderBy(*order).limit(rows).agg(F.max(F.struct(*order))).scalar()
+    early = layers.intervals(linked=False, arrived=F.struct(*order) <= last_shown)
+    first = preview(early, order, rows, total_of=arrivals)
+    tables = layers.service_points(), layers.meters(), first
+    fact = usage_fact(*tables, to_link=linked_through_meters(layers.raw.feeds), join=sorted_lookup)
     return fact.select("row_position", *USAGE_FACT_COLUMNS, "total_rows")
