@@ -46,27 +46,10 @@ def keep_corrected(readings: DataFrame) -> DataFrame:
 def repeated_readings(readings: DataFrame) -> DataFrame:
     """One row per reading that was sent more than once, telling copies from conflicts.
 
-    Equal values are folded first, so a reading that is resent without end, or with ever new
-    values, is never gathered in one place.
+    Ordinary meters take one shuffle. Of larger ones, equal values are folded first, so a reading
+    that is resent without end, or with ever new values, is never gathered in one place.
     """
-    per_value = readings.groupBy(*READING_KEY, "value").agg(
-        F.count("*").alias("copies"),
-        F.min("arrival_seq").alias("first_seq"),
-        F.max("arrival_seq").alias("last_seq"),
-    )
-    return (
-        per_value.groupBy(*READING_KEY)
-        .agg(
-            F.sum("copies").alias("copies"),
-            F.count("*").alias("distinct_values"),
-            (F.count("*") > 1).alias("is_conflict"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.min_by("value", "first_seq").alias("first_value"),
-            F.max_by("value", "last_seq").alias("last_value"),
-        )
-        .where(F.col("copies") > 1)
-    )
+    return in_lots(readings, _repeats)
 
 
 def rule_impact(readings: DataFrame) -> DataFrame:
@@ -99,6 +82,28 @@ def rule_impact(readings: DataFrame) -> DataFrame:
     )
 
 
+def _repeats(readings: DataFrame) -> DataFrame:
+    key = within_lots(readings, READING_KEY)
+    per_value = readings.groupBy(*key, "value").agg(
+        F.count("*").alias("copies"),
+        F.min("arrival_seq").alias("first_seq"),
+        F.max("arrival_seq").alias("last_seq"),
+    )
+    return (
+        per_value.groupBy(*key)
+        .agg(
+            F.sum("copies").alias("copies"),
+            F.count("*").alias("distinct_values"),
+            (F.count("*") > 1).alias("is_conflict"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.min_by("value", "first_seq").alias("first_value"),
+            F.max_by("value", "last_seq").alias("last_value"),
+        )
+        .where(F.col("copies") > 1)
+    )
+
+
 def _kept_per_instant(readings: DataFrame) -> DataFrame:
     """Per meter and start, its rows and channels and the usage that each rule keeps."""
     correction_seq = F.when(_is_correction(), F.col("arrival_seq"))
