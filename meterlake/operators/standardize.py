@@ -63,6 +63,12 @@ def parsed_readings(raw: RawFeeds) -> DataFrame:
     return stack(_parse(rows, feed) for feed, rows in raw.items(model.INTERVALS))
 
 
+def with_interval_end(readings: DataFrame) -> DataFrame:
+    """Set each reading's end from its start and duration. Without a duration it ends at once."""
+    length = F.coalesce("duration_seconds", F.lit(0.0))
+    return readings.withColumn("interval_end_ts", add_seconds("interval_start_ts", length))
+
+
 def linked_readings(raw: RawFeeds) -> DataFrame:
     """Every parsed reading with the service point that it or its meter names."""
     parts = [(feed, _parse(rows, feed)) for feed, rows in raw.items(model.INTERVALS)]
@@ -142,5 +148,4 @@ def _parse(rows: DataFrame, feed: Feed) -> DataFrame:
             "value": cells.number(F.col("value")),
         }
     )
-    length = F.coalesce("duration_seconds", F.lit(0.0))
-    return typed.withColumn("interval_end_ts", add_seconds("interval_start_ts", length))
+    return with_interval_end(typed)

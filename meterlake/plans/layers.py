@@ -194,8 +194,12 @@ class Layers:
         def describe(rows: DataFrame, join: Join) -> DataFrame:
             return usage_fact(*dimensions, rows, access_level, to_link=to_link, join=join)
 
+        def first_arrivals(rows: DataFrame) -> DataFrame:
+            """The end is set after the shuffle, which then need not carry it."""
+            return standardize.with_interval_end(keep_first(rows))
+
         if not self._is_stored(STANDARDIZED_TABLES[INTERVALS]):
-            return self._described(keep_first, describe)
+            return self._described(first_arrivals, describe)
         if all(map(fits_broadcast, dimensions)):
             return describe(self.intervals(), lookup)
         return described_in_lots(self.intervals(), lambda rows: rows, describe)
