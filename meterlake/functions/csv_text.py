@@ -25,8 +25,13 @@ def split_fields(line: Column) -> Column:
     Quotes within a field are still doubled: pass the fields that are used through `unescape`.
     """
     quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        matches(line, _RECORD), quoted_fields
+    # Many exports quote every field. Unless one holds a quote or a comma, no pattern is needed.
+    bare = F.replace(line, F.lit('"'))
+    all_quoted = F.concat(F.lit('"'), F.replace(bare, F.lit(","), F.lit('","')), F.lit('"'))
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(line == all_quoted, F.split(bare, ","))
+        .when(matches(line, _RECORD), quoted_fields)
     )
 
 

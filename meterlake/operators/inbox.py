@@ -140,7 +140,7 @@ def as_landed(feed_records: DataFrame, feed: Feed, received_on: date) -> DataFra
 
 def null_cells(feed: Feed) -> Column:
     """How many of a record's own columns are null."""
-    return len(feed.columns) - F.array_size(F.array_compact(F.array(*feed.columns)))
+    return sum(F.col(name).isNull().cast("int") for name in feed.columns)
 
 
 def _split_lines(lines: DataFrame, files: DataFrame, *per_file: Column) -> DataFrame:

@@ -142,9 +142,9 @@ def _landed_drops(warehouse: Warehouse, feed: Feed) -> DataFrame:
         F.sum(len(feed.columns) - inbox.null_cells(feed)).alias("filled_count"),
         F.sum(F.length(F.concat_ws("", *feed.columns))).alias("char_count"),
         F.min("arrival_seq").alias("first_arrival"),
-        F.min_by(own_id, "arrival_seq").alias("first_id"),
-        F.max_by(own_id, "arrival_seq").alias("last_id"),
     )
+    ids = F.broadcast(_first_and_last_ids(rows, own_id))
+    drops = drops.join(ids, F.col("drop_date").eqNullSafe(F.col("day")))
     rows_before = F.sum("row_count").over(Window.orderBy("first_arrival")) - F.col("row_count")
     volumes = ("drop_date", "row_count", "filled_count", "char_count")
     return drops.select(
@@ -152,6 +152,23 @@ def _landed_drops(warehouse: Warehouse, feed: Feed) -> DataFrame:
     )
 
 
+def _first_and_last_ids(rows: DataFrame, own_id: str) -> DataFrame:
+    """By `day`, the ids at both ends of its drop.
+
+    Spark sorts, and soon spills, all rows that it picks a text from. The ends are therefore found
+    by their numbers first.
+    """
+    ends = rows.groupBy(F.col("drop_date").alias("day")).agg(
+        F.min("arrival_seq").alias("earliest"), F.max("arrival_seq").alias("latest")
+    )
+    is_end = F.col("arrival_seq").isin(F.col("earliest"), F.col("latest"))
+    at_ends = rows.join(F.broadcast(ends), F.col("drop_date").eqNullSafe(F.col("day")) & is_end)
+    return at_ends.groupBy("day").agg(
+        F.min_by(own_id, "arrival_seq").alias("first_id"),
+        F.max_by(own_id, "arrival_seq").alias("last_id"),
+    )
+
+
 def _new_batch() -> str:
     """A table that a stream may go on to append to is replaced by a batch."""
     return f"check_{uuid.uuid4().hex}"

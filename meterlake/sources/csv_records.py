@@ -26,18 +26,18 @@ def feed_records(lines: DataFrame, feed: Feed, scratch: Scratch) -> DataFrame:
     quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
     lines = lines.withColumn("unbalanced", quotes % 2)
     splits = scratch.keep(_split_facts(lines))
-    names = _shared_header(splits, feed)
+    lines = lookup(lines, splits, SPLIT, spread=NARROW_SPREAD, spread_by=["line_seq"])
+    names = _shared_header(lines.where("line_seq = header_seq"), feed)
 
-    facts = splits.select(*SPLIT, "header_seq", "before", "tangled")
-    data = lookup(lines, facts, SPLIT, spread=NARROW_SPREAD, spread_by=["line_seq"])
-    data = data.where("line_seq > header_seq")
+    data = lines.where("line_seq > header_seq")
     single = data.where(~F.col("tangled")).select("file_path", "line_seq", "line_text")
-    fields = F.coalesce(split_fields(_unended()), _fail("a record with broken quoting"))
+    fields = F.coalesce(split_fields(F.col("record")), _fail("a record with broken quoting"))
     fitting = F.when(F.size("fields") <= len(names), True)
     wanted = [name for name in names if name in feed.columns]
     return (
         single.unionByName(_joined(data.where("tangled")))
-        .where(_unended() != "")
+        .where(_is_filled())
+        .withColumn("record", _unended())
         .withColumn("fields", parsed_once(fields))
         .where(fitting.otherwise(_fail("a record with more fields than its header")))
         .select(
@@ -48,18 +48,19 @@ def feed_records(lines: DataFrame, feed: Feed, scratch: Scratch) -> DataFrame:
 
 
 def _split_facts(lines: DataFrame) -> DataFrame:
-    """Per split: its file's header, and whether it is `tangled` with records that span lines."""
+    """Per split: where its file's header is, and if it is `tangled` with records that span lines.
+
+    Only numbers are aggregated. To pick a text, Spark would sort, and soon spill, all the lines.
+    """
     file = Window.partitionBy("file_path")
-    filled = F.when(_unended() != "", F.struct("line_seq", _unended().alias("text")))
-    header, within = F.min("first_line").over(file), F.col("within")
+    filled, within = F.when(_is_filled(), F.col("line_seq")), F.col("within")
     before = F.sum(within).over(file.orderBy("block_start")) - within
     return (
         lines.groupBy(*SPLIT)
         .agg(F.sum("unbalanced").alias("within"), F.min(filled).alias("first_line"))
         .select(
             *SPLIT,
-            header["line_seq"].alias("header_seq"),
-            header["text"].alias("header"),
+            F.min("first_line").over(file).alias("header_seq"),
             before.alias("before"),
             ((within > 0) | (before % 2 == 1)).alias("tangled"),
             (F.sum(within).over(file) % 2 == 1).alias("unclosed"),
@@ -67,10 +68,9 @@ def _split_facts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _shared_header(splits: DataFrame, feed: Feed) -> list[str]:
+def _shared_header(header_lines: DataFrame, feed: Feed) -> list[str]:
     headers = (
-        splits.dropna(subset="header")
-        .groupBy(header_names(F.col("header")).alias("names"))
+        header_lines.groupBy(header_names(_unended()).alias("names"))
         .agg(F.min(F.when(F.col("unclosed"), F.col("file_path"))).alias("unclosed_file"))
         .take(2)
     )
@@ -99,6 +99,10 @@ def _joined(lines: DataFrame) -> DataFrame:
     return spanning.unionByName(lines.where(~continues & ~stays_open).select(*spanning.columns))
 
 
+def _is_filled() -> Column:
+    return F.ltrim("line_text", F.lit("\r\n")) != ""
+
+
 def _unended() -> Column:
     return F.rtrim("line_text", F.lit("\r\n"))
 

@@ -13,6 +13,7 @@ from meterlake.plans.layers import STANDARDIZED_TABLES, USAGE_FACT_TABLE
 from meterlake.sources import csv_files
 from meterlake.sources.feeds import FEEDS, FeedSchemaError
 from meterlake.sources.raw_feeds import conform
+from meterlake.sources.scratch import Scratch
 from meterlake.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows
 from tests.feeds import (
@@ -25,6 +26,7 @@ from tests.feeds import (
     write_files,
     write_source,
 )
+from tests.test_plans import plan_of, steps
 
 METERS = FEED["utility1_meters"]
 HEADERS_ONLY = {feed.csv_path: ",".join(feed.required) + "\n" for feed in FEEDS}
@@ -91,6 +93,32 @@ def test_the_working_copy_of_the_lines_is_about_as_small_as_their_gzip(spark, tm
     assert 0 < kept < 1.2 * len(gzip.compress(text.encode()))
 
 
+def test_a_header_beyond_the_first_split_is_found_without_sorting_the_lines(
+    spark_with_tiny_splits, tmp_path, monkeypatch
+):
+    keep, plans = Scratch.keep, []
+
+    def recorded(scratch, rows):
+        plans.append(plan_of(rows))
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", recorded)
+    text = "\r\n" * 600 + '"meter_id","meter_type"\n"1","A,B"\n"2","C"'
+    landed = read_meters(spark_with_tiny_splits, write_files(tmp_path, {METERS.csv_path: text}))
+    assert rows_of(landed, "meter_id", "meter_type") == [("1", "A,B"), ("2", "C")]
+    assert plans and not any(steps(plan, "SortAggregate") for plan in plans)
+
+
+def test_the_report_sorts_only_the_rows_at_the_ends_of_a_drop(spark, tmp_path):
+    text = "meter_id,meter_type\nN/A,A\n9,B\n1,\n5,D"
+    write_files(tmp_path / f"in/{MARCH}", {METERS.csv_path: text})
+    report = jobs.land_monthly_drops(spark, str(tmp_path / "in"), tmp_path / "out")
+    plan = plan_of(report)
+    assert rows_of(report) == [("utility1", "meters", MARCH, 4, 6, 6, 0, None, "5")]
+    assert not any("meter_type" in step for step in steps(plan, "Sort"))
+    assert any("arrival_seq" in step for step in steps(plan, "BroadcastHashJoin"))
+
+
 def test_a_part_with_another_column_order_is_refused(spark, tmp_path):
     parts = {"a.csv": "meter_id,meter_type\n1,DIAL", "b.csv": "meter_type,meter_id\nDIAL,2"}
     write_files(tmp_path / METERS.csv_path, parts)
